@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +27,20 @@ def predict_churn(
     """
     days = materialize(valid_plays(listens).select("username", utc_date().alias("date")).distinct())
     examples = _habits(days, as_of - timedelta(horizon_days), horizon_days, active_days)
-    examples = examples.select("features", F.col("churned").cast("double").alias("label"))
+    examples = examples.select(
+        array_to_vector(F.col("habits")).alias("features"),
+        F.col("churned").cast("double").alias("label"),
+    )
     examples, churn_rate = materialize_measured(examples, F.avg("label"))
 
-    users = _habits(days, as_of, horizon_days, active_days)
     if churn_rate in (None, 0, 1):
         probability = F.lit(0.5 if churn_rate is None else churn_rate)
     else:
-        users = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples).transform(users)
-        probability = vector_to_array(F.col("probability"))[1]
+        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples)
+        weights = enumerate(model.coefficients.toArray().tolist())
+        log_odds = model.intercept + sum(F.col("habits")[i] * weight for i, weight in weights)
+        probability = 1 / (1 + F.exp(-log_odds))
+    users = _habits(days, as_of, horizon_days, active_days)
     return users.select("username", probability.alias("probability"), "churned")
 
 
@@ -67,7 +72,7 @@ def segment_listeners(
 
 
 def _habits(days: DataFrame, as_of: date, horizon_days: int, active_days: int) -> DataFrame:
-    """The ``features`` of the recently active users, from days before ``as_of`` alone."""
+    """The ``habits`` of the recently active users, from days before ``as_of`` alone."""
     age = F.date_diff(F.lit(as_of), "date")
 
     def days_heard(span: int) -> Column:
@@ -86,9 +91,9 @@ def _habits(days: DataFrame, as_of: date, horizon_days: int, active_days: int) -
         days.groupBy("username")
         .agg(
             silence.alias("silence"),
-            features.alias("values"),
+            features.alias("habits"),
             (F.count_if(age.between(1 - horizon_days, 0)) == 0).alias("churned"),
         )
         .where(F.col("silence") <= active_days)
-        .select("username", array_to_vector(F.col("values")).alias("features"), "churned")
+        .drop("silence")
     )

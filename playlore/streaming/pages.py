@@ -107,10 +107,10 @@ class NowPlaying(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows):
+        with cached(rows.repartition("username")) as changed:
             # The state store only moves on when the rows are read, also in a repeated batch.
-            rows.count()
-            self._statuses.replace(batch, rows.select("username"), rows)
+            changed.count()
+            self._statuses.replace(batch, changed.select("username"), changed)
 
     def read(self) -> DataFrame:
         return self._statuses.read()
