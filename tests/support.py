@@ -1,14 +1,30 @@
-"""Helpers for comparing Spark results with DuckDB and for building small tables."""
+"""Helpers for building small tables and for comparing Spark results with DuckDB."""
 
 import os
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-TABLES = ("listens", "history_pages", "track_info", "tracks", "friends", "ingestion_state")
+from playlore import schemas
+
+TABLES = {
+    "listens": schemas.LISTENS,
+    "history_pages": schemas.PAGES,
+    "track_info": schemas.TRACK_INFO,
+    "tracks": schemas.TRACKS,
+    "friends": schemas.FRIENDS,
+    "ingestion_state": schemas.STATE,
+}
 
 
 def shared_tables(name: str) -> str:
@@ -16,13 +32,70 @@ def shared_tables(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
-    """Run DuckDB SQL over a folder of exported tables."""
+def second(moment: str) -> int:
+    """The epoch second of a UTC date or time in ISO format."""
+    return int(datetime.fromisoformat(moment).replace(tzinfo=UTC).timestamp())
+
+
+def arrow_table(schema: str, rows: Sequence[tuple]) -> pa.Table:
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+    return pa.Table.from_struct_array(pa.array(rows, row_type))
+
+
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def write_file(path: Path, schema: str, rows: Sequence[tuple]) -> str:
+    """Write rows as one Parquet file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), path)
+    return str(path)
+
+
+def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
+    """Make a folder of exported tables; those that are not given are empty."""
+    for name, schema in TABLES.items():
+        write_file(folder / f"{name}.parquet", schema, tables.get(name, []))
+    return str(folder)
+
+
+def rows_of(result: DataFrame, *columns: str) -> Counter:
+    """The rows of a result, or of some of its columns, as a multiset of tuples."""
+    return Counter(map(tuple, result.select(*(columns or ["*"])).collect()))
+
+
+def data_files(folder: Path | str) -> dict[str, bytes]:
+    """The content of the files below a folder, by relative path, without markers and checksums."""
+    paths = (path for path in Path(folder).rglob("[!._]*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def run_sql(sql: str, folder: str, **results: DataFrame) -> pa.Table:
+    """Run DuckDB SQL over a folder of exported tables and over further, named results."""
     with duckdb.connect() as connection:
         for table in TABLES:
             path = Path(folder, f"{table}.parquet")
             files = f"{path}/*.parquet" if path.is_dir() else str(path)
             connection.read_parquet(files).create_view(table)
+        for name, result in results.items():
+            connection.register(name, result.toArrow())
         return connection.sql(sql).to_arrow_table()
 
 
@@ -32,7 +105,8 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
-    actual, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected))
+    order = [(name, "ascending") for name in exact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if name not in exact:
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, err_msg=name)
