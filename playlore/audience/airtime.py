@@ -4,7 +4,7 @@ Plays are clipped to days or hours and folded per second, which makes the days a
 independent of each other and bounds each window by the seconds that it has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlore.functions.days import DAY, HOUR, utc_date
@@ -32,11 +32,14 @@ def listening_time(listens: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def hourly_concurrency(listens: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per hour, the plays started, the most plays running in one second, and the first such one."""
+
+    def change(second: str, running: int, is_start: Column) -> Column:
+        return F.struct(
+            F.col(second).alias("second"), F.lit(running).alias("change"), is_start.alias("new")
+        )
+
     begins_here = F.col("on") == F.col("start_song")
-    changes = F.array(
-        F.struct(F.col("on").alias("second"), F.lit(1).alias("change"), begins_here.alias("new")),
-        F.struct(F.col("off").alias("second"), F.lit(-1).alias("change"), F.lit(False).alias("new")),
-    )
+    changes = F.array(change("on", 1, begins_here), change("off", -1, F.lit(False)))
     so_far = Window.partitionBy("hour_start").orderBy("second")
     return (
         _clipped(timed_plays(listens, snapshot).distinct(), HOUR)

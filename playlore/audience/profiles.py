@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlore.functions.days import DAY, HOUR, day_number
-from playlore.functions.songs import SONG_KEY, distinct_plays, valid_plays, with_song_key
+from playlore.functions.songs import SONG_KEY, SPELLING, distinct_plays, valid_plays, with_song_key
 from playlore.operators.timeline import Timeline, plan_slices
 
 
@@ -93,7 +93,7 @@ def play_bursts(listens: DataFrame, seconds: int = 60, max_plays: int = 10) -> D
             )
         )
 
-    plays = Timeline.of(valid_plays(listens), ["start_song"], plan_slices(listens))
+    plays = Timeline.of(valid_plays(listens), ("start_song", *SPELLING), plan_slices(listens))
     return plays.summarise(user_days).where(F.col("max_rate") > max_plays)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from playlore import schemas
 from playlore.catalog.matching import lookup_failed, one_row_per_song
 from playlore.functions.days import CALENDAR_COLUMNS, with_calendar
-from playlore.functions.songs import has_names
-from playlore.storage.parquet import partitioned_writer, require_apart
+from playlore.functions.songs import SONG_KEY, has_names
+from playlore.storage.parquet import append_partitions, require_new
 from playlore.storage.snapshots import read_snapshots
 
 REPAIRED = f"{schemas.TRACKS}, copies bigint, conflict boolean, {schemas.CALENDAR}"
@@ -16,18 +16,17 @@ REPAIRED = f"{schemas.TRACKS}, copies bigint, conflict boolean, {schemas.CALENDA
 def repair_catalog(spark: SparkSession, source: str, target: str, rejects: str) -> None:
     """Write every snapshot with one row per song to ``target``, and nameless rows to ``rejects``.
 
-    ``copies`` counts the rows that a song had; ``conflict`` tells whether they disagreed.
+    Both must be new. ``copies`` counts the rows that a song had, and ``conflict`` tells whether
+    they disagreed.
     """
-    require_apart(spark, source, target, rejects)
+    require_new(spark, target, rejects)
     tracks = unswap_names(read_snapshots(spark, source))
-    tracks.where(~has_names()).hint("rebalance").write.mode("overwrite").parquet(rejects)
-
     details = F.struct("genre", "duration")
     findings = (F.count("*").alias("copies"), (F.min(details) != F.max(details)).alias("conflict"))
     songs = one_row_per_song(tracks, ["snapshot_date"], findings)
-    songs = songs.drop("artist_key", "title_key").withColumn("source", F.lit("repaired"))
-    writer = partitioned_writer(with_calendar(songs, "snapshot_date"), CALENDAR_COLUMNS)
-    writer.mode("overwrite").parquet(target)
+    songs = songs.drop(*SONG_KEY).withColumn("source", F.lit("repaired"))
+    append_partitions(with_calendar(songs, "snapshot_date"), target, CALENDAR_COLUMNS)
+    append_partitions(tracks.where(~has_names()), rejects, by=())
 
 
 def unswap_names(tracks: DataFrame) -> DataFrame:

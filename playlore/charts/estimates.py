@@ -3,10 +3,10 @@
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlore.functions.periods import with_period
+from playlore.functions.periods import CHART_PERIODS, Period
 from playlore.functions.songs import SONG_KEY, SPELLING, valid_plays, with_song_key
 
 # 2^13 HyperLogLog registers give a standard error of about 1.1%; small sets are nearly exact.
@@ -20,11 +20,21 @@ def song_listeners(listens: DataFrame, run_date: date) -> DataFrame:
 
     Tasks shuffle one sketch per song and period instead of one row per listener.
     """
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("username"), _SKETCH_BITS))
+
+    def measures(period: Period) -> Column:
+        listener = F.when(period.covers(run_date), F.col("listener"))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(listener, _SKETCH_BITS))
+        plays = F.count(listener)
+        return F.struct(plays.alias("plays"), F.least(estimate, plays).alias("listeners"))
+
     return (
-        with_period(with_song_key(valid_plays(listens)), run_date)
-        .groupBy("period", *SONG_KEY)
-        .agg(F.count("*").alias("plays"), F.least(estimate, F.count("*")).alias("listeners"))
+        with_song_key(valid_plays(listens))
+        .withColumn("listener", F.xxhash64("username"))
+        .groupBy(*SONG_KEY)
+        .agg(*(measures(period).alias(period.name) for period in CHART_PERIODS))
+        .unpivot(list(SONG_KEY), None, "period", "measures")
+        .select("period", *SONG_KEY, "measures.*")
+        .where(F.col("plays") > 0)
     )
 
 

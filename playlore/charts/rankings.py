@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlore.charts.songs import CHART_SIZE, rank_songs
 from playlore.functions.days import started_between, week_start
-from playlore.functions.periods import with_period
+from playlore.functions.periods import count_by_period
 from playlore.functions.songs import SONG_KEY, SPELLING, valid_plays, with_song_key
 from playlore.operators.joins import skew_join
 from playlore.operators.ranking import top_n, top_n_per_group
@@ -20,22 +20,21 @@ def artist_charts(listens: DataFrame, run_date: date, size: int = CHART_SIZE) ->
     Distinct listeners are the costly part, so they are counted for the charted artists only.
     """
     artist = ["period", "artist_key"]
-    plays = with_period(with_song_key(valid_plays(listens)), run_date)
-    artists = materialize(
-        plays.groupBy(*artist).agg(
-            F.count("*").alias("plays"), F.count_distinct("title_key").alias("songs")
-        )
+    plays = valid_plays(listens)
+    artists = (
+        with_song_key(count_by_period(plays, SPELLING, run_date))
+        .groupBy(*artist)
+        .agg(F.sum("count").alias("plays"), F.count_distinct("title_key").alias("songs"))
     )
-    totals = artists.groupBy("period").agg(F.sum("plays").alias("total"))
-    charted = (
+    charted = materialize(
         top_n_per_group(artists, ["period"], [F.desc("plays"), "artist_key"], size)
-        .join(totals, "period")
-        .withColumn("share", F.col("plays") / F.col("total"))
     )
+    of_charted = with_song_key(plays).join(F.broadcast(charted), "artist_key", "left_semi")
+    audiences = count_by_period(of_charted, ["artist_key", "username"], run_date)
     return (
-        plays.join(F.broadcast(charted), artist)
-        .groupBy(*artist, "position", "plays", "songs", "share")
-        .agg(F.count_distinct("username").alias("listeners"))
+        charted.join(audiences.groupBy(*artist).agg(F.count("*").alias("listeners")), artist)
+        .join(count_by_period(plays, [], run_date), "period")
+        .withColumn("share", F.col("plays") / F.col("count"))
         .select("period", "position", "artist_key", "plays", "listeners", "songs", "share")
     )
 
@@ -61,12 +60,12 @@ def canonical_charts(
     reported = valid_plays(listens)
     plays = with_canonical_key(reported).select(*SONG_KEY, "username", "start_song").distinct()
     audiences = (
-        with_period(plays, run_date)
+        count_by_period(plays, [*SONG_KEY, "username"], run_date)
         .groupBy(*song)
-        .agg(F.count_distinct("username").alias("listeners"), F.count("*").alias("plays"))
+        .agg(F.count("*").alias("listeners"), F.sum("count").alias("plays"))
     )
     spellings = (
-        with_canonical_key(with_period(reported, run_date).select("period", *SPELLING).distinct())
+        with_canonical_key(count_by_period(reported, SPELLING, run_date))
         .groupBy(*song)
         .agg(F.count("*").alias("spellings"))
     )
@@ -80,7 +79,7 @@ def canonical_charts(
 def user_charts(listens: DataFrame, run_date: date, size: int = CHART_SIZE) -> DataFrame:
     """Each user's own most played songs in each period."""
     chart = ["username", "period"]
-    counts = with_period(valid_plays(listens), run_date).groupBy(*chart, *SPELLING).count()
+    counts = count_by_period(valid_plays(listens), ["username", *SPELLING], run_date)
     ranked = rank_songs(counts, chart, size)
     return ranked.select(*chart, "position", *SPELLING, F.col("count").alias("plays"))
 

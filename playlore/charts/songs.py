@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlore.functions.days import started_between, utc_date
-from playlore.functions.periods import CHART_PERIODS, MONTHLY, Period, with_period
+from playlore.functions.periods import CHART_PERIODS, MONTHLY, Period, count_by_period
 from playlore.functions.songs import SPELLING, is_marker
 from playlore.operators.joins import spread
 from playlore.operators.ranking import top_n_per_group
@@ -59,8 +59,7 @@ def rank_songs(counts: DataFrame, chart: Sequence[str], size: int = CHART_SIZE)
 
 def period_charts(listens: DataFrame, run_date: date, size: int = CHART_SIZE) -> DataFrame:
     """The four charts of a run date."""
-    rows = with_period(listens.where(~is_marker()), run_date)
-    counts = rows.groupBy("period", *SPELLING).count()
+    counts = count_by_period(listens.where(~is_marker()), SPELLING, run_date)
     return rank_songs(counts, ["period"], size).withColumn("data", F.lit(run_date))
 
 

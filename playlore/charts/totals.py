@@ -20,9 +20,8 @@ class SongTotals:
     def merge(self, listens: DataFrame, batch: str) -> None:
         """Add a batch of plays. A batch that comes again under the same name counts once."""
         start = F.col("start_song")
-        plays = valid_plays(listens).select(
-            *SPELLING, F.lit(1).alias("plays"), start.alias("first_start"), start.alias("last_start")
-        )
+        totals = (F.lit(1).alias("plays"), start.alias("first_start"), start.alias("last_start"))
+        plays = valid_plays(listens).select(*SPELLING, *totals)
         self._table.merge(batch, plays, _add_up)
 
     def read(self) -> DataFrame:

@@ -22,6 +22,11 @@ def shifted_days(days: Iterable[date], offsets: range) -> list[date]:
     return sorted({day + timedelta(offset) for day in days for offset in offsets})
 
 
+def weeks_of(days: Iterable[date]) -> list[date]:
+    """The distinct Mondays of some days."""
+    return sorted({day - timedelta(day.weekday()) for day in days})
+
+
 def day_number(seconds: str = "start_song") -> Column:
     """Whole days since 1970-01-01; the second -1 lies in day -1."""
     return F.floor(F.col(seconds) / DAY).cast("int")

@@ -48,12 +48,16 @@ CHART_PERIODS = (DAILY, WEEKLY, MONTHLY, ALL_TIME)
 GENRE_PERIODS = (DAILY, WEEKLY)
 
 
-def with_period(
-    plays: DataFrame, run_date: date, periods: Sequence[Period] = CHART_PERIODS
+def count_by_period(
+    plays: DataFrame, keys: Sequence[str], run_date: date, periods: Sequence[Period] = CHART_PERIODS
 ) -> DataFrame:
-    """Repeat each play for every period that it lies in, so that one scan serves them all."""
-    names = F.array(*(F.when(period.covers(run_date), period.name) for period in periods))
-    return plays.withColumn("period", F.explode(names)).where(F.isnotnull("period"))
+    """The ``count`` of each key's plays in each ``period`` in which it has any.
+
+    One scan and one shuffle serve all periods, and no play is copied for the periods it lies in.
+    """
+    counts = (F.count_if(period.covers(run_date)).alias(period.name) for period in periods)
+    by_period = plays.groupBy(*keys).agg(*counts).unpivot(list(keys), None, "period", "count")
+    return by_period.where(F.col("count") > 0)
 
 
 def day_condition(comparison: str, day: date = BEFORE_ALL_PLAYS) -> Column:

@@ -1,17 +1,20 @@
 """The genre job: every play of yesterday and of the last week whose genre is popular."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlore.catalog.matching import match_catalog
-from playlore.functions.periods import GENRE_PERIODS
+from playlore.functions.periods import GENRE_PERIODS, WEEKLY, count_by_period
 from playlore.functions.songs import SONG_KEY, SPELLING, valid_plays, with_song_key
 from playlore.operators.joins import skew_join, spread
 from playlore.operators.repetition import in_blocks
+from playlore.session import run_together
 from playlore.storage.delimited import read_delimited, write_delimited
 from playlore.storage.history import read_listens
+from playlore.storage.scratch import materialize
 from playlore.storage.snapshots import read_snapshot
 
 # A genre is popular in a period if it has more plays than this.
@@ -36,12 +39,15 @@ def publish_genre_listens(
 
     The run date's folders are replaced as a whole, so a rerun leaves no outdated genre behind.
     """
+    listens = read_listens(spark, history, since=WEEKLY.first_day(run_date))
     snapshot = read_snapshot(spark, catalog, run_date)
-    for period in GENRE_PERIODS:
-        listens = read_listens(spark, history, since=period.first_day(run_date))
-        listens = listens.where(period.covers(run_date))
-        rows = popular_genre_listens(listens, snapshot, threshold, legacy=legacy)
-        write_delimited(rows.write.partitionBy("genre"), _folder(output, period.name, run_date))
+    songs = materialize(popular_genre_songs(listens, snapshot, run_date, threshold, legacy=legacy))
+
+    def write(period: str) -> None:
+        rows = _one_row_per_play(songs.where(F.col("period") == period))
+        write_delimited(rows.write.partitionBy("genre"), _folder(output, period, run_date))
+
+    run_together(spark, *(partial(write, period.name) for period in GENRE_PERIODS))
 
 
 def read_genre_listens(spark: SparkSession, output: str, run_date: date) -> DataFrame:
@@ -58,33 +64,38 @@ def read_genre_listens(spark: SparkSession, output: str, run_date: date) -> Data
     )
 
 
-def popular_genre_listens(
+def popular_genre_songs(
     listens: DataFrame,
     snapshot: DataFrame,
+    run_date: date,
     threshold: int = POPULARITY_THRESHOLD,
     *,
     legacy: bool = False,
 ) -> DataFrame:
-    """One row per play of a popular genre: the genre, the title as played, the genre's ``count``.
+    """The ``plays`` of each spelling in each period and popular genre, and the genre's ``count``.
 
     In ``legacy`` mode a play counts once for every catalogue row of its song, as it did in files
-    that were published earlier. Only counts per spelling are shuffled; they become rows again in
-    the last step, laid out so that a small genre fills one file and a large one many.
+    that were published earlier. Plays are counted before the join, so a hit song is one row there.
     """
-    spellings = valid_plays(listens).groupBy(*SPELLING).agg(F.count("*").alias("plays"))
+    spellings = count_by_period(valid_plays(listens), SPELLING, run_date, GENRE_PERIODS)
+    spellings = spellings.withColumnRenamed("count", "plays")
     if legacy:
         listings = with_song_key(snapshot).groupBy(*SONG_KEY, "genre").count()
         matched = skew_join(with_song_key(spellings), listings, SONG_KEY)
         matched = matched.withColumn("plays", F.col("plays") * F.col("count"))
     else:
         matched = match_catalog(spellings, snapshot, "genre")
-    matched = matched.select("genre", *SPELLING, "plays")
+    matched = matched.select("period", "genre", *SPELLING, "plays")
+
+    genres = matched.groupBy("period", "genre").agg(F.sum("plays").alias("count"))
+    return skew_join(matched, genres.where(F.col("count") > threshold), ["period", "genre"])
+
 
-    genres = matched.groupBy("genre").agg(F.sum("plays").alias("count"))
-    popular = skew_join(matched, genres.where(F.col("count") > threshold), "genre")
+def _one_row_per_play(songs: DataFrame) -> DataFrame:
+    """Turn counts back into rows, so that a small genre fills one file and a large one many."""
     file_number = F.pmod(F.xxhash64(*SPELLING, "first"), F.ceil(F.col("count") / _ROWS_PER_FILE))
     return (
-        spread(in_blocks(popular, "plays", _ROWS_PER_BLOCK), "genre", file_number)
+        spread(in_blocks(songs, "plays", _ROWS_PER_BLOCK), "genre", file_number)
         .withColumn("play", F.explode(F.sequence("first", "last")))
         .select("genre", "title", "count")
     )

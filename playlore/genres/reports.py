@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlore.catalog.matching import match_catalog
 from playlore.charts.songs import CHART_SIZE, rank_songs
 from playlore.functions.days import utc_date
-from playlore.functions.periods import GENRE_PERIODS, with_period
+from playlore.functions.periods import GENRE_PERIODS, count_by_period
 from playlore.functions.songs import SONG_KEY, SPELLING, known_seconds, valid_plays, with_song_key
 from playlore.genres.popular import POPULARITY_THRESHOLD
 from playlore.operators.joins import skew_join
@@ -24,9 +24,9 @@ def genre_charts(
 ) -> DataFrame:
     """The most played songs of each popular genre, yesterday and in the last week."""
     chart = ["period", "genre"]
-    plays = with_period(valid_plays(listens), run_date, GENRE_PERIODS)
+    spellings = count_by_period(valid_plays(listens), SPELLING, run_date, GENRE_PERIODS)
     songs = (
-        match_catalog(plays.groupBy("period", *SPELLING).count(), snapshot, "genre", *SPELLING)
+        match_catalog(spellings, snapshot, "genre", *SPELLING)
         .groupBy(*chart, *SPELLING)
         .agg(F.sum("count").alias("count"))
     )

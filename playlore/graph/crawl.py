@@ -2,12 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlore.graph.edges import FRIENDS_PER_PAGE, all_users, directed_edges, first_pages
+from playlore import schemas
+from playlore.graph.edges import all_users, directed_edges, first_pages
 from playlore.operators.joins import skew_join, spread
 from playlore.operators.ranking import top_n_per_group
+from playlore.sources.friends import FRIENDS_PER_PAGE, FriendSource
+from playlore.storage.parquet import empty_table
 from playlore.storage.scratch import materialize, materialize_counted, materialize_measured
 
 CRAWL_DEPTH = 2
@@ -21,6 +24,23 @@ _MIN_SHORTCUT_BUDGET = 2_000_000
 _SKETCH_BITS = 11
 
 
+def fetch_friend_lists(
+    spark: SparkSession, source: FriendSource, start_user: str, depth: int = CRAWL_DEPTH
+) -> DataFrame:
+    """The friend lists that a crawl of some depth needs, each asked for once."""
+    lists = empty_table(spark, schemas.FRIENDS)
+    asked = frontier = spark.range(1).select(F.lit(start_user).alias("src"))
+    for _ in range(depth):
+        answers, found = materialize_counted(source(frontier))
+        if not found:
+            break
+        lists = lists.unionByName(answers)
+        listed = directed_edges(answers).select(F.col("dst").alias("src"))
+        frontier = materialize(listed.distinct().join(asked, "src", "left_anti"))
+        asked = asked.unionByName(frontier)
+    return lists
+
+
 def crawl(
     friends: DataFrame, start_user: str, depth: int | None = None, list_limit: int | None = None
 ) -> DataFrame:

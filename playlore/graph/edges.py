@@ -10,9 +10,6 @@ from playlore.operators.joins import skew_join
 from playlore.operators.ranking import top_n_per_group
 from playlore.storage.scratch import materialize, materialize_counted
 
-# The service lists this many friends per page.
-FRIENDS_PER_PAGE = 200
-
 
 def all_users(friends: DataFrame) -> DataFrame:
     """Every ``username`` that has a list or is on one."""
@@ -36,7 +33,7 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, user_a, user_b, user_b, user_a) AS (src, dst)")
 
 
-def first_pages(edges: DataFrame, size: int = FRIENDS_PER_PAGE) -> DataFrame:
+def first_pages(edges: DataFrame, size: int) -> DataFrame:
     """The edges that a crawl sees if it asks for only the first page of each sorted list."""
     return top_n_per_group(edges, ["src"], ["dst"], size).drop("position")
 

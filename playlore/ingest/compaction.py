@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playlore import schemas
 from playlore.functions.days import CALENDAR_COLUMNS, utc_date, with_calendar
 from playlore.functions.songs import SONG_KEY, SPELLING, has_names, is_marker, with_song_key
-from playlore.storage.parquet import partitioned_writer, require_apart
+from playlore.storage.parquet import append_partitions, require_new
 
 COMPACTED = f"copies bigint, {schemas.HISTORY}"
 
@@ -14,15 +14,14 @@ COMPACTED = f"copies bigint, {schemas.HISTORY}"
 def compact_history(spark: SparkSession, source: str, target: str, rejects: str) -> None:
     """Write the clean history to ``target`` and the rows that are no plays to ``rejects``.
 
-    The source is only read, so a stop loses nothing and the job can simply be run again.
-    The target is a history like any other, ready to take the source's place.
+    Both must be new. The source is only read, so a stop loses nothing, and the target is a
+    history like any other, ready to take the source's place.
     """
-    require_apart(spark, source, target, rejects)
+    require_new(spark, target, rejects)
     history = spark.read.schema(schemas.HISTORY).parquet(source)
     is_play = has_names() & ~is_marker()
-    history.where(~is_play).hint("rebalance").write.mode("overwrite").parquet(rejects)
-    clean = with_calendar(merge_copies(history.where(is_play)))
-    partitioned_writer(clean, CALENDAR_COLUMNS).mode("overwrite").parquet(target)
+    append_partitions(with_calendar(merge_copies(history.where(is_play))), target, CALENDAR_COLUMNS)
+    append_partitions(history.where(~is_play), rejects, by=())
 
 
 def merge_copies(history: DataFrame) -> DataFrame:

@@ -1,8 +1,5 @@
 """Reading users' histories page by page, with the requests spread over the cluster."""
 
-from collections.abc import Callable
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,29 +8,15 @@ from playlore.functions.songs import SPELLING, valid_plays
 from playlore.operators.joins import skew_join
 from playlore.operators.repetition import in_blocks
 from playlore.operators.timeline import Timeline, plan_slices
-from playlore.sources.pages import FETCH, PAGE_SIZE, REQUEST, PageSource, live_pages
-from playlore.sources.service import Service
+from playlore.sources.pages import FETCH, PAGE_SIZE, REQUEST, PageSource
 from playlore.storage.scratch import materialize
 
-# Maps users and the window of a load to the pages of their histories.
-HistorySource = Callable[[DataFrame, date, date], DataFrame]
-
 _PAGES_PER_BLOCK = 1_000
 
 
-def recorded_histories(pages: DataFrame) -> HistorySource:
-    """Serve a load from pages that were fetched for it already."""
-    return lambda users, since, until: skew_join(pages, users, "username", "left_semi")
-
-
-def live_histories(service: Service) -> HistorySource:
-    """Serve a load by one new fetch per user."""
-
-    def fetch(users: DataFrame, since: date, until: date) -> DataFrame:
-        fetches = materialize(users.withColumn("fetch_id", F.monotonically_increasing_id()))
-        return fetch_pages(fetches, live_pages(service, since, until))
-
-    return fetch
+def new_fetches(users: DataFrame) -> DataFrame:
+    """One fetch for each of some distinct users."""
+    return materialize(users.select(F.monotonically_increasing_id().alias("fetch_id"), "username"))
 
 
 def fetch_pages(fetches: DataFrame, source: PageSource) -> DataFrame:

@@ -35,10 +35,9 @@ def history_fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """How many items of each fetch a load quarantines, by reason."""
-    data = Dataset(spark, folder)
-    rejects = f"{scratch_folder(spark, 'rejects')}/run_date={LOAD_DATE}"
+    data, rejects = Dataset(spark, folder), scratch_folder(spark, "rejects")
     items = validation.classify_fetches(data.pages(), data.mark(), LOAD_DATE)
-    validation.write_rejects(items, rejects)
+    validation.write_rejects(items, rejects, LOAD_DATE)
     stored = validation.read_rejects(spark, rejects)
     return stored.groupBy(*FETCH, "reason").agg(F.count("*").alias("items"))
 

@@ -12,7 +12,7 @@ from playlore.operators.joins import skew_join
 REJECTS = (
     "fetch_id bigint, username string, page_no int, fetched_at timestamp_ntz, failure string, "
     "position int, artist string, title string, played_at timestamp_ntz, now_playing boolean, "
-    "reason string"
+    "reason string, run string"
 )
 _PAGE_COLUMNS = ("fetch_id", "username", "page_no", "fetched_at", "failure")
 
@@ -39,14 +39,18 @@ def accepted_plays(items: DataFrame) -> DataFrame:
     return items.where(F.isnull("reason")).select(*PLAY)
 
 
-def write_rejects(items: DataFrame, folder: str) -> None:
-    """Store the rejected items with their original values, in place of the folder's content."""
+def write_rejects(items: DataFrame, path: str, run: date | str) -> None:
+    """Store the rejected items of a run date or batch with their original values.
+
+    They replace what an earlier attempt of the same run stored; other runs' rejects stay.
+    """
     rejects = items.where(F.isnotnull("reason")).drop("start_song")
-    rejects.hint("rebalance").write.mode("overwrite").parquet(folder)
+    rejects.hint("rebalance").write.mode("overwrite").parquet(f"{path}/run={run}")
 
 
-def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(REJECTS).parquet(folder)
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The rejects of all runs; filter on ``run`` to read fewer."""
+    return spark.read.schema(REJECTS).parquet(path)
 
 
 def _classify_entries(pages: DataFrame, since: date, until: date | None) -> DataFrame:

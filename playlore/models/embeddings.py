@@ -52,11 +52,10 @@ def _neighbours(listens: DataFrame, songs: DataFrame, max_spacing: int) -> DataF
     plays = skew_join(with_song_key(valid_plays(listens)), songs, SONG_KEY)
     return (
         Timeline.of(plays.select("username", *order, "song"), order, plan_slices(listens))
-        .with_previous("previous", F.struct("start_song", "song"))
         .rows()
-        .where(F.col("start_song") - F.col("previous.start_song") <= max_spacing)
-        .where(F.col("song") != F.col("previous.song"))
-        .selectExpr("stack(2, song, previous.song, previous.song, song) AS (song, neighbour)")
+        .where(F.col("start_song") - F.col("previous_start_song") <= max_spacing)
+        .where(F.col("song") != F.col("previous_song"))
+        .selectExpr("stack(2, song, previous_song, previous_song, song) AS (song, neighbour)")
         .groupBy("song", "neighbour")
         .count()
     )

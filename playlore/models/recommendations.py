@@ -39,8 +39,8 @@ def recommend_artists(
         )
     )
 
-    personal = skew_join(spread(fans, "username"), _companions(fans, tastes, companions), "favourite")
-    personal = personal.select(
+    affinities = _companions(fans, tastes, companions)
+    personal = skew_join(spread(fans, "username"), affinities, "favourite").select(
         "username", "artist_key", (F.col("devotion") * F.col("affinity")).alias("score")
     )
     scores = (

@@ -36,7 +36,8 @@ def predict_genres(snapshot: DataFrame, listens: DataFrame, hold_out: Column) ->
     """
     songs = one_row_per_song(snapshot).where(~lookup_failed())
     tagged, targets = _split(songs, F.col("genre") != NO_GENRE, hold_out, "genre")
-    heard = materialize(with_song_key(valid_plays(listens)).select("username", *SONG_KEY).distinct())
+    plays = with_song_key(valid_plays(listens))
+    heard = materialize(plays.select("username", *SONG_KEY).distinct())
 
     tagged = tagged.withColumn("vote", F.lit(1.0))
     by_artist = skew_join(targets, _main_genres(tagged, ["artist_key"]), "artist_key")
@@ -112,8 +113,9 @@ def _main_genres(votes: DataFrame, voter: list[str] | tuple[str, ...]) -> DataFr
 def _with_usual_length(targets: DataFrame, known: DataFrame) -> DataFrame:
     """Add the artist's median duration, drawn towards the genre's as if by one more song."""
     median = F.percentile_approx("duration", 0.5).cast("double")
-    artists = known.groupBy("artist_key").agg(median.alias("of_artist"), F.count("*").alias("songs"))
-    genres = known.groupBy("genre").agg(F.when(F.count("*") >= 5, median).alias("of_genre"))
+    songs = F.count("*")
+    artists = known.groupBy("artist_key").agg(median.alias("of_artist"), songs.alias("songs"))
+    genres = known.groupBy("genre").agg(F.when(songs >= 5, median).alias("of_genre"))
     of_genre = F.coalesce("of_genre", known.select(median).scalar(), F.lit(_TYPICAL_SECONDS))
     blended = (F.col("of_artist") * F.col("songs") + of_genre) / (F.col("songs") + 1)
     return (
@@ -127,12 +129,12 @@ def _spacings(listens: DataFrame) -> DataFrame:
     """How often each song is followed by the user's next play after so many seconds."""
     order = ("start_song", *SONG_KEY)
     plays = with_song_key(valid_plays(listens)).select("username", *order)
-    spacing = F.col("start_song") - F.col("previous.start_song")
+    spacing = F.col("start_song") - F.col("previous_start_song")
     return (
         Timeline.of(plays, order, plan_slices(listens))
-        .with_previous("previous", F.struct(*order))
         .rows()
         .where(spacing.between(_SHORTEST_SONG, _LONGEST_SONG))
-        .groupBy("previous.artist_key", "previous.title_key", spacing.alias("spacing"))
+        .groupBy("previous_artist_key", "previous_title_key", spacing)
         .count()
+        .toDF(*SONG_KEY, "spacing", "count")
     )

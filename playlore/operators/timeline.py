@@ -8,6 +8,8 @@ what the slices need to know of each other. Results equal those of the plain win
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 from typing import Self
 
 import pyarrow as pa
@@ -49,7 +51,10 @@ def plan_slices(events: DataFrame, time: str = "start_song") -> dict[str, int]:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Distinct events per ``username``, ordered by ``order``, whose first column is a second."""
+    """Distinct events per ``username``, ordered by ``order``, whose first column is a second.
+
+    Every event also has the columns of the user's event before it, as ``previous_<column>``.
+    """
 
     whole: DataFrame
     sliced: DataFrame | None
@@ -57,19 +62,29 @@ class Timeline:
 
     @classmethod
     def of(cls, events: DataFrame, order: Sequence[str], slices: Mapping[str, int]) -> Self:
-        """Drop repeated events and lay the rest out by a plan from :func:`plan_slices`."""
+        """Lay out events without nulls by a plan from :func:`plan_slices`.
+
+        A user's events that are equal in ``order`` are copies, of which one is kept. An ordinary
+        user's copies meet in the sort, which is much cheaper than ``distinct``. A heavy user's
+        are folded before the shuffle, as there may be any number of them.
+        """
+        sources = {f"previous_{name}": name for name in events.columns if name != _USER}
+        in_order = _in_slice().orderBy(*order)
+        previous = {name: F.lag(source).over(in_order) for name, source in sources.items()}
+        is_copy = reduce(and_, (F.equal_null(name, f"previous_{name}") for name in order))
+
         is_heavy = F.col(_USER).isin(*slices) if slices else F.lit(False)
-        whole = events.where(~is_heavy).repartition(_USER).distinct().withColumn(_SLICE, F.lit(0))
+        whole = events.where(~is_heavy).repartition(_USER).withColumn(_SLICE, F.lit(0))
+        whole = whole.withColumns(previous).where(~is_copy)
         if not slices:
             return cls(whole, None, order)
-        widths = pa.table({_USER: list(slices), "_width": list(slices.values())})
-        sliced = (
-            events.where(is_heavy)
-            .distinct()
-            .join(F.broadcast(events.sparkSession.createDataFrame(widths)), _USER)
-            .select(*events.columns, F.floor(F.col(order[0]) / F.col("_width")).alias(_SLICE))
+
+        sliced = _in_slices(events.where(is_heavy).distinct(), order[0], slices)
+        last = _per_slice(sliced, F.max_by(F.struct(*sources.values()), F.struct(*order)))
+        return cls(whole, sliced.withColumns(previous), order)._stitch(
+            last.withColumn(_CARRY, F.lag(_CARRY).over(_across_slices())),
+            {name: F.coalesce(name, F.col(_CARRY)[source]) for name, source in sources.items()},
         )
-        return cls(whole, sliced.repartition(_USER, _SLICE), order)
 
     def with_columns(self, **columns: Column) -> Self:
         return self._each_part(lambda part: part.withColumns(columns))
@@ -77,15 +92,6 @@ class Timeline:
     def where(self, condition: Column) -> Self:
         return self._each_part(lambda part: part.where(condition))
 
-    def with_previous(self, name: str, value: Column) -> Self:
-        """Add the user's previous event's ``value``, which is never null; null for the first."""
-        timeline = self.with_columns(**{name: F.lag(value).over(_in_slice().orderBy(*self.order))})
-        if self.sliced is None:
-            return timeline
-        last = self._per_slice(F.max_by(value, F.struct(*self.order)))
-        carry = last.withColumn(_CARRY, F.lag(_CARRY).over(_across_slices()))
-        return timeline._stitch(carry, {name: F.coalesce(name, _CARRY)})
-
     def with_running_totals(self, **values: Column) -> Self:
         """Add the sum of each value over the user's events up to the end of this event's second.
 
@@ -140,8 +146,8 @@ class Timeline:
             return timeline
         earlier = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
         carried = {name: F.col(_CARRY)[name] for name in values}
-        totals = self._per_slice(F.struct(*(total.alias(name) for name, total in sums.items())))
-        carry = totals.withColumn(
+        totals = F.struct(*(total.alias(name) for name, total in sums.items()))
+        carry = _per_slice(self.sliced, totals).withColumn(
             _CARRY, F.struct(*(F.sum(carried[name]).over(earlier).alias(name) for name in values))
         )
         return timeline._stitch(
@@ -149,9 +155,6 @@ class Timeline:
             {name: F.coalesce(F.col(name) + carried[name], name, carried[name]) for name in values},
         )
 
-    def _per_slice(self, summary: Column) -> DataFrame:
-        return self.sliced.groupBy(_USER, _SLICE).agg(summary.alias(_CARRY))
-
     def _stitch(self, carry: DataFrame, columns: Mapping[str, Column]) -> Self:
         stitched = self.sliced.join(carry, [_USER, _SLICE], "left").withColumns(dict(columns))
         return replace(self, sliced=stitched.drop(_CARRY))
@@ -161,6 +164,19 @@ class Timeline:
         return replace(self, whole=step(self.whole), sliced=sliced)
 
 
+def _in_slices(events: DataFrame, time: str, slices: Mapping[str, int]) -> DataFrame:
+    widths = pa.table({_USER: list(slices), "_width": list(slices.values())})
+    return (
+        events.join(F.broadcast(events.sparkSession.createDataFrame(widths)), _USER)
+        .select(*events.columns, F.floor(F.col(time) / F.col("_width")).alias(_SLICE))
+        .repartition(_USER, _SLICE)
+    )
+
+
+def _per_slice(sliced: DataFrame, summary: Column) -> DataFrame:
+    return sliced.groupBy(_USER, _SLICE).agg(summary.alias(_CARRY))
+
+
 def _in_slice() -> WindowSpec:
     return Window.partitionBy(_USER, _SLICE)
 

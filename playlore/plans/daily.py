@@ -11,6 +11,7 @@ from playlore.charts.songs import publish_charts, read_charts
 from playlore.functions.periods import CHART_PERIODS, GENRE_PERIODS
 from playlore.genres.popular import publish_genre_listens, read_genre_listens
 from playlore.plans.load import load_delivery
+from playlore.session import run_together
 from playlore.sessions.publish import publish_sessions, read_sessions
 from playlore.storage.history import read_history
 from playlore.storage.snapshots import read_snapshot
@@ -22,19 +23,21 @@ log = logging.getLogger(__name__)
 def run_day(spark: SparkSession, root: str, run_date: date, delivery: str | None = None) -> None:
     """Load the day's delivery, by default ``<root>/inbox/<run date>``, and publish from it.
 
-    A job starts only if the one before it succeeded. Each replaces just its own output of this
-    run date, so a day that stopped anywhere is run again from the top.
+    The three publishing jobs start, side by side, only once the load has succeeded. Each replaces
+    just its own output of this run date, so a day that stopped anywhere is run again from the top.
     """
     warehouse = Warehouse(root)
     history, catalog, output = warehouse.history, warehouse.catalog, warehouse.attributes
     log.info("%s: loading plays and catalogue", run_date)
     load_delivery(spark, delivery or f"{root}/inbox/{run_date}", root, run_date)
-    log.info("%s: publishing charts", run_date)
-    publish_charts(spark, history, output, run_date)
-    log.info("%s: publishing genre listens", run_date)
-    publish_genre_listens(spark, history, catalog, output, run_date)
-    log.info("%s: publishing sessions", run_date)
-    publish_sessions(spark, history, catalog, output, run_date)
+    log.info("%s: publishing charts, genre listens and sessions", run_date)
+    run_together(
+        spark,
+        lambda: publish_charts(spark, history, output, run_date),
+        lambda: publish_genre_listens(spark, history, catalog, output, run_date),
+        lambda: publish_sessions(spark, history, catalog, output, run_date),
+    )
+    log.info("%s: done", run_date)
 
 
 def measure_outputs(spark: SparkSession, root: str, run_date: date) -> DataFrame:

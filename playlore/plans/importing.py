@@ -1,15 +1,13 @@
 """Starting a warehouse from data that was collected elsewhere."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from playlore import schemas
-from playlore.functions.days import CALENDAR_COLUMNS
+from playlore.functions.days import CALENDAR_COLUMNS, with_calendar
 from playlore.sources.dataset import Dataset
-from playlore.storage import files
 from playlore.storage.history import append_listens
-from playlore.storage.mark import read_mark, write_mark
-from playlore.storage.parquet import append_partitions
+from playlore.storage.mark import latest_mark, write_mark
+from playlore.storage.parquet import append_partitions, require_new
 from playlore.storage.warehouse import Warehouse
 
 # Older installations keep a folder per user, name the start differently and date songs by "date".
@@ -21,30 +19,34 @@ _LEGACY_TRACKS = (
 )
 
 
-def import_export(spark: SparkSession, folder: str, root: str) -> Warehouse:
+def import_history(spark: SparkSession, folder: str, root: str) -> Warehouse:
     """Fill a new warehouse with the ``listens`` and the mark of a folder of exported tables."""
-    data, warehouse = Dataset(spark, folder), _new_warehouse(spark, root)
+    data, warehouse = Dataset(spark, folder), Warehouse(root)
+    require_new(spark, warehouse.history)
     append_listens(data.listens(), warehouse.history)
     write_mark(spark, warehouse.mark, data.mark())
     return warehouse
 
 
+def import_catalog(spark: SparkSession, folder: str, root: str) -> None:
+    """Give a warehouse without a catalogue the ``tracks`` of a folder of exported tables."""
+    catalog = Warehouse(root).catalog
+    require_new(spark, catalog)
+    snapshots = with_calendar(Dataset(spark, folder).tracks(), "snapshot_date")
+    append_partitions(snapshots, catalog, CALENDAR_COLUMNS)
+
+
 def import_legacy(
     spark: SparkSession, listens: str, tracks: str, state: str, root: str
 ) -> Warehouse:
     """Fill a new warehouse with the history, catalogue and state of an older installation."""
-    warehouse = _new_warehouse(spark, root)
+    warehouse = Warehouse(root)
+    require_new(spark, warehouse.history, warehouse.catalog)
+    mark = latest_mark(line for (line,) in spark.read.text(state).take(1))
     plays = spark.read.schema(_LEGACY_LISTENS).parquet(listens)
-    append_listens(plays.withColumn("start_song", F.col("startSong")), warehouse.history)
     songs = spark.read.schema(_LEGACY_TRACKS).parquet(tracks)
+    append_listens(plays.withColumnRenamed("startSong", "start_song"), warehouse.history)
     songs = songs.withColumnRenamed("date", "snapshot_date")
     append_partitions(songs, warehouse.catalog, CALENDAR_COLUMNS)
-    write_mark(spark, warehouse.mark, read_mark(spark, state))
-    return warehouse
-
-
-def _new_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    warehouse = Warehouse(root)
-    if files.children(spark, warehouse.history):
-        raise FileExistsError(f"{warehouse.history} holds plays already, which an import would double")
+    write_mark(spark, warehouse.mark, mark)
     return warehouse

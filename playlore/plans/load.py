@@ -9,16 +9,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlore.catalog.refresh import look_up, played_spellings
+from playlore import schemas
+from playlore.catalog.refresh import look_up, look_up_missing, played_spellings
 from playlore.functions.days import EPOCH
-from playlore.graph.crawl import CRAWL_DEPTH, crawl
-from playlore.ingest.fetching import HistorySource, recorded_histories
+from playlore.graph.crawl import CRAWL_DEPTH, crawl, crawl_population, fetch_friend_lists
+from playlore.ingest.fetching import fetch_pages, new_fetches
 from playlore.ingest.validation import accepted_plays, classify_fetches, write_rejects
+from playlore.operators.joins import skew_join
+from playlore.session import run_together
 from playlore.sources.dataset import Dataset
-from playlore.sources.lookups import SongLookup, recorded_lookup
+from playlore.sources.friends import live_friends
+from playlore.sources.lookups import SongLookup, live_lookup, recorded_lookup
+from playlore.sources.pages import live_pages
+from playlore.sources.service import MusicService
+from playlore.storage import files
 from playlore.storage.history import append_missing, read_history
 from playlore.storage.mark import read_mark, write_mark
-from playlore.storage.snapshots import has_snapshot, write_snapshot
+from playlore.storage.parquet import empty_table
+from playlore.storage.snapshots import has_snapshot, read_snapshot, write_snapshot
 from playlore.storage.warehouse import Warehouse
 
 
@@ -29,59 +37,86 @@ def load_delivery(
     run_date: date,
     start_user: str | None = None,
     depth: int = CRAWL_DEPTH,
+    *,
+    carry_over: bool = False,
 ) -> None:
     """Run the load on a folder that holds ``history_pages`` and ``track_info``.
 
     With a ``start_user``, only the users within ``depth`` steps in its ``friends`` are loaded.
     """
-    data, warehouse = Dataset(spark, delivery), Warehouse(root)
-    lookup = recorded_lookup(data.track_info())
-    if start_user is None:
-        load_pages(data.pages(), warehouse, run_date, lookup)
-    else:
-        users = crawl(data.friends(), start_user, depth)
-        load_users(users, recorded_histories(data.pages()), warehouse, run_date, lookup)
-
-
-def load_users(
-    users: DataFrame,
-    histories: HistorySource,
-    warehouse: Warehouse,
+    data = Dataset(spark, delivery)
+    pages, lookup = data.pages(), recorded_lookup(data.track_info())
+    if start_user is not None:
+        pages = skew_join(pages, crawl(data.friends(), start_user, depth), "username", "left_semi")
+    load_pages(pages, Warehouse(root), run_date, lookup, carry_over=carry_over)
+
+
+def load_from_service(
+    spark: SparkSession,
+    service: MusicService,
+    root: str,
     run_date: date,
-    lookup: SongLookup | None = None,
+    start_user: str,
+    depth: int = CRAWL_DEPTH,
+    max_users: int | None = None,
+    *,
+    carry_over: bool = False,
 ) -> None:
-    """Fetch what some users played since the mark, and load it."""
-    mark = read_mark(users.sparkSession, warehouse.mark)
-    due = users if mark < run_date else users.limit(0)
-    pages = histories(due.select("username").distinct(), mark, run_date)
-    load_pages(pages, warehouse, run_date, lookup)
+    """Run the load against the service: crawl for users, fetch their plays, look up the songs.
+
+    ``max_users`` keeps a rate-limited load to that many of the nearest users.
+    """
+    warehouse = Warehouse(root)
+    mark = read_mark(spark, warehouse.mark)
+    pages = empty_table(spark, schemas.PAGES)
+    if mark < run_date:
+        friends = fetch_friend_lists(spark, live_friends(service.friends), start_user, depth)
+        if max_users is None:
+            users = crawl(friends, start_user, depth)
+        else:
+            users = crawl_population(friends, start_user, depth, max_users=max_users)
+        pages = fetch_pages(new_fetches(users), live_pages(service.history, mark, run_date))
+    load_pages(pages, warehouse, run_date, live_lookup(service.songs), carry_over=carry_over)
 
 
 def load_pages(
-    pages: DataFrame, warehouse: Warehouse, run_date: date, lookup: SongLookup | None = None
+    pages: DataFrame,
+    warehouse: Warehouse,
+    run_date: date,
+    lookup: SongLookup | None = None,
+    *,
+    carry_over: bool = False,
 ) -> None:
     """Store the new plays, then the run date's catalogue if there is a lookup, then the mark.
 
-    The mark never moves back, and a run date that it has reached is not loaded again.
+    The mark never moves back, and a run date that it has reached is not loaded again. With
+    ``carry_over``, songs that have a duration in the last load's snapshot are not looked up.
     """
     spark = pages.sparkSession
     mark = read_mark(spark, warehouse.mark)
     is_due = mark < run_date
-    fetched = store_plays(pages, warehouse, mark, run_date) if is_due else None
+    if is_due:
+        store_plays(pages, warehouse, mark, run_date)
     if lookup is not None and (is_due or not has_snapshot(spark, warehouse.catalog, run_date)):
-        spellings = played_spellings(read_history(spark, warehouse.history), fetched)
-        write_snapshot(look_up(spellings, lookup), warehouse.catalog, run_date)
+        spellings = played_spellings(read_history(spark, warehouse.history))
+        if carry_over and files.exists(spark, warehouse.catalog):
+            previous = read_snapshot(spark, warehouse.catalog, mark)
+            songs = look_up_missing(spellings, previous, lookup)
+        else:
+            songs = look_up(spellings, lookup)
+        write_snapshot(songs, warehouse.catalog, run_date)
     if is_due:
         write_mark(spark, warehouse.mark, run_date)
 
 
-def store_plays(pages: DataFrame, warehouse: Warehouse, mark: date, run_date: date) -> DataFrame:
-    """A load's first step: store its rejects and append its plays. Returns the accepted plays."""
+def store_plays(pages: DataFrame, warehouse: Warehouse, mark: date, run_date: date) -> None:
+    """A load's first step: append its plays and store its rejects."""
     items = classify_fetches(pages, mark, run_date)
-    write_rejects(items, f"{warehouse.rejects}/run_date={run_date}")
-    plays = accepted_plays(items)
-    append_missing(plays, warehouse.history, run_date)
-    return plays
+    run_together(
+        pages.sparkSession,
+        lambda: append_missing(accepted_plays(items), warehouse.history, run_date),
+        lambda: write_rejects(items, warehouse.rejects, run_date),
+    )
 
 
 def merge_late_plays(pages: DataFrame, warehouse: Warehouse, run_date: date) -> None:

@@ -11,7 +11,7 @@ from playlore.functions.songs import PLAY, SPELLING
 from playlore.ingest import audits
 from playlore.operators.joins import skew_join
 from playlore.plans import daily, load
-from playlore.plans.importing import import_export
+from playlore.plans.importing import import_history
 from playlore.sources.dataset import LOAD_DATE, START_USER, Dataset
 from playlore.storage.history import read_history
 from playlore.storage.scratch import scratch_folder
@@ -62,7 +62,7 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _imported(spark: SparkSession, folder: str) -> Warehouse:
-    return import_export(spark, folder, scratch_folder(spark, "warehouse"))
+    return import_history(spark, folder, scratch_folder(spark, "warehouse"))
 
 
 def _appended(spark: SparkSession, warehouse: Warehouse) -> DataFrame:

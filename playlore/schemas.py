@@ -31,5 +31,5 @@ CATALOG = f"{TRACKS}, asked_artist string, asked_title string, source string, {C
 # One entry of a friend list: src lists dst.
 FRIENDS = "src string, dst string"
 
-# The date of the last finished load, as day-month-year.
+# A single row: the date of the last finished load, as day-month-year.
 STATE = "last_ingestion string"

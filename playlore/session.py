@@ -1,11 +1,13 @@
-"""The Spark session that the command line uses.
+"""The Spark session that the command line uses, and running independent jobs side by side in one.
 
 Every job gives the same result in any session, whatever its time zone; these settings only
 affect speed. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TUNING = {
@@ -21,4 +23,16 @@ TUNING = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the tuning above, which ``settings`` extend or override."""
-    return SparkSession.builder.appName(name).config(map=TUNING | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=TUNING | dict(settings or {}))
+    return builder.getOrCreate()
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], None]) -> None:
+    """Submit jobs at once, so that one's narrow stages leave no executors idle.
+
+    All of them run to their end; then the first one's error, if any failed, is raised.
+    """
+    with ThreadPoolExecutor(len(jobs)) as threads:
+        outcomes = [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for outcome in outcomes:
+        outcome.result()

@@ -32,14 +32,15 @@ def timed_plays(listens: DataFrame, snapshot: DataFrame, *details: str) -> DataF
 
 
 def play_timeline(listens: DataFrame, snapshot: DataFrame, *details: str) -> Timeline:
-    """Each user's distinct timed plays in order, with further ``details`` of their songs."""
-    return Timeline.of(timed_plays(listens, snapshot, *details), PLAY_ORDER, plan_slices(listens))
+    """Each user's distinct timed plays with their gaps, and further ``details`` of their songs."""
+    plays = timed_plays(listens, snapshot, *details)
+    return with_gaps(Timeline.of(plays, PLAY_ORDER, plan_slices(listens)))
 
 
 def with_gaps(plays: Timeline) -> Timeline:
     """Add ``start_after``: the seconds since the previous play's end, negative for an overlap."""
-    gap = F.col("start_song") - F.col("previous_end")
-    return plays.with_previous("previous_end", end_song()).with_columns(start_after=gap)
+    previous_end = F.col("previous_start_song") + F.col("previous_duration")
+    return plays.with_columns(start_after=F.col("start_song") - previous_end)
 
 
 def is_break(tolerance: int) -> Column:
@@ -48,8 +49,8 @@ def is_break(tolerance: int) -> Column:
 
 
 def with_sessions(plays: Timeline, tolerance: int = TOLERANCE) -> Timeline:
-    """Add ``start_after`` and ``session``."""
-    return with_gaps(plays).with_running_totals(session=is_break(tolerance).cast("long"))
+    """Add ``session`` to plays with their gaps."""
+    return plays.with_running_totals(session=is_break(tolerance).cast("long"))
 
 
 def session_spans(

@@ -1,17 +1,15 @@
 """What the order of plays says about songs and artists: skips, successors and companions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlore.functions.songs import SPELLING
 from playlore.operators.cooccurrence import frequent_pairs
 from playlore.operators.ranking import top_n, top_n_per_group
-from playlore.operators.timeline import Timeline
 from playlore.sessions.cutting import (
     MIN_PLAYS,
     SESSION,
     TOLERANCE,
-    end_song,
     is_break,
     play_timeline,
     session_spans,
@@ -26,13 +24,13 @@ def skip_rates(listens: DataFrame, snapshot: DataFrame, tolerance: int = TOLERAN
 
     Only a play that is followed by one in a later second can be judged.
     """
-    heard = F.col("start_song") - F.col("previous.start_song")
+    heard = F.col("start_song") - F.col("previous_start_song")
     skipped = F.col("start_after") < -tolerance
     return (
-        _with_previous_play(play_timeline(listens, snapshot))
+        play_timeline(listens, snapshot)
         .rows()
         .where(heard > 0)
-        .groupBy("previous.artist", "previous.title")
+        .groupBy(*_previous_song())
         .agg(
             F.count("*").alias("judged"),
             F.count_if(skipped).alias("skipped"),
@@ -50,14 +48,14 @@ def top_successors(
     Sessions need no numbers for this: two consecutive plays share one if they share a second, or
     if no play of the later second breaks.
     """
-    same_second = F.col("start_song") == F.col("previous.start_song")
+    same_second = F.col("start_song") == F.col("previous_start_song")
     pairs = materialize(
-        _with_previous_play(play_timeline(listens, snapshot))
+        play_timeline(listens, snapshot)
         .with_second_aggregate("breaks", F.bool_or(is_break(tolerance)))
         .rows()
         .where(same_second | ~F.col("breaks"))
         .withColumnsRenamed({"artist": "next_artist", "title": "next_title"})
-        .groupBy("previous.artist", "previous.title", "next_artist", "next_title")
+        .groupBy(*_previous_song(), "next_artist", "next_title")
         .agg(F.count("*").alias("transitions"))
     )
     totals = pairs.groupBy(*SPELLING).agg(F.sum("transitions").alias("total"))
@@ -110,7 +108,5 @@ def artist_rules(listens: DataFrame, snapshot: DataFrame, min_sessions: int = 5)
     )
 
 
-def _with_previous_play(plays: Timeline) -> Timeline:
-    play = F.struct(*SPELLING, "start_song", end_song().alias("end_song"))
-    gap = F.col("start_song") - F.col("previous.end_song")
-    return plays.with_previous("previous", play).with_columns(start_after=gap)
+def _previous_song() -> list[Column]:
+    return [F.col(f"previous_{name}").alias(name) for name in SPELLING]

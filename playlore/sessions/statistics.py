@@ -15,7 +15,6 @@ from playlore.sessions.cutting import (
     is_break,
     play_timeline,
     session_spans,
-    with_gaps,
     with_sessions,
 )
 
@@ -89,7 +88,7 @@ def sweep_tolerances(
         )
 
     totals = (
-        with_gaps(play_timeline(listens, snapshot))
+        play_timeline(listens, snapshot)
         .with_running_totals(**breaks)
         .summarise(per_user)
         .groupBy("tolerance")

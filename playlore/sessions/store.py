@@ -5,11 +5,14 @@ within one UTC day. A batch cuts only the user-days that it touches. The session
 then put together from their runs, which extends, joins, splits and renumbers them as needed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlore import schemas
 from playlore.functions.days import utc_date
+from playlore.functions.songs import valid_plays
 from playlore.operators.joins import skew_join
 from playlore.operators.timeline import Timeline, plan_slices
 from playlore.sessions.cutting import (
@@ -20,10 +23,10 @@ from playlore.sessions.cutting import (
     end_song,
     is_break,
     timed_plays,
+    with_gaps,
 )
-from playlore.storage.history import days_played
-from playlore.storage.scratch import cached
-from playlore.storage.versioned import VersionedTable, hash_bucket
+from playlore.storage.scratch import materialize_measured
+from playlore.storage.versioned import VersionedTable, by_week, hash_bucket
 
 PLAYS = f"{schemas.LISTENS}, duration bigint, date date"
 # last_end is the end of the run's last play; inner_breaks leaves out its first play's break,
@@ -50,8 +53,8 @@ class SessionStore:
     ):
         self._tolerance = tolerance
         self._min_plays = min_plays
-        self._plays = VersionedTable(spark, f"{path}/plays", PLAYS, F.col("date"))
-        self._runs = VersionedTable(spark, f"{path}/runs", RUNS, F.col("date"))
+        self._plays = VersionedTable(spark, f"{path}/plays", PLAYS, by_week())
+        self._runs = VersionedTable(spark, f"{path}/runs", RUNS, by_week())
         by_user = hash_bucket("username", buckets=buckets)
         self._sessions = VersionedTable(spark, f"{path}/sessions", SESSIONS, by_user)
 
@@ -63,35 +66,31 @@ class SessionStore:
         """Merge a named batch. After a stop, merging it again finishes the steps that are left."""
         if self._sessions.has_applied(batch):
             return
-        with cached(timed_plays(listens, snapshot).distinct().withColumn("date", utc_date())) as new:
-            self._plays.append(batch, new)
+        self._plays.append(batch, timed_plays(listens, snapshot).withColumn("date", utc_date()))
 
-            user_days = new.select(*_USER_DAY).distinct()
-            stored = self._plays.read(days_played(new))
-            touched = skew_join(stored, user_days, _USER_DAY, "left_semi")
-            plays = Timeline.of(touched, PLAY_ORDER, plan_slices(stored))
-            self._runs.replace(batch, user_days, self._cut_runs(plays))
+        user_days = valid_plays(listens).select("username", utc_date().alias("date")).distinct()
+        user_days, weeks = materialize_measured(user_days, F.collect_set(by_week()))
+        plays = _timeline(self._plays.read(weeks), user_days, PLAY_ORDER)
+        self._runs.replace(batch, user_days, self._cut_runs(plays))
 
-            users = new.select("username").distinct()
-            stored = self._runs.read()
-            touched = skew_join(stored, users, "username", "left_semi")
-            runs = Timeline.of(touched, ["session_start"], plan_slices(stored, "session_start"))
-            self._sessions.replace(batch, users, self._join_runs(runs))
+        users = user_days.select("username").distinct()
+        runs = _timeline(self._runs.read(), users, ["session_start"])
+        self._sessions.replace(batch, users, self._join_runs(runs))
 
     def _cut_runs(self, plays: Timeline) -> DataFrame:
-        start, previous = F.col("start_song"), F.col("previous")
-        breaks = is_break(self._tolerance)
+        start, breaks = F.col("start_song"), is_break(self._tolerance)
+        breaks_within_second = breaks & (start == F.col("previous_start_song"))
         return (
-            plays.with_previous("previous", F.struct(start, end_song().alias("end_song")))
-            .with_columns(start_after=start - previous["end_song"])
+            with_gaps(plays)
+            .with_position("position")
             .with_running_totals(run=breaks.cast("long"))
             .summarise(
                 lambda rows: rows.groupBy(*_USER_DAY, "run").agg(
                     F.min(start).alias("session_start"),
                     F.max(end_song()).alias("session_end"),
-                    F.max_by(end_song(), F.struct(*PLAY_ORDER)).alias("last_end"),
+                    F.max_by(end_song(), "position").alias("last_end"),
                     F.count("*").alias("plays"),
-                    F.count_if(breaks & (start == previous["start_song"])).alias("inner_breaks"),
+                    F.count_if(breaks_within_second).alias("inner_breaks"),
                 )
             )
             .drop("run")
@@ -100,8 +99,7 @@ class SessionStore:
     def _join_runs(self, runs: Timeline) -> DataFrame:
         breaks = is_break(self._tolerance).cast("long") + F.col("inner_breaks")
         return (
-            runs.with_previous("previous_end", F.col("last_end"))
-            .with_columns(start_after=F.col("session_start") - F.col("previous_end"))
+            runs.with_columns(start_after=F.col("session_start") - F.col("previous_last_end"))
             .with_running_totals(session=breaks)
             .summarise(
                 lambda rows: rows.groupBy(*SESSION).agg(
@@ -112,3 +110,9 @@ class SessionStore:
             )
             .where(F.col("plays") >= self._min_plays)
         )
+
+
+def _timeline(stored: DataFrame, keys: DataFrame, order: Sequence[str]) -> Timeline:
+    """The stored rows that match one of the keys, in order."""
+    touched = skew_join(stored, keys, keys.columns, "left_semi")
+    return Timeline.of(touched, order, plan_slices(stored, order[0]))

@@ -50,7 +50,8 @@ class Dataset:
         return self._read("friends", schemas.FRIENDS)
 
     def mark(self) -> date:
-        return latest_mark(self._read("ingestion_state", schemas.STATE))
+        state = self._read("ingestion_state", schemas.STATE)
+        return latest_mark(line for (line,) in state.collect())
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

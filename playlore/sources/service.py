@@ -73,3 +73,12 @@ class Service:
 
         shared_out = requests.repartition(self.connections, *requests.columns)
         return shared_out.mapInArrow(respond_to_all, schema)
+
+
+@dataclass(frozen=True)
+class MusicService:
+    """The three methods of the service that a load calls."""
+
+    friends: Service
+    history: Service
+    songs: Service

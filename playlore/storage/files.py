@@ -10,12 +10,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority, so that two spellings of it compare equal."""
-    file_system, target = _resolve(spark, path)
-    return file_system.makeQualified(target).toString()
-
-
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is missing."""
     file_system, target = _resolve(spark, folder)

@@ -4,34 +4,35 @@ All plays that started before that date are loaded. It is written as day-month-y
 padding, such as ``7-2-2024``.
 """
 
+import re
+from collections.abc import Iterable
+from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from playlore import schemas
 from playlore.functions.days import EPOCH
 from playlore.storage import files
 
-_DAY_MONTH_YEAR = r"^\s*(\d{1,2})-(\d{1,2})-(\d{1,4})\s*$"
+_DAY_MONTH_YEAR = re.compile(r"(\d{1,2})-(\d{1,2})-(\d{1,4})", re.ASCII)
 
 
-def latest_mark(state: DataFrame) -> date:
-    """The latest valid date among state rows. Without one, nothing counts as loaded."""
-    day, month, year = (
-        F.regexp_extract("last_ingestion", _DAY_MONTH_YEAR, group).try_cast("int")
-        for group in (1, 2, 3)
-    )
-    zero = F.lit(0)
-    parsed = F.try_make_timestamp_ntz(F.nullif(year, zero), month, day, zero, zero, zero)
-    return state.select(F.max(parsed.cast("date"))).first()[0] or EPOCH
+def latest_mark(lines: Iterable[str]) -> date:
+    """The latest valid date among lines of state. Without one, nothing counts as loaded."""
+    marks = []
+    for line in lines:
+        if match := _DAY_MONTH_YEAR.fullmatch(line.strip()):
+            day, month, year = map(int, match.groups())
+            with suppress(ValueError):
+                marks.append(date(year, month, day))
+    return max(marks, default=EPOCH)
 
 
 def read_mark(spark: SparkSession, path: str) -> date:
     """The stored mark, or 1970-01-01 before the first load."""
     if not files.exists(spark, path):
         return EPOCH
-    return latest_mark(spark.read.schema(schemas.STATE).text(path))
+    return latest_mark(files.read_text(spark, path).splitlines())
 
 
 def write_mark(spark: SparkSession, path: str, day: date) -> None:

@@ -2,7 +2,6 @@
 
 import secrets
 from collections.abc import Sequence
-from itertools import permutations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +38,8 @@ def append_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
     writer.mode("append").parquet(path)
 
 
-def require_apart(spark: SparkSession, *paths: str) -> None:
-    """Refuse a rewrite in which one path is or holds another; overwriting it would lose rows."""
-    for outer, inner in permutations((f"{files.qualified(spark, path)}/" for path in paths), 2):
-        if inner.startswith(outer):
-            raise ValueError(f"{inner} must lie outside {outer}")
+def require_new(spark: SparkSession, *paths: str) -> None:
+    """Refuse to create a table where there is data already; nothing is removed to make room."""
+    for path in paths:
+        if files.children(spark, path):
+            raise FileExistsError(f"{path} is not empty")

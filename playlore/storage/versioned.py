@@ -28,6 +28,15 @@ _BATCH_NAME = re.compile(r"[\w.-]+")
 Manifest = dict[str, list[str]]
 
 
+def by_week(day: Column | str = "date") -> Column:
+    """A partition expression for dated tables.
+
+    Late plays make nearly every batch touch the last two weeks anyway, so daily partitions would
+    save little rewriting and leave seven times as many files.
+    """
+    return F.trunc(day, "week")
+
+
 def hash_bucket(*columns: str, buckets: int) -> Column:
     """A partition expression for tables without a date. Keep ``buckets`` fixed for a table."""
     return F.pmod(F.xxhash64(*columns), F.lit(buckets))

@@ -29,3 +29,7 @@ class Warehouse:
     def attributes(self) -> str:
         """The parent of the published charts, genre listens and sessions."""
         return f"{self.root}/attributes"
+
+    def stream(self, name: str) -> str:
+        """The tables and the checkpoint of a streaming job."""
+        return f"{self.root}/streams/{name}"

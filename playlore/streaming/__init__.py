@@ -1,6 +1,6 @@
 """Jobs that keep stored tables up to date from streams of plays and pages.
 
 Plays arrive weeks late and none may be lost, so a watermark cannot bound their state. These jobs
-keep it in day-partitioned tables instead, of which a micro-batch reads and rewrites only the days
-that it touches; the executors hold nothing between batches.
+keep it in tables partitioned by week instead, of which a micro-batch reads and rewrites only the
+weeks that it touches; the executors hold nothing between batches.
 """

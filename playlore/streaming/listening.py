@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlore.functions.days import DAY, HOUR, shifted_days, utc_date
+from playlore.functions.days import DAY, HOUR, shifted_days, utc_date, weeks_of
 from playlore.functions.songs import SONG_KEY, valid_plays, with_song_key
 from playlore.graph.edges import undirected_links
 from playlore.operators.joins import skew_join
@@ -12,7 +12,7 @@ from playlore.sessions.cutting import MIN_PLAYS, TOLERANCE
 from playlore.sessions.store import SessionStore
 from playlore.storage.history import days_played
 from playlore.storage.scratch import cached
-from playlore.storage.versioned import VersionedTable
+from playlore.storage.versioned import VersionedTable, by_week
 from playlore.streaming.job import StreamJob
 
 KEYED_PLAYS = "username string, artist_key string, title_key string, start_song bigint"
@@ -52,7 +52,7 @@ class FriendCoListens(StreamJob):
         spark = friends.sparkSession
         self._links = undirected_links(friends)
         self._seconds = seconds
-        self._plays = VersionedTable(spark, f"{path}/plays", KEYED_PLAYS, utc_date())
+        self._plays = VersionedTable(spark, f"{path}/plays", KEYED_PLAYS, by_week(utc_date()))
         self._matches = VersionedTable(spark, f"{path}/matches", CO_LISTENS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ class FriendCoListens(StreamJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         reach = self._seconds // DAY + 1
-        earlier = self._plays.read(shifted_days(days_played(rows), range(-reach, reach + 1)))
+        days = shifted_days(days_played(rows), range(-reach, reach + 1))
+        earlier = self._plays.read(weeks_of(days)).where(utc_date().isin(days))
         with cached(rows.distinct().join(earlier, rows.columns, "left_anti")) as new:
             plays = new.withColumn("is_new", F.lit(True)).unionByName(
                 earlier.withColumn("is_new", F.lit(False))

@@ -38,7 +38,7 @@ class PlayIngest(StreamJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         items = classify_pages(rows)
-        write_rejects(items, f"{self.rejects}/batch={batch}")
+        write_rejects(items, self.rejects, batch)
         append_missing(accepted_plays(items), self.history, archives=self._archives)
 
     def read(self) -> DataFrame:

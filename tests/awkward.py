@@ -90,6 +90,8 @@ def _listens(rng: random.Random, songs: dict) -> list[tuple]:
             start += rng.choice([*near_end, 0, 1, 1_800, 1_801, 3_600])
     burst = midnight(date(2024, 1, 30)) - 40
     rows += [("user1", "Abel", "Tide", burst + 5 * number) for number in range(20)]
+    hit_starts = range(midnight(date(2023, 12, 20)), midnight(date(2024, 1, 31)), DAY // 4)
+    rows += [(rng.choice(USERS), "Abel", "Tied", start) for start in hit_starts]
     rng.shuffle(rows)
     return rows
 

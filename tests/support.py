@@ -27,6 +27,15 @@ TABLES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*arguments: object, **options: object) -> None:
+    """Put in place of a step, this stops the job there."""
+    raise Stopped
+
+
 def shared_tables(name: str) -> str:
     """One of the folders of exported tables below TEST_DATA_DIR."""
     return f"{os.environ['TEST_DATA_DIR']}/{name}"

@@ -1,53 +1,41 @@
-"""Every named query against the DuckDB statement of the same name beside it."""
+"""Every named query with an exact result against the DuckDB statement of its name beside it."""
 
-import importlib
-import inspect
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from playlore.cli import NamedQuery, named_queries
 from tests.support import assert_same_rows, run_sql, shared_tables
 
-PACKAGES = (
-    "plans",
-    "ingest",
-    "catalog",
-    "charts",
-    "genres",
-    "sessions",
-    "audience",
-    "graph",
-    "social",
-    "streaming",
-)
 
+def statement_of(query: NamedQuery) -> str | None:
+    module = query.__module__.replace(".queries", ".sql")
+    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
 
-def stated_queries() -> list:
-    cases = []
-    for package in PACKAGES:
-        queries = importlib.import_module(f"playlore.{package}.queries")
-        statements = importlib.import_module(f"playlore.{package}.sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if hasattr(statements, name.upper()):
-                cases.append(pytest.param(query, getattr(statements, name.upper()), id=name))
-    return cases
 
+EXACT = [query for query in named_queries().values() if statement_of(query)]
+OPEN = [query for query in named_queries().values() if not statement_of(query)]
 
-each_query = pytest.mark.parametrize(("query", "statement"), stated_queries())
+
+@pytest.mark.parametrize("query", EXACT)
+def test_on_awkward_tables_with_large_plans(spark, awkward, as_if_large, query):
+    expected = run_sql(statement_of(query), awkward)
+    assert expected.num_rows > 0
+    assert_same_rows(query(spark, awkward), expected)
 
 
-@each_query
-def test_on_exported_tables(spark, query, statement):
+@pytest.mark.parametrize("query", EXACT)
+def test_on_exported_tables(spark, query):
     folder = shared_tables("sf0.001")
-    assert_same_rows(query(spark, folder), run_sql(statement, folder))
+    assert_same_rows(query(spark, folder), run_sql(statement_of(query), folder))
 
 
-@each_query
-def test_on_awkward_tables_with_large_plans(spark, awkward, as_if_large, query, statement):
-    expected = run_sql(statement, awkward)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward), expected)
+@pytest.mark.parametrize("query", EXACT)
+def test_on_empty_tables(spark, empty, query):
+    assert_same_rows(query(spark, empty), run_sql(statement_of(query), empty))
 
 
-@each_query
-def test_on_empty_tables(spark, empty, query, statement):
-    assert_same_rows(query(spark, empty), run_sql(statement, empty))
+@pytest.mark.parametrize("query", OPEN)
+def test_estimates_and_models_of_empty_tables_are_empty(spark, empty, query):
+    assert query(spark, empty).collect() == []
