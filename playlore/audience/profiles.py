@@ -1,68 +1,37 @@
 """Descriptions of single accounts: their habits, and bursts that no person could have played."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlore.functions.days import DAY, HOUR, day_number
-from playlore.functions.songs import SONG_KEY, SPELLING, distinct_plays, valid_plays, with_song_key
-from playlore.operators.timeline import Timeline, plan_slices
+from playlore.functions.songs import SONG_KEY, valid_plays, with_song_key
+from playlore.operators.ranking import most_counted
+from playlore.operators.timeline import Timeline
 
 
 def user_profiles(listens: DataFrame) -> DataFrame:
     """One row per user: volume, variety, active days, longest streak, top artist, peak hour."""
-    plays = distinct_plays(listens)
-    tastes = (
-        with_song_key(plays)
-        .groupBy("username", *SONG_KEY)
-        .count()
-        .groupBy("username", "artist_key")
-        .agg(F.sum("count").alias("count"), F.count("*").alias("songs"))
-        .groupBy("username")
-        .agg(
-            F.sum("count").alias("plays"),
-            F.count("*").alias("artists"),
-            F.sum("songs").alias("songs"),
-            _most_counted("artist_key").alias("top_artist"),
-        )
-    )
-    # Consecutive days stay at one distance from their rank among the user's days.
-    streak = F.col("day") - F.row_number().over(Window.partitionBy("username").orderBy("day"))
-    calendars = (
-        valid_plays(listens)
-        .select("username", day_number().alias("day"))
-        .distinct()
-        .withColumn("streak", streak)
-        .groupBy("username", "streak")
-        .agg(F.min("day").alias("first"), F.max("day").alias("last"), F.count("*").alias("days"))
-        .groupBy("username")
-        .agg(
-            F.date_from_unix_date(F.min("first")).alias("first_day"),
-            F.date_from_unix_date(F.max("last")).alias("last_day"),
-            F.sum("days").alias("active_days"),
-            F.max("days").alias("longest_streak"),
-        )
+    habits = Timeline.of_plays(listens).summarise(
+        lambda plays: _tastes(plays).join(_peak_hours(plays), "username")
     )
-    hours = (
-        plays.groupBy("username", (F.col("start_song") % DAY / HOUR).cast("int").alias("hour"))
-        .count()
-        .groupBy("username")
-        .agg(_most_counted("hour").alias("peak_hour"))
+    return habits.join(_calendars(listens), "username").select(
+        "username",
+        "plays",
+        "artists",
+        "songs",
+        "first_day",
+        "last_day",
+        "active_days",
+        "longest_streak",
+        "top_artist",
+        "peak_hour",
     )
-    return (
-        tastes.join(calendars, "username")
-        .join(hours, "username")
-        .select(
-            "username",
-            "plays",
-            "artists",
-            "songs",
-            "first_day",
-            "last_day",
-            "active_days",
-            "longest_streak",
-            "top_artist",
-            "peak_hour",
-        )
+
+
+def plays_by_artist(listens: DataFrame) -> DataFrame:
+    """The ``count`` of each user's distinct plays of each ``artist_key``."""
+    return Timeline.of_plays(listens).summarise(
+        lambda plays: with_song_key(plays).groupBy("username", "artist_key").count()
     )
 
 
@@ -93,10 +62,47 @@ def play_bursts(listens: DataFrame, seconds: int = 60, max_plays: int = 10) -> D
             )
         )
 
-    plays = Timeline.of(valid_plays(listens), ("start_song", *SPELLING), plan_slices(listens))
-    return plays.summarise(user_days).where(F.col("max_rate") > max_plays)
+    return Timeline.of_plays(listens).summarise(user_days).where(F.col("max_rate") > max_plays)
 
 
-def _most_counted(value: str) -> Column:
-    """The value with the highest ``count``; ties go to the smaller one."""
-    return F.min(F.struct(-F.col("count"), value))[value]
+def _tastes(plays: DataFrame) -> DataFrame:
+    return (
+        with_song_key(plays)
+        .groupBy("username", *SONG_KEY)
+        .count()
+        .groupBy("username", "artist_key")
+        .agg(F.sum("count").alias("count"), F.count("*").alias("songs"))
+        .groupBy("username")
+        .agg(
+            F.sum("count").alias("plays"),
+            F.count("*").alias("artists"),
+            F.sum("songs").alias("songs"),
+            most_counted("artist_key").alias("top_artist"),
+        )
+    )
+
+
+def _peak_hours(plays: DataFrame) -> DataFrame:
+    hour = (F.col("start_song") % DAY / HOUR).cast("int")
+    hours = plays.groupBy("username", hour.alias("hour")).count()
+    return hours.groupBy("username").agg(most_counted("hour").alias("peak_hour"))
+
+
+def _calendars(listens: DataFrame) -> DataFrame:
+    # Consecutive days stay at one distance from their rank among the user's days.
+    streak = F.col("day") - F.row_number().over(Window.partitionBy("username").orderBy("day"))
+    return (
+        valid_plays(listens)
+        .select("username", day_number().alias("day"))
+        .distinct()
+        .withColumn("streak", streak)
+        .groupBy("username", "streak")
+        .agg(F.min("day").alias("first"), F.max("day").alias("last"), F.count("*").alias("days"))
+        .groupBy("username")
+        .agg(
+            F.date_from_unix_date(F.min("first")).alias("first_day"),
+            F.date_from_unix_date(F.max("last")).alias("last_day"),
+            F.sum("days").alias("active_days"),
+            F.max("days").alias("longest_streak"),
+        )
+    )

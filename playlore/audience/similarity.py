@@ -52,6 +52,9 @@ def similar_listeners(
     buckets = _minhash_buckets(skew_join(heard, stand_ins, "username"), bands, band_size)
     proposed = candidate_pairs(materialize(buckets), ["bucket"], "username")
     proposed = proposed.select("first", "second").toDF(*PAIR).distinct()
+    # Sets of very different sizes cannot be similar, so they are not compared.
+    comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
+    proposed = with_both_users(proposed, stand_ins).where(comparable)
     overlaps = shared_items(proposed, heard, ["item"]).groupBy(*PAIR).count()
     similarity = F.col("count") / (F.col("size_a") + F.col("size_b") - F.col("count"))
     similar = (

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlore.catalog.matching import lookup_failed
-from playlore.functions.songs import SONG_KEY, has_names, valid_plays, with_song_key
+from playlore.catalog.matching import lookup_failed, one_row_per_song
+from playlore.functions.songs import NO_GENRE, SONG_KEY, has_names, valid_plays, with_song_key
 from playlore.operators.joins import skew_join
 
 
@@ -42,6 +42,33 @@ def unmatched_songs(listens: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_coverage(listens: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Per snapshot, its songs and how many of the history's plays it can match, tag and time.
+
+    All snapshots are measured against the same plays, so a half-written one shows as a drop
+    before reports are built on it.
+    """
+    plays = valid_plays(listens)
+    played = with_song_key(plays).groupBy(*SONG_KEY).count()
+
+    def plays_with(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    return (
+        one_row_per_song(tracks, ["snapshot_date"])
+        .join(played, list(SONG_KEY), "left")
+        .groupBy("snapshot_date")
+        .agg(
+            F.count("*").alias("songs"),
+            F.count_if(lookup_failed()).alias("failed_lookups"),
+            plays_with(F.lit(True)).alias("matched_plays"),
+            plays_with(F.col("genre") != NO_GENRE).alias("tagged_plays"),
+            plays_with(F.col("duration") > 0).alias("timed_plays"),
+        )
+        .withColumn("coverage", F.try_divide("matched_plays", plays.select(F.count("*")).scalar()))
+    )
+
+
 def nearest_songs(listens: DataFrame, snapshot: DataFrame, max_edits: int = 2) -> DataFrame:
     """For each unknown played song, the known song of its artist with the closest title.
 

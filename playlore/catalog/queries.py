@@ -91,6 +91,12 @@ def unmatched_songs(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.unmatched_songs(data.listens(), data.snapshot())
 
 
+def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of all plays each snapshot can match, give a genre and give a duration."""
+    data = Dataset(spark, folder)
+    return gaps.snapshot_coverage(data.listens(), data.tracks())
+
+
 def song_fuzzy_match(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest catalogue song for each unknown song that is at most two edits from one."""
     data = Dataset(spark, folder)

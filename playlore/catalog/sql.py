@@ -101,6 +101,21 @@ LEFT JOIN songs USING (artist_key, title_key)
 LEFT JOIN swapped USING (artist_key, title_key)
 WHERE coalesce(duration, 0) <= 0 GROUP BY ALL"""
 
+CATALOG_COVERAGE = f"""
+WITH {PLAYS},
+listed AS (
+    SELECT *, lower(artist) AS artist_key, lower(title) AS title_key
+    FROM tracks WHERE artist IS NOT NULL AND title IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY snapshot_date, lower(artist), lower(title)
+                               ORDER BY duration DESC, genre, artist, title) = 1)
+SELECT snapshot_date, count(DISTINCT (artist_key, title_key)) AS songs,
+       count(DISTINCT (artist_key, title_key)) FILTER (duration = -1) AS failed_lookups,
+       count(username) AS matched_plays,
+       count(username) FILTER (genre <> 'no-genre') AS tagged_plays,
+       count(username) FILTER (duration > 0) AS timed_plays,
+       matched_plays / nullif((SELECT count(*) FROM plays), 0) AS coverage
+FROM listed LEFT JOIN plays USING (artist_key, title_key) GROUP BY snapshot_date"""
+
 # DuckDB measures edits in bytes, so each pair's code points are first replaced by single bytes.
 SONG_FUZZY_MATCH = f"""
 WITH {PLAYS}, {CATALOG},

@@ -56,7 +56,8 @@ def heavy_songs(listens: DataFrame, share: float = 0.001) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = sketches.agg(
+    # Spark cannot merge no sketches at all, which an aggregate without a group would ask of it.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("total").alias("total"),
     )

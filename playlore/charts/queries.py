@@ -15,9 +15,12 @@ from playlore.storage.scratch import scratch_folder
 
 def song_charts(spark: SparkSession, folder: str) -> DataFrame:
     """The published top 20 of yesterday, the last week, the last month and all time."""
-    output = scratch_folder(spark, "charts")
-    songs.publish_charts(spark, Dataset(spark, folder).path("listens"), output, REPORT_DATE)
-    return songs.read_charts(spark, output)
+    return _run_chart_job(spark, folder, legacy=False)
+
+
+def song_charts_compat(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart job in legacy mode, which compares days as text and counts failure markers."""
+    return _run_chart_job(spark, folder, legacy=True)
 
 
 def chart_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +67,9 @@ def approx_song_listeners(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_songs(spark: SparkSession, folder: str) -> DataFrame:
     """The songs that hold about a thousandth of all plays or more."""
     return estimates.heavy_songs(Dataset(spark, folder).listens())
+
+
+def _run_chart_job(spark: SparkSession, folder: str, *, legacy: bool) -> DataFrame:
+    data, output = Dataset(spark, folder), scratch_folder(spark, "charts")
+    songs.publish_charts(spark, data.path("listens"), output, REPORT_DATE, legacy=legacy)
+    return songs.read_charts(spark, output)

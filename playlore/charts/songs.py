@@ -7,11 +7,17 @@ and a missing name is a spelling of its own; only failure markers are left out.
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlore.functions.days import started_between, utc_date
-from playlore.functions.periods import CHART_PERIODS, MONTHLY, Period, count_by_period
+from playlore.functions.periods import (
+    CHART_PERIODS,
+    LEGACY_CHART_PERIODS,
+    MONTHLY,
+    Period,
+    count_by_period,
+)
 from playlore.functions.songs import SPELLING, is_marker
 from playlore.operators.joins import spread
 from playlore.operators.ranking import top_n_per_group
@@ -27,10 +33,17 @@ _FILE_COLUMNS = "artist string, title string, count bigint"
 
 
 def publish_charts(
-    spark: SparkSession, history: str, output: str, run_date: date, size: int = CHART_SIZE
+    spark: SparkSession,
+    history: str,
+    output: str,
+    run_date: date,
+    size: int = CHART_SIZE,
+    *,
+    legacy: bool = False,
 ) -> None:
     """Write one CSV file per period to ``output/most_listened_song=<period>/data=<run date>``."""
-    _write(period_charts(read_listens(spark, history), run_date, size), output, [run_date])
+    charts = period_charts(read_listens(spark, history), run_date, size, legacy=legacy)
+    _write(charts, output, [run_date])
 
 
 def backfill_charts(
@@ -57,36 +70,51 @@ def rank_songs(counts: DataFrame, chart: Sequence[str], size: int = CHART_SIZE)
     return top_n_per_group(counts, chart, [F.desc("count"), *SPELLING], size)
 
 
-def period_charts(listens: DataFrame, run_date: date, size: int = CHART_SIZE) -> DataFrame:
-    """The four charts of a run date."""
-    counts = count_by_period(listens.where(~is_marker()), SPELLING, run_date)
+def period_charts(
+    listens: DataFrame, run_date: date, size: int = CHART_SIZE, *, legacy: bool = False
+) -> DataFrame:
+    """The four charts of a run date.
+
+    ``legacy`` reproduces charts that were published earlier, whose periods compared days as text
+    and in which failure markers counted as a song.
+    """
+    if legacy:
+        counts = count_by_period(listens, SPELLING, run_date, LEGACY_CHART_PERIODS)
+    else:
+        counts = count_by_period(listens.where(~is_marker()), SPELLING, run_date)
     return rank_songs(counts, ["period"], size).withColumn("data", F.lit(run_date))
 
 
 def past_charts(listens: DataFrame, first: date, last: date, size: int = CHART_SIZE) -> DataFrame:
-    """The four charts of each run date in a range, from the plays before that date."""
+    """The four charts of each run date in a range, from the plays before that date.
+
+    Each song gets its running total for every date, and a period's count is the difference of two
+    totals. A song's window has one row per date, however much it is played.
+    """
     # Days that only the all-time charts reach are folded into one.
-    long_ago = first - timedelta(MONTHLY.days_back + 1)
-    days = (
-        listens.where(~is_marker() & started_between(None, last))
-        .groupBy(*SPELLING, F.greatest(utc_date(), F.lit(long_ago)).alias("date"))
-        .count()
-    )
-    later_run_dates = F.sequence(F.greatest(F.date_add("date", 1), F.lit(first)), F.lit(last))
+    first_counted = F.greatest(F.date_add(utc_date(), 1), F.lit(MONTHLY.first_day(first)))
+    over_time = Window.partitionBy(*SPELLING).orderBy("data")
+    unchanged_until = F.coalesce(F.date_sub(F.lead("data").over(over_time), 1), F.lit(last))
 
     def plays_in(period: Period) -> Column:
-        count = F.col("count")
+        count = F.col("total")
         if period.days_back is not None:
-            count = F.when(F.date_diff("data", "date") <= period.days_back, count)
-        return F.sum(count).alias(period.name)
+            count -= F.lag("total", period.days_back, 0).over(over_time)
+        return count.alias(period.name)
 
+    days = (
+        listens.where(~is_marker() & started_between(None, last))
+        .groupBy(*SPELLING, first_counted.alias("data"))
+        .count()
+    )
     counts = (
         spread(days, *SPELLING)
-        .withColumn("data", F.explode(later_run_dates))
-        .groupBy(*SPELLING, "data")
-        .agg(*map(plays_in, CHART_PERIODS))
+        .withColumns({"total": F.sum("count").over(over_time), "until": unchanged_until})
+        .withColumn("data", F.explode(F.sequence("data", "until")))
+        .select(*SPELLING, "data", *map(plays_in, CHART_PERIODS))
+        .where(F.col("data") >= first)
         .unpivot([*SPELLING, "data"], None, "period", "count")
-        .where(F.isnotnull("count"))
+        .where(F.col("count") > 0)
     )
     return rank_songs(counts, ["data", "period"], size)
 

@@ -18,6 +18,15 @@ charts AS (
 SONG_CHARTS = f"""
 WITH {PERIODS}, {charts_of("listens")} SELECT *, DATE '2024-01-31' AS data FROM charts"""
 
+SONG_CHARTS_COMPAT = f"""
+WITH bounds(period, first_day) AS (VALUES
+    ('daily', '2024-1-30'), ('weekly', '2024-1-24'), ('monthly', '2024-1-1'), ('all', '1900-1-1')),
+spelled AS (SELECT *, strftime({day_of()}, '%Y-%-m-%-d') AS day FROM listens)
+SELECT period, artist, title, count(*) AS count, DATE '2024-01-31' AS data
+FROM spelled JOIN bounds ON day = first_day OR (day > first_day AND period <> 'daily')
+GROUP BY period, artist, title
+QUALIFY row_number() OVER (PARTITION BY period ORDER BY {CHART_ORDER}) <= 20"""
+
 CHART_BACKFILL = f"""
 WITH run_dates AS (SELECT DATE '2024-01-01' + range::INTEGER AS data FROM range(31)),
 spans(period, days) AS (VALUES ('daily', 1), ('weekly', 7), ('monthly', 30), ('all', NULL)),

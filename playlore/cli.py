@@ -17,11 +17,12 @@ from playlore.graph.crawl import CRAWL_DEPTH
 from playlore.ingest.compaction import compact_history
 from playlore.plans.daily import run_day
 from playlore.plans.importing import import_catalog, import_history, import_legacy
-from playlore.plans.load import load_delivery, merge_late_plays
+from playlore.plans.load import load_delivery, merge_late_plays, refresh_catalog
 from playlore.session import build_session
 from playlore.sessions.cutting import MIN_PLAYS, TOLERANCE
 from playlore.sessions.publish import publish_sessions
 from playlore.sources.dataset import Dataset
+from playlore.sources.lookups import recorded_lookup
 from playlore.storage.mark import read_mark
 from playlore.storage.snapshots import read_snapshot
 from playlore.storage.warehouse import Warehouse
@@ -100,10 +101,13 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--carry-over", action="store_true", help="look up only new songs")
 
     dated_command("merge-late", _merge_late, "delivery", "root")
+    dated_command("refresh-catalog", _refresh_catalog, "delivery", "root")
 
     charts = dated_command("charts", _charts, "root")
     charts.add_argument("--size", type=int, default=CHART_SIZE)
-    charts.add_argument("--backfill-from", type=date.fromisoformat, help="the first run date")
+    mode = charts.add_mutually_exclusive_group()
+    mode.add_argument("--backfill-from", type=date.fromisoformat, help="the first run date")
+    mode.add_argument("--legacy", action="store_true", help="compare days as text")
 
     genres = dated_command("genres", _genres, "root")
     genres.add_argument("--threshold", type=int, default=POPULARITY_THRESHOLD)
@@ -137,13 +141,24 @@ def _merge_late(spark: SparkSession, delivery: str, root: str, run_date: date) -
     merge_late_plays(Dataset(spark, delivery).pages(), Warehouse(root), run_date)
 
 
+def _refresh_catalog(spark: SparkSession, delivery: str, root: str, run_date: date) -> None:
+    """Build a run date's catalogue snapshot anew from a delivery's song details."""
+    lookup = recorded_lookup(Dataset(spark, delivery).track_info())
+    refresh_catalog(spark, Warehouse(root), run_date, lookup)
+
+
 def _charts(
-    spark: SparkSession, root: str, run_date: date, size: int, backfill_from: date | None
+    spark: SparkSession,
+    root: str,
+    run_date: date,
+    size: int,
+    backfill_from: date | None,
+    legacy: bool,
 ) -> None:
     """Publish the song charts of a run date, or of a range of run dates."""
     paths = Warehouse(root)
     if backfill_from is None:
-        publish_charts(spark, paths.history, paths.attributes, run_date, size)
+        publish_charts(spark, paths.history, paths.attributes, run_date, size, legacy=legacy)
     else:
         backfill_charts(spark, paths.history, paths.attributes, backfill_from, run_date, size)
 

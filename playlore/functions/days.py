@@ -1,7 +1,7 @@
 """UTC calendar arithmetic on epoch seconds. Nothing here depends on the session's time zone."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +17,14 @@ def midnight(day: date) -> int:
     return (day - EPOCH).days * DAY
 
 
-def shifted_days(days: Iterable[date], offsets: range) -> list[date]:
-    """The distinct days that lie one of the offsets away from one of the days."""
-    return sorted({day + timedelta(offset) for day in days for offset in offsets})
+def shifted_days(days: Iterable[int], offsets: range) -> list[int]:
+    """The distinct day numbers that lie one of the offsets away from one of the days."""
+    return sorted({day + offset for day in days for offset in offsets})
 
 
-def weeks_of(days: Iterable[date]) -> list[date]:
-    """The distinct Mondays of some days."""
-    return sorted({day - timedelta(day.weekday()) for day in days})
+def weeks_of(days: Iterable[int]) -> list[int]:
+    """The distinct day numbers of the Mondays of some days."""
+    return sorted({day - (day + EPOCH.weekday()) % 7 for day in days})
 
 
 def day_number(seconds: str = "start_song") -> Column:

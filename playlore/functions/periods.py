@@ -2,13 +2,13 @@
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlore.functions.days import calendar_date, started_between
+from playlore.functions.days import calendar_date, started_between, utc_date
 
 BEFORE_ALL_PLAYS = date(1900, 1, 1)
 COMPARISONS = {
@@ -39,6 +39,19 @@ class Period:
         return started_between(self.first_day(run_date), None if self.open_ended else run_date)
 
 
+class TextPeriod(Period):
+    """A period as earlier runs chose it: by comparing unpadded year-month-day as text.
+
+    That puts ``2024-1-3`` after ``2024-1-24``, so open-ended periods gain and lose whole days.
+    """
+
+    def covers(self, run_date: date) -> Column:
+        first = self.first_day(run_date) or BEFORE_ALL_PLAYS
+        day = F.concat_ws("-", *(part(utc_date()) for part in (F.year, F.month, F.day)))
+        compare = operator.ge if self.open_ended else operator.eq
+        return compare(day, f"{first.year}-{first.month}-{first.day}")
+
+
 DAILY = Period("daily", 1, open_ended=False)
 WEEKLY = Period("weekly", 7)
 MONTHLY = Period("monthly", 30)
@@ -46,6 +59,7 @@ ALL_TIME = Period("all", None)
 
 CHART_PERIODS = (DAILY, WEEKLY, MONTHLY, ALL_TIME)
 GENRE_PERIODS = (DAILY, WEEKLY)
+LEGACY_CHART_PERIODS = tuple(TextPeriod(*astuple(period)) for period in CHART_PERIODS)
 
 
 def count_by_period(

@@ -11,7 +11,7 @@ from playlore.functions.days import utc_date
 from playlore.functions.periods import GENRE_PERIODS, count_by_period
 from playlore.functions.songs import SONG_KEY, SPELLING, known_seconds, valid_plays, with_song_key
 from playlore.genres.popular import POPULARITY_THRESHOLD
-from playlore.operators.joins import skew_join
+from playlore.operators.joins import skew_join, spread
 from playlore.storage.scratch import materialize
 
 
@@ -41,24 +41,25 @@ def genre_charts(
 def genre_rollup(listens: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Plays, listeners, seconds and share by genre for each day, each month and all time.
 
-    Rows with a null genre are the totals of their period.
+    Rows with a null genre are the totals of their period. A user's plays are folded to one row
+    per day and genre and brought together, so all levels count their listeners without a shuffle.
     """
-    user_days = (
-        match_catalog(valid_plays(listens), snapshot, "genre", "duration")
-        .groupBy(utc_date().alias("day"), "genre", "username")
-        .agg(F.count("*").alias("plays"), F.sum(known_seconds()).alias("seconds"))
-        .withColumn("month", F.trunc("day", "month"))
+    sums = (F.sum("plays").alias("plays"), F.sum("seconds").alias("seconds"))
+    cell = ["level", "period_start", "genre"]
+    periods = F.map_from_arrays(
+        F.lit(["day", "month", "all"]), F.array("day", F.trunc("day", "month"), F.lit(None))
     )
-    sets = [[*period, *genre] for period in (["day"], ["month"], []) for genre in (["genre"], [])]
-    level = F.when(F.isnotnull("day"), "day").when(F.isnotnull("month"), "month").otherwise("all")
     cells = materialize(
-        user_days.groupingSets(sets, "day", "month", "genre")
-        .agg(
-            F.sum("plays").alias("plays"),
-            F.count_distinct("username").alias("listeners"),
-            F.sum("seconds").alias("seconds"),
-        )
-        .withColumns({"level": level, "period_start": F.coalesce("day", "month")})
+        match_catalog(valid_plays(listens), snapshot, "genre", "duration")
+        .groupBy("username", utc_date().alias("day"), "genre")
+        .agg(F.count("*").alias("plays"), F.sum(known_seconds()).alias("seconds"))
+        .transform(spread, "username")
+        .select("*", F.explode(periods).alias("level", "period_start"))
+        .withColumn("genre", F.explode(F.array("genre", F.lit(None))))
+        .groupBy("username", *cell)
+        .agg(*sums)
+        .groupBy(*cell)
+        .agg(*sums, F.count("*").alias("listeners"))
         .withColumn("period", F.concat_ws(" ", "level", "period_start"))
     )
     totals = cells.where(F.isnull("genre")).select("period", F.col("plays").alias("total"))
@@ -92,11 +93,7 @@ def tag_popularity(listens: DataFrame, track_info: DataFrame) -> DataFrame:
             F.sum(as_genre).alias("plays_as_genre"),
         )
     )
-    audiences = (
-        by_tag(plays.select(*SPELLING, "username").distinct())
-        .groupBy("tag")
-        .agg(F.count_distinct("username").alias("listeners"))
-    )
+    audiences = by_tag(plays).groupBy("tag").agg(F.count_distinct("username").alias("listeners"))
     return volumes.join(audiences, "tag").select(
         "tag", "plays", "listeners", "songs", "plays_as_genre"
     )

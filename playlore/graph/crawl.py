@@ -1,6 +1,6 @@
 """Finding users by following friend lists."""
 
-from functools import reduce
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ MAX_USERS = 150
 
 # A crawl that is still going at this depth is following chains, and tries longer strides.
 _CHAIN_DEPTH = 16
-# Shortcuts may number as many as the graph's edges, or this many if that is more.
+# Strides stop growing when their shortcuts would outnumber both of these; the crawl goes on.
+_SHORTCUTS_PER_EDGE = 4
 _MIN_SHORTCUT_BUDGET = 2_000_000
 # 2^11 HyperLogLog registers: at most 2 KB per user and a standard error of about 2.3%.
 _SKETCH_BITS = 11
@@ -29,7 +30,7 @@ def fetch_friend_lists(
 ) -> DataFrame:
     """The friend lists that a crawl of some depth needs, each asked for once."""
     lists = empty_table(spark, schemas.FRIENDS)
-    asked = frontier = spark.range(1).select(F.lit(start_user).alias("src"))
+    asked = frontier = _users_as(_start(spark, start_user), "src")
     for _ in range(depth):
         answers, found = materialize_counted(source(frontier))
         if not found:
@@ -47,40 +48,28 @@ def crawl(
     """Every user within ``depth`` steps of the start user, or at any distance, breadth first.
 
     Returns ``username``, ``hop`` and ``via``, the smallest user one hop nearer who lists them.
-    ``list_limit`` follows only that many friends of each list.
+    ``list_limit`` follows only that many friends of each list. A step cleans up and sorts just
+    the lists of its frontier, so a shallow crawl costs a few scans of the graph and no more.
     """
-    edges = directed_edges(friends)
-    if list_limit is not None:
-        edges = first_pages(edges, list_limit)
-    # The shortest paths of up to ``stride`` edges, each with the last user before its end.
-    paths, edge_count = materialize_counted(edges)
-    paths, stride = paths.withColumns({"length": F.lit(1), "via": F.col("src")}), 1
 
-    start = friends.sparkSession.range(1).select(
-        F.lit(start_user).alias("username"),
-        F.lit(0).alias("hop"),
-        F.lit(None).cast("string").alias("via"),
-    )
-    levels, hop = [start], 0
-    while depth is None or hop < depth:
-        frontier = levels[-1].where(F.col("hop") == hop).select(F.col("username").alias("src"))
-        if hop >= _CHAIN_DEPTH:
-            levels = [levels[0], materialize(_union(levels[1:]))]
-        known = _union(levels).select(F.col("username").alias("dst"))
-        if hop >= _CHAIN_DEPTH:
-            paths = materialize(skew_join(paths, known, "dst", "left_anti"))
-            paths, stride = _lengthen(paths, stride, max(edge_count, _MIN_SHORTCUT_BUDGET))
-
-        reached = _shortest(skew_join(paths, frontier, "src", "left_semi"), "dst")
-        level = reached.join(known, "dst", "left_anti").select(
-            F.col("dst").alias("username"), (F.col("length") + hop).alias("hop"), "via"
+    def edges_of(lists: DataFrame) -> DataFrame:
+        edges = directed_edges(lists)
+        return edges if list_limit is None else first_pages(edges, list_limit)
+
+    known = frontier = _start(friends.sparkSession, start_user)
+    last_hop = math.inf if depth is None else depth
+    for hop in range(1, min(last_hop, _CHAIN_DEPTH) + 1):
+        lists = skew_join(friends, _users_as(frontier, "src"), "src", "left_semi")
+        frontier, found = materialize_counted(
+            edges_of(lists)
+            .groupBy(F.col("dst").alias("username"))
+            .agg(F.lit(hop).alias("hop"), F.min("src").alias("via"))
+            .join(known, "username", "left_anti")
         )
-        level, farthest = materialize_measured(level, F.max("hop"))
-        levels.append(level)
-        hop += stride
-        if farthest != hop:
-            break
-    return _union(levels) if depth is None else _union(levels).where(F.col("hop") <= depth)
+        known = known.unionByName(frontier)
+        if not found:
+            return known
+    return _follow_chains(edges_of(friends), known, last_hop).where(F.col("hop") <= last_hop)
 
 
 def crawl_population(
@@ -139,12 +128,36 @@ def estimate_reach(friends: DataFrame, depth: int = 3) -> DataFrame:
     return result.withColumnRenamed("src", "username")
 
 
-def _lengthen(paths: DataFrame, stride: int, budget: int) -> tuple[DataFrame, int]:
+def _follow_chains(edges: DataFrame, known: DataFrame, last_hop: float) -> DataFrame:
+    """Go on with a crawl in strides that double, so that a long chain takes only a few steps."""
+    # The shortest paths of up to ``stride`` edges, each with the last user before its end.
+    paths, stride = edges.withColumns({"length": F.lit(1), "via": F.col("src")}), 1
+    hop, budget = _CHAIN_DEPTH, _MIN_SHORTCUT_BUDGET
+    while hop < last_hop:
+        known = materialize(known)
+        onward = skew_join(paths, _users_as(known, "dst"), "dst", "left_anti")
+        paths, size = materialize_counted(onward)
+        if stride == 1:
+            budget = max(budget, _SHORTCUTS_PER_EDGE * size)
+        paths, stride = _lengthen(paths, stride, budget - size)
+
+        frontier = _users_as(known.where(F.col("hop") == hop), "src")
+        reached = _shortest(skew_join(paths, frontier, "src", "left_semi"), "dst").select(
+            F.col("dst").alias("username"), (F.col("length") + hop).alias("hop"), "via"
+        )
+        reached, farthest = materialize_measured(reached, F.max("hop"))
+        known, hop = known.unionByName(reached), hop + stride
+        if farthest != hop:
+            break
+    return known
+
+
+def _lengthen(paths: DataFrame, stride: int, room: int) -> tuple[DataFrame, int]:
     """Double the stride by joining paths end to end, if a count shows that the result is small."""
     heads = paths.where(F.col("length") == stride).select("src", F.col("dst").alias("joint"))
     tails = paths.withColumnRenamed("src", "joint")
     joined = skew_join(heads, tails.groupBy("joint").count(), "joint").select(F.sum("count"))
-    if paths.count() + (joined.first()[0] or 0) > budget:
+    if (joined.first()[0] or 0) > room:
         return paths, stride
     longer = skew_join(heads, tails, "joint").withColumn("length", F.col("length") + stride)
     merged = _shortest(paths.unionByName(longer.drop("joint")), "src", "dst")
@@ -156,5 +169,9 @@ def _shortest(paths: DataFrame, *ends: str) -> DataFrame:
     return paths.groupBy(*ends).agg(best).select(*ends, "best.*")
 
 
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+def _start(spark: SparkSession, username: str) -> DataFrame:
+    return spark.sql("VALUES (?, 0, string(NULL)) AS start(username, hop, via)", [username])
+
+
+def _users_as(users: DataFrame, name: str) -> DataFrame:
+    return users.select(F.col("username").alias(name))

@@ -1,4 +1,4 @@
-"""Clean views of the raw friend lists, which repeat rows and hold nulls and self-references."""
+"""Clean views of the raw friend lists, which hold repeats, nulls and their own owners."""
 
 from dataclasses import dataclass
 from typing import Self

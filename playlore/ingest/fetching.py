@@ -9,9 +9,10 @@ from playlore.operators.joins import skew_join
 from playlore.operators.repetition import in_blocks
 from playlore.operators.timeline import Timeline, plan_slices
 from playlore.sources.pages import FETCH, PAGE_SIZE, REQUEST, PageSource
-from playlore.storage.scratch import materialize
+from playlore.storage.scratch import materialize, materialize_measured
 
 _PAGES_PER_BLOCK = 1_000
+_WAVE_GROWTH = 1_000
 
 
 def new_fetches(users: DataFrame) -> DataFrame:
@@ -23,21 +24,30 @@ def fetch_pages(fetches: DataFrame, source: PageSource) -> DataFrame:
     """Ask for page 1 of each distinct fetch, then for the further pages that it announces.
 
     Returns one row per request; what went wrong is in ``failure``. An empty history gives no row.
-    Answers are stored as they come, so later steps never ask the source again.
+    Answers are stored as they come, so later steps never ask the source again. Very long histories
+    are read in growing waves, so that a fetch that has failed, or a wild page count, costs little.
     """
-    first = _answers(fetches.select(*FETCH, F.lit(1).alias("page_no")), source)
+    first, longest = materialize_measured(
+        _answers(fetches.select(*FETCH, F.lit(1).alias("page_no")), source), F.max("total_pages")
+    )
     no_count = F.when(F.isnull("total_pages"), "no page count")
     first = first.withColumn("failure", F.coalesce("failure", no_count))
-    first = first.where(F.isnotnull("failure") | (F.col("total_pages") >= 1))
-
-    longer = first.where(F.isnull("failure") & (F.col("total_pages") > 1))
-    blocks = in_blocks(longer.select(*FETCH, "total_pages"), "total_pages", _PAGES_PER_BLOCK)
-    requests = (
-        blocks.repartition(*FETCH, "first")
-        .select(*FETCH, F.explode(F.sequence("first", "last")).alias("page_no"))
-        .where(F.col("page_no") > 1)
-    )
-    return first.unionByName(_answers(requests, source))
+
+    pages, asked = first.where(F.isnotnull("failure") | (F.col("total_pages") >= 1)), 1
+    while asked < (longest or 0):
+        reach = min(asked * _WAVE_GROWTH, longest)
+        longer = first.where(F.col("total_pages") > asked)
+        wave = skew_join(longer, failed_fetches(pages), FETCH, "left_anti").select(
+            *FETCH, F.least("total_pages", F.lit(reach)).alias("wanted")
+        )
+        requests = (
+            in_blocks(wave, "wanted", _PAGES_PER_BLOCK)
+            .repartition(*FETCH, "first")
+            .select(*FETCH, F.explode(F.sequence("first", "last")).alias("page_no"))
+            .where(F.col("page_no") > asked)
+        )
+        pages, asked = pages.unionByName(materialize(_answers(requests, source))), reach
+    return pages
 
 
 def fetched_entries(pages: DataFrame) -> DataFrame:
@@ -87,4 +97,4 @@ def plan_pages(listens: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
 def _answers(requests: DataFrame, source: PageSource) -> DataFrame:
     answers = requests.join(source(requests), list(REQUEST), "left")
     failure = F.when(F.isnull("fetched_at"), "no answer").otherwise(F.col("failure"))
-    return materialize(answers.withColumn("failure", failure))
+    return answers.withColumn("failure", failure)

@@ -7,7 +7,7 @@ artist by a fixed number of companions, so training and scoring are both linear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlore.functions.songs import distinct_plays
+from playlore.audience.profiles import plays_by_artist
 from playlore.operators.joins import skew_join, spread
 from playlore.operators.ranking import top_n_per_group, with_row_index
 from playlore.operators.repetition import in_blocks
@@ -24,8 +24,7 @@ def recommend_artists(
     listens: DataFrame, size: int = 10, favourites: int = 10, companions: int = 60
 ) -> DataFrame:
     """For each user, ``size`` artists they have not played; fewer only if none is left."""
-    counts = distinct_plays(listens).groupBy("username", F.lower("artist").alias("artist_key"))
-    counts = materialize(counts.count())
+    counts = materialize(plays_by_artist(listens))
     users = counts.groupBy("username").agg(
         F.sum("count").alias("plays"), F.count("*").alias("artists")
     )

@@ -11,15 +11,10 @@ from playlore.catalog.matching import lookup_failed, one_row_per_song
 from playlore.functions.days import HOUR
 from playlore.functions.songs import NO_GENRE, SONG_KEY, valid_plays, with_song_key
 from playlore.operators.joins import skew_join
-from playlore.operators.ranking import top_n_per_group
+from playlore.operators.ranking import most_counted
 from playlore.operators.timeline import Timeline, plan_slices
 from playlore.storage.scratch import materialize
 
-# An artist or a listener votes for this many of its main genres.
-_GENRES_PER_VOTER = 5
-# How much a song's listeners count against its artist.
-_LISTENER_WEIGHT = 1.5
-
 # Only a spacing in this range of seconds can be a song's length.
 _SHORTEST_SONG, _LONGEST_SONG = 30, 3 * HOUR
 # Spacings this many seconds apart support each other.
@@ -31,7 +26,8 @@ _TYPICAL_SECONDS = 240.0
 def predict_genres(snapshot: DataFrame, listens: DataFrame, hold_out: Column) -> DataFrame:
     """Predict each untagged or held-out song's genre by a vote of its artist and its listeners.
 
-    Each votes with the shares of genres among its tagged songs. A song without any vote gets the
+    Each votes for the main genre of its tagged songs, as strongly as that genre leads them. All
+    of a song's listeners together weigh as much as its artist. A song without any vote gets the
     commonest genre.
     """
     songs = one_row_per_song(snapshot).where(~lookup_failed())
@@ -39,19 +35,20 @@ def predict_genres(snapshot: DataFrame, listens: DataFrame, hold_out: Column) ->
     plays = with_song_key(valid_plays(listens))
     heard = materialize(plays.select("username", *SONG_KEY).distinct())
 
-    tagged = tagged.withColumn("vote", F.lit(1.0))
-    by_artist = skew_join(targets, _main_genres(tagged, ["artist_key"]), "artist_key")
-    listeners = _main_genres(skew_join(heard, tagged, SONG_KEY), ["username"])
+    listeners = _main_genre(skew_join(heard, tagged, SONG_KEY), "username")
     ballots = skew_join(skew_join(heard, targets, SONG_KEY, "left_semi"), listeners, "username")
-    by_listeners = _main_genres(ballots, SONG_KEY).withColumn(
-        "vote", F.col("vote") * _LISTENER_WEIGHT
+    tallies = ballots.groupBy(*SONG_KEY, "genre").agg(F.sum("vote").alias("tally"))
+    turnouts = tallies.groupBy(*SONG_KEY).agg(F.sum("tally").alias("turnout"))
+    by_listeners = skew_join(tallies, turnouts, SONG_KEY).select(
+        *SONG_KEY, "genre", (F.col("tally") / (F.col("turnout") + 1)).alias("vote")
     )
+    by_artist = skew_join(targets, _main_genre(tagged, "artist_key"), "artist_key")
     winners = (
         by_listeners.unionByName(by_artist.select(*by_listeners.columns))
         .groupBy(*SONG_KEY, "genre")
-        .agg(F.sum("vote").cast("float").alias("vote"))
+        .agg(F.sum("vote").cast("float").alias("count"))
         .groupBy(*SONG_KEY)
-        .agg(F.min_by("genre", F.struct(-F.col("vote"), "genre")).alias("genre"))
+        .agg(most_counted("genre").alias("genre"))
     )
     by_size = tagged.groupBy("genre").count().orderBy(F.desc("count"), "genre")
     predicted = F.coalesce("genre", by_size.select("genre").limit(1).scalar())
@@ -99,15 +96,11 @@ def _split(
     return songs.where(is_training), songs.where(~is_training).drop(label)
 
 
-def _main_genres(votes: DataFrame, voter: list[str] | tuple[str, ...]) -> DataFrame:
-    """Each voter's strongest genres with their share of its votes, discounted if it has few."""
-    tallies = votes.groupBy(*voter, "genre").agg(F.sum("vote").cast("float").alias("tally"))
-    totals = tallies.groupBy(*voter).agg(F.sum("tally").alias("total"))
-    return (
-        top_n_per_group(tallies, voter, [F.desc("tally"), "genre"], _GENRES_PER_VOTER)
-        .join(totals, list(voter))
-        .select(*voter, "genre", (F.col("tally") / (F.col("total") + 1)).alias("vote"))
-    )
+def _main_genre(songs: DataFrame, voter: str) -> DataFrame:
+    """Each voter's commonest genre with its share of the songs, discounted if there are few."""
+    share = F.max("count") / (F.sum("count") + 1)
+    counts = songs.groupBy(voter, "genre").count()
+    return counts.groupBy(voter).agg(most_counted("genre").alias("genre"), share.alias("vote"))
 
 
 def _with_usual_length(targets: DataFrame, known: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlore.session import shuffle_partitions
+
 
 def skew_join(
     left: DataFrame,
@@ -37,5 +39,4 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
 
     Left alone, Spark sizes tasks by their input and would give such a step too few.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *by)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)

@@ -10,6 +10,11 @@ from playlore.storage.scratch import materialize
 Order = Sequence[Column | str]
 
 
+def most_counted(value: str) -> Column:
+    """An aggregate: the value with the highest ``count``; ties go to the smaller one."""
+    return F.min_by(value, F.struct(-F.col("count"), value))
+
+
 def top_n(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows in a total order, with their ``position`` from 1."""
     first = rows.orderBy(*order).limit(n)

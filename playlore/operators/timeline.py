@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playlore.functions.days import HOUR
+from playlore.functions.songs import SPELLING, valid_plays
+from playlore.session import shuffle_partitions
 
 HEAVY_ROWS_SETTING = "spark.playlore.heavyUserRows"
-DEFAULT_HEAVY_ROWS = 100_000
+MIN_HEAVY_ROWS = 100_000
 
 # Any user beyond this many heaviest holds less than a ten-thousandth of the rows.
 MAX_HEAVY_USERS = 10_000
@@ -33,12 +35,19 @@ _CARRY = "_carry"
 def plan_slices(events: DataFrame, time: str = "start_song") -> dict[str, int]:
     """Find the heavy users and the seconds per slice that suit their busiest hour.
 
+    A user is heavy with more rows than the setting. Without one, that takes ``MIN_HEAVY_ROWS``
+    and more rows than an average shuffle partition, as slicing gains nothing below that.
+
     The plan only spreads work and never changes a result, so it may be made from any cheaper
     table with about the same users and times.
     """
-    heavy_rows = int(events.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+    setting = events.sparkSession.conf.get(HEAVY_ROWS_SETTING, None)
+    heavy_rows = int(setting or MIN_HEAVY_ROWS)
     sizes = events.groupBy(_USER).count().where(F.col("count") > heavy_rows)
     heavy = dict(sizes.orderBy(F.desc("count")).limit(MAX_HEAVY_USERS).collect())
+    if heavy and not setting:
+        fair_share = events.count() / shuffle_partitions(events.sparkSession)
+        heavy = {user: rows for user, rows in heavy.items() if rows > fair_share}
     if not heavy:
         return {}
     hours = events.where(F.col(_USER).isin(*heavy)).groupBy(_USER, F.floor(F.col(time) / HOUR))
@@ -86,6 +95,11 @@ class Timeline:
             {name: F.coalesce(name, F.col(_CARRY)[source]) for name, source in sources.items()},
         )
 
+    @classmethod
+    def of_plays(cls, listens: DataFrame) -> Self:
+        """The distinct valid plays of a history, as they were spelled."""
+        return cls.of(valid_plays(listens), ("start_song", *SPELLING), plan_slices(listens))
+
     def with_columns(self, **columns: Column) -> Self:
         return self._each_part(lambda part: part.withColumns(columns))
 

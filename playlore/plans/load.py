@@ -98,13 +98,7 @@ def load_pages(
     if is_due:
         store_plays(pages, warehouse, mark, run_date)
     if lookup is not None and (is_due or not has_snapshot(spark, warehouse.catalog, run_date)):
-        spellings = played_spellings(read_history(spark, warehouse.history))
-        if carry_over and files.exists(spark, warehouse.catalog):
-            previous = read_snapshot(spark, warehouse.catalog, mark)
-            songs = look_up_missing(spellings, previous, lookup)
-        else:
-            songs = look_up(spellings, lookup)
-        write_snapshot(songs, warehouse.catalog, run_date)
+        refresh_catalog(spark, warehouse, run_date, lookup, mark if carry_over else None)
     if is_due:
         write_mark(spark, warehouse.mark, run_date)
 
@@ -119,6 +113,26 @@ def store_plays(pages: DataFrame, warehouse: Warehouse, mark: date, run_date: da
     )
 
 
+def refresh_catalog(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    run_date: date,
+    lookup: SongLookup,
+    carry_from: date | None = None,
+) -> None:
+    """A load's second step: write the run date's snapshot of all songs of the history.
+
+    Songs that have a duration in the earlier snapshot ``carry_from`` are not looked up again.
+    """
+    spellings = played_spellings(read_history(spark, warehouse.history))
+    if carry_from not in (None, run_date) and files.exists(spark, warehouse.catalog):
+        previous = read_snapshot(spark, warehouse.catalog, carry_from)
+        songs = look_up_missing(spellings, previous, lookup)
+    else:
+        songs = look_up(spellings, lookup)
+    write_snapshot(songs, warehouse.catalog, run_date)
+
+
 def merge_late_plays(pages: DataFrame, warehouse: Warehouse, run_date: date) -> None:
     """Add the fetched plays from before the mark that the history lacks.
 

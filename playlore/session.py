@@ -27,6 +27,10 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], None]) -> None:
     """Submit jobs at once, so that one's narrow stages leave no executors idle.
 

@@ -76,10 +76,14 @@ def songs_of_longest_sessions(
     A session is a stretch of its user's time, so its plays are found without cutting again.
     """
     longest = session_spans(listens, snapshot).orderBy(F.desc("plays"), *SESSION).limit(sessions)
+    longest = F.broadcast(materialize(longest))
+
+    def within_longest(plays: DataFrame) -> DataFrame:
+        is_within = F.col("start_song").between(F.col("session_start"), F.col("last_start"))
+        return plays.join(longest, "username").where(is_within)
+
     songs = (
-        timed_plays(listens, snapshot)
-        .join(F.broadcast(materialize(longest)), "username")
-        .where(F.col("start_song").between(F.col("session_start"), F.col("last_start")))
+        within_longest(timed_plays(within_longest(listens), snapshot))
         .select(*SESSION, *SPELLING, "start_song")
         .distinct()
         .groupBy(*SPELLING)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlore.functions.days import week_start
-from playlore.functions.songs import SPELLING, distinct_plays
+from playlore.functions.songs import SPELLING
+from playlore.operators.timeline import Timeline
 from playlore.sessions.cutting import (
     MIN_PLAYS,
     SESSION,
@@ -129,24 +130,26 @@ def idle_gap_visits(listens: DataFrame, idle_seconds: int = 1_800) -> DataFrame:
     No such silence fits inside a time slot of that length, so plays are first folded into slots.
     A user's window then holds one row per slot, however much the account plays.
     """
-    slots = (
-        distinct_plays(listens)
-        .groupBy("username", F.floor(F.col("start_song") / (idle_seconds + 1)).alias("slot"))
-        .agg(
-            F.min("start_song").alias("first_start"),
-            F.max("start_song").alias("last_start"),
-            F.count("*").alias("plays"),
-        )
-    )
     in_order = Window.partitionBy("username").orderBy("slot")
     silence = F.col("first_start") - F.lag("last_start").over(in_order)
-    return (
-        slots.withColumn("opens_visit", F.coalesce(silence > idle_seconds, F.lit(True)))
-        .withColumn("visit", F.count_if("opens_visit").over(in_order))
-        .groupBy("username", "visit")
-        .agg(
-            F.min("first_start").alias("first_start"),
-            F.max("last_start").alias("last_start"),
-            F.sum("plays").alias("plays"),
+
+    def visits(plays: DataFrame) -> DataFrame:
+        slot = F.floor(F.col("start_song") / (idle_seconds + 1))
+        return (
+            plays.groupBy("username", slot.alias("slot"))
+            .agg(
+                F.min("start_song").alias("first_start"),
+                F.max("start_song").alias("last_start"),
+                F.count("*").alias("plays"),
+            )
+            .withColumn("opens_visit", F.coalesce(silence > idle_seconds, F.lit(True)))
+            .withColumn("visit", F.count_if("opens_visit").over(in_order))
+            .groupBy("username", "visit")
+            .agg(
+                F.min("first_start").alias("first_start"),
+                F.max("last_start").alias("last_start"),
+                F.sum("plays").alias("plays"),
+            )
         )
-    )
+
+    return Timeline.of_plays(listens).summarise(visits)

@@ -25,7 +25,7 @@ from playlore.sessions.cutting import (
     timed_plays,
     with_gaps,
 )
-from playlore.storage.scratch import materialize_measured
+from playlore.storage.scratch import cached
 from playlore.storage.versioned import VersionedTable, by_week, hash_bucket
 
 PLAYS = f"{schemas.LISTENS}, duration bigint, date date"
@@ -68,27 +68,27 @@ class SessionStore:
             return
         self._plays.append(batch, timed_plays(listens, snapshot).withColumn("date", utc_date()))
 
-        user_days = valid_plays(listens).select("username", utc_date().alias("date")).distinct()
-        user_days, weeks = materialize_measured(user_days, F.collect_set(by_week()))
-        plays = _timeline(self._plays.read(weeks), user_days, PLAY_ORDER)
-        self._runs.replace(batch, user_days, self._cut_runs(plays))
+        days = valid_plays(listens).select("username", utc_date().alias("date"))
+        with cached(days.distinct()) as user_days:
+            weeks = self._plays.partitions_of(user_days)
+            plays = _timeline(self._plays.read(weeks), user_days, PLAY_ORDER)
+            self._runs.replace(batch, user_days, self._cut_runs(plays))
 
-        users = user_days.select("username").distinct()
-        runs = _timeline(self._runs.read(), users, ["session_start"])
-        self._sessions.replace(batch, users, self._join_runs(runs))
+            users = user_days.select("username").distinct()
+            runs = _timeline(self._runs.read(), users, ["session_start"])
+            self._sessions.replace(batch, users, self._join_runs(runs))
 
     def _cut_runs(self, plays: Timeline) -> DataFrame:
         start, breaks = F.col("start_song"), is_break(self._tolerance)
         breaks_within_second = breaks & (start == F.col("previous_start_song"))
         return (
             with_gaps(plays)
-            .with_position("position")
             .with_running_totals(run=breaks.cast("long"))
             .summarise(
                 lambda rows: rows.groupBy(*_USER_DAY, "run").agg(
                     F.min(start).alias("session_start"),
                     F.max(end_song()).alias("session_end"),
-                    F.max_by(end_song(), "position").alias("last_end"),
+                    F.max_by(end_song(), F.struct(*PLAY_ORDER)).alias("last_end"),
                     F.count("*").alias("plays"),
                     F.count_if(breaks_within_second).alias("inner_breaks"),
                 )

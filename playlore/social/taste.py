@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlore.audience.profiles import plays_by_artist
 from playlore.charts.songs import CHART_SIZE
 from playlore.functions.days import DAY, started_between
-from playlore.functions.songs import SONG_KEY, distinct_plays, valid_plays, with_song_key
+from playlore.functions.songs import SONG_KEY, valid_plays, with_song_key
 from playlore.graph.edges import directed_edges, undirected_links
 from playlore.operators.joins import skew_join, spread
 from playlore.operators.overlap import PAIR, shared_items, with_both_users
@@ -53,8 +54,8 @@ def friends_charts(
 
 def taste_similarity(friends: DataFrame, listens: DataFrame) -> DataFrame:
     """Jaccard and cosine similarity of the artists played by every two linked listeners."""
-    by_artist = distinct_plays(listens).groupBy("username", F.lower("artist").alias("artist_key"))
-    tastes = materialize(by_artist.agg(F.count("*").cast("double").alias("plays")))
+    plays = F.col("count").cast("double").alias("plays")
+    tastes = materialize(plays_by_artist(listens).select("username", "artist_key", plays))
     users = tastes.groupBy("username").agg(
         F.count("*").alias("artists"), F.sqrt(F.sum(F.col("plays") ** 2)).alias("norm")
     )

@@ -2,6 +2,7 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +20,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The greatest name in a folder that matches a glob. The other names stay in the JVM."""
+    file_system, glob = _resolve(spark, f"{folder}/{pattern}")
+    in_order = file_system.globStatus(glob)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, target = _resolve(spark, path)
@@ -32,17 +40,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small file by renaming a draft, so nobody sees half of it."""
     file_system, target = _resolve(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(target.getParent(), f"_draft-{uuid4().hex}")
+    draft = _hadoop(spark, "Path")(target.getParent(), f"_draft-{uuid4().hex}")
     stream = file_system.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(draft, target, options)
+    rename = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    uri, settings = file_system.getUri(), file_system.getConf()
+    _hadoop(spark, "FileContext").getFileContext(uri, settings).rename(draft, target, options)
 
 
 class OwnFolder:
@@ -61,6 +69,10 @@ class OwnFolder:
         self._file_system.deleteOnExit(self._target)
 
 
-def _resolve(spark: SparkSession, path: str):
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    target = _hadoop(spark, "Path")(path)
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target

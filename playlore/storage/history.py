@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from playlore import schemas
 from playlore.functions.days import (
     CALENDAR_COLUMNS,
+    DAY,
     calendar_date,
+    day_number,
     started_between,
     utc_date,
     with_calendar,
@@ -68,13 +70,16 @@ def append_missing(
         append_listens(missing, path, loaded_on)
 
 
-def days_played(plays: DataFrame) -> list[date]:
-    """The distinct UTC days of some plays; the calendar bounds their number."""
-    return sorted(day for (day,) in plays.select(utc_date()).distinct().collect())
+def days_played(plays: DataFrame) -> list[int]:
+    """The distinct day numbers of some plays, of which the calendar allows only so many.
+
+    They stay numbers because a wrong clock can lie beyond the last date that Python knows.
+    """
+    return sorted(day for (day,) in plays.select(day_number()).distinct().collect())
 
 
-def _read_days(spark: SparkSession, path: str, days: Sequence[date]) -> DataFrame:
+def _read_days(spark: SparkSession, path: str, days: Sequence[int]) -> DataFrame:
     rows = spark.read.schema(schemas.HISTORY).parquet(path)
-    in_folders = F.isnull("year") | calendar_date().isin(*days)
-    in_range = started_between(min(days), None) & utc_date().isin(*days)
-    return rows.where(in_folders & in_range).select(*PLAY)
+    in_folders = F.isnull("year") | F.unix_date(calendar_date()).isin(*days)
+    on_days = (F.col("start_song") >= min(days) * DAY) & day_number().isin(*days)
+    return rows.where(in_folders & on_days).select(*PLAY)

@@ -20,6 +20,10 @@ from playlore.storage import files
 from playlore.storage.parquet import empty_table, partitioned_writer
 from playlore.storage.scratch import cached
 
+# Appends leave a partition in at most this many folders.
+MAX_FOLDERS = 32
+
+_VERSION_DIGITS = 12
 _PART = "part"
 _WHOLE = "all"
 _BATCH_NAME = re.compile(r"[\w.-]+")
@@ -29,12 +33,12 @@ Manifest = dict[str, list[str]]
 
 
 def by_week(day: Column | str = "date") -> Column:
-    """A partition expression for dated tables.
+    """A partition expression for dated tables: the day number of the week's Monday.
 
     Late plays make nearly every batch touch the last two weeks anyway, so daily partitions would
     save little rewriting and leave seven times as many files.
     """
-    return F.trunc(day, "week")
+    return F.unix_date(F.trunc(day, "week"))
 
 
 def hash_bucket(*columns: str, buckets: int) -> Column:
@@ -43,7 +47,7 @@ def hash_bucket(*columns: str, buckets: int) -> Column:
 
 
 class VersionedTable:
-    """A table whose ``partition`` expression gives a date or a bucket number for each row.
+    """A table whose ``partition`` expression gives a date or a number for each row.
 
     Without one, the table is a single partition of many files, which suits batches that touch
     most of it. Every change has a batch name, and is skipped if that name was applied before.
@@ -75,11 +79,20 @@ class VersionedTable:
     def has_applied(self, batch: str) -> bool:
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"a batch name holds only letters, digits and ._-, got {batch!r}")
-        return any(name.partition("-")[2] == f"{batch}.json" for name in self._manifest_names())
+        pattern = f"{'?' * _VERSION_DIGITS}-{batch}.json"
+        return files.last_match(self._spark, f"{self._path}/manifests", pattern) is not None
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that rows fall into; the calendar or the buckets bound their number."""
+        if not self._partitioned:
+            return [_WHOLE]
+        return [value for (value,) in rows.select(self._partition).distinct().collect()]
 
     def append(self, batch: str, rows: DataFrame) -> None:
-        """Add rows."""
-        self.overwrite(batch, (), rows)
+        """Add rows. A partition that many appends have scattered is gathered along the way."""
+        scattered = [part for part, names in self._manifest().items() if len(names) >= MAX_FOLDERS]
+        stored = self.read(scattered)
+        self.overwrite(batch, scattered, stored.unionByName(rows.select(*stored.columns)))
 
     def rewrite(self, batch: str, rows: DataFrame) -> None:
         """Put rows in place of the whole table."""
@@ -109,14 +122,14 @@ class VersionedTable:
         if self.has_applied(batch):
             return
         with cached(rows) if self._partitioned else nullcontext():
-            touched = self._partitions_of(rows)
+            touched = self.partitions_of(rows)
             self.overwrite(batch, touched, combine(self.read(touched).unionByName(rows)))
 
     def replace(self, batch: str, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match one of the distinct ``keys`` and add ``rows``."""
         if self.has_applied(batch):
             return
-        touched = self._partitions_of(keys)
+        touched = self.partitions_of(keys)
         kept = skew_join(self.read(touched), keys, keys.columns, "left_anti")
         self.overwrite(batch, touched, kept.unionByName(rows))
 
@@ -133,24 +146,18 @@ class VersionedTable:
         else:
             rows.write.parquet(f"{folder}/{_PART}={_WHOLE}")
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        if not self._partitioned:
-            return [_WHOLE]
-        return [value for (value,) in rows.select(self._partition).distinct().collect()]
-
-    def _manifest_names(self) -> list[str]:
-        return files.children(self._spark, f"{self._path}/manifests")
+    def _latest_manifest_name(self) -> str | None:
+        return files.last_match(self._spark, f"{self._path}/manifests", "[0-9]*.json")
 
     def _manifest(self) -> Manifest:
-        names = self._manifest_names()
-        if not names:
-            return {}
-        return json.loads(files.read_text(self._spark, f"{self._path}/manifests/{names[-1]}"))
+        if name := self._latest_manifest_name():
+            return json.loads(files.read_text(self._spark, f"{self._path}/manifests/{name}"))
+        return {}
 
     def _publish(self, batch: str, manifest: Manifest) -> None:
-        names = self._manifest_names()
-        version = int(names[-1].partition("-")[0]) + 1 if names else 0
-        path = f"{self._path}/manifests/{version:012d}-{batch}.json"
+        latest = self._latest_manifest_name()
+        version = int(latest[:_VERSION_DIGITS]) + 1 if latest else 0
+        path = f"{self._path}/manifests/{version:0{_VERSION_DIGITS}d}-{batch}.json"
         files.write_text(self._spark, path, json.dumps(manifest))
 
     def _remove_own_folders_outside(self, previous: Manifest, current: Manifest) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlore.functions.days import DAY, HOUR, shifted_days, utc_date, weeks_of
+from playlore.functions.days import DAY, HOUR, day_number, shifted_days, utc_date, weeks_of
 from playlore.functions.songs import SONG_KEY, valid_plays, with_song_key
 from playlore.graph.edges import undirected_links
 from playlore.operators.joins import skew_join
@@ -53,7 +53,8 @@ class FriendCoListens(StreamJob):
         self._links = undirected_links(friends)
         self._seconds = seconds
         self._plays = VersionedTable(spark, f"{path}/plays", KEYED_PLAYS, by_week(utc_date()))
-        self._matches = VersionedTable(spark, f"{path}/matches", CO_LISTENS)
+        week = by_week(utc_date("start_a"))
+        self._matches = VersionedTable(spark, f"{path}/matches", CO_LISTENS, week)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_song_key(valid_plays(stream)).select("username", *SONG_KEY, "start_song")
@@ -61,7 +62,7 @@ class FriendCoListens(StreamJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         reach = self._seconds // DAY + 1
         days = shifted_days(days_played(rows), range(-reach, reach + 1))
-        earlier = self._plays.read(weeks_of(days)).where(utc_date().isin(days))
+        earlier = self._plays.read(weeks_of(days)).where(day_number().isin(days))
         with cached(rows.distinct().join(earlier, rows.columns, "left_anti")) as new:
             plays = new.withColumn("is_new", F.lit(True)).unionByName(
                 earlier.withColumn("is_new", F.lit(False))

@@ -25,6 +25,7 @@ from tests.support import assert_same_rows, run_sql
         "daily root --run-date 2024-02-07 --delivery folder",
         "load folder root --start-user ann --depth 3 --carry-over",
         "merge-late folder root",
+        "refresh-catalog folder root",
         "charts root --size 5 --backfill-from 2024-01-01",
         "genres root --threshold 3 --legacy",
         "sessions root --tolerance 60 --min-plays 3",

@@ -13,7 +13,7 @@ from playlore.functions.days import (
     weeks_of,
     with_calendar,
 )
-from playlore.functions.periods import COMPARISONS, count_by_period, filter_period
+from playlore.functions.periods import COMPARISONS, TextPeriod, count_by_period, filter_period
 from playlore.storage.mark import latest_mark
 from tests.support import frame, rows_of, second
 
@@ -51,11 +51,16 @@ def test_seconds_convert_in_utc_whatever_the_session_zone(spark):
         .select("moment", utc_date(), week_start(), epoch_seconds("moment"))
     )
     assert set(rows_of(converted)) == {
-        (moment, moment.date(), *weeks_of([moment.date()]), second(str(moment)))
+        (moment, moment.date(), moment.date() - timedelta(moment.weekday()), second(str(moment)))
         for moment in map(datetime.fromisoformat, moments)
     }
 
 
+def test_weeks_begin_on_monday():
+    # Day 0, 1970-01-01, was a Thursday.
+    assert weeks_of([-3, 0, 3, 4, 10, 11]) == [-3, 4, 11]
+
+
 def test_fractions_of_a_second_round_down(spark):
     moments = [(datetime(1969, 12, 31, 23, 59, 59, 500_000),), (datetime(1970, 1, 1, 0, 0, 7, 9),)]
     seconds = frame(spark, "moment timestamp_ntz", moments).select(epoch_seconds("moment"))
@@ -69,6 +74,13 @@ def test_only_the_daily_period_ends_at_the_run_date(spark):
     assert dict(counts.collect()) == {"daily": 1, "weekly": 3, "monthly": 5, "all": 6}
 
 
+def test_legacy_periods_gain_and_lose_days(spark):
+    days = [date(2024, 8, 25) + timedelta(offset) for offset in range(52)]
+    plays = frame(spark, "start_song bigint", [(second(str(day)),) for day in days])
+    kept = plays.where(TextPeriod("weekly", 7).covers(date(2024, 10, 5))).select(utc_date())
+    assert set(rows_of(kept)) == {(date(2024, 9, day),) for day in (*range(3, 10), 28, 29, 30)}
+
+
 @pytest.mark.parametrize(
     ("lines", "mark"),
     [

@@ -48,6 +48,14 @@ def test_only_heavy_users_are_sliced_and_into_small_slices(spark, seconds_apart)
     assert max(Counter(start // slices["heavy"] for start in starts).values()) <= 100
 
 
+@pytest.mark.parametrize(("partitions", "heavy"), [(3, ["0"]), (200, ["0", "1"])])
+def test_by_default_a_user_is_heavy_with_more_than_a_partition(spark, partitions, heavy):
+    events = spark.range(550_000).toDF("start_song")
+    events = events.withColumn("username", F.expr("string(start_song DIV 400000)"))
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert sorted(plan_slices(events)) == heavy
+
+
 @pytest.mark.parametrize("size", [3, 1_200])
 def test_top_n_per_group(spark, size):
     rows = spark.range(0, 5_000, 1, 4).withColumn("odd", F.col("id") % 2)

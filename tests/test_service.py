@@ -12,7 +12,7 @@ from playlore.catalog.refresh import look_up, look_up_missing
 from playlore.ingest.fetching import failed_fetches, fetch_pages, fetched_entries, new_fetches
 from playlore.plans.load import load_from_service
 from playlore.sources.lookups import live_lookup
-from playlore.sources.pages import live_pages
+from playlore.sources.pages import FETCH, live_pages, recorded_pages
 from playlore.sources.service import MusicService, Service
 from playlore.storage.history import read_history
 from playlore.storage.snapshots import read_snapshot
@@ -86,6 +86,15 @@ def test_every_page_is_fetched_once_and_a_failure_stops_nobody_else(spark, servi
     assert requests(calls, "history") == Counter(once + ["broken 2"] * 2)
 
 
+def test_a_long_history_is_read_whole_and_a_wild_page_count_is_given_up(spark):
+    answered = datetime(2024, 2, 7)
+    rows = [(1, "long", page_no, 1_500, answered, None, []) for page_no in range(1, 1_501)]
+    recorded = frame(spark, schemas.PAGES, [*rows, (2, "wild", 1, 2**31 - 1, answered, None, [])])
+    pages = fetch_pages(recorded.select(*FETCH).distinct(), recorded_pages(recorded))
+    assert rows_of(pages, "username") == {("long",): 1_500, ("wild",): 1_000}
+    assert list(rows_of(failed_fetches(pages))) == [(2, "wild", 2, "no answer")]
+
+
 def test_a_failed_or_garbled_lookup_gives_the_default_row(spark, service):
     titles = ("Song 0", "Song 1", "Garbled")
     spellings = frame(spark, "artist string, title string", [("Abel", title) for title in titles])

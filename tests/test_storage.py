@@ -101,6 +101,14 @@ def test_replacing_keys_by_nothing_removes_their_rows(spark, table):
     assert dict(table.read().collect()) == {1: 10}
 
 
+def test_appends_gather_a_scattered_partition(spark, table, monkeypatch):
+    monkeypatch.setattr("playlore.storage.versioned.MAX_FOLDERS", 2)
+    for key in (4, 6):
+        table.append(f"key-{key}", frame(spark, PAIRS, [(key, 0)]))
+    assert dict(table.read([0]).collect()) == {2: 20, 4: 0, 6: 0}
+    assert len(table.read([0]).inputFiles()) == 1
+
+
 def test_a_writer_never_removes_what_an_earlier_run_made(spark, tmp_path, table):
     (earlier,) = tmp_path.glob("rows-*")
     reopened = VersionedTable(spark, str(tmp_path), PAIRS, F.col("key") % 2)
