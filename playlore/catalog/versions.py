@@ -94,7 +94,7 @@ class CurrentCatalog:
         self._table = VersionedTable(spark, path, CURRENT)
 
     def upsert(self, snapshot: DataFrame, day: date) -> None:
-        """Fold in the snapshot of a day. Neither order nor repetition affects the outcome."""
+        """Fold in the snapshot of a day, unless that was done before. The order is free."""
         songs = one_row_per_song(snapshot.where(~lookup_failed()))
         dated = songs.withColumns({"first_seen": F.lit(day), "last_seen": F.lit(day)})
         self._table.merge(f"snapshot-{day}", dated, _keep_latest)

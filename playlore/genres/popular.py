@@ -41,7 +41,7 @@ def publish_genre_listens(
     """
     listens = read_listens(spark, history, since=WEEKLY.first_day(run_date))
     snapshot = read_snapshot(spark, catalog, run_date)
-    songs = materialize(popular_genre_songs(listens, snapshot, run_date, threshold, legacy=legacy))
+    songs = popular_genre_songs(listens, snapshot, run_date, threshold, legacy=legacy)
 
     def write(period: str) -> None:
         rows = _one_row_per_play(songs.where(F.col("period") == period))
@@ -85,7 +85,7 @@ def popular_genre_songs(
         matched = matched.withColumn("plays", F.col("plays") * F.col("count"))
     else:
         matched = match_catalog(spellings, snapshot, "genre")
-    matched = matched.select("period", "genre", *SPELLING, "plays")
+    matched = materialize(matched.select("period", "genre", *SPELLING, "plays"))
 
     genres = matched.groupBy("period", "genre").agg(F.sum("plays").alias("count"))
     return skew_join(matched, genres.where(F.col("count") > threshold), ["period", "genre"])

@@ -45,10 +45,9 @@ def load_delivery(
     With a ``start_user``, only the users within ``depth`` steps in its ``friends`` are loaded.
     """
     data = Dataset(spark, delivery)
-    pages, lookup = data.pages(), recorded_lookup(data.track_info())
-    if start_user is not None:
-        pages = skew_join(pages, crawl(data.friends(), start_user, depth), "username", "left_semi")
-    load_pages(pages, Warehouse(root), run_date, lookup, carry_over=carry_over)
+    users = None if start_user is None else crawl(data.friends(), start_user, depth)
+    lookup = recorded_lookup(data.track_info())
+    load_pages(data.pages(), Warehouse(root), run_date, lookup, users=users, carry_over=carry_over)
 
 
 def load_from_service(
@@ -85,6 +84,7 @@ def load_pages(
     run_date: date,
     lookup: SongLookup | None = None,
     *,
+    users: DataFrame | None = None,
     carry_over: bool = False,
 ) -> None:
     """Store the new plays, then the run date's catalogue if there is a lookup, then the mark.
@@ -96,16 +96,24 @@ def load_pages(
     mark = read_mark(spark, warehouse.mark)
     is_due = mark < run_date
     if is_due:
-        store_plays(pages, warehouse, mark, run_date)
+        store_plays(pages, warehouse, mark, run_date, users)
     if lookup is not None and (is_due or not has_snapshot(spark, warehouse.catalog, run_date)):
         refresh_catalog(spark, warehouse, run_date, lookup, mark if carry_over else None)
     if is_due:
         write_mark(spark, warehouse.mark, run_date)
 
 
-def store_plays(pages: DataFrame, warehouse: Warehouse, mark: date, run_date: date) -> None:
-    """A load's first step: append its plays and store its rejects."""
+def store_plays(
+    pages: DataFrame,
+    warehouse: Warehouse,
+    mark: date,
+    run_date: date,
+    users: DataFrame | None = None,
+) -> None:
+    """A load's first step: append the plays and store the rejects, of all users or of some."""
     items = classify_fetches(pages, mark, run_date)
+    if users is not None:
+        items = skew_join(items, users, "username", "left_semi")
     run_together(
         pages.sparkSession,
         lambda: append_missing(accepted_plays(items), warehouse.history, run_date),

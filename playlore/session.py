@@ -14,6 +14,8 @@ TUNING = {
     # Hot join keys are split at run time, see playlore.operators.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of one song compress well, so a hot partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Plays compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of each expression makes plans slow to build.

@@ -25,7 +25,7 @@ from playlore.sessions.cutting import (
     timed_plays,
     with_gaps,
 )
-from playlore.storage.scratch import cached
+from playlore.storage.scratch import temporary
 from playlore.storage.versioned import VersionedTable, by_week, hash_bucket
 
 PLAYS = f"{schemas.LISTENS}, duration bigint, date date"
@@ -69,7 +69,7 @@ class SessionStore:
         self._plays.append(batch, timed_plays(listens, snapshot).withColumn("date", utc_date()))
 
         days = valid_plays(listens).select("username", utc_date().alias("date"))
-        with cached(days.distinct()) as user_days:
+        with temporary(days.distinct()) as user_days:
             weeks = self._plays.partitions_of(user_days)
             plays = _timeline(self._plays.read(weeks), user_days, PLAY_ORDER)
             self._runs.replace(batch, user_days, self._cut_runs(plays))

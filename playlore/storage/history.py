@@ -20,7 +20,7 @@ from playlore.functions.periods import day_condition
 from playlore.functions.songs import PLAY
 from playlore.storage import files
 from playlore.storage.parquet import append_partitions, read_if_present
-from playlore.storage.scratch import cached
+from playlore.storage.scratch import temporary
 
 
 def read_listens(
@@ -60,7 +60,7 @@ def append_missing(
     middle of it, adds just what is still missing.
     """
     spark = plays.sparkSession
-    with cached(plays.select(*PLAY).distinct()) as missing:
+    with temporary(plays.select(*PLAY).distinct()) as missing:
         days = days_played(missing)
         for table in (path, *archives):
             if days and files.exists(spark, table):

@@ -25,10 +25,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and, unlike a checkpoint, tells the planner the real size of the rows.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -44,12 +41,19 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that a block uses several times. Lost partitions are recomputed."""
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block, so that an endless stream leaves none behind."""
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, _shared_folder(spark), "playlore-step")
     try:
-        yield rows.persist()
+        yield _stored(rows, folder.path)
     finally:
-        rows.unpersist()
+        folder.remove()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

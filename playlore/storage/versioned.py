@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from playlore.operators.joins import skew_join
 from playlore.storage import files
 from playlore.storage.parquet import empty_table, partitioned_writer
-from playlore.storage.scratch import cached
+from playlore.storage.scratch import temporary
 
 # Appends leave a partition in at most this many folders.
 MAX_FOLDERS = 32
@@ -121,9 +121,9 @@ class VersionedTable:
         """Upsert rows: ``combine`` folds them and their partitions' stored rows into new ones."""
         if self.has_applied(batch):
             return
-        with cached(rows) if self._partitioned else nullcontext():
-            touched = self.partitions_of(rows)
-            self.overwrite(batch, touched, combine(self.read(touched).unionByName(rows)))
+        with temporary(rows) if self._partitioned else nullcontext(rows) as new:
+            touched = self.partitions_of(new)
+            self.overwrite(batch, touched, combine(self.read(touched).unionByName(new)))
 
     def replace(self, batch: str, keys: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match one of the distinct ``keys`` and add ``rows``."""

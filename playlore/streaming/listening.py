@@ -11,11 +11,12 @@ from playlore.operators.overlap import PAIR, shared_items
 from playlore.sessions.cutting import MIN_PLAYS, TOLERANCE
 from playlore.sessions.store import SessionStore
 from playlore.storage.history import days_played
-from playlore.storage.scratch import cached
+from playlore.storage.scratch import temporary
 from playlore.storage.versioned import VersionedTable, by_week
 from playlore.streaming.job import StreamJob
 
-KEYED_PLAYS = "username string, artist_key string, title_key string, start_song bigint"
+# Each distinct play, with the batch that brought it first.
+SEEN_PLAYS = "username string, artist_key string, title_key string, start_song bigint, batch string"
 CO_LISTENS = (
     "user_a string, user_b string, artist_key string, title_key string, start_a bigint, "
     "start_b bigint"
@@ -52,7 +53,7 @@ class FriendCoListens(StreamJob):
         spark = friends.sparkSession
         self._links = undirected_links(friends)
         self._seconds = seconds
-        self._plays = VersionedTable(spark, f"{path}/plays", KEYED_PLAYS, by_week(utc_date()))
+        self._plays = VersionedTable(spark, f"{path}/plays", SEEN_PLAYS, by_week(utc_date()))
         week = by_week(utc_date("start_a"))
         self._matches = VersionedTable(spark, f"{path}/matches", CO_LISTENS, week)
 
@@ -62,15 +63,15 @@ class FriendCoListens(StreamJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         reach = self._seconds // DAY + 1
         days = shifted_days(days_played(rows), range(-reach, reach + 1))
-        earlier = self._plays.read(weeks_of(days)).where(day_number().isin(days))
-        with cached(rows.distinct().join(earlier, rows.columns, "left_anti")) as new:
-            plays = new.withColumn("is_new", F.lit(True)).unionByName(
-                earlier.withColumn("is_new", F.lit(False))
-            )
-            with cached(self._contested(plays)) as contested:
-                self._matches.append(batch, self._match(contested))
-            # Plays go in last: until then a repeated batch still sees its own plays as new.
-            self._plays.append(batch, new)
+
+        def nearby_plays() -> DataFrame:
+            return self._plays.read(weeks_of(days)).where(day_number().isin(days))
+
+        new = rows.distinct().join(nearby_plays(), rows.columns, "left_anti")
+        self._plays.append(batch, new.withColumn("batch", F.lit(batch)))
+        plays = nearby_plays().withColumn("is_new", F.col("batch") == batch).drop("batch")
+        with temporary(self._contested(plays)) as contested:
+            self._matches.append(batch, self._match(contested))
 
     def read(self) -> DataFrame:
         return self._matches.read()

@@ -12,7 +12,7 @@ from playlore.ingest.validation import accepted_plays, classify_pages, write_rej
 from playlore.operators.joins import skew_join
 from playlore.sources.lookups import SongLookup
 from playlore.storage.history import append_missing, read_history
-from playlore.storage.scratch import cached
+from playlore.storage.scratch import temporary
 from playlore.storage.versioned import VersionedTable, hash_bucket
 from playlore.streaming.job import StreamJob
 
@@ -107,9 +107,8 @@ class NowPlaying(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows.repartition("username")) as changed:
-            # The state store only moves on when the rows are read, also in a repeated batch.
-            changed.count()
+        # The state store only moves on when the rows are read, so a repeated batch reads them too.
+        with temporary(rows) as changed:
             self._statuses.replace(batch, changed.select("username"), changed)
 
     def read(self) -> DataFrame:

@@ -110,7 +110,10 @@ def _pages(rng: random.Random, listens: list[tuple]) -> list[tuple]:
             else:
                 answer = (total, fetched_at, None, rng.choice([entries] * 9 + [None]))
             rows += [(fetch_id, user, page_no, *answer)] * rng.choice([1, 1, 2])
-    return rows
+    # A failure withdraws its fetch even if it names a user whom no crawl finds.
+    answered, play = datetime(2024, 2, 7, 5), ("Abel", "Tide", datetime(2024, 2, 2, 12), False)
+    rows.append((900, START_USER, 1, 1, answered, None, [play]))
+    return [*rows, (900, "outsider", 2, None, answered, "down", None)]
 
 
 def _entry(rng: random.Random, artist: str | None, title: str | None, start: int) -> tuple | None:

@@ -14,7 +14,7 @@ from playlore.session import run_together
 from playlore.storage.delimited import read_delimited, write_delimited
 from playlore.storage.history import append_listens, append_missing, read_listens
 from playlore.storage.mark import read_mark, write_mark
-from playlore.storage.scratch import SHARED_FOLDER_SETTING, materialize
+from playlore.storage.scratch import SHARED_FOLDER_SETTING, materialize, temporary
 from playlore.storage.snapshots import read_snapshots, write_snapshot
 from playlore.storage.versioned import VersionedTable
 from tests.awkward import TITLES
@@ -73,6 +73,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert paths and all(path.startswith(shared) for path in paths)
 
 
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.iterdir())
+    with temporary(spark.range(3)) as rows:
+        assert rows.count() == 3
+    assert set(shared.iterdir()) == before
+
+
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, table):
     untouched = table.read([0]).inputFiles()
     table.merge("second", frame(spark, PAIRS, [(1, 1), (5, 50)]), add_up)
