@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playlore.catalog.matching import lookup_failed, one_row_per_song
-from playlore.functions.days import utc_date
+from playlore.functions.days import EPOCH, day_number
 from playlore.functions.songs import PLAY, SONG_KEY, distinct_plays, with_song_key
 from playlore.operators.joins import skew_join
+from playlore.operators.ranges import with_range_number
+from playlore.storage.snapshots import snapshot_dates
 from playlore.storage.versioned import VersionedTable
 
 VERSIONS = (
@@ -72,18 +74,23 @@ def song_versions(tracks: DataFrame) -> DataFrame:
 
 
 def plays_as_of(listens: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Give each play the song's details from the latest snapshot on or before its day."""
-    known = _songs_by_snapshot(tracks).select(
-        *SONG_KEY,
-        "snapshot_date",
-        "genre",
-        "duration",
-        F.lead("snapshot_date").over(_song_over_time()).alias("next_date"),
+    """Give each play the song's details from the latest snapshot on or before its day.
+
+    The snapshots cut time into eras. A song's row also stands in for the following eras whose
+    snapshots lack the song, so a play meets one row at most, however many snapshots there are.
+    """
+    cuts = [(day - EPOCH).days for day in snapshot_dates(tracks)]
+    songs = _songs_by_snapshot(tracks).withColumn("day", F.unix_date("snapshot_date"))
+    plays = with_song_key(distinct_plays(listens)).withColumn("day", day_number())
+    next_era = F.lead("era", default=len(cuts) + 1).over(_song_over_time())
+    known = (
+        with_range_number(songs, "era", "day", cuts)
+        .withColumn("last_era", next_era - 1)
+        .withColumn("era", F.explode(F.sequence("era", "last_era")))
+        .select(*SONG_KEY, "era", "snapshot_date", "genre", "duration")
     )
-    day = F.col("date")
-    in_force = (F.col("snapshot_date") <= day) & F.coalesce(day < F.col("next_date"), F.lit(True))
-    plays = with_song_key(distinct_plays(listens)).withColumn("date", utc_date())
-    joined = skew_join(plays, known, SONG_KEY, "left", where=in_force)
+    plays = with_range_number(plays, "era", "day", cuts)
+    joined = skew_join(plays, known, [*SONG_KEY, "era"], "left")
     return joined.select(*PLAY, "snapshot_date", "genre", "duration")
 
 

@@ -75,9 +75,10 @@ def failed_fetches(pages: DataFrame) -> DataFrame:
 
 def plan_pages(listens: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """The pages, newest plays first, that a backfill of these listens has to request."""
-    plays = valid_plays(listens).withColumn("age", -F.col("start_song")).drop("start_song")
+    age = (-F.col("start_song")).alias("age")
+    plays = valid_plays(listens).select("username", age, *SPELLING)
     pages = materialize(
-        Timeline.of(plays, ("age", *SPELLING), plan_slices(listens))
+        Timeline.of(plays, ("age", *SPELLING), plan_slices(listens.select("username", age), "age"))
         .with_position("position")
         .with_columns(page_no=F.ceil(F.col("position") / size).cast("int"))
         .summarise(

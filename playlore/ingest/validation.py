@@ -18,7 +18,7 @@ _PAGE_COLUMNS = ("fetch_id", "username", "page_no", "fetched_at", "failure")
 
 
 def classify_fetches(pages: DataFrame, since: date, until: date) -> DataFrame:
-    """Judge the entries of whole fetches for a load from ``since`` up to, excluding, ``until``.
+    """Check the entries of whole fetches for a load from ``since`` up to, excluding, ``until``.
 
     One failed page withdraws all entries of its fetch, because the history has a hole in it.
     Returns one item per entry and per failed page, whose ``reason`` is null if it is accepted.

@@ -23,7 +23,7 @@ def predict_churn(
 
     A logistic regression on recency and regularity is trained on the same question asked one
     horizon earlier, so that even its labels lie before ``as_of``. ``churned`` tells what the
-    listens show for the horizon, and serves only to judge the prediction.
+    listens show for the horizon, and serves only to measure the prediction.
     """
     days = materialize(valid_plays(listens).select("username", utc_date().alias("date")).distinct())
     examples = _habits(days, as_of - timedelta(horizon_days), horizon_days, active_days)

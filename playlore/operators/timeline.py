@@ -6,56 +6,69 @@ cut into time slices that are handled in parallel; one summary row per slice the
 what the slices need to know of each other. Results equal those of the plain window.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
-from typing import Self
+from typing import NamedTuple, Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playlore.functions.days import HOUR
 from playlore.functions.songs import SPELLING, valid_plays
+from playlore.operators.ranges import with_range_number
 from playlore.session import shuffle_partitions
 
 HEAVY_ROWS_SETTING = "spark.playlore.heavyUserRows"
 MIN_HEAVY_ROWS = 100_000
 
-# Any user beyond this many heaviest holds less than a ten-thousandth of the rows.
-MAX_HEAVY_USERS = 10_000
-MAX_FULL_SLICES_PER_USER = 50_000
+# Nobody with a smaller share of the rows is heavy, which bounds the size of a plan.
+_MIN_HEAVY_SHARE = 1e-4
+# A user who is just heavy gets this many slices, placed by this many of their rows.
+_SLICES_WHEN_HEAVY = 16
+_PROBES_WHEN_HEAVY = 256
 
 _USER = "username"
 _SLICE = "_slice"
 _CARRY = "_carry"
 
 
-def plan_slices(events: DataFrame, time: str = "start_song") -> dict[str, int]:
-    """Find the heavy users and the seconds per slice that suit their busiest hour.
+class Slices(NamedTuple):
+    """The heavy users, and the ascending seconds at which their histories are cut."""
+
+    users: Sequence[str] = ()
+    cuts: Sequence[int] = ()
+
+
+def plan_slices(events: DataFrame, time: str = "start_song") -> Slices:
+    """Find the heavy users and cut their time into slices of about equally many rows.
 
     A user is heavy with more rows than the setting. Without one, that takes ``MIN_HEAVY_ROWS``
     and more rows than an average shuffle partition, as slicing gains nothing below that.
 
-    The plan only spreads work and never changes a result, so it may be made from any cheaper
-    table with about the same users and times.
+    Like the bounds of ``repartitionByRange``, the plan is estimated from a bounded number of
+    random rows. It only spreads work and never changes a result, so it may also be made from any
+    cheaper table with about the same users and times.
     """
-    setting = events.sparkSession.conf.get(HEAVY_ROWS_SETTING, None)
-    heavy_rows = int(setting or MIN_HEAVY_ROWS)
-    sizes = events.groupBy(_USER).count().where(F.col("count") > heavy_rows)
-    heavy = dict(sizes.orderBy(F.desc("count")).limit(MAX_HEAVY_USERS).collect())
-    if heavy and not setting:
-        fair_share = events.count() / shuffle_partitions(events.sparkSession)
-        heavy = {user: rows for user, rows in heavy.items() if rows > fair_share}
-    if not heavy:
-        return {}
-    hours = events.where(F.col(_USER).isin(*heavy)).groupBy(_USER, F.floor(F.col(time) / HOUR))
-    widths = {}
-    for user, busiest_hour in hours.count().groupBy(_USER).max("count").collect():
-        slice_rows = max(heavy_rows // 4, heavy[user] // MAX_FULL_SLICES_PER_USER)
-        widths[user] = max(1, HOUR * slice_rows // busiest_hour)
-    return widths
+    spark, total = events.sparkSession, events.count()
+    by_default = max(MIN_HEAVY_ROWS, total // shuffle_partitions(spark))
+    heavy_rows = int(spark.conf.get(HEAVY_ROWS_SETTING, None) or by_default)
+    heavy_rows = max(heavy_rows, total * _MIN_HEAVY_SHARE)
+    if total <= heavy_rows:
+        return Slices()
+
+    probes = min(heavy_rows, _PROBES_WHEN_HEAVY)
+    step = math.ceil(probes / _SLICES_WHEN_HEAVY)
+    cuts = F.filter(F.sort_array(F.collect_list(time)), lambda _, index: index % step == 0)
+    return Slices(
+        *events.select(_USER, time)
+        .sample(probes / heavy_rows, seed=0)
+        .withColumn("probes", F.count("*").over(Window.partitionBy(_USER)))
+        .where(F.col("probes") > probes)
+        .select(F.collect_set(_USER), F.array_distinct(cuts))
+        .first()
+    )
 
 
 @dataclass(frozen=True)
@@ -70,7 +83,7 @@ class Timeline:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, events: DataFrame, order: Sequence[str], slices: Mapping[str, int]) -> Self:
+    def of(cls, events: DataFrame, order: Sequence[str], slices: Slices) -> Self:
         """Lay out events without nulls by a plan from :func:`plan_slices`.
 
         A user's events that are equal in ``order`` are copies, of which one is kept. An ordinary
@@ -82,13 +95,14 @@ class Timeline:
         previous = {name: F.lag(source).over(in_order) for name, source in sources.items()}
         is_copy = reduce(and_, (F.equal_null(name, f"previous_{name}") for name in order))
 
-        is_heavy = F.col(_USER).isin(*slices) if slices else F.lit(False)
+        is_heavy = F.col(_USER).isin(*slices.users) if slices.users else F.lit(False)
         whole = events.where(~is_heavy).repartition(_USER).withColumn(_SLICE, F.lit(0))
         whole = whole.withColumns(previous).where(~is_copy)
-        if not slices:
+        if not slices.users:
             return cls(whole, None, order)
 
-        sliced = _in_slices(events.where(is_heavy).distinct(), order[0], slices)
+        sliced = with_range_number(events.where(is_heavy).distinct(), _SLICE, order[0], slices.cuts)
+        sliced = sliced.repartition(_USER, _SLICE)
         last = _per_slice(sliced, F.max_by(F.struct(*sources.values()), F.struct(*order)))
         return cls(whole, sliced.withColumns(previous), order)._stitch(
             last.withColumn(_CARRY, F.lag(_CARRY).over(_across_slices())),
@@ -178,15 +192,6 @@ class Timeline:
         return replace(self, whole=step(self.whole), sliced=sliced)
 
 
-def _in_slices(events: DataFrame, time: str, slices: Mapping[str, int]) -> DataFrame:
-    widths = pa.table({_USER: list(slices), "_width": list(slices.values())})
-    return (
-        events.join(F.broadcast(events.sparkSession.createDataFrame(widths)), _USER)
-        .select(*events.columns, F.floor(F.col(time) / F.col("_width")).alias(_SLICE))
-        .repartition(_USER, _SLICE)
-    )
-
-
 def _per_slice(sliced: DataFrame, summary: Column) -> DataFrame:
     return sliced.groupBy(_USER, _SLICE).agg(summary.alias(_CARRY))
 

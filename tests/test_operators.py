@@ -1,6 +1,7 @@
 """The skew-proof operators against brute force in plain Python."""
 
 import random
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
@@ -9,15 +10,18 @@ from pyspark.sql import functions as F
 
 from playlore.operators.cooccurrence import candidate_pairs, frequent_pairs
 from playlore.operators.overlap import shared_items
+from playlore.operators.ranges import with_range_number
 from playlore.operators.ranking import top_n_per_group, with_row_index
 from playlore.operators.repetition import in_blocks
-from playlore.operators.timeline import HEAVY_ROWS_SETTING, Timeline, plan_slices
+from playlore.operators.timeline import HEAVY_ROWS_SETTING, Slices, Timeline, plan_slices
 from tests.support import frame, rows_of, settings
 
 EVENTS = "username string, start_song bigint, name string"
 
 
-@pytest.mark.parametrize("slices", [{}, {"a": 1}, {"a": 7, "b": 1_000, "absent": 5}])
+@pytest.mark.parametrize(
+    "slices", [Slices(), Slices(["a"], range(150)), Slices(["a", "b", "absent"], [7, 8, 90, 999])]
+)
 def test_a_timeline_equals_a_plain_window_however_it_is_sliced(spark, slices):
     rng = random.Random(1)
     events = [(rng.choice("aaabc"), rng.randrange(150), rng.choice("xyyyz")) for _ in range(400)]
@@ -38,14 +42,14 @@ def test_a_timeline_equals_a_plain_window_however_it_is_sliced(spark, slices):
     assert rows_of(timeline.rows()) == Counter(expected)
 
 
-@pytest.mark.parametrize("seconds_apart", [1, 600])
-def test_only_heavy_users_are_sliced_and_into_small_slices(spark, seconds_apart):
-    starts = [number * seconds_apart for number in range(2_000)]
-    events = [("heavy", start, "x") for start in starts] + [("light", 5, "x")] * 100
-    with settings(spark, {HEAVY_ROWS_SETTING: 100}):
-        slices = plan_slices(frame(spark, EVENTS, events))
-    assert list(slices) == ["heavy"]
-    assert max(Counter(start // slices["heavy"] for start in starts).values()) <= 100
+def test_slices_stay_small_and_few_around_a_bulk_upload_and_copies(spark):
+    starts = [*range(0, 10**7, 2_000), *(5_000_000 + number // 50 for number in range(5_000))]
+    events = [("heavy", start, "x") for start in starts + [77] * 5_000] + [("light", 5, "x")] * 500
+    with settings(spark, {HEAVY_ROWS_SETTING: 1_000}):
+        users, cuts = plan_slices(frame(spark, EVENTS, events))
+    assert users == ["heavy"]
+    assert len(cuts) < 200
+    assert max(Counter(bisect_right(cuts, start) for start in starts).values()) < 500
 
 
 @pytest.mark.parametrize(("partitions", "heavy"), [(3, ["0"]), (200, ["0", "1"])])
@@ -53,7 +57,7 @@ def test_by_default_a_user_is_heavy_with_more_than_a_partition(spark, partitions
     events = spark.range(550_000).toDF("start_song")
     events = events.withColumn("username", F.expr("string(start_song DIV 400000)"))
     with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        assert sorted(plan_slices(events)) == heavy
+        assert sorted(plan_slices(events).users) == heavy
 
 
 @pytest.mark.parametrize("size", [3, 1_200])
@@ -70,6 +74,12 @@ def test_row_indexes_run_on_across_ranges(spark):
     assert rows_of(indexed) == Counter((n, i, 500) for i, n in enumerate(sorted(numbers), 1))
 
 
+@pytest.mark.parametrize("cuts", [[], [3], [7, -1, 2, 2]])
+def test_a_range_begins_at_its_cut(spark, cuts):
+    numbered = with_range_number(spark.range(-3, 10), "range", "id", cuts)
+    assert dict(numbered.collect()) == {n: bisect_right(sorted({*cuts}), n) for n in range(-3, 10)}
+
+
 def test_blocks_cover_each_number_once(spark):
     blocks = in_blocks(frame(spark, "n int", [(1,), (10,), (21,)]), "n", 10)
     assert sorted(rows_of(blocks)) == [
