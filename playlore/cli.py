@@ -163,16 +163,19 @@ def _charts(
         backfill_charts(spark, paths.history, paths.attributes, backfill_from, run_date, size)
 
 
-def _genres(spark: SparkSession, root: str, **settings: object) -> None:
+def _genres(spark: SparkSession, root: str, run_date: date, **settings: object) -> None:
     """Publish the plays of popular genres."""
     paths = Warehouse(root)
-    publish_genre_listens(spark, paths.history, paths.catalog, paths.attributes, **settings)
+    _required_snapshot(spark, paths, run_date)
+    history, catalog, output = paths.history, paths.catalog, paths.attributes
+    publish_genre_listens(spark, history, catalog, output, run_date, **settings)
 
 
-def _sessions(spark: SparkSession, root: str, **settings: object) -> None:
+def _sessions(spark: SparkSession, root: str, run_date: date, **settings: object) -> None:
     """Publish the listening sessions."""
     paths = Warehouse(root)
-    publish_sessions(spark, paths.history, paths.catalog, paths.attributes, **settings)
+    _required_snapshot(spark, paths, run_date)
+    publish_sessions(spark, paths.history, paths.catalog, paths.attributes, run_date, **settings)
 
 
 def _import(spark: SparkSession, folder: str, root: str) -> None:
@@ -185,8 +188,10 @@ def _stream(spark: SparkSession, name: str, inbox: str, root: str, interval: str
     """Keep a table up to date from the files of plays or pages that arrive in a folder."""
     paths = Warehouse(root)
     if name in _CATALOG_STREAMS:
-        snapshot = read_snapshot(spark, paths.catalog, read_mark(spark, paths.mark))
+        snapshot = _required_snapshot(spark, paths, read_mark(spark, paths.mark))
         job = _CATALOG_STREAMS[name](paths.stream(name), snapshot)
+    elif name == "ingest":
+        job = PlayIngest(spark, paths.stream(name), archives=[paths.history])
     else:
         job = (_PAGE_STREAMS | _PLAY_STREAMS)[name](spark, paths.stream(name))
     schema = schemas.PAGES if name in _PAGE_STREAMS else schemas.LISTENS
@@ -200,3 +205,11 @@ def _query(spark: SparkSession, name: str, folder: str, output: str | None) -> N
         result.show()
     else:
         result.write.parquet(output)
+
+
+def _required_snapshot(spark: SparkSession, paths: Warehouse, day: date) -> DataFrame:
+    """A day's snapshot. Without one, a job would match no play and publish empty tables."""
+    snapshot = read_snapshot(spark, paths.catalog, day)
+    if snapshot.isEmpty():
+        raise SystemExit(f"{paths.catalog} has no snapshot of {day}; run that day's load first")
+    return snapshot

@@ -1,7 +1,9 @@
 """Artist recommendations from what the fans of a user's favourite artists also play.
 
-No user is scored against all artists. A user is described by a fixed number of favourites and an
-artist by a fixed number of companions, so training and scoring are both linear in the plays.
+The model describes a user by a fixed number of favourites and an artist by a fixed number of
+companions, so training is linear in the plays. An artist's score for a user is its popularity plus
+its affinities to their favourites. The best of all artists are therefore found among just the
+companions and the most popular ones, and no user is scored against the rest.
 """
 
 from pyspark.sql import DataFrame
@@ -14,9 +16,9 @@ from playlore.operators.repetition import in_blocks
 from playlore.storage.scratch import materialize
 
 # Pulls the companions of an artist with few fans towards nothing, in units of taste weight.
-_SHRINKAGE = 1.0
+SHRINKAGE = 1.0
 # The weight of an artist's overall popularity in a score.
-_POPULARITY_WEIGHT = 0.5
+POPULARITY_WEIGHT = 0.5
 _RANKS_PER_BLOCK = 10_000
 
 
@@ -38,14 +40,19 @@ def recommend_artists(
         )
     )
 
-    affinities = _companions(fans, tastes, companions)
+    popularity = _popularity(users, tastes)
+    affinities = materialize(
+        skew_join(_companions(fans, tastes, companions), popularity, "artist_key")
+    )
+    pull = F.col("devotion") * F.col("affinity")
     personal = skew_join(spread(fans, "username"), affinities, "favourite").select(
-        "username", "artist_key", (F.col("devotion") * F.col("affinity")).alias("score")
+        "username", "artist_key", "popularity", pull.alias("pull")
     )
+    score = F.max("popularity") + F.zeroifnull(F.sum("pull"))
     scores = (
-        personal.unionByName(_popular_candidates(users, tastes, size))
+        personal.unionByName(_popular_candidates(users, popularity, size), allowMissingColumns=True)
         .groupBy("username", "artist_key")
-        .agg(F.sum("score").cast("float").cast("double").alias("score"))
+        .agg(score.cast("float").cast("double").alias("score"))
         .join(counts, ["username", "artist_key"], "left_anti")
     )
     ranked = top_n_per_group(scores, ["username"], [F.desc("score"), "artist_key"], size)
@@ -61,25 +68,30 @@ def _companions(fans: DataFrame, tastes: DataFrame, size: int) -> DataFrame:
         .agg(F.sum(F.col("devotion") * F.col("weight")).cast("float").alias("together"))
     )
     followings = fans.groupBy("favourite").agg(F.sum("devotion").alias("following"))
-    affinity = F.col("together") / (F.col("following") + _SHRINKAGE)
-    return materialize(
+    affinity = F.col("together") / (F.col("following") + SHRINKAGE)
+    return (
         top_n_per_group(together, ["favourite"], [F.desc("together"), "artist_key"], size)
         .join(followings, "favourite")
         .select("favourite", "artist_key", affinity.alias("affinity"))
     )
 
 
-def _popular_candidates(users: DataFrame, tastes: DataFrame, size: int) -> DataFrame:
-    """For each user, so many of the most popular artists that ``size`` must be new to them."""
+def _popularity(users: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Each artist's ``popularity``, from its mean weight over all users, and its ``rank``."""
     mean_weight = F.col("weight") / users.select(F.count("*")).scalar()
     artists = (
         tastes.groupBy("artist_key")
         .agg(F.sum("weight").cast("float").alias("weight"))
-        .withColumns({"score": mean_weight * _POPULARITY_WEIGHT, "order": -F.col("weight")})
+        .withColumns({"popularity": mean_weight * POPULARITY_WEIGHT, "order": -F.col("weight")})
     )
-    ranking = with_row_index(artists, ["order", "artist_key"], "rank")
+    ranked = with_row_index(artists, ["order", "artist_key"], "rank")
+    return ranked.select("artist_key", "popularity", "rank")
+
+
+def _popular_candidates(users: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
+    """For each user, so many of the most popular artists that ``size`` must be new to them."""
     needed = users.withColumn("needed", F.col("artists") + size)
     ranks = spread(in_blocks(needed, "needed", _RANKS_PER_BLOCK), "username", "first").select(
         "username", F.explode(F.sequence("first", "last")).alias("rank")
     )
-    return skew_join(ranks, ranking, "rank").select("username", "artist_key", "score")
+    return skew_join(ranks, popularity, "rank").select("username", "artist_key", "popularity")

@@ -15,7 +15,8 @@ from playlore.sessions.sql import LISTENING_SESSIONS_COMPAT
 from playlore.sources.dataset import REPORT_DATE, Dataset
 from playlore.storage.warehouse import Warehouse
 from playlore.streaming.counts import PopularGenres
-from playlore.streaming.sql import STREAM_POPULAR_GENRES
+from playlore.streaming.pages import PlayIngest
+from playlore.streaming.sql import STREAM_INGEST, STREAM_POPULAR_GENRES
 from tests.support import assert_same_rows, run_sql
 
 
@@ -49,12 +50,16 @@ def test_jobs_run_on_an_imported_warehouse(spark, awkward, tmp_path):
     main(["genres", root, *on_report_date])
     main(["sessions", root, *on_report_date, "--legacy"])
     main(["stream", "genres", data.path("listens"), root])
+    main(["stream", "ingest", data.path("history_pages"), root])
+    with pytest.raises(SystemExit, match="no snapshot of 2024-03-01"):
+        main(["sessions", root, "--run-date", "2024-03-01"])
 
     results = {
         SONG_CHARTS: read_charts(spark, warehouse.attributes),
         POPULAR_GENRE_LISTENS: read_genre_listens(spark, warehouse.attributes, REPORT_DATE),
         LISTENING_SESSIONS_COMPAT: read_sessions(spark, warehouse.attributes, REPORT_DATE),
         STREAM_POPULAR_GENRES: PopularGenres(warehouse.stream("genres"), data.snapshot()).read(),
+        STREAM_INGEST: PlayIngest(spark, warehouse.stream("ingest")).read(),
     }
     for statement, result in results.items():
         assert_same_rows(result, run_sql(statement, awkward))
