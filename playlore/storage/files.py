@@ -20,6 +20,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is missing, and return its full path with the file system's scheme."""
+    file_system, target = _resolve(spark, path)
+    file_system.mkdirs(target)
+    return file_system.makeQualified(target).toString()
+
+
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The greatest name in a folder that matches a glob. The other names stay in the JVM."""
     file_system, glob = _resolve(spark, f"{folder}/{pattern}")
