@@ -16,7 +16,12 @@ NAMES = {
     "GPL": ("GNU General Public License", "GNU GPL", "GPL 3.0", "GPL 2.0", "GPLv3", "GPLv2"),
     "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL"),
     "AGPL": ("GNU Affero General Public License", "AGPL", "AGPLv3"),
-    "CC-BY": ("CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution License"),
+    "CC-BY": (
+        "CC BY 4.0",
+        "CC BY 3.0",
+        "Creative Commons Attribution License",
+        "Creative Commons Attribution 4.0",
+    ),
     "CC-BY-SA": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
     "CC-BY-ND": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
     "CC-BY-NC": (
@@ -31,6 +36,10 @@ NAMES = {
 
 # Sentences in which a licence is cited, and what may follow its name there.
 CITATIONS = (
+    "{}",
+    "Image credit: Jo Sample ({})",
+    "Source code and documentation: {}",
+    "Read the {} for details.",
     "Licensed under the {}.",
     "Licensed under {}.",
     "Released under the {}.",
