@@ -10,13 +10,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlore.llm.batches import run_starts
+from playlore.llm.words import MULTIPLIER
 from playlore.session import shuffle_partitions
 
 PACKED = "bucket int, hashes binary, owners binary, counts binary"
+PACKED_RECORDS = "bucket int, records binary"
 # A document's key, and a number whose meaning is the caller's.
 OWNER = np.dtype([("doc_key", "<i8"), ("version", "<i8"), ("detail", "<i4")])
 # The amount of text whose postings one task holds in memory.
@@ -61,14 +64,24 @@ def pack(postings: Postings, buckets: np.ndarray) -> pa.RecordBatch:
 
 def unpack(rows: pa.Table, hash_type: type[np.integer]) -> Postings:
     """The postings of packed rows, with the owners in corpus order."""
+    owners = unpack_column(rows, "owners", OWNER)
+    order = np.lexsort([owners[name] for name in reversed(OWNER.names)])
+    holders = np.repeat(np.argsort(order).astype(np.int32), unpack_column(rows, "counts", "<i4"))
+    return Postings(unpack_column(rows, "hashes", hash_type), holders, owners[order])
 
-    def values(column: str, kind: np.dtype | type | str) -> np.ndarray:
-        return np.frombuffer(b"".join(rows[column].drop_null().to_pylist()), kind)
 
-    owners = values("owners", OWNER)
-    order = np.lexsort([owners[name] for name in reversed(OWNER.names)])
-    holders = np.repeat(np.argsort(order).astype(np.int32), values("counts", "<i4"))
-    return Postings(values("hashes", hash_type), holders, owners[order])
+def pack_for_owners(records: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """``PACKED_RECORDS`` that bring together what the buckets have found out about each owner."""
+    targets = (owners["doc_key"] ^ owners["version"] ^ owners["detail"]).astype(np.uint64)
+    targets = (targets * MULTIPLIER >> 32) % buckets
+    order = np.argsort(targets)
+    rows = run_starts(targets[order])
+    bucket = targets[order[rows]].astype(np.int32)
+    return pa.record_batch({"bucket": bucket, "records": _cut(records[order], rows)})
+
+
+def unpack_column(rows: pa.Table, column: str, kind: DTypeLike) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[column].drop_null().to_pylist()), kind)
 
 
 def map_buckets(

@@ -23,12 +23,15 @@ from playlore.llm.documents import KEY, keyed, whole_text, with_fields, with_res
 from playlore.llm.postings import (
     OWNER,
     PACKED,
+    PACKED_RECORDS,
     Postings,
     bucket_count,
     map_buckets,
     owners_of,
     pack,
+    pack_for_owners,
     unpack,
+    unpack_column,
 )
 from playlore.llm.rlz import duplicate_spans
 from playlore.llm.steps import store
@@ -40,6 +43,7 @@ BLOCK_WINDOWS = 512
 
 _BLOCK = (*KEY, "block")
 _REFERENCE = tuple(f"reference_{name}" for name in _BLOCK)
+_LINK = np.dtype([("block", OWNER), ("reference", OWNER)])
 _LINKS = (
     "doc_key long, version long, block int, "
     "reference_doc_key long, reference_version long, reference_block int"
@@ -102,7 +106,8 @@ def _reference_links(texts: DataFrame, width: int, block_windows: int) -> DataFr
     # Sorting puts each slice in corpus order, and makes a task that is run again cut equal slices.
     ordered = texts.sortWithinPartitions(*KEY)
     packed = ordered.mapInArrow(scatter, f"{PACKED}, links binary")
-    return map_buckets(packed, buckets, _link_bucket, _LINKS).distinct()
+    links = map_buckets(packed, buckets, partial(_link_bucket, buckets=buckets), PACKED_RECORDS)
+    return map_buckets(links, buckets, _distinct_links, _LINKS)
 
 
 def _index_slice(
@@ -162,12 +167,19 @@ def _first_holders(
     return order[starts], firsts, np.column_stack(np.divmod(pairs, 1 << 32))
 
 
-def _link_bucket(bucket: pa.Table) -> pa.RecordBatch:
+def _link_bucket(bucket: pa.Table, buckets: int) -> pa.RecordBatch:
     hashes, holders, owners = unpack(bucket, np.uint64)
-    carried = np.frombuffer(b"".join(bucket["links"].drop_null().to_pylist()), OWNER)
-    links = np.concatenate([owners[_first_holders(hashes, holders)[2]], carried.reshape(-1, 2)])
-    columns = [np.array(side[name]) for side in links.T for name in OWNER.names]
-    return pa.record_batch(columns, [*_BLOCK, *_REFERENCE])
+    found = owners[_first_holders(hashes, holders)[2].ravel()].view(_LINK)
+    links = np.concatenate([found, unpack_column(bucket, "links", _LINK)])
+    return pack_for_owners(links, links["block"], buckets)
+
+
+def _distinct_links(bucket: pa.Table) -> pa.RecordBatch:
+    links = unpack_column(bucket, "records", _LINK)
+    columns = [links[side][name] for side in _LINK.names for name in OWNER.names]
+    order = np.lexsort(columns)
+    distinct = order[run_starts(*(column[order] for column in columns))]
+    return pa.record_batch([column[distinct] for column in columns], [*_BLOCK, *_REFERENCE])
 
 
 def _linked_blocks(texts: DataFrame, links: DataFrame, width: int, block_windows: int) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # An odd number with well-spread bits: 2**64 divided by the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -25,6 +25,6 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     count = max(len(hashes) - width + 1, 0)
     windows = hashes[:count].copy()
     for offset in range(1, width):
-        windows *= _MULTIPLIER
+        windows *= MULTIPLIER
         windows += hashes[offset : offset + count]
     return windows
