@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import filterfalse, pairwise
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,11 @@ class Tokenizer:
     too_new: frozenset[str]  # letters and numbers that tiktoken's Unicode version does not have
 
     @classmethod
-    def from_ranks(cls, ranks: Mapping[bytes, int]) -> "Tokenizer":
+    def from_ranks(cls, ranks: Mapping[bytes, int]) -> Self:
         return cls(serialize_model(ranks), _characters_too_new())
 
     @classmethod
-    def load(cls, path: str | None = None) -> "Tokenizer":
+    def load(cls, path: str | None = None) -> Self:
         """Read a rank file; by default ``RANK_FILE`` in the folder that TOKENIZER_DIR names."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], RANK_FILE)
         lines = (line.split() for line in file.read_bytes().splitlines() if line)
@@ -116,7 +117,8 @@ class Codec:
         """Split words into pre-tokens and let sentencepiece encode each of those."""
         if not words:
             return
-        split = self._split_masked if self._may_be_new.search("".join(words)) else self._pattern.findall
+        may_be_new = self._may_be_new.search("".join(words))
+        split = self._split_masked if may_be_new else self._pattern.findall
         pre_tokens = pa.array(map(split, words), pa.list_(pa.string()))
         pieces = to_pieces(pre_tokens.values)
         ids = pa.array(self._processor.encode(pieces, num_threads=1), pa.list_(pa.int32()))
@@ -166,9 +168,9 @@ def _codec_function(
 
 
 def _characters_too_new() -> frozenset[str]:
-    """The ``regex`` module knows later Unicode versions, whose letters tiktoken takes as symbols."""
+    """``regex`` knows later Unicode versions, whose new letters tiktoken takes as symbols."""
     classes = r"[\p{L}\p{N}]+"
     characters = "".join(regex.findall(classes, "".join(map(chr, range(0x110000)))))
     single_bytes = {bytes([byte]): byte for byte in range(256)}
-    probe = tiktoken.Encoding("probe", pat_str=classes, mergeable_ranks=single_bytes, special_tokens={})
+    probe = tiktoken.Encoding("", pat_str=classes, mergeable_ranks=single_bytes, special_tokens={})
     return frozenset(characters) - set(bytes(probe.encode_ordinary(" ".join(characters))).decode())

@@ -18,7 +18,7 @@ WeightedList = tuple[np.ndarray, int]
 
 class InvertedIndex:
     def __init__(self, list_ids: np.ndarray, documents: np.ndarray):
-        """Index postings, of which there is at least one: ``documents[i]`` is in ``list_ids[i]``."""
+        """Index one or more postings: ``documents[i]`` is in the list ``list_ids[i]``."""
         order = np.lexsort([documents, list_ids])
         list_ids, documents = list_ids[order], documents[order]
         lists = run_starts(list_ids)

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
+from typing import Self
 
 import numpy as np
 
@@ -17,7 +18,7 @@ class KMeansTree:
     children: list[range]
 
     @classmethod
-    def fit(cls, points: np.ndarray, leaf_points: float, branching: int) -> "KMeansTree":
+    def fit(cls, points: np.ndarray, leaf_points: float, branching: int) -> Self:
         """Split by spherical k-means until a node has about ``leaf_points``, or only equal ones."""
         random = np.random.default_rng(0)
         centres, members, children = [np.zeros(points.shape[1])], [np.arange(len(points))], []
@@ -51,7 +52,7 @@ class KMeansTree:
         return leaves
 
     def best_bins(self, point: np.ndarray) -> Iterator[int]:
-        """All leaves, best bin first: a priority queue always opens the nearest branch not taken."""
+        """All leaves, best bin first: a priority queue opens the nearest branch not yet taken."""
         queue = [(0.0, 0)]
         while queue:
             _, node = heappop(queue)
@@ -63,7 +64,9 @@ class KMeansTree:
                 yield node
 
 
-def _kmeans(points: np.ndarray, k: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _kmeans(
+    points: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
     """Unit centres, and the one nearest to each point."""
     centres = points[random.choice(len(points), k, replace=False)]
     for _ in range(_ITERATIONS):

@@ -7,7 +7,12 @@ UNKNOWN = "unknown"
 
 # For each family: the names by which it is cited.
 NAMES = {
-    "Apache": ("Apache License, Version 2.0", "Apache 2.0 License", "Apache Software License"),
+    "Apache": (
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "Apache-2.0",
+        "Apache Software License",
+    ),
     "MIT": ("MIT License", "Expat License"),
     "BSD": ("BSD License", "BSD 3-Clause License", "BSD 2-Clause License", "BSD-style license"),
     "ISC": ("ISC License",),

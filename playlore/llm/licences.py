@@ -118,7 +118,7 @@ def _summary(findings: Column) -> Column:
     confirmed = F.filter(findings, lambda finding: finding["confirmed"])
     ranked = F.transform(
         confirmed,
-        lambda found: F.struct(-found["probability"], found["paragraph"], found["family"].alias("name")),
+        lambda f: F.struct(-f["probability"], f["paragraph"], f["family"].alias("name")),
     )
     return F.struct(
         F.coalesce(F.array_min(ranked)["name"], F.lit(UNKNOWN)).alias("licence"),

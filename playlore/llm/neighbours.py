@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -59,13 +60,14 @@ class TreeIndex:
     recall: float  # measured with that many on the calibration sample
 
     @classmethod
-    def build(cls, vectors: DataFrame, settings: TreeSettings = TreeSettings()) -> "TreeIndex":
+    def build(cls, vectors: DataFrame, settings: TreeSettings = TreeSettings()) -> Self:
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
         dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = _one_per_id(vectors, dimensions)
         sample = _sample(rows, count, settings.sample_rows, seed=1)
         leaf_points = max(settings.leaf_rows * len(sample) / max(count, 1), _LEAST_LEAF_POINTS)
-        tree = KMeansTree.fit(_unit(sample["embedding"], dimensions), leaf_points, settings.branching)
+        points = _unit(sample["embedding"], dimensions)
+        tree = KMeansTree.fit(points, leaf_points, settings.branching)
 
         @F.arrow_udf("int")
         def leaf(embeddings: pa.Array) -> pa.Array:
@@ -76,7 +78,7 @@ class TreeIndex:
         return cls(settings, tree, filed, *_calibrate(tree, filed, probes, settings))
 
     def search(self, queries: DataFrame) -> DataFrame:
-        """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and cosine ``score``.
+        """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         A query never finds its own id, and ties go to the smaller id. It visits further leaves if
         the calibrated ones hold too few vectors, so it gets fewer than ``k`` only if no more exist.
@@ -99,7 +101,7 @@ class TreeIndex:
             .cogroup(_tiled(self.filed, shapes, dealt="blocks", copied="parties"))
             .applyInArrow(score, _NEIGHBOURS)
         )
-        return _best(found, k).select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+        return _best(found, k).selectExpr("query_id", "position AS rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -138,7 +140,8 @@ def _calibrate(
     for neighbour in _best(filed.mapInArrow(scan, _NEIGHBOURS), k).collect():
         homes[neighbour.query_id].append(neighbour.leaf)
     waits = []
-    for probe, point in zip(probes["vec_id"].to_pylist(), _unit(probes["embedding"], tree.dimensions)):
+    points = _unit(probes["embedding"], tree.dimensions)
+    for probe, point in zip(probes["vec_id"].to_pylist(), points):
         turns = {leaf: turn for turn, leaf in enumerate(tree.best_bins(point))}
         waits += [turns[leaf] for leaf in homes[probe]]
     visits = 1
@@ -147,7 +150,9 @@ def _calibrate(
     return visits, float(recall)
 
 
-def _router(tree: KMeansTree, visits: int, sizes: dict[int, int], k: int) -> Callable[[str], Column]:
+def _router(
+    tree: KMeansTree, visits: int, sizes: dict[int, int], k: int
+) -> Callable[[str], Column]:
     def leaves_for(point: np.ndarray) -> list[int]:
         chosen, vectors = [], 0
         for leaf in tree.best_bins(point):
@@ -168,7 +173,7 @@ def _router(tree: KMeansTree, visits: int, sizes: dict[int, int], k: int) -> Cal
 
 
 def _tiled(rows: DataFrame, shapes: DataFrame, dealt: str, copied: str) -> GroupedData:
-    """Group one side of the search so that each block of a leaf meets each party of its visitors."""
+    """Group one side of the search so that each block of a leaf meets each party of visitors."""
     parts = {
         dealt: F.pmod(F.xxhash64("vec_id"), F.col(dealt)),
         copied: F.explode(F.sequence(F.lit(0), F.col(copied) - 1)),

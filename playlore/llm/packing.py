@@ -15,7 +15,8 @@ SEQUENCE_LENGTHS = (1024, 2048, 4096, 8192)
 SHARD_CHUNKS = 2000
 
 _PLACED = (
-    "doc_id long, token_start long, n_tokens int, sequence_id long, capacity int, sequence_start int"
+    "doc_id long, token_start long, n_tokens int, "
+    "sequence_id long, capacity int, sequence_start int"
 )
 
 
@@ -62,6 +63,7 @@ def pack_sequences(
     shared = rows.groupBy("key").count().where("count > 1")
     salt = F.when(F.col("count").isNotNull(), F.col("row"))
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(longest))
+    rest = F.col("length") - F.col("token_start")
     shards = (chunk_count or 0) // shard_chunks + 1
     chunks = (
         skew_join(rows.where("length > 0"), shared, "key", "left")
@@ -69,7 +71,7 @@ def pack_sequences(
         .select(
             "doc_id",
             "token_start",
-            F.least(F.col("length") - F.col("token_start"), F.lit(longest)).cast("int").alias("n_tokens"),
+            F.least(rest, F.lit(longest)).cast("int").alias("n_tokens"),
             F.pmod(F.xxhash64("key", "token_start", salt), F.lit(shards)).alias("shard"),
         )
     )

@@ -88,7 +88,8 @@ def _phone(text: str, plus: int, after: int, floor: int) -> Match:
 def _login(text: str, anchor: int, start: int, floor: int) -> Match:
     """The user name and password between a URL's scheme and its host."""
     end = _forward(text, start, _USER_INFO)
-    return (start, end, True) if text.startswith("@", end) and ":" in text[start : end - 1] else None
+    has_password = text.startswith("@", end) and ":" in text[start : end - 1]
+    return (start, end, True) if has_password else None
 
 
 def _cued(
@@ -150,7 +151,9 @@ KINDS: dict[str, tuple[tuple[str, ...], Parser]] = {
     ),
     "secret": (
         ("token", "secret", "password", "passwd", "api_key", "api-key", "apikey", "access_key"),
-        _after_cue(r"""["']? ?[:=] ?["']?([\w+/~.!@#$%^*-]{7,4096}[\w+/!]={0,2})""", _looks_generated),
+        _after_cue(
+            r"""["']? ?[:=] ?["']?([\w+/~.!@#$%^*-]{7,4096}[\w+/!]={0,2})""", _looks_generated
+        ),
     ),
 }
 

@@ -29,7 +29,7 @@ def estimate_prior(points: np.ndarray, positive: np.ndarray, unlabelled: np.ndar
 def fit_non_negative(
     points: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float
 ) -> np.ndarray:
-    """The weights, and last the intercept, that minimise the non-negative risk (Kiryo et al., 2017).
+    """The weights, then the intercept, that minimise the non-negative risk (Kiryo et al., 2017).
 
     The risk on negatives is estimated without bias as that on the unlabelled less the part due to
     the positives among them. An estimate below zero is overfitting, so the step then raises it.

@@ -49,7 +49,8 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's ledger entry and verdict; ``base_failed`` is that of the lenient policy."""
     ledger = apply_policy(build_ledger(_texts(spark, folder)))
     judged = ledger.withColumn("base_failed", LENIENT.violations() != 0)
-    first = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    first = ["doc_id", *counts, "base_failed", "kept"]
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 

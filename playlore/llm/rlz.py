@@ -34,7 +34,8 @@ def duplicate_spans(
             at += 1
             continue
         end = at + _longest_factor(text, source, at, min_words)
-        across = (start for start in range(end - 1, end - min_words, -1) if source_of(start) < start)
+        crossing = range(end - 1, end - min_words, -1)
+        across = (start for start in crossing if source_of(start) < start)
         yield at - origin, next(across, end - min_words) + min_words - origin
         at = end
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 
@@ -21,7 +22,7 @@ class SparseSoftmax:
     intercepts: np.ndarray
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], classes: list[str], max_features: int) -> "SparseSoftmax":
+    def fit(cls, examples: Sequence[Example], classes: list[str], max_features: int) -> Self:
         """Minimise the L2-penalised log loss by AdaGrad, on the commonest repeated features."""
         counts = Counter(feature for features, _ in examples for feature in features)
         features = [feature for feature, count in counts.most_common(max_features) if count > 1]
@@ -38,7 +39,7 @@ class SparseSoftmax:
                 values -= _LEARNING_RATE * gradient / (np.sqrt(square) + 1)
         return cls(features, classes, weights, intercepts)
 
-    def calibrated(self, held_back: Sequence[Example]) -> "SparseSoftmax":
+    def calibrated(self, held_back: Sequence[Example]) -> Self:
         """The model at the temperature that fits unseen examples best (Guo et al., 2017).
 
         The targets are smoothed as in Platt scaling, so that a faultless sample does not ask for
@@ -67,7 +68,7 @@ class SparseSoftmax:
 def _entries(feature_sets: Sequence[Sequence[str]], features: list[str]) -> np.ndarray:
     """The rows and the columns of the ones in the design matrix."""
     column = {feature: number for number, feature in enumerate(features)}
-    ones = [(row, column[f]) for row, found in enumerate(feature_sets) for f in found if f in column]
+    ones = [(row, column[f]) for row, held in enumerate(feature_sets) for f in held if f in column]
     return np.array(ones, np.int64).reshape(-1, 2).T
 
 

@@ -1,4 +1,4 @@
-"""Storing the steps of a long job, so that it survives executors and needs disk for one at a time."""
+"""Storing a job's steps, so that it outlives executors and needs disk for one step at a time."""
 
 from typing import Any
 

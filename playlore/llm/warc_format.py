@@ -51,7 +51,7 @@ def read_records(stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[R
 
 
 def _inflate_member(stream: BinaryIO, chunk: bytes, chunk_bytes: int) -> tuple[bytes, int, bytes]:
-    """The content and stored size of the member that ``chunk`` begins, and what was read past it."""
+    """The content and stored size of the member that ``chunk`` begins, and the bytes past it."""
     inflater = zlib.decompressobj(_GZIP)
     parts, size = [], 0
     while chunk:
@@ -86,7 +86,8 @@ def _parse_member(member: bytes, offset: int) -> Iterator[Record]:
         headers = _parse_headers(member[start:head_end])
         length = headers.get("content-length", "")
         block_start = head_end + len(_BLANK_LINE)
-        block_end = block_start + int(length) if re.fullmatch("[0-9]{1,18}", length) else len(member)
+        is_number = re.fullmatch("[0-9]{1,18}", length)
+        block_end = block_start + int(length) if is_number else len(member)
         if not member.startswith(_BLANK_LINE, block_end):
             yield Record(offset, headers, None, "wrong content length")
             return

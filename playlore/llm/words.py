@@ -1,4 +1,4 @@
-"""Hashes of the words of texts and of windows of words. Words are separated by ASCII white space."""
+"""Hashes of words, which ASCII white space separates, and of windows of words."""
 
 import numpy as np
 import pyarrow as pa
