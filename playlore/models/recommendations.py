@@ -1,97 +1,79 @@
-"""Artist recommendations from what the fans of a user's favourite artists also play.
+"""Artist recommendations from low-rank factors of all play counts.
 
-The model describes a user by a fixed number of favourites and an artist by a fixed number of
-companions, so training is linear in the plays. An artist's score for a user is its popularity plus
-its affinities to their favourites. The best of all artists are therefore found among just the
-companions and the most popular ones, and no user is scored against the rest.
+An artist's score for a user is how much the users with a similar taste play it. Comparing users
+directly would pair them all, so tastes are projected onto their strongest directions, which
+randomised subspace iteration finds (Halko et al., 2011). Every step is a join and a sum over the
+(user, artist) counts, and each of those takes part.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlore.audience.profiles import plays_by_artist
-from playlore.operators.joins import skew_join, spread
-from playlore.operators.ranking import top_n_per_group, with_row_index
-from playlore.operators.repetition import in_blocks
+from playlore.operators.inner_products import largest_products
+from playlore.operators.joins import skew_join
 from playlore.storage.scratch import materialize
 
-# Pulls the companions of an artist with few fans towards nothing, in units of taste weight.
-SHRINKAGE = 1.0
-# The weight of an artist's overall popularity in a score.
-POPULARITY_WEIGHT = 0.5
-_RANKS_PER_BLOCK = 10_000
-
 
 def recommend_artists(
-    listens: DataFrame, size: int = 10, favourites: int = 10, companions: int = 60
+    listens: DataFrame, size: int = 10, rank: int = 64, passes: int = 3
 ) -> DataFrame:
     """For each user, ``size`` artists they have not played; fewer only if none is left."""
-    counts = materialize(plays_by_artist(listens))
-    users = counts.groupBy("username").agg(
-        F.sum("count").alias("plays"), F.count("*").alias("artists")
-    )
+    tastes = materialize(_tastes(materialize(plays_by_artist(listens))))
+
+    def project(vectors: DataFrame, onto: str, weight: str = "telling") -> DataFrame:
+        """Multiply by the matrix of weights, from artists to users or back."""
+        sums = (F.sum(F.col("vector")[axis] * F.col(weight)) for axis in range(rank))
+        weighted = skew_join(tastes, vectors, vectors.columns[0])
+        return weighted.groupBy(onto).agg(F.array(*sums).alias("vector"))
+
+    noise = F.array(*(F.xxhash64("artist_key", F.lit(axis)) / 2.0**63 for axis in range(rank)))
+    directions = tastes.select("artist_key").distinct().withColumn("vector", noise)
+    for _ in range(passes):
+        strengthened = materialize(project(project(directions, "username"), "artist_key"))
+        directions = _orthonormal(strengthened, rank)
+    users = materialize(project(directions, "username"))
+    artists = project(users, "artist_key", "weight")
+    return largest_products(users, artists, tastes.select("username", "artist_key"), size)
+
+
+def _tastes(counts: DataFrame) -> DataFrame:
+    """Each count's ``weight`` for its user, and how ``telling`` that is for so famous an artist."""
+    users = counts.groupBy("username").agg(F.sum("count").alias("plays"))
     # The root of a share gives every user a vector of length 1, however much they play.
     tastes = skew_join(counts, users, "username").select(
         "username", "artist_key", F.sqrt(F.col("count") / F.col("plays")).alias("weight")
     )
-    fans = materialize(
-        top_n_per_group(tastes, ["username"], [F.desc("weight"), "artist_key"], favourites).select(
-            "username", F.col("artist_key").alias("favourite"), F.col("weight").alias("devotion")
-        )
-    )
-
-    popularity = _popularity(users, tastes)
-    affinities = materialize(
-        skew_join(_companions(fans, tastes, companions), popularity, "artist_key")
-    )
-    pull = F.col("devotion") * F.col("affinity")
-    personal = skew_join(spread(fans, "username"), affinities, "favourite").select(
-        "username", "artist_key", "popularity", pull.alias("pull")
-    )
-    score = F.max("popularity") + F.zeroifnull(F.sum("pull"))
-    scores = (
-        personal.unionByName(_popular_candidates(users, popularity, size), allowMissingColumns=True)
-        .groupBy("username", "artist_key")
-        .agg(score.cast("float").cast("double").alias("score"))
-        .join(counts, ["username", "artist_key"], "left_anti")
-    )
-    ranked = top_n_per_group(scores, ["username"], [F.desc("score"), "artist_key"], size)
-    return ranked.select("username", "position", "artist_key", "score")
+    fame = tastes.groupBy("artist_key").agg(F.sqrt(F.sum("weight") + 1).alias("fame"))
+    telling = F.col("weight") / F.col("fame")
+    return skew_join(tastes, fame, "artist_key").withColumn("telling", telling).drop("fame")
 
 
-def _companions(fans: DataFrame, tastes: DataFrame, size: int) -> DataFrame:
-    """For each favourite, the other artists with the highest mean weight among its fans."""
-    together = (
-        skew_join(spread(tastes, "username", "artist_key"), fans, "username")
-        .where(F.col("favourite") != F.col("artist_key"))
-        .groupBy("favourite", "artist_key")
-        .agg(F.sum(F.col("devotion") * F.col("weight")).cast("float").alias("together"))
-    )
-    followings = fans.groupBy("favourite").agg(F.sum("devotion").alias("following"))
-    affinity = F.col("together") / (F.col("following") + SHRINKAGE)
-    return (
-        top_n_per_group(together, ["favourite"], [F.desc("together"), "artist_key"], size)
-        .join(followings, "favourite")
-        .select("favourite", "artist_key", affinity.alias("affinity"))
-    )
+def _orthonormal(vectors: DataFrame, rank: int) -> DataFrame:
+    """Make the columns of a tall matrix orthonormal, through its small Gram matrix."""
 
+    def partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram = np.zeros((rank, rank))
+        for batch in batches:
+            rows = batch["vector"].flatten().to_numpy().reshape(-1, rank)
+            gram += rows.T @ rows
+        yield pa.record_batch({"cell": np.arange(gram.size), "part": gram.ravel()})
 
-def _popularity(users: DataFrame, tastes: DataFrame) -> DataFrame:
-    """Each artist's ``popularity``, from its mean weight over all users, and its ``rank``."""
-    mean_weight = F.col("weight") / users.select(F.count("*")).scalar()
-    artists = (
-        tastes.groupBy("artist_key")
-        .agg(F.sum("weight").cast("float").alias("weight"))
-        .withColumns({"popularity": mean_weight * POPULARITY_WEIGHT, "order": -F.col("weight")})
-    )
-    ranked = with_row_index(artists, ["order", "artist_key"], "rank")
-    return ranked.select("artist_key", "popularity", "rank")
+    parts = vectors.select("vector").mapInArrow(partial_grams, "cell long, part double")
+    gram = np.zeros((rank, rank))
+    for cell, total in parts.groupBy("cell").sum("part").collect():
+        gram.flat[cell] = total
+    strengths, axes = np.linalg.eigh(gram)
+    # Directions that the data does not span become zero.
+    mixing = axes / np.sqrt(np.where(strengths > 1e-12 * strengths.max(), strengths, np.inf))
 
+    @F.arrow_udf("array<double>")
+    def mixed(rows: pa.Array) -> pa.Array:
+        values = rows.flatten().to_numpy().reshape(-1, rank) @ mixing
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rank, values.ravel())
 
-def _popular_candidates(users: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
-    """For each user, so many of the most popular artists that ``size`` must be new to them."""
-    needed = users.withColumn("needed", F.col("artists") + size)
-    ranks = spread(in_blocks(needed, "needed", _RANKS_PER_BLOCK), "username", "first").select(
-        "username", F.explode(F.sequence("first", "last")).alias("rank")
-    )
-    return skew_join(ranks, popularity, "rank").select("username", "artist_key", "popularity")
+    return vectors.withColumn("vector", mixed("vector"))

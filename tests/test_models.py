@@ -8,7 +8,7 @@ import pytest
 from playlore.functions.days import midnight
 from playlore.functions.sql import CATALOG, PLAYS
 from playlore.models import queries
-from playlore.models.recommendations import POPULARITY_WEIGHT, SHRINKAGE, recommend_artists
+from playlore.models.recommendations import recommend_artists
 from playlore.schemas import LISTENS
 from tests.awkward import awkward_tables
 from tests.support import frame, rows_of, run_sql, shared_tables, write_tables
@@ -58,26 +58,16 @@ def test_recommendations_are_unheard_ordered_and_as_many_as_possible(spark, awkw
         assert np.isfinite(chosen.score).all() and chosen.score.is_monotonic_decreasing
 
 
-def test_recommendations_equal_scoring_every_artist(spark):
-    rng = np.random.default_rng(7)
-    plays = np.array([rng.permutation([*range(1, 7), *[0] * 34]) for _ in range(30)])
-    rows = [
-        (f"{user:02}", f"{artist:02}", "Tide", start)
-        for (user, artist), count in np.ndenumerate(plays)
-        for start in range(count)
-    ]
-    result = recommend_artists(frame(spark, LISTENS, rows), size=4, favourites=2, companions=3)
-
-    def largest(matrix: np.ndarray, size: int) -> np.ndarray:
-        return matrix * ((-matrix.astype("float32")).argsort(kind="stable").argsort() < size)
-
-    tastes = np.sqrt(plays / plays.sum(axis=1, keepdims=True))
-    fans = largest(tastes, 2)
-    together = largest(fans.T @ tastes * (1 - np.eye(40)), 3)
-    affinities = together / (fans.sum(axis=0)[:, None] + SHRINKAGE)
-    scores = (fans @ affinities + POPULARITY_WEIGHT * tastes.mean(axis=0)) * (plays == 0)
-    found = [row.score for row in sorted(result.collect())]
-    np.testing.assert_allclose(found, -np.sort(-scores)[:, :4].ravel(), rtol=1e-5)
+def test_the_least_played_of_many_artists_pulls_in_a_recommendation(spark):
+    heard = {
+        user: [*[f"{user} favourite {number}" for number in range(10)] * 3, eleventh]
+        for user, eleventh in (("ann", "folk a"), ("bob", "jazz a"))
+    }
+    heard |= {f"{style} fan": [f"{style} a", f"{style} b"] for style in ("folk", "jazz")}
+    rows = [(user, artist, "Tide", n) for user in heard for n, artist in enumerate(heard[user])]
+    result = recommend_artists(frame(spark, LISTENS, rows), size=1, rank=8, passes=1)
+    chosen = dict(result.select("username", "artist_key").collect())
+    assert (chosen["ann"], chosen["bob"]) == ("folk b", "jazz b")
 
 
 def test_genres_beat_the_commonest_genre(spark, exported):
