@@ -1,6 +1,6 @@
 """Artists with the same audience and listeners with the same artists, by Jaccard similarity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlore.functions.songs import valid_plays
@@ -14,16 +14,34 @@ _ARTISTS_PER_TASK = 10_000
 
 
 def similar_artists(listens: DataFrame, size: int = 10, min_shared: int = 5) -> DataFrame:
-    """Each artist's most similar artists among those with ``min_shared`` listeners in common."""
+    """Each artist's most similar artists among those with ``min_shared`` listeners in common.
+
+    Artists with equal audiences are compared only once, through the first of them. So any number
+    of accounts that play the same long list of artists propose no pairs among those.
+    """
+    heard = _artists_heard(listens)
+    audiences = heard.groupBy("item").agg(F.count("*").alias("shared"), _set_id("username"))
+    audiences = audiences.where(F.col("shared") >= min_shared)
+    firsts = audiences.groupBy("set").agg(F.min("item").alias("stand_in"))
+    artists = materialize(skew_join(audiences, firsts, "set").drop("set"))
+    stand_ins = artists.where(F.col("item") == F.col("stand_in"))
+
+    compared = skew_join(heard, stand_ins.select("item"), "item", "left_semi")
     either = F.col("item_baskets") + F.col("other_baskets") - F.col("shared")
-    pairs = frequent_pairs(_artists_heard(listens), ["username"], min_shared).select(
-        F.col("item").alias("artist_key"),
-        F.col("other").alias("other_key"),
-        "shared",
-        (F.col("shared") / either).alias("similarity"),
+    pairs = frequent_pairs(compared, ["username"], min_shared).select(
+        "item", "other", "shared", (F.col("shared") / either).alias("similarity")
     )
+    pairs = pairs.union(stand_ins.select("item", "stand_in", "shared", F.lit(1.0)))
+
+    # Ties go by name, so only the first few of equal artists can be on anybody's list. One more
+    # than its size is carried along, as an artist is then struck from its own.
+    eligible = top_n_per_group(artists, ["stand_in"], ["item"], size + 1).select("stand_in", "item")
     order = [F.desc("similarity"), F.desc("shared"), "other_key"]
-    ranked = top_n_per_group(pairs, ["artist_key"], order, size)
+    named = skew_join(pairs, eligible.toDF("other", "other_key"), "other")
+    lists = top_n_per_group(named, ["item"], order, size + 1)
+    owners = artists.select("stand_in", "item").toDF("item", "artist_key")
+    listed = skew_join(owners, lists, "item").where(F.col("artist_key") != F.col("other_key"))
+    ranked = top_n_per_group(listed, ["artist_key"], order, size)
     return ranked.select("artist_key", "position", "other_key", "shared", "similarity")
 
 
@@ -41,9 +59,7 @@ def similar_listeners(
     Users with equal sets are searched for only once, through the first of them.
     """
     heard = _artists_heard(listens)
-    # Two independent 64-bit sums identify a set without gathering it.
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in range(2)))
-    sets = heard.groupBy("username").agg(F.count("*").alias("size"), fingerprint.alias("set"))
+    sets = heard.groupBy("username").agg(F.count("*").alias("size"), _set_id("item"))
     sets = sets.where(F.col("size") >= min_artists)
     firsts = sets.groupBy("set").agg(F.min("username").alias("stand_in"))
     users = materialize(skew_join(sets, firsts, "set").drop("set"))
@@ -77,6 +93,11 @@ def similar_listeners(
     )
 
 
+def _set_id(member: str) -> Column:
+    """Two independent 64-bit sums, which identify a ``set`` without gathering it."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in range(2))).alias("set")
+
+
 def _artists_heard(listens: DataFrame) -> DataFrame:
     heard = valid_plays(listens).select("username", F.lower("artist").alias("item"))
     return materialize(heard.distinct())

@@ -5,10 +5,13 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playlore.audience.similarity import similar_artists
 from playlore.operators.cooccurrence import candidate_pairs, frequent_pairs
+from playlore.operators.inner_products import largest_products
 from playlore.operators.overlap import shared_items
 from playlore.operators.ranges import with_range_number
 from playlore.operators.ranking import top_n_per_group, with_row_index
@@ -112,6 +115,47 @@ def test_frequent_pairs_count_wide_and_narrow_baskets(spark, min_shared):
     )
 
 
+def test_a_hundred_wide_accounts_propose_few_pairs_of_artists(spark, monkeypatch):
+    proposed = []
+
+    def counted(*arguments):
+        pairs = candidate_pairs(*arguments)
+        proposed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr("playlore.operators.cooccurrence.candidate_pairs", counted)
+    # A hundred accounts play the same 500 artists, and one more plays just the first two.
+    listens = spark.range(100 * 500 + 2).selectExpr(
+        "string(id div 500) AS username",
+        "format_string('%03d', id % 500) AS artist",
+        "'Tide' AS title",
+        "id AS start_song",
+    )
+    lists = defaultdict(list)
+    for row in sorted(similar_artists(listens, size=2).collect()):
+        lists[row.artist_key].append((row.other_key, row.shared))
+    assert len(lists) == 500 and sum(proposed) <= 100
+    assert lists["001"] == [("000", 101), ("002", 100)]
+    assert lists["002"] == [("003", 100), ("004", 100)]
+    assert lists["499"] == [("002", 100), ("003", 100)]
+
+
+def test_bounds_on_lengths_find_the_largest_products_exactly(spark):
+    rng = np.random.default_rng(7)
+    left, right = rng.normal(size=(30, 4)), rng.normal(size=(90, 4)) * rng.lognormal(size=(90, 1))
+    barred = rng.random((30, 90)) < np.linspace(0, 1, 30)[:, None]
+    result = largest_products(
+        frame(spark, "asker int, vector array<double>", list(enumerate(left.tolist()))),
+        frame(spark, "item int, vector array<double>", list(enumerate(right.tolist()))),
+        frame(spark, "asker int, item int", list(map(tuple, np.argwhere(barred).tolist()))),
+        n=3,
+        block_size=8,
+    )
+    best = np.argsort(np.where(barred, np.inf, -left @ right.T))[:, :3]
+    allowed = [(n, at + 1, item) for (n, at), item in np.ndenumerate(best) if not barred[n, item]]
+    assert rows_of(result, "asker", "position", "item") == Counter(allowed)
+
+
 def test_shared_items_keep_each_value_on_its_side(spark):
     rng = random.Random(4)
     held = defaultdict(dict)
