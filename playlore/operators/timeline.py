@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from playlore.functions.songs import SPELLING, valid_plays
 from playlore.operators.ranges import with_range_number
 from playlore.session import shuffle_partitions
+from playlore.storage.scratch import materialize
 
 HEAVY_ROWS_SETTING = "spark.playlore.heavyUserRows"
 MIN_HEAVY_ROWS = 100_000
@@ -83,12 +84,17 @@ class Timeline:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, events: DataFrame, order: Sequence[str], slices: Slices) -> Self:
+    def of(
+        cls, events: DataFrame, order: Sequence[str], slices: Slices, *, store_heavy: bool = True
+    ) -> Self:
         """Lay out events without nulls by a plan from :func:`plan_slices`.
 
         A user's events that are equal in ``order`` are copies, of which one is kept. An ordinary
         user's copies meet in the sort, which is much cheaper than ``distinct``. A heavy user's
         are folded before the shuffle, as there may be any number of them.
+
+        Each summary reads the heavy users' events again, so they are stored first. Turn that off
+        for events that are cheap to read, in a job that must leave no tables behind.
         """
         sources = {f"previous_{name}": name for name in events.columns if name != _USER}
         in_order = _in_slice().orderBy(*order)
@@ -102,7 +108,7 @@ class Timeline:
             return cls(whole, None, order)
 
         sliced = with_range_number(events.where(is_heavy).distinct(), _SLICE, order[0], slices.cuts)
-        sliced = sliced.repartition(_USER, _SLICE)
+        sliced = (materialize(sliced) if store_heavy else sliced).repartition(_USER, _SLICE)
         last = _per_slice(sliced, F.max_by(F.struct(*sources.values()), F.struct(*order)))
         return cls(whole, sliced.withColumns(previous), order)._stitch(
             last.withColumn(_CARRY, F.lag(_CARRY).over(_across_slices())),

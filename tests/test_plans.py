@@ -66,6 +66,10 @@ def test_a_heavy_account_is_shared_among_tasks(lopsided):
     assert largest_task(with_sessions(play_timeline(*lopsided)).rows()) < PLAYS / 10
 
 
+def test_the_slices_of_a_heavy_account_do_not_scan_the_plays_again(lopsided, plan_of):
+    assert plan_of(session_plays(*lopsided)).count(f"Range (0, {PLAYS},") == 1
+
+
 def test_the_four_charts_take_one_scan_and_cut_before_the_shuffle(spark, awkward, plan_of):
     plan = plan_of(period_charts(Dataset(spark, awkward).listens(), REPORT_DATE))
     assert plan.count("FileScan") == 1
