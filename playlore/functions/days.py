@@ -10,6 +10,8 @@ HOUR = 3_600
 DAY = 86_400
 EPOCH = date(1970, 1, 1)
 CALENDAR_COLUMNS = ("year", "month", "day")
+# Spark's timestamps end soon after this second. A clock that counts microseconds is far beyond it.
+LAST_SECOND = 9 * 10**12
 
 
 def midnight(day: date) -> int:
@@ -27,9 +29,14 @@ def weeks_of(days: Iterable[int]) -> list[int]:
     return sorted({day - (day + EPOCH.weekday()) % 7 for day in days})
 
 
+def has_date(seconds: str = "start_song") -> Column:
+    """Whether an epoch second lies on the calendar. If not, its day and timestamp are null."""
+    return F.col(seconds).between(-LAST_SECOND, LAST_SECOND)
+
+
 def day_number(seconds: str = "start_song") -> Column:
     """Whole days since 1970-01-01; the second -1 lies in day -1."""
-    return F.floor(F.col(seconds) / DAY).cast("int")
+    return F.when(has_date(seconds), F.floor(F.col(seconds) / DAY).try_cast("int"))
 
 
 def utc_date(seconds: str = "start_song") -> Column:
@@ -61,7 +68,7 @@ def epoch_seconds(timestamp: str) -> Column:
 
 def utc_timestamp(seconds: str) -> Column:
     """An epoch second as a zoneless UTC timestamp."""
-    return F.timestamp_add("SECOND", F.col(seconds), _start_of(EPOCH))
+    return F.timestamp_add("SECOND", F.when(has_date(seconds), F.col(seconds)), _start_of(EPOCH))
 
 
 def with_calendar(rows: DataFrame, date_column: str = "date") -> DataFrame:

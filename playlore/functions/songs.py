@@ -7,6 +7,8 @@ form, on which plays meet the catalogue. Text is never trimmed or normalised.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlore.functions.days import has_date
+
 SPELLING = ("artist", "title")
 SONG_KEY = ("artist_key", "title_key")
 PLAY = ("username", "artist", "title", "start_song")
@@ -31,6 +33,11 @@ def valid_plays(listens: DataFrame) -> DataFrame:
     return listens.where(has_names() & ~is_marker()).select(*PLAY)
 
 
+def dated_plays(listens: DataFrame) -> DataFrame:
+    """The valid plays that lie on the calendar, for tables that are kept by day or week."""
+    return valid_plays(listens).where(has_date())
+
+
 def distinct_plays(listens: DataFrame) -> DataFrame:
     """The valid plays, with rows that a retried load repeated counted once."""
     return valid_plays(listens).distinct()

@@ -55,7 +55,10 @@ def _page_numbers(pages: DataFrame) -> DataFrame:
 
 
 def daily_quality(listens: DataFrame) -> DataFrame:
-    """Count each day's failure markers, missing names, repeated rows and clashing plays."""
+    """Count each day's failure markers, missing names, repeated rows and clashing plays.
+
+    Rows whose clock is beyond the calendar are reported under a null date.
+    """
     flaws = {
         "markers": is_marker(),
         "null_songs": ~has_names(),

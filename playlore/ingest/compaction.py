@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlore import schemas
-from playlore.functions.days import CALENDAR_COLUMNS, utc_date, with_calendar
+from playlore.functions.days import CALENDAR_COLUMNS, has_date, utc_date, with_calendar
 from playlore.functions.songs import SONG_KEY, SPELLING, has_names, is_marker, with_song_key
 from playlore.storage.parquet import append_partitions, require_new
 
@@ -19,7 +19,7 @@ def compact_history(spark: SparkSession, source: str, target: str, rejects: str)
     """
     require_new(spark, target, rejects)
     history = spark.read.schema(schemas.HISTORY).parquet(source)
-    is_play = has_names() & ~is_marker()
+    is_play = has_names() & has_date() & ~is_marker()
     append_partitions(with_calendar(merge_copies(history.where(is_play))), target, CALENDAR_COLUMNS)
     append_partitions(history.where(~is_play), rejects, by=())
 
