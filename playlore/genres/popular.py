@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlore.catalog.matching import match_catalog
@@ -14,8 +14,9 @@ from playlore.operators.repetition import in_blocks
 from playlore.session import run_together
 from playlore.storage.delimited import read_delimited, write_delimited
 from playlore.storage.history import read_listens
+from playlore.storage.parquet import read_if_present
 from playlore.storage.scratch import materialize
-from playlore.storage.snapshots import read_snapshot
+from playlore.storage.snapshots import require_snapshot
 
 # A genre is popular in a period if it has more plays than this.
 POPULARITY_THRESHOLD = 10
@@ -24,6 +25,12 @@ _PERIOD_FOLDER = "most_listened_song_genre"
 _ROWS_PER_BLOCK = 10_000
 _ROWS_PER_FILE = 1_000_000
 
+_MAX_NAME_BYTES = 255
+# The characters that Spark writes as three in a folder name, and its name for the null partition.
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_STAND_IN = "~sha256-"
+
 
 def publish_genre_listens(
     spark: SparkSession,
@@ -38,26 +45,35 @@ def publish_genre_listens(
     """Write CSV to ``output/most_listened_song_genre=<period>/data=<run date>/genre=<genre>``.
 
     The run date's folders are replaced as a whole, so a rerun leaves no outdated genre behind.
+    A genre that no folder can be named after gets its digest there instead, and its full text is
+    kept in ``output/genre_names/data=<run date>``.
     """
     listens = read_listens(spark, history, since=WEEKLY.first_day(run_date))
-    snapshot = read_snapshot(spark, catalog, run_date)
+    snapshot = require_snapshot(spark, catalog, run_date)
     songs = popular_genre_songs(listens, snapshot, run_date, threshold, legacy=legacy)
 
     def write(period: str) -> None:
         rows = _one_row_per_play(songs.where(F.col("period") == period))
         write_delimited(rows.write.partitionBy("genre"), _folder(output, period, run_date))
 
-    run_together(spark, *(partial(write, period.name) for period in GENRE_PERIODS))
+    def write_names() -> None:
+        names = songs.where(_needs_stand_in()).select(_folder_name().alias("folder"), "genre")
+        if not names.isEmpty():
+            names.distinct().write.mode("overwrite").parquet(_names_folder(output, run_date))
+
+    run_together(spark, write_names, *(partial(write, period.name) for period in GENRE_PERIODS))
 
 
 def read_genre_listens(spark: SparkSession, output: str, run_date: date) -> DataFrame:
     """What the genre job published for a run date."""
     folders = [_folder(output, period.name, run_date) for period in GENRE_PERIODS]
     schema = f"title string, count bigint, {_PERIOD_FOLDER} string, data date, genre string"
-    return read_delimited(spark, output, folders, schema).select(
+    rows = read_delimited(spark, output, folders, schema).withColumnRenamed("genre", "folder")
+    names = read_if_present(spark, _names_folder(output, run_date), "folder string, genre string")
+    return skew_join(rows, names, "folder", "left").select(
         F.col(_PERIOD_FOLDER).alias("period"),
         # Folder names cannot tell empty text from null, and a genre is never null.
-        F.coalesce("genre", F.lit("")).alias("genre"),
+        F.coalesce("genre", "folder", F.lit("")).alias("genre"),
         "title",
         "count",
         "data",
@@ -96,10 +112,27 @@ def _one_row_per_play(songs: DataFrame) -> DataFrame:
     file_number = F.pmod(F.xxhash64(*SPELLING, "first"), F.ceil(F.col("count") / _ROWS_PER_FILE))
     return (
         spread(in_blocks(songs, "plays", _ROWS_PER_BLOCK), "genre", file_number)
+        .withColumn("genre", _folder_name())
         .withColumn("play", F.explode(F.sequence("first", "last")))
         .select("genre", "title", "count")
     )
 
 
+def _needs_stand_in() -> Column:
+    genre = F.col("genre")
+    name_bytes = len("genre=") + F.octet_length(genre) + 2 * F.regexp_count(genre, F.lit(_ESCAPED))
+    is_reserved = (genre == _NULL_PARTITION) | genre.startswith(_STAND_IN)
+    return (name_bytes > _MAX_NAME_BYTES) | genre.contains("\0") | is_reserved
+
+
+def _folder_name() -> Column:
+    stand_in = F.concat(F.lit(_STAND_IN), F.sha2("genre", 256))
+    return F.when(_needs_stand_in(), stand_in).otherwise(F.col("genre"))
+
+
+def _names_folder(output: str, run_date: date) -> str:
+    return f"{output}/genre_names/data={run_date}"
+
+
 def _folder(output: str, period: str, run_date: date) -> str:
     return f"{output}/{_PERIOD_FOLDER}={period}/data={run_date}"

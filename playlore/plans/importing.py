@@ -3,11 +3,11 @@
 from pyspark.sql import SparkSession
 
 from playlore import schemas
-from playlore.functions.days import CALENDAR_COLUMNS, with_calendar
 from playlore.sources.dataset import Dataset
 from playlore.storage.history import append_listens
 from playlore.storage.mark import latest_mark, write_mark
-from playlore.storage.parquet import append_partitions, require_new
+from playlore.storage.parquet import require_new
+from playlore.storage.snapshots import append_snapshots
 from playlore.storage.warehouse import Warehouse
 
 # Older installations keep a folder per user, name the start differently and date songs by "date".
@@ -32,8 +32,7 @@ def import_catalog(spark: SparkSession, folder: str, root: str) -> None:
     """Give a warehouse without a catalogue the ``tracks`` of a folder of exported tables."""
     catalog = Warehouse(root).catalog
     require_new(spark, catalog)
-    snapshots = with_calendar(Dataset(spark, folder).tracks(), "snapshot_date")
-    append_partitions(snapshots, catalog, CALENDAR_COLUMNS)
+    append_snapshots(Dataset(spark, folder).tracks(), catalog)
 
 
 def import_legacy(
@@ -42,11 +41,10 @@ def import_legacy(
     """Fill a new warehouse with the history, catalogue and state of an older installation."""
     warehouse = Warehouse(root)
     require_new(spark, warehouse.history, warehouse.catalog)
-    mark = latest_mark(line for (line,) in spark.read.text(state).take(1))
+    mark = latest_mark(line for (line,) in spark.read.text(state).distinct().toLocalIterator())
     plays = spark.read.schema(_LEGACY_LISTENS).parquet(listens)
     songs = spark.read.schema(_LEGACY_TRACKS).parquet(tracks)
     append_listens(plays.withColumnRenamed("startSong", "start_song"), warehouse.history)
-    songs = songs.withColumnRenamed("date", "snapshot_date")
-    append_partitions(songs, warehouse.catalog, CALENDAR_COLUMNS)
+    append_snapshots(songs.withColumnRenamed("date", "snapshot_date"), warehouse.catalog)
     write_mark(spark, warehouse.mark, mark)
     return warehouse

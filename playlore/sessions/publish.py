@@ -20,7 +20,7 @@ from playlore.sessions.cutting import (
     with_sessions,
 )
 from playlore.storage.history import read_listens
-from playlore.storage.snapshots import read_snapshot
+from playlore.storage.snapshots import require_snapshot
 
 SESSION_PLAYS = (
     "username string, session bigint, title string, artist string, start_song timestamp_ntz, "
@@ -40,7 +40,7 @@ def publish_sessions(
     legacy: bool = False,
 ) -> None:
     """Write Parquet to ``output/listening_session/data=<run date>``, replacing only that folder."""
-    listens, snapshot = read_listens(spark, history), read_snapshot(spark, catalog, run_date)
+    listens, snapshot = read_listens(spark, history), require_snapshot(spark, catalog, run_date)
     plays = session_plays(listens, snapshot, tolerance, min_plays, legacy=legacy)
     plays.write.mode("overwrite").parquet(_folder(output, run_date))
 

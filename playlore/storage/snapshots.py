@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlore import schemas
-from playlore.functions.days import CALENDAR_COLUMNS
+from playlore.functions.days import CALENDAR_COLUMNS, with_calendar
 from playlore.functions.periods import day_condition
 from playlore.storage import files
+from playlore.storage.parquet import append_partitions
+
+
+class MissingSnapshotError(FileNotFoundError):
+    """A job needs a snapshot that was not written, or not to the end."""
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -23,6 +28,26 @@ def read_snapshot(spark: SparkSession, path: str, day: date) -> DataFrame:
     return rows.drop(*CALENDAR_COLUMNS)
 
 
+def require_snapshot(spark: SparkSession, path: str, day: date) -> DataFrame:
+    """Like :func:`read_snapshot`, but a stored catalogue must have finished that day's.
+
+    Otherwise a job would match few plays or none, and replace good output by what is left. A flat
+    export says nothing about how it was written, and is taken as it is.
+    """
+    names = files.children(spark, path)
+    is_export = names and not any(name.startswith("year=") for name in names)
+    if not is_export and not has_snapshot(spark, path, day):
+        raise MissingSnapshotError(f"{path} has no snapshot of {day}; run that day's load first")
+    return read_snapshot(spark, path, day)
+
+
+def append_snapshots(tracks: DataFrame, path: str) -> None:
+    """Store whole snapshots, by their ``snapshot_date``, of days that the catalogue lacks."""
+    append_partitions(with_calendar(tracks, "snapshot_date"), path, CALENDAR_COLUMNS)
+    for day in snapshot_dates(tracks):
+        files.write_text(tracks.sparkSession, f"{_folder(path, day)}/_SUCCESS", "")
+
+
 def write_snapshot(songs: DataFrame, path: str, day: date) -> None:
     """Store songs as the snapshot of a day, in place of an earlier one of the same day."""
     rows = songs.withColumn("snapshot_date", F.lit(day))

@@ -10,6 +10,7 @@ from playlore import schemas
 from playlore.charts.songs import backfill_charts, publish_charts, read_charts
 from playlore.genres.popular import publish_genre_listens, read_genre_listens
 from playlore.sessions.publish import publish_sessions, read_sessions
+from playlore.storage.snapshots import MissingSnapshotError
 from tests.support import data_files, rows_of, second, write_file
 
 RUN_DATE, NEXT_DATE = date(2024, 1, 31), date(2024, 2, 1)
@@ -57,6 +58,29 @@ def test_each_period_is_one_file_in_chart_order(spark, history, output):
     }
 
 
+def test_genres_that_cannot_name_a_folder_survive(spark, tmp_path, output):
+    genres = ["é" * 150, "g/" * 70, "x" * 249, "__HIVE_DEFAULT_PARTITION__", "~sha256-1", "\0", ""]
+    songs = [("a", str(number), genre, 100, RUN_DATE) for number, genre in enumerate(genres)]
+    plays = [("ann", "a", str(number), YESTERDAY) for number in range(len(genres))]
+    history = write_file(tmp_path / "plays.parquet", schemas.LISTENS, plays)
+    catalog = write_file(tmp_path / "songs.parquet", schemas.TRACKS, songs)
+    publish_genre_listens(spark, history, catalog, output, RUN_DATE, threshold=0)
+    published = rows_of(read_genre_listens(spark, output, RUN_DATE), "title", "genre")
+    assert published == {(str(number), genre): 2 for number, genre in enumerate(genres)}
+    assert list(Path(output).rglob(f"genre={'x' * 249}"))
+
+
+@pytest.mark.parametrize("publish", [publish_genre_listens, publish_sessions])
+def test_publishing_needs_a_finished_snapshot(spark, history, tmp_path, output, publish):
+    with pytest.raises(MissingSnapshotError):
+        publish(spark, history, str(tmp_path / "stored"), output, RUN_DATE)
+    half_written = tmp_path / "stored/year=2024/month=1/day=31/part.parquet"
+    write_file(half_written, schemas.TRACKS, [("a", "x", "pop", 100, RUN_DATE)])
+    with pytest.raises(MissingSnapshotError):
+        publish(spark, history, str(tmp_path / "stored"), output, RUN_DATE)
+    assert not Path(output).exists()
+
+
 def test_a_rerun_without_plays_empties_only_its_own_charts(spark, history, output, empty):
     backfill_charts(spark, history, output, RUN_DATE, NEXT_DATE)
     others = files_of(output, NEXT_DATE)
