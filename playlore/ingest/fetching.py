@@ -20,12 +20,13 @@ def new_fetches(users: DataFrame) -> DataFrame:
     return materialize(users.select(F.monotonically_increasing_id().alias("fetch_id"), "username"))
 
 
-def fetch_pages(fetches: DataFrame, source: PageSource) -> DataFrame:
+def fetch_pages(fetches: DataFrame, source: PageSource, *, keep_empty: bool = False) -> DataFrame:
     """Ask for page 1 of each distinct fetch, then for the further pages that it announces.
 
-    Returns one row per request; what went wrong is in ``failure``. An empty history gives no row.
-    Answers are stored as they come, so later steps never ask the source again. Very long histories
-    are read in growing waves, so that a fetch that has failed, or a wild page count, costs little.
+    Returns one row per request; what went wrong is in ``failure``. An empty history gives no row
+    unless ``keep_empty``. Answers are stored as they come, so later steps never ask the source
+    again. Very long histories are read in growing waves, so that a fetch that has failed, or a wild
+    page count, costs little.
     """
     first, longest = materialize_measured(
         _answers(fetches.select(*FETCH, F.lit(1).alias("page_no")), source), F.max("total_pages")
@@ -33,7 +34,9 @@ def fetch_pages(fetches: DataFrame, source: PageSource) -> DataFrame:
     no_count = F.when(F.isnull("total_pages"), "no page count")
     first = first.withColumn("failure", F.coalesce("failure", no_count))
 
-    pages, asked = first.where(F.isnotnull("failure") | (F.col("total_pages") >= 1)), 1
+    is_history = F.isnotnull("failure") | (F.col("total_pages") >= 1)
+    first = first.withColumn("entries", F.when(is_history, F.col("entries")))
+    pages, asked = first.where(is_history | keep_empty), 1
     while asked < (longest or 0):
         reach = min(asked * _WAVE_GROWTH, longest)
         longer = first.where(F.col("total_pages") > asked)

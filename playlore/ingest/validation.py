@@ -1,11 +1,12 @@
 """Sorting fetched entries into plays and rejects, so that a failure never passes as a play."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlore.functions.days import EPOCH, epoch_seconds, started_between
+from playlore.functions.days import EPOCH, epoch_seconds, started_between, utc_date
 from playlore.functions.songs import PLAY, has_names
 from playlore.operators.joins import skew_join
 
@@ -17,14 +18,17 @@ REJECTS = (
 _PAGE_COLUMNS = ("fetch_id", "username", "page_no", "fetched_at", "failure")
 
 
-def classify_fetches(pages: DataFrame, since: date, until: date) -> DataFrame:
+def classify_fetches(
+    pages: DataFrame, since: date | Column, until: date, fetch: Sequence[str] = ("fetch_id",)
+) -> DataFrame:
     """Check the entries of whole fetches for a load from ``since`` up to, excluding, ``until``.
 
-    One failed page withdraws all entries of its fetch, because the history has a hole in it.
-    Returns one item per entry and per failed page, whose ``reason`` is null if it is accepted.
+    ``since`` may differ from page to page. One failed page withdraws all entries of its ``fetch``,
+    because the history has a hole in it. Returns one item per entry and per failed page, whose
+    ``reason`` is null if it is accepted.
     """
-    failed = pages.where(F.isnotnull("failure")).select("fetch_id").distinct()
-    flagged = skew_join(pages, failed.withColumn("withdrawn", F.lit(True)), "fetch_id", "left")
+    failed = pages.where(F.isnotnull("failure")).select(*fetch).distinct()
+    flagged = skew_join(pages, failed.withColumn("withdrawn", F.lit(True)), fetch, "left")
     return _classify_entries(flagged, since, until).unionByName(_failed_pages(pages), True)
 
 
@@ -53,20 +57,23 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REJECTS).parquet(path)
 
 
-def _classify_entries(pages: DataFrame, since: date, until: date | None) -> DataFrame:
-    entries = pages.select(
-        *_PAGE_COLUMNS, "withdrawn", F.posexplode("entries").alias("index", "entry")
-    ).select(*_PAGE_COLUMNS, "withdrawn", (F.col("index") + 1).alias("position"), "entry.*")
+def _classify_entries(pages: DataFrame, since: date | Column, until: date | None) -> DataFrame:
+    of_page = (*_PAGE_COLUMNS, "withdrawn", "since")
+    entries = (
+        pages.withColumn("since", F.lit(since))
+        .select(*of_page, F.posexplode("entries").alias("index", "entry"))
+        .select(*of_page, (F.col("index") + 1).alias("position"), "entry.*")
+    )
     reason = (
         F.when(F.col("withdrawn"), "fetch_failed")
         .when(F.col("now_playing"), "now_playing")
-        .when(F.isnull("played_at"), "no_time")
+        .when(F.isnull(utc_date()), "no_time")
         .when(~has_names(), "no_song")
-        .when(~started_between(since, None), "before_mark")
+        .when(utc_date() < F.col("since"), "before_mark")
         .when(~started_between(None, until), "after_window")
     )
     timed = entries.withColumn("start_song", epoch_seconds("played_at"))
-    return timed.withColumn("reason", reason).drop("withdrawn")
+    return timed.withColumn("reason", reason).drop("withdrawn", "since")
 
 
 def _failed_pages(pages: DataFrame) -> DataFrame:

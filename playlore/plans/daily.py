@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from playlore.charts.songs import publish_charts, read_charts
 from playlore.functions.periods import CHART_PERIODS, GENRE_PERIODS
 from playlore.genres.popular import publish_genre_listens, read_genre_listens
-from playlore.plans.load import load_delivery
+from playlore.graph.crawl import CRAWL_DEPTH
+from playlore.ingest.providers import Provider
+from playlore.plans.load import load_delivery, load_from_service
 from playlore.session import run_together
 from playlore.sessions.publish import publish_sessions, read_sessions
+from playlore.sources.service import MusicService
 from playlore.storage.history import read_history
 from playlore.storage.snapshots import read_snapshot
 from playlore.storage.warehouse import Warehouse
@@ -20,16 +23,40 @@ from playlore.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def run_day(spark: SparkSession, root: str, run_date: date, delivery: str | None = None) -> None:
-    """Load the day's delivery, by default ``<root>/inbox/<run date>``, and publish from it.
+def run_day(
+    spark: SparkSession,
+    root: str,
+    run_date: date,
+    delivery: str | None = None,
+    *,
+    service: MusicService | Provider | None = None,
+    start_user: str | None = None,
+    depth: int = CRAWL_DEPTH,
+    max_users: int | None = None,
+    carry_over: bool = False,
+) -> None:
+    """Load the day's plays, from a service or a delivered folder, and publish from them.
+
+    A ``service`` is asked about the users within ``depth`` steps of ``start_user``, or about the
+    nearest ``max_users`` of them. A ``delivery`` is by default ``<root>/inbox/<run date>``.
 
     The three publishing jobs start, side by side, only once the load has succeeded. Each replaces
     just its own output of this run date, so a day that stopped anywhere is run again from the top.
     """
+    if service is not None and (start_user is None or delivery is not None):
+        raise ValueError("a service needs a start user, and takes the place of a delivery")
+    if service is None and max_users is not None:
+        raise ValueError("only a load from a service can be kept to a number of users")
     warehouse = Warehouse(root)
     history, catalog, output = warehouse.history, warehouse.catalog, warehouse.attributes
     log.info("%s: loading plays and catalogue", run_date)
-    load_delivery(spark, delivery or f"{root}/inbox/{run_date}", root, run_date)
+    if service is None:
+        delivery = delivery or f"{root}/inbox/{run_date}"
+        load_delivery(spark, delivery, root, run_date, start_user, depth, carry_over=carry_over)
+    else:
+        load_from_service(
+            spark, service, root, run_date, start_user, depth, max_users, carry_over=carry_over
+        )
     log.info("%s: publishing charts, genre listens and sessions", run_date)
     run_together(
         spark,

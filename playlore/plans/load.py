@@ -2,30 +2,34 @@
 
 A load takes the plays from the high-water mark up to, excluding, its run date. Every write can be
 repeated without harm and the mark moves last, so a load that stopped is simply started again, and
-one that comes days late catches up on all of them.
+one that comes days late catches up on all of them. The mark moves although fetches fail, so the
+days that such a user misses are kept as an open window, which later loads ask for again.
 """
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlore import schemas
 from playlore.catalog.refresh import look_up, look_up_missing, played_spellings
 from playlore.functions.days import EPOCH
-from playlore.graph.crawl import CRAWL_DEPTH, crawl, crawl_population, fetch_friend_lists
-from playlore.ingest.fetching import fetch_pages, new_fetches
+from playlore.graph.crawl import CRAWL_DEPTH, crawl, fetch_friend_lists
+from playlore.ingest.fetching import failed_fetches
+from playlore.ingest.providers import HistorySource, Provider
 from playlore.ingest.validation import accepted_plays, classify_fetches, write_rejects
 from playlore.operators.joins import skew_join
 from playlore.session import run_together
 from playlore.sources.dataset import Dataset
-from playlore.sources.friends import live_friends
-from playlore.sources.lookups import SongLookup, live_lookup, recorded_lookup
-from playlore.sources.pages import live_pages
+from playlore.sources.lookups import SongLookup, recorded_lookup
+from playlore.sources.pages import FETCH
 from playlore.sources.service import MusicService
 from playlore.storage import files
 from playlore.storage.history import append_missing, read_history
 from playlore.storage.mark import read_mark, write_mark
-from playlore.storage.parquet import empty_table
+from playlore.storage.owed import OpenWindows
+from playlore.storage.scratch import temporary
 from playlore.storage.snapshots import has_snapshot, read_snapshot, write_snapshot
 from playlore.storage.warehouse import Warehouse
 
@@ -52,7 +56,7 @@ def load_delivery(
 
 def load_from_service(
     spark: SparkSession,
-    service: MusicService,
+    service: MusicService | Provider,
     root: str,
     run_date: date,
     start_user: str,
@@ -63,19 +67,28 @@ def load_from_service(
 ) -> None:
     """Run the load against the service: crawl for users, fetch their plays, look up the songs.
 
-    ``max_users`` keeps a rate-limited load to that many of the nearest users.
+    ``max_users`` keeps a rate-limited load to that many of the nearest users, besides those with
+    an open window.
     """
     warehouse = Warehouse(root)
-    mark = read_mark(spark, warehouse.mark)
-    pages = empty_table(spark, schemas.PAGES)
-    if mark < run_date:
-        friends = fetch_friend_lists(spark, live_friends(service.friends), start_user, depth)
-        if max_users is None:
-            users = crawl(friends, start_user, depth)
-        else:
-            users = crawl_population(friends, start_user, depth, max_users=max_users)
-        pages = fetch_pages(new_fetches(users), live_pages(service.history, mark, run_date))
-    load_pages(pages, warehouse, run_date, live_lookup(service.songs), carry_over=carry_over)
+    provider = service if isinstance(service, Provider) else Provider.live(service)
+
+    def fetch_and_store(mark: date) -> None:
+        friends = fetch_friend_lists(spark, provider.friends, start_user, depth)
+        users = crawl(friends, start_user, depth)
+        if max_users is not None:
+            users = users.orderBy("hop", "username").limit(max_users)
+        _settle(users, provider.histories, warehouse, mark, run_date)
+
+    _load(spark, warehouse, run_date, fetch_and_store, provider.songs, carry_over)
+
+
+def load_users(
+    users: DataFrame, histories: HistorySource, warehouse: Warehouse, run_date: date
+) -> None:
+    """Fetch and store the plays of some users and of all with an open window; no catalogue."""
+    store = partial(_settle, users, histories, warehouse, run_date=run_date)
+    _load(users.sparkSession, warehouse, run_date, store)
 
 
 def load_pages(
@@ -92,15 +105,8 @@ def load_pages(
     The mark never moves back, and a run date that it has reached is not loaded again. With
     ``carry_over``, songs that have a duration in the last load's snapshot are not looked up.
     """
-    spark = pages.sparkSession
-    mark = read_mark(spark, warehouse.mark)
-    is_due = mark < run_date
-    if is_due:
-        store_plays(pages, warehouse, mark, run_date, users)
-    if lookup is not None and (is_due or not has_snapshot(spark, warehouse.catalog, run_date)):
-        refresh_catalog(spark, warehouse, run_date, lookup, mark if carry_over else None)
-    if is_due:
-        write_mark(spark, warehouse.mark, run_date)
+    store = partial(store_plays, pages, warehouse, run_date=run_date, users=users)
+    _load(pages.sparkSession, warehouse, run_date, store, lookup, carry_over)
 
 
 def store_plays(
@@ -110,14 +116,22 @@ def store_plays(
     run_date: date,
     users: DataFrame | None = None,
 ) -> None:
-    """A load's first step: append the plays and store the rejects, of all users or of some."""
-    items = classify_fetches(pages, mark, run_date)
+    """A load's first step: append the plays and store the rejects, of all users or of some.
+
+    A failed fetch opens a window, and plays in one that is open are accepted. Delivered pages do
+    not say which days were asked for, so they close none.
+    """
+    windows = OpenWindows(pages.sparkSession, warehouse.open_windows)
+    dated = skew_join(pages, windows.read(), "username", "left")
+    items = classify_fetches(dated, F.least("since", F.lit(mark)), run_date)
+    failed = failed_fetches(pages)
     if users is not None:
         items = skew_join(items, users, "username", "left_semi")
+        failed = skew_join(failed, users, "username", "left_semi")
     run_together(
         pages.sparkSession,
-        lambda: append_missing(accepted_plays(items), warehouse.history, run_date),
-        lambda: write_rejects(items, warehouse.rejects, run_date),
+        lambda: _store_items(items, warehouse, run_date),
+        lambda: windows.open(failed, mark, run_date),
     )
 
 
@@ -147,5 +161,47 @@ def merge_late_plays(pages: DataFrame, warehouse: Warehouse, run_date: date) ->
     Their days get further files; no file is rewritten and the mark stays where it is.
     """
     mark = read_mark(pages.sparkSession, warehouse.mark)
-    late = accepted_plays(classify_fetches(pages, EPOCH, mark))
-    append_missing(late, warehouse.history, run_date)
+    with temporary(accepted_plays(classify_fetches(pages, EPOCH, mark))) as late:
+        append_missing(late, warehouse.history, run_date)
+
+
+def _load(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    run_date: date,
+    store_since: Callable[[date], None],
+    lookup: SongLookup | None = None,
+    carry_over: bool = False,
+) -> None:
+    mark = read_mark(spark, warehouse.mark)
+    is_due = mark < run_date
+    if is_due:
+        store_since(mark)
+    if lookup is not None and (is_due or not has_snapshot(spark, warehouse.catalog, run_date)):
+        refresh_catalog(spark, warehouse, run_date, lookup, mark if carry_over else None)
+    if is_due:
+        write_mark(spark, warehouse.mark, run_date)
+
+
+def _settle(
+    users: DataFrame, histories: HistorySource, warehouse: Warehouse, mark: date, run_date: date
+) -> None:
+    """Owe the users the new days, fetch all that is owed, and close what was stored in full."""
+    windows = OpenWindows(users.sparkSession, warehouse.open_windows)
+    windows.open(users, mark, run_date)
+    owed = windows.read()
+    with temporary(histories(owed, run_date)) as pages:
+        dated = skew_join(pages, owed, "username")
+        items = classify_fetches(dated, F.col("since"), run_date, FETCH)
+        _store_items(items, warehouse, run_date)
+        outcomes = pages.groupBy("username").agg(F.count("failure").alias("failures"))
+        windows.close(outcomes.where(F.col("failures") == 0))
+
+
+def _store_items(items: DataFrame, warehouse: Warehouse, run_date: date) -> None:
+    with temporary(items) as classified:
+        run_together(
+            items.sparkSession,
+            lambda: append_missing(accepted_plays(classified), warehouse.history, run_date),
+            lambda: write_rejects(classified, warehouse.rejects, run_date),
+        )

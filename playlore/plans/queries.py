@@ -3,21 +3,29 @@
 Each runs its jobs on a new warehouse in a scratch folder and returns what it reads back.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlore.functions.days import CALENDAR_COLUMNS
 from playlore.functions.songs import PLAY, SPELLING
+from playlore.graph.crawl import CRAWL_DEPTH, crawl
 from playlore.ingest import audits
+from playlore.ingest.providers import Provider, delivered_histories
 from playlore.operators.joins import skew_join
 from playlore.plans import daily, load
 from playlore.plans.importing import import_history
 from playlore.sources.dataset import LOAD_DATE, START_USER, Dataset
 from playlore.storage.history import read_history
+from playlore.storage.owed import OpenWindows
 from playlore.storage.scratch import scratch_folder
 from playlore.storage.snapshots import read_snapshot
 from playlore.storage.warehouse import Warehouse
 
+# The run date of a load between the last finished one and the next.
+INTERIM_DATE = LOAD_DATE - timedelta(4)
+
 
 def ingest_listens(spark: SparkSession, folder: str) -> DataFrame:
     """The plays that the next load appends for all fetched users."""
@@ -61,6 +69,36 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     return daily.measure_outputs(spark, warehouse.root, LOAD_DATE)
 
 
+def crawl_fetch_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """The outputs of a day that is loaded from a replay of the service, and the users crawled."""
+    data, warehouse = Dataset(spark, folder), _imported(spark, folder)
+    service = Provider.recorded(data)
+    daily.run_day(spark, warehouse.root, LOAD_DATE, service=service, start_user=START_USER)
+    users = crawl(data.friends(), START_USER, CRAWL_DEPTH).select(
+        F.lit("users").alias("output"), F.count("*").alias("row_count"), F.sum("hop").alias("total")
+    )
+    return daily.measure_outputs(spark, warehouse.root, LOAD_DATE).unionByName(users)
+
+
+def failed_window_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """What two loads, answered by each user's first and last fetch, add, recover and leave open."""
+    pages, warehouse = Dataset(spark, folder).pages(), _imported(spark, folder)
+    users = pages.select("username").distinct()
+    for run_date, pick in ((INTERIM_DATE, F.min), (LOAD_DATE, F.max)):
+        load.load_users(users, delivered_histories(pages, pick), warehouse, run_date)
+
+    is_recovered = (F.col("loaded_on") == LOAD_DATE) & (F.col("date") < INTERIM_DATE)
+    gains = (
+        read_history(spark, warehouse.history)
+        .where(F.isnotnull("loaded_on"))
+        .groupBy("username")
+        .agg(F.count("*").alias("added"), F.count_if(is_recovered).alias("recovered"))
+    )
+    windows = OpenWindows(spark, warehouse.open_windows).read()
+    still_open = windows.select("username", F.col("since").alias("open_since"))
+    return users.join(gains, "username", "left").fillna(0).join(still_open, "username", "left")
+
+
 def _imported(spark: SparkSession, folder: str) -> Warehouse:
     return import_history(spark, folder, scratch_folder(spark, "warehouse"))
 

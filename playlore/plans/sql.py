@@ -14,6 +14,7 @@ from playlore.functions.sql import (
 )
 from playlore.genres.sql import genre_listens_of
 from playlore.graph.sql import circle_in
+from playlore.ingest.sql import FETCH_COMPLETENESS, HISTORY_FETCH
 
 INGEST_LISTENS = f"""
 WITH {LOAD}
@@ -42,8 +43,8 @@ stored AS (SELECT {day_of()} AS date, count(*) AS size FROM listens GROUP BY ALL
 SELECT date, coalesce(size, 0) AS rows_before, added, users, rows_before + added AS rows_after
 FROM late LEFT JOIN stored USING (date)"""
 
-DAILY_RUN = f"""
-WITH {LOAD}, {REFRESHED},
+# The measures of a day's outputs, given its ``in_window`` and ``new_plays``.
+_OUTPUTS = f"""{REFRESHED},
 history AS (FROM listens UNION ALL SELECT * EXCLUDE (date) FROM new_plays),
 {periods_of("2024-02-07")}, {plays_of("history")}, {catalog_of("refreshed")}, {CUT},
 {charts_of("history")}, {genre_listens_of("songs")}
@@ -55,3 +56,41 @@ UNION ALL SELECT 'chart_' || period, count(count), coalesce(sum(count), 0)::BIGI
 UNION ALL SELECT 'genre_' || period, count(genre), count(DISTINCT genre)
           FROM periods LEFT JOIN genre_listens USING (period)
           WHERE period IN ('daily', 'weekly') GROUP BY period"""
+
+DAILY_RUN = f"WITH {LOAD}, {_OUTPUTS}"
+
+CRAWL_FETCH_PUBLISH = f"""
+WITH {MARK}, {circle_in("friends")},
+latest AS (SELECT username, max(fetch_id) AS fetch_id FROM history_pages GROUP BY username),
+in_window AS (
+    SELECT DISTINCT username, artist, title, start_song, {day_of()} AS date
+    FROM ({HISTORY_FETCH}) SEMI JOIN latest USING (fetch_id, username)
+    SEMI JOIN circle USING (username)
+    WHERE artist IS NOT NULL AND title IS NOT NULL
+      AND date >= (FROM mark) AND date < DATE '2024-02-07'),
+new_plays AS (FROM in_window ANTI JOIN listens USING (username, artist, title, start_song)),
+{_OUTPUTS}
+UNION ALL SELECT 'users', count(*), sum(hop)::BIGINT FROM circle WHERE username IS NOT NULL"""
+
+FAILED_WINDOW_RECOVERY = f"""
+WITH {MARK},
+users AS (
+    SELECT username, min(fetch_id) AS first_fetch, max(fetch_id) AS last_fetch,
+           arg_min(status, fetch_id) = 'complete' AND mark < DATE '2024-02-03' AS first_settles,
+           arg_max(status, fetch_id) = 'complete' AS last_settles, mark::DATE AS start
+    FROM ({FETCH_COMPLETENESS}), mark GROUP BY username, mark),
+owed AS (SELECT *, if(first_settles, DATE '2024-02-03', start) AS since FROM users),
+plays AS (
+    SELECT DISTINCT fetch_id, username, entry.artist, entry.title, entry.played_at::DATE AS date,
+           floor(epoch(entry.played_at))::BIGINT AS start_song
+    FROM (SELECT fetch_id, username, unnest(entries) AS entry FROM history_pages)
+    WHERE entry.now_playing IS NOT TRUE AND entry.artist IS NOT NULL AND entry.title IS NOT NULL),
+added AS (
+    SELECT username, date >= since AND date < DATE '2024-02-03' AS recovered
+    FROM plays JOIN owed USING (username)
+    ANTI JOIN listens USING (username, artist, title, start_song)
+    WHERE (fetch_id = first_fetch AND date >= start AND date < since)
+       OR (fetch_id = last_fetch AND last_settles AND date >= since AND date < DATE '2024-02-07'))
+SELECT username, count(recovered) AS added, count(*) FILTER (recovered) AS recovered,
+       if(last_settles OR since >= DATE '2024-02-07', NULL, since) AS open_since
+FROM owed LEFT JOIN added USING (username) GROUP BY username, open_since"""

@@ -1,36 +1,51 @@
-"""The source of friend lists, which maps distinct users ``src`` to rows of ``schemas.FRIENDS``."""
+"""Sources of friend lists, which map distinct users ``src`` to rows of ``schemas.FRIENDS``."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlore.operators.joins import skew_join
 from playlore.sources.service import Client, Record, Service
+from playlore.storage.scratch import materialize
 
 FriendSource = Callable[[DataFrame], DataFrame]
 
 # The service lists this many friends per page.
 FRIENDS_PER_PAGE = 200
 
-_LISTS = "src string, friends array<string>"
+_PAGES = "src string, total_pages int, friends array<string>"
 
 
-def live_friends(service: Service, size: int = FRIENDS_PER_PAGE) -> FriendSource:
-    """Ask the service for the first page of each list.
+def recorded_friends(friends: DataFrame) -> FriendSource:
+    """Answer from a table of lists received earlier."""
+    return lambda users: skew_join(friends, users.select("src"), "src", "left_semi")
 
-    Its client is called as ``client(username, size)`` and returns a mapping with ``friends``.
-    A list that cannot be read stops the job: going on would move the high-water mark past the
-    plays of the users behind it.
+
+def live_friends(
+    service: Service, size: int = FRIENDS_PER_PAGE, max_pages: int | None = None
+) -> FriendSource:
+    """Ask the service for all pages of each list, or only for the first ``max_pages``.
+
+    Its client is called as ``client(username, page_no, size)`` and returns a mapping with
+    ``total_pages`` and ``friends``. A list that cannot be read stops the job: going on would move
+    the high-water mark past the plays of the users behind it.
     """
 
-    def answer(client: Client, user: Record) -> Record:
-        return {**user, "friends": client(user["src"], size)["friends"]}
+    def answer(client: Client, request: Record) -> Record:
+        page = client(request["src"], request["page_no"], size)
+        return {**request, "total_pages": page["total_pages"], "friends": page["friends"]}
 
-    def failure(user: Record, error: Exception) -> None:
-        raise RuntimeError(f"cannot read the friends of {user['src']!r}") from error
+    def failure(request: Record, error: Exception) -> None:
+        raise RuntimeError(f"cannot read the friends of {request['src']!r}") from error
 
     def ask(users: DataFrame) -> DataFrame:
-        lists = service.ask(users.select("src"), _LISTS, answer, failure)
-        return lists.select("src", F.explode("friends").alias("dst"))
+        openers = users.select("src", F.lit(1).alias("page_no"))
+        first = materialize(service.ask(openers, _PAGES, answer, failure))
+        last = F.least("total_pages", F.lit(max_pages))
+        page_numbers = F.explode(F.sequence(F.lit(2), last)).alias("page_no")
+        requests = first.where(last > 1).select("src", page_numbers)
+        further = service.ask(requests, _PAGES, answer, failure)
+        return first.unionByName(further).select("src", F.explode("friends").alias("dst"))
 
     return ask

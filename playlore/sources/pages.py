@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlore import schemas
-from playlore.functions.days import midnight
+from playlore.functions.days import DAY, midnight
+from playlore.operators.joins import skew_join
 from playlore.sources.service import Client, Record, Service
 
 PageSource = Callable[[DataFrame], DataFrame]
@@ -32,23 +33,34 @@ def recorded_pages(pages: DataFrame) -> PageSource:
     return lambda requests: latest.join(requests, list(REQUEST), "left_semi")
 
 
-def live_pages(service: Service, since: date, until: date, size: int = PAGE_SIZE) -> PageSource:
+def live_pages(
+    service: Service, since: date | DataFrame, until: date, size: int = PAGE_SIZE
+) -> PageSource:
     """Ask the service for the plays from ``since`` up to ``until``.
 
-    Its client is called as ``client(username, page_no, since, until, size)``, with times in epoch
-    seconds, and returns a mapping with ``total_pages`` and ``entries``. What it raises becomes
-    the page's ``failure``.
+    ``since`` is a day, or a table with a column of that name for each ``username``. The client is
+    called as ``client(username, page_no, since, until, size)``, with times in epoch seconds, and
+    returns a mapping with ``total_pages`` and ``entries``. What it raises becomes the page's
+    ``failure``.
     """
-    window = (midnight(since), midnight(until))
+    end = midnight(until)
 
     def stamped(request: Record, **fields: object) -> Record:
         return {**request, **fields, "fetched_at": datetime.now(UTC)}
 
     def answer(client: Client, request: Record) -> Record:
-        page = client(request["username"], request["page_no"], *window, size)
+        page = client(request["username"], request["page_no"], request["start"], end, size)
         return stamped(request, total_pages=page["total_pages"], entries=page["entries"])
 
     def failure(request: Record, error: Exception) -> Record:
         return stamped(request, failure=f"{type(error).__name__}: {error}")
 
-    return lambda requests: service.ask(requests.select(*REQUEST), schemas.PAGES, answer, failure)
+    def ask(requests: DataFrame) -> DataFrame:
+        if isinstance(since, date):
+            dated = requests.withColumn("since", F.lit(since))
+        else:
+            dated = skew_join(requests, since, "username")
+        start = (F.unix_date("since").cast("long") * DAY).alias("start")
+        return service.ask(dated.select(*REQUEST, start), schemas.PAGES, answer, failure)
+
+    return ask

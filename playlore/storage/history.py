@@ -12,15 +12,16 @@ from playlore.functions.days import (
     DAY,
     calendar_date,
     day_number,
+    has_date,
     started_between,
     utc_date,
     with_calendar,
 )
 from playlore.functions.periods import day_condition
 from playlore.functions.songs import PLAY
+from playlore.operators.joins import skew_join
 from playlore.storage import files
 from playlore.storage.parquet import append_partitions, read_if_present
-from playlore.storage.scratch import temporary
 
 
 def read_listens(
@@ -56,18 +57,18 @@ def append_missing(
 ) -> None:
     """Store the distinct plays that neither the history nor one of the ``archives`` has.
 
-    Only the days that the plays fall on are read. Repeating the call, also after a stop in the
-    middle of it, adds just what is still missing.
+    ``plays`` all have a date and are read several times, so they should be a stored table. Only
+    their days are read, and only their users' rows of those are compared. Repeating the call, also
+    after a stop in the middle of it, adds just what is still missing.
     """
-    spark = plays.sparkSession
-    with temporary(plays.select(*PLAY).distinct()) as missing:
-        days = days_played(missing)
-        for table in (path, *archives):
-            if days and files.exists(spark, table):
-                # An anti join cannot split its right side, so copies are folded before the shuffle.
-                stored = _read_days(spark, table, days).distinct()
-                missing = missing.join(stored, list(PLAY), "left_anti")
-        append_listens(missing, path, loaded_on)
+    spark, days = plays.sparkSession, days_played(plays)
+    missing, users = plays.select(*PLAY).distinct(), plays.select("username").distinct()
+    for table in (path, *archives):
+        if days and files.exists(spark, table):
+            stored = skew_join(_read_days(spark, table, days), users, "username", "left_semi")
+            # An anti join cannot split its right side, so copies are folded before the shuffle.
+            missing = missing.join(stored.distinct(), list(PLAY), "left_anti")
+    append_listens(missing, path, loaded_on)
 
 
 def days_played(plays: DataFrame) -> list[int]:
@@ -75,7 +76,8 @@ def days_played(plays: DataFrame) -> list[int]:
 
     They stay numbers because a wrong clock can lie beyond the last date that Python knows.
     """
-    return sorted(day for (day,) in plays.select(day_number()).distinct().collect())
+    days = plays.where(has_date()).select(day_number()).distinct()
+    return sorted(day for (day,) in days.collect())
 
 
 def _read_days(spark: SparkSession, path: str, days: Sequence[int]) -> DataFrame:

@@ -21,6 +21,11 @@ class Warehouse:
     def rejects(self) -> str:
         return f"{self.root}/raw/rejects"
 
+    @property
+    def open_windows(self) -> str:
+        """The days that are still owed to users whose fetch failed."""
+        return f"{self.root}/open_windows"
+
     @property
     def mark(self) -> str:
         return f"{self.root}/ingestion_state"
