@@ -1,18 +1,20 @@
 """A session table that takes new, late and repeated plays without cutting whole histories again.
 
 Besides the sessions it keeps the timed plays and their *runs*, the parts of sessions that lie
-within one UTC day. A batch cuts only the user-days that it touches. The sessions of its users are
-then put together from their runs, which extends, joins, splits and renumbers them as needed.
+within one UTC day. A batch cuts only the user-days that it touches. Each of its users' sessions are
+then put together from their runs, but only from the first week that it touches: all that came
+before is summed up in a *carry*, the session that was last at that point. So a batch opens no files
+of earlier weeks, except to change a session that reaches over the week's first midnight.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlore import schemas
-from playlore.functions.days import utc_date
-from playlore.functions.songs import valid_plays
+from playlore.functions.days import DAY, utc_date
+from playlore.functions.songs import dated_plays
 from playlore.operators.joins import skew_join
 from playlore.operators.timeline import Timeline, plan_slices
 from playlore.sessions.cutting import (
@@ -25,8 +27,9 @@ from playlore.sessions.cutting import (
     timed_plays,
     with_gaps,
 )
+from playlore.storage.changelog import ChangeLog
 from playlore.storage.scratch import temporary
-from playlore.storage.versioned import VersionedTable, by_week, hash_bucket
+from playlore.storage.versioned import VersionedTable, by_week
 
 PLAYS = f"{schemas.LISTENS}, duration bigint, date date"
 # last_end is the end of the run's last play; inner_breaks leaves out its first play's break,
@@ -35,28 +38,28 @@ RUNS = (
     "username string, date date, session_start bigint, session_end bigint, last_end bigint, "
     "plays bigint, inner_breaks bigint"
 )
-SESSIONS = "username string, session bigint, session_start bigint, session_end bigint, plays bigint"
+_SPAN = "session bigint, session_start bigint, session_end bigint, plays bigint"
+SESSIONS = f"username string, {_SPAN}"
+# A user's carry after all their plays, and that with which they entered each week that has any.
+LATEST = f"username string, carry struct<{_SPAN}, last_end bigint>"
+CARRIES = f"{LATEST}, week int"
 
 _USER_DAY = ("username", "date")
 
 
 class SessionStore:
-    """The tables below ``path``. Keep ``tolerance``, ``min_plays`` and ``buckets`` fixed for it."""
+    """The tables below ``path``. Keep ``tolerance`` and ``min_plays`` fixed for it."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        tolerance: int = TOLERANCE,
-        min_plays: int = MIN_PLAYS,
-        buckets: int = 16,
+        self, spark: SparkSession, path: str, tolerance: int = TOLERANCE, min_plays: int = MIN_PLAYS
     ):
         self._tolerance = tolerance
         self._min_plays = min_plays
         self._plays = VersionedTable(spark, f"{path}/plays", PLAYS, by_week())
         self._runs = VersionedTable(spark, f"{path}/runs", RUNS, by_week())
-        by_user = hash_bucket("username", buckets=buckets)
-        self._sessions = VersionedTable(spark, f"{path}/sessions", SESSIONS, by_user)
+        self._sessions = VersionedTable(spark, f"{path}/sessions", SESSIONS, _week("session_start"))
+        self._carries = VersionedTable(spark, f"{path}/carries", CARRIES, F.col("week"))
+        self._latest = ChangeLog(spark, f"{path}/latest", LATEST, ["username"])
 
     def read(self) -> DataFrame:
         """One row per session; equal to one cut of all plays merged so far."""
@@ -64,19 +67,85 @@ class SessionStore:
 
     def merge(self, listens: DataFrame, snapshot: DataFrame, batch: str) -> None:
         """Merge a named batch. After a stop, merging it again finishes the steps that are left."""
-        if self._sessions.has_applied(batch):
+        if self._latest.has_applied(batch):
             return
+        listens = dated_plays(listens)
         self._plays.append(batch, timed_plays(listens, snapshot).withColumn("date", utc_date()))
-
-        days = valid_plays(listens).select("username", utc_date().alias("date"))
+        days = listens.select("username", utc_date().alias("date"))
         with temporary(days.distinct()) as user_days:
             weeks = self._plays.partitions_of(user_days)
-            plays = _timeline(self._plays.read(weeks), user_days, PLAY_ORDER)
-            self._runs.replace(batch, user_days, self._cut_runs(plays))
-
-            users = user_days.select("username").distinct()
-            runs = _timeline(self._runs.read(), users, ["session_start"])
-            self._sessions.replace(batch, users, self._join_runs(runs))
+            if not weeks:
+                return
+            stored = self._plays.read(weeks)
+            touched = skew_join(stored, user_days, _USER_DAY, "left_semi")
+            runs = self._cut_runs(_timeline(touched, stored, PLAY_ORDER))
+            self._runs.replace(batch, user_days, runs)
+            self._renew_sessions(user_days, min(map(int, weeks)), batch)
+
+    def _renew_sessions(self, user_days: DataFrame, first_week: int, batch: str) -> None:
+        def replace_tails(
+            table: VersionedTable, week: int, is_redone: Column, rows: DataFrame
+        ) -> None:
+            weeks = _weeks_from(table, week)
+            kept = skew_join(table.read(weeks), limits, "username", "left_anti", is_redone)
+            table.overwrite(batch, weeks, kept.unionByName(rows))
+
+        with (
+            temporary(self._restarts(user_days, first_week)) as restarts,
+            temporary(self._pieces(restarts, first_week)) as pieces,
+        ):
+            limits = restarts.drop("carry")
+            is_redone = F.col("session_start") >= F.col("first_second")
+            sessions = pieces.groupBy(*SESSION).agg(*_span_totals())
+            sessions = sessions.where(F.col("plays") >= self._min_plays)
+            redone = skew_join(sessions, limits, "username", "left_semi", is_redone)
+            earliest = limits.select(F.min(_week("first_second"))).first()[0]
+            replace_tails(self._sessions, earliest, is_redone, redone)
+
+            exits = _carries_after_weeks(pieces)
+            previous = F.lag("carry").over(Window.partitionBy("username").orderBy("week"))
+            entries = exits.withColumn("carry", previous).where(F.isnotnull("week"))
+            replace_tails(self._carries, first_week, _in_redone_week(), entries)
+            last = F.max_by("carry", F.struct("week")).alias("carry")
+            self._latest.upsert(batch, exits.groupBy("username").agg(last))
+
+    def _restarts(self, user_days: DataFrame, first_week: int) -> DataFrame:
+        """Each user's ``first_week`` to redo, the ``carry`` into it, and ``first_second``.
+
+        Sessions that start before that second cannot change.
+        """
+        users = user_days.groupBy("username").agg(F.min(by_week()).alias("first_week"))
+        carries = self._carries.read(_weeks_from(self._carries, first_week))
+        later = skew_join(carries, users, "username", "left_semi", _in_redone_week())
+        nearest = (
+            later.unionByName(self._latest.read(users), allowMissingColumns=True)
+            .groupBy("username")
+            .agg(F.min_by("carry", F.struct(F.isnull("week"), "week")).alias("carry"))
+        )
+        midnight = F.col("first_week").cast("long") * DAY
+        may_go_on = F.col("carry.last_end") + self._tolerance >= midnight
+        first_second = F.when(may_go_on, F.col("carry.session_start")).otherwise(midnight)
+        return users.join(nearest, "username", "left").withColumn("first_second", first_second)
+
+    def _pieces(self, restarts: DataFrame, first_week: int) -> DataFrame:
+        """The numbered parts of sessions by ``week``, which is null for the carried one."""
+        stored = self._runs.read(_weeks_from(self._runs, first_week))
+        stored = stored.withColumn("week", by_week()).drop("date")
+        runs = skew_join(stored, restarts, "username", "left_semi", _in_redone_week())
+        # The carry acts as a first run, which holds all earlier breaks.
+        carried = restarts.where(F.isnotnull("carry")).select("username", "carry.*")
+        carried = carried.withColumn("inner_breaks", F.col("session") - 1).drop("session")
+        breaks = is_break(self._tolerance).cast("long") + F.col("inner_breaks")
+        return (
+            _timeline(runs.unionByName(carried, True), stored, ["session_start"])
+            .with_columns(start_after=F.col("session_start") - F.col("previous_last_end"))
+            .with_running_totals(session=breaks)
+            .summarise(
+                lambda rows: rows.groupBy(*SESSION, "week").agg(
+                    *_span_totals(), F.max_by("last_end", "session_start").alias("last_end")
+                )
+            )
+        )
 
     def _cut_runs(self, plays: Timeline) -> DataFrame:
         start, breaks = F.col("start_song"), is_break(self._tolerance)
@@ -96,23 +165,41 @@ class SessionStore:
             .drop("run")
         )
 
-    def _join_runs(self, runs: Timeline) -> DataFrame:
-        breaks = is_break(self._tolerance).cast("long") + F.col("inner_breaks")
-        return (
-            runs.with_columns(start_after=F.col("session_start") - F.col("previous_last_end"))
-            .with_running_totals(session=breaks)
-            .summarise(
-                lambda rows: rows.groupBy(*SESSION).agg(
-                    F.min("session_start").alias("session_start"),
-                    F.max("session_end").alias("session_end"),
-                    F.sum("plays").alias("plays"),
-                )
-            )
-            .where(F.col("plays") >= self._min_plays)
-        )
+
+def _carries_after_weeks(pieces: DataFrame) -> DataFrame:
+    """Each user's ``carry`` at the end of each week: their last session as far as it had come."""
+    last = pieces.groupBy("username", "week").agg(F.max_by(F.struct("*"), "session").alias("last"))
+    so_far = Window.partitionBy(*SESSION).orderBy("week")
+    carry = F.struct(
+        "session",
+        F.min("session_start").over(so_far).alias("session_start"),
+        F.max("session_end").over(so_far).alias("session_end"),
+        F.sum("plays").over(so_far).alias("plays"),
+        "last_end",
+    )
+    return last.select("last.*").select("username", "week", carry.alias("carry"))
+
+
+def _span_totals() -> list[Column]:
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("plays").alias("plays"),
+    ]
+
+
+def _in_redone_week() -> Column:
+    return F.col("week") >= F.col("first_week")
+
+
+def _week(seconds: str) -> Column:
+    return by_week(utc_date(seconds))
+
+
+def _weeks_from(table: VersionedTable, first: int) -> list[str]:
+    return [week for week in table.partitions() if int(week) >= first]
 
 
-def _timeline(stored: DataFrame, keys: DataFrame, order: Sequence[str]) -> Timeline:
-    """The stored rows that match one of the keys, in order."""
-    touched = skew_join(stored, keys, keys.columns, "left_semi")
-    return Timeline.of(touched, order, plan_slices(stored, order[0]))
+def _timeline(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> Timeline:
+    """Rows in order, sliced by a plan from the stored table that they are taken from."""
+    return Timeline.of(rows, order, plan_slices(stored, order[0]), store_heavy=False)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 
 from playlore import schemas
 from playlore.functions.songs import SPELLING
+from playlore.operators.joins import skew_join
 from playlore.sources.service import Client, Record, Service
+from playlore.storage.scratch import materialize
 
 SongLookup = Callable[[DataFrame], DataFrame]
 
@@ -22,6 +24,12 @@ def recorded_lookup(track_info: DataFrame) -> SongLookup:
     return lambda spellings: answers
 
 
+def stored_lookup(track_info: DataFrame) -> SongLookup:
+    """Like :func:`recorded_lookup`, but prepared once, for a job that asks batch after batch."""
+    answers = materialize(track_info.dropDuplicates(list(SPELLING)))
+    return lambda spellings: skew_join(answers, spellings.select(*SPELLING), SPELLING, "left_semi")
+
+
 def live_lookup(service: Service) -> SongLookup:
     """Ask the service, one request per spelling.
 

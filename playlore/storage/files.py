@@ -27,13 +27,6 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The greatest name in a folder that matches a glob. The other names stay in the JVM."""
-    file_system, glob = _resolve(spark, f"{folder}/{pattern}")
-    in_order = file_system.globStatus(glob)
-    return in_order[-1].getPath().getName() if in_order else None
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     file_system, target = _resolve(spark, path)

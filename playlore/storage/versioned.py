@@ -3,7 +3,8 @@
 A batch writes the partitions that it touches into a new folder and then publishes a small
 manifest naming the folders of every partition. Readers follow the newest manifest, so a stop at
 any point leaves the previous table readable, and untouched partitions are never rewritten.
-A table has one writer at a time.
+A table has one writer at a time. Finding the newest manifest, or whether a batch was applied, takes
+a few lookups however old the table is.
 """
 
 import json
@@ -41,11 +42,6 @@ def by_week(day: Column | str = "date") -> Column:
     return F.unix_date(F.trunc(day, "week"))
 
 
-def hash_bucket(*columns: str, buckets: int) -> Column:
-    """A partition expression for tables without a date. Keep ``buckets`` fixed for a table."""
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
-
-
 class VersionedTable:
     """A table whose ``partition`` expression gives a date or a number for each row.
 
@@ -79,8 +75,21 @@ class VersionedTable:
     def has_applied(self, batch: str) -> bool:
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"a batch name holds only letters, digits and ._-, got {batch!r}")
-        pattern = f"{'?' * _VERSION_DIGITS}-{batch}.json"
-        return files.last_match(self._spark, f"{self._path}/manifests", pattern) is not None
+        if self._latest()["batch"] == batch:
+            return True
+        return files.exists(self._spark, f"{self._path}/manifests/applied/{batch}.batch")
+
+    def version(self) -> int:
+        """The number of batches applied. A hint says where to start looking for the last."""
+        hint = f"{self._path}/manifests/hint"
+        version = int(files.read_text(self._spark, hint)) if files.exists(self._spark, hint) else 0
+        while files.exists(self._spark, self._manifest_path(version + 1)):
+            version += 1
+        return version
+
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows."""
+        return list(self._manifest())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows fall into; the calendar or the buckets bound their number."""
@@ -88,11 +97,14 @@ class VersionedTable:
             return [_WHOLE]
         return [value for (value,) in rows.select(self._partition).distinct().collect()]
 
-    def append(self, batch: str, rows: DataFrame) -> None:
-        """Add rows. A partition that many appends have scattered is gathered along the way."""
+    def append(
+        self, batch: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows. A partition that many appends have scattered is gathered, through ``fold``."""
         scattered = [part for part, names in self._manifest().items() if len(names) >= MAX_FOLDERS]
         stored = self.read(scattered)
-        self.overwrite(batch, scattered, stored.unionByName(rows.select(*stored.columns)))
+        gathered = stored if fold is None else fold(stored)
+        self.overwrite(batch, scattered, gathered.unionByName(rows.select(*stored.columns)))
 
     def rewrite(self, batch: str, rows: DataFrame) -> None:
         """Put rows in place of the whole table."""
@@ -146,19 +158,25 @@ class VersionedTable:
         else:
             rows.write.parquet(f"{folder}/{_PART}={_WHOLE}")
 
-    def _latest_manifest_name(self) -> str | None:
-        return files.last_match(self._spark, f"{self._path}/manifests", "[0-9]*.json")
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._path}/manifests/{version:0{_VERSION_DIGITS}d}.json"
+
+    def _latest(self) -> dict:
+        if version := self.version():
+            return json.loads(files.read_text(self._spark, self._manifest_path(version)))
+        return {"batch": None, "partitions": {}}
 
     def _manifest(self) -> Manifest:
-        if name := self._latest_manifest_name():
-            return json.loads(files.read_text(self._spark, f"{self._path}/manifests/{name}"))
-        return {}
+        return self._latest()["partitions"]
 
     def _publish(self, batch: str, manifest: Manifest) -> None:
-        latest = self._latest_manifest_name()
-        version = int(latest[:_VERSION_DIGITS]) + 1 if latest else 0
-        path = f"{self._path}/manifests/{version:0{_VERSION_DIGITS}d}-{batch}.json"
-        files.write_text(self._spark, path, json.dumps(manifest))
+        """The new manifest is the commit. The batch before it is put on record first."""
+        if previous := self._latest()["batch"]:
+            files.write_text(self._spark, f"{self._path}/manifests/applied/{previous}.batch", "")
+        version = self.version() + 1
+        content = json.dumps({"batch": batch, "partitions": manifest})
+        files.write_text(self._spark, self._manifest_path(version), content)
+        files.write_text(self._spark, f"{self._path}/manifests/hint", str(version))
 
     def _remove_own_folders_outside(self, previous: Manifest, current: Manifest) -> None:
         """Free what this writer made and outdated, sparing readers of the previous version."""

@@ -1,17 +1,19 @@
 """Jobs that relate streaming plays to earlier ones: sessions and friends listening together."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlore.functions.days import DAY, HOUR, day_number, shifted_days, utc_date, weeks_of
-from playlore.functions.songs import SONG_KEY, valid_plays, with_song_key
+from playlore.functions.songs import SONG_KEY, dated_plays, with_song_key
 from playlore.graph.edges import undirected_links
 from playlore.operators.joins import skew_join
 from playlore.operators.overlap import PAIR, shared_items
 from playlore.sessions.cutting import MIN_PLAYS, TOLERANCE
 from playlore.sessions.store import SessionStore
 from playlore.storage.history import days_played
-from playlore.storage.scratch import temporary
+from playlore.storage.scratch import materialize, temporary
 from playlore.storage.versioned import VersionedTable, by_week
 from playlore.streaming.job import StreamJob
 
@@ -51,14 +53,18 @@ class FriendCoListens(StreamJob):
     def __init__(self, path: str, friends: DataFrame, seconds: int = HOUR):
         super().__init__(path)
         spark = friends.sparkSession
-        self._links = undirected_links(friends)
+        self._friends = friends
         self._seconds = seconds
         self._plays = VersionedTable(spark, f"{path}/plays", SEEN_PLAYS, by_week(utc_date()))
         week = by_week(utc_date("start_a"))
         self._matches = VersionedTable(spark, f"{path}/matches", CO_LISTENS, week)
 
+    @cached_property
+    def _links(self) -> DataFrame:
+        return materialize(undirected_links(self._friends))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_song_key(valid_plays(stream)).select("username", *SONG_KEY, "start_song")
+        return with_song_key(dated_plays(stream)).select("username", *SONG_KEY, "start_song")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         reach = self._seconds // DAY + 1
@@ -90,8 +96,10 @@ class FriendCoListens(StreamJob):
     def _match(self, plays: DataFrame) -> DataFrame:
         start_a, start_b = F.col("start_song_a"), F.col("start_song_b")
         later_slot = F.floor(F.greatest(start_a, start_b) / self._seconds)
+        players = plays.select(F.col("username").alias("user_a")).distinct()
+        links = skew_join(self._links, players, "user_a", "left_semi")
         return (
-            shared_items(self._links, plays, [*SONG_KEY, "slot"])
+            shared_items(links, plays, [*SONG_KEY, "slot"])
             .where(F.col("is_new_a") | F.col("is_new_b"))
             .where((F.abs(start_a - start_b) <= self._seconds) & (F.col("slot") == later_slot))
             .select(*PAIR, *SONG_KEY, start_a.alias("start_a"), start_b.alias("start_b"))

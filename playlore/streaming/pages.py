@@ -1,8 +1,9 @@
 """Jobs on the stream of fetched history pages."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlore.catalog.matching import lookup_failed
@@ -11,9 +12,9 @@ from playlore.functions.songs import PLAY, SONG_KEY, SPELLING, has_names, with_s
 from playlore.ingest.validation import accepted_plays, classify_pages, write_rejects
 from playlore.operators.joins import skew_join
 from playlore.sources.lookups import SongLookup
+from playlore.storage.changelog import ChangeLog
 from playlore.storage.history import append_missing, read_history
-from playlore.storage.scratch import temporary
-from playlore.storage.versioned import VersionedTable, hash_bucket
+from playlore.storage.scratch import materialize, temporary
 from playlore.streaming.job import StreamJob
 
 NEW_SONGS = (
@@ -24,46 +25,72 @@ STATUSES = "username string, seen_at timestamp_ntz, playing boolean, artist stri
 
 
 class PlayIngest(StreamJob):
-    """Stores each fetched play once, unless one of the ``archives`` has it already.
+    """Stores each fetched play once in ``history``, unless one of the ``archives`` has it already.
 
-    The checkpoint takes the place of the high-water mark, so no play is too late.
+    The checkpoint takes the place of the high-water mark, so no play is too late. Give it a
+    warehouse's history for the plays to reach the reports; by default it keeps one of its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, archives: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        archives: Sequence[str] = (),
+        history: str | None = None,
+    ):
         super().__init__(path)
-        self.history = f"{path}/listens"
+        self.history = history or f"{path}/listens"
         self.rejects = f"{path}/rejects"
         self._spark = spark
         self._archives = archives
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        items = classify_pages(rows)
-        write_rejects(items, self.rejects, batch)
-        append_missing(accepted_plays(items), self.history, archives=self._archives)
+        with temporary(classify_pages(rows)) as items:
+            write_rejects(items, self.rejects, batch)
+            append_missing(accepted_plays(items), self.history, archives=self._archives)
 
     def read(self) -> DataFrame:
         return read_history(self._spark, self.history).select(*PLAY, "date")
 
 
 class NewSongs(StreamJob):
-    """Looks up spellings that the catalogue lacks as soon as a page shows them, each only once."""
+    """Looks up spellings that the catalogue lacks as soon as a page shows them, each only once.
 
-    def __init__(self, path: str, snapshot: DataFrame, lookup: SongLookup, buckets: int = 16):
+    A batch writes only its new spellings, and those that it shows earlier than any batch before.
+    """
+
+    def __init__(self, path: str, snapshot: DataFrame, lookup: SongLookup):
         super().__init__(path)
-        self._known = with_song_key(snapshot.where(~lookup_failed())).select(*SONG_KEY).distinct()
+        self._snapshot = snapshot
         self._lookup = lookup
-        by_song = hash_bucket(*SPELLING, buckets=buckets)
-        self._songs = VersionedTable(snapshot.sparkSession, f"{path}/songs", NEW_SONGS, by_song)
+        self._songs = ChangeLog(snapshot.sparkSession, f"{path}/songs", NEW_SONGS, SPELLING)
+
+    @cached_property
+    def _catalogued(self) -> DataFrame:
+        found = self._snapshot.where(~lookup_failed())
+        return materialize(with_song_key(found).select(*SONG_KEY).distinct())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         entries = stream.where(F.isnull("failure")).select("fetched_at", F.inline("entries"))
         return entries.where(has_names()).select(*SPELLING, "fetched_at")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        shown = rows.groupBy(*SPELLING).agg(F.min("fetched_at").alias("first_fetched"))
-        unknown = skew_join(with_song_key(shown), self._known, SONG_KEY, "left_anti")
-        unknown = unknown.drop(*SONG_KEY)
-        unasked = unknown.join(self._songs.read(), list(SPELLING), "left_anti")
+        sightings = with_song_key(rows.groupBy(*SPELLING).agg(F.min("fetched_at").alias("shown")))
+        with temporary(sightings) as shown:
+            # Narrowing the catalogue first lets Spark send a small batch to it, not shuffle it.
+            known = skew_join(self._catalogued, shown.select(*SONG_KEY), SONG_KEY, "left_semi")
+            unknown = skew_join(shown, known, SONG_KEY, "left_anti").drop(*SONG_KEY)
+            merged = unknown.join(self._songs.read(shown), list(SPELLING), "left")
+            is_earlier = F.coalesce(F.col("shown") < F.col("first_fetched"), F.lit(True))
+            with temporary(merged.where(is_earlier)) as changed:
+                self._songs.upsert(batch, self._answered(changed))
+
+    def read(self) -> DataFrame:
+        return self._songs.read()
+
+    def _answered(self, songs: DataFrame) -> DataFrame:
+        """Fill in the details of the spellings that have none yet."""
+        unasked = songs.where(F.isnull("found")).select(*SPELLING, "shown")
         answers = look_up(unasked.select(*SPELLING), self._lookup).select(
             F.col("asked_artist").alias("artist"),
             F.col("asked_title").alias("title"),
@@ -71,24 +98,23 @@ class NewSongs(StreamJob):
             "duration",
             (F.col("source") != "failed").alias("found"),
         )
-        self._songs.merge(batch, unknown.unionByName(answers, True), _first_sighting)
-
-    def read(self) -> DataFrame:
-        return self._songs.read()
+        asked = songs.where(F.isnotnull("found")).drop("first_fetched")
+        answered = asked.unionByName(unasked.join(answers, list(SPELLING)))
+        return answered.withColumnRenamed("shown", "first_fetched")
 
 
 class NowPlaying(StreamJob):
     """Keeps each user's status from their newest first page.
 
     Spark's state store holds that one page per user, so an older one that comes late is ignored.
+    A batch writes only the statuses of its own users.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
-        by_user = hash_bucket("username", buckets=buckets)
-        self._statuses = VersionedTable(spark, f"{path}/statuses", STATUSES, by_user)
+        self._statuses = ChangeLog(spark, f"{path}/statuses", STATUSES, ["username"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         song = F.get(F.filter("entries", lambda entry: entry["now_playing"]), 0)
@@ -109,16 +135,7 @@ class NowPlaying(StreamJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         # The state store only moves on when the rows are read, so a repeated batch reads them too.
         with temporary(rows) as changed:
-            self._statuses.replace(batch, changed.select("username"), changed)
+            self._statuses.upsert(batch, changed)
 
     def read(self) -> DataFrame:
         return self._statuses.read()
-
-
-def _first_sighting(rows: DataFrame) -> DataFrame:
-    """Fold a spelling's sightings into the one row that holds its answer."""
-
-    def known(name: str) -> Column:
-        return F.min(name).alias(name)
-
-    return rows.groupBy(*SPELLING).agg(*map(known, ("first_fetched", "genre", "duration", "found")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlore import schemas
 from playlore.sources.dataset import Dataset
-from playlore.sources.lookups import recorded_lookup
+from playlore.sources.lookups import stored_lookup
 from playlore.storage.scratch import scratch_folder
 from playlore.streaming.counts import DailyCharts, PopularGenres, SlidingSongCounts
 from playlore.streaming.job import read_files
@@ -24,7 +24,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_new_songs(spark: SparkSession, folder: str) -> DataFrame:
     """The spellings in the stream of pages that the catalogue lacks, as looked up on arrival."""
     data = Dataset(spark, folder)
-    job = NewSongs(_job_folder(spark), data.snapshot(), recorded_lookup(data.track_info()))
+    job = NewSongs(_job_folder(spark), data.snapshot(), stored_lookup(data.track_info()))
     return job.catch_up(_pages(data))
 
 

@@ -8,7 +8,7 @@ import pytest
 from playlore import schemas
 from playlore.sessions.publish import session_plays
 from playlore.sessions.store import SessionStore
-from tests.support import frame, second
+from tests.support import frame, rows_of, second
 
 # Every song lasts 100 seconds; a user's plays get the titles t1, t2 and so on.
 STARTS = {
@@ -77,3 +77,24 @@ def test_later_batches_extend_join_split_and_renumber_sessions(spark, snapshot,
     split = [("ann", 2, -250, 3), ("ann", 4, 50, 3), bob]
     assert merge("splitting", ("ann", 0), ("ann", -MIDNIGHT)) == split
     assert merge("first-again", *first) == split
+
+
+def test_a_new_day_neither_opens_nor_rewrites_earlier_weeks(spark, snapshot, tmp_path):
+    def merge(batch: str, *starts: int) -> None:
+        rows = [(user, "Abel", "t1", MIDNIGHT + start) for user in "abc" for start in starts]
+        store.merge(frame(spark, schemas.LISTENS, rows), snapshot, batch)
+
+    store, week = SessionStore(spark, str(tmp_path)), 7 * 86_400
+    merge("old", -3 * week, -3 * week + 100, -2 * week)
+    weekly = {path: path.read_bytes() for path in tmp_path.glob("*/*/part=[0-9]*/*.parquet")}
+    # Deliberately corrupted, so that reading one of these files would fail.
+    for path in weekly:
+        path.write_text("not Parquet")
+    merge("sunday", -100)
+    merge("monday", 0, 5_000, 5_100)
+    for path, content in weekly.items():
+        assert path.read_text() == "not Parquet"
+        path.write_bytes(content)
+
+    sessions = [(1, MIDNIGHT - 3 * week), (3, MIDNIGHT - 100), (4, MIDNIGHT + 5_000)]
+    assert rows_of(store.read(), "session", "session_start") == dict.fromkeys(sessions, 3)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from playlore import schemas
 from playlore.session import run_together
+from playlore.storage.changelog import ChangeLog
 from playlore.storage.delimited import read_delimited, write_delimited
+from playlore.storage.files import write_text
 from playlore.storage.history import append_listens, append_missing, read_listens
 from playlore.storage.mark import read_mark, write_mark
 from playlore.storage.scratch import SHARED_FOLDER_SETTING, materialize, temporary
@@ -127,6 +129,22 @@ def test_a_writer_never_removes_what_an_earlier_run_made(spark, tmp_path, table)
     assert len(list(tmp_path.glob("rows-*"))) == 3
 
 
+def test_a_stale_hint_loses_no_version_and_no_batch(spark, table, tmp_path):
+    table.append("second", frame(spark, PAIRS, [(4, 40)]))
+    write_text(spark, str(tmp_path / "manifests/hint"), "0")
+    assert table.read().count() == 4
+    assert [table.has_applied(name) for name in ("first", "second", "third")] == [True, True, False]
+
+
+def test_a_change_log_gives_the_newest_rows_before_and_after_folding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("playlore.storage.versioned.MAX_FOLDERS", 2)
+    log, expected = ChangeLog(spark, str(tmp_path), PAIRS, ["key"]), {}
+    for number, rows in enumerate([[(1, 9), (2, 9)], [(1, 5)], [(2, 1), (3, 1)]]):
+        log.upsert(f"batch-{number}", frame(spark, PAIRS, rows))
+        expected.update(rows)
+        assert sorted(log.read().collect()) == sorted(expected.items())
+
+
 def test_a_batch_name_cannot_leave_the_table(spark, table):
     with pytest.raises(ValueError, match="batch name"):
         table.append("../outside", frame(spark, PAIRS, []))
