@@ -23,8 +23,10 @@ from playlore.sessions.cutting import MIN_PLAYS, TOLERANCE
 from playlore.sessions.publish import publish_sessions
 from playlore.sources.dataset import Dataset
 from playlore.sources.lookups import recorded_lookup
+from playlore.sources.service import MusicService
 from playlore.storage.mark import read_mark
-from playlore.storage.snapshots import read_snapshot
+from playlore.storage.snapshots import MissingSnapshotError, require_snapshot
+from playlore.storage.versioned import VersionedTable
 from playlore.storage.warehouse import Warehouse
 from playlore.streaming.counts import ClosedDays, DailyCharts, PopularGenres, SlidingSongCounts
 from playlore.streaming.job import read_files
@@ -57,7 +59,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("playlore").setLevel(logging.INFO)
     command, job = options.pop("command"), options.pop("job")
-    job(SparkSession.getActiveSession() or build_session(f"playlore {command}"), **options)
+    try:
+        job(build_session(f"playlore {command}"), **options)
+    except MissingSnapshotError as error:
+        raise SystemExit(str(error)) from error
 
 
 def named_queries() -> dict[str, NamedQuery]:
@@ -93,12 +98,17 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     daily = dated_command("daily", run_day, "root")
-    daily.add_argument("--delivery")
-
-    load = dated_command("load", load_delivery, "delivery", "root")
-    load.add_argument("--start-user", help="load only this user's circle of friends")
-    load.add_argument("--depth", type=int, default=CRAWL_DEPTH)
-    load.add_argument("--carry-over", action="store_true", help="look up only new songs")
+    source = daily.add_mutually_exclusive_group()
+    source.add_argument("--delivery")
+    source.add_argument(
+        "--service", type=_service, metavar="MODULE:FUNCTION", help="returns your MusicService"
+    )
+    daily.add_argument("--max-users", type=int, help="ask the service about only the nearest")
+
+    for load in (daily, dated_command("load", load_delivery, "delivery", "root")):
+        load.add_argument("--start-user", help="load only this user's circle of friends")
+        load.add_argument("--depth", type=int, default=CRAWL_DEPTH)
+        load.add_argument("--carry-over", action="store_true", help="look up only new songs")
 
     dated_command("merge-late", _merge_late, "delivery", "root")
     dated_command("refresh-catalog", _refresh_catalog, "delivery", "root")
@@ -122,6 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("import-legacy", import_legacy, "listens", "tracks", "state", "root")
     command("compact", compact_history, "source", "target", "rejects")
     command("repair-catalog", repair_catalog, "source", "target", "rejects")
+    command("unused-folders", _unused_folders, "table")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=[*_PAGE_STREAMS, *_PLAY_STREAMS, *_CATALOG_STREAMS])
@@ -136,6 +147,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _service(name: str) -> MusicService:
+    module, _, function = name.partition(":")
+    return getattr(import_module(module), function)()
+
+
 def _merge_late(spark: SparkSession, delivery: str, root: str, run_date: date) -> None:
     """Add a delivery's plays from before the high-water mark to the history."""
     merge_late_plays(Dataset(spark, delivery).pages(), Warehouse(root), run_date)
@@ -166,7 +182,6 @@ def _charts(
 def _genres(spark: SparkSession, root: str, run_date: date, **settings: object) -> None:
     """Publish the plays of popular genres."""
     paths = Warehouse(root)
-    _required_snapshot(spark, paths, run_date)
     history, catalog, output = paths.history, paths.catalog, paths.attributes
     publish_genre_listens(spark, history, catalog, output, run_date, **settings)
 
@@ -174,7 +189,6 @@ def _genres(spark: SparkSession, root: str, run_date: date, **settings: object)
 def _sessions(spark: SparkSession, root: str, run_date: date, **settings: object) -> None:
     """Publish the listening sessions."""
     paths = Warehouse(root)
-    _required_snapshot(spark, paths, run_date)
     publish_sessions(spark, paths.history, paths.catalog, paths.attributes, run_date, **settings)
 
 
@@ -184,14 +198,22 @@ def _import(spark: SparkSession, folder: str, root: str) -> None:
     import_catalog(spark, folder, root)
 
 
+def _unused_folders(spark: SparkSession, table: str) -> None:
+    """List the folders of a batch-wise updated table that a retention job may remove."""
+    versioned = VersionedTable(spark, table, schema="")
+    if not versioned.version():
+        raise SystemExit(f"{table} is not a table that is updated batch by batch")
+    print(*versioned.unused_folders(), sep="\n")
+
+
 def _stream(spark: SparkSession, name: str, inbox: str, root: str, interval: str | None) -> None:
     """Keep a table up to date from the files of plays or pages that arrive in a folder."""
     paths = Warehouse(root)
     if name in _CATALOG_STREAMS:
-        snapshot = _required_snapshot(spark, paths, read_mark(spark, paths.mark))
+        snapshot = require_snapshot(spark, paths.catalog, read_mark(spark, paths.mark))
         job = _CATALOG_STREAMS[name](paths.stream(name), snapshot)
     elif name == "ingest":
-        job = PlayIngest(spark, paths.stream(name), archives=[paths.history])
+        job = PlayIngest(spark, paths.stream(name), history=paths.history)
     else:
         job = (_PAGE_STREAMS | _PLAY_STREAMS)[name](spark, paths.stream(name))
     schema = schemas.PAGES if name in _PAGE_STREAMS else schemas.LISTENS
@@ -205,11 +227,3 @@ def _query(spark: SparkSession, name: str, folder: str, output: str | None) -> N
         result.show()
     else:
         result.write.parquet(output)
-
-
-def _required_snapshot(spark: SparkSession, paths: Warehouse, day: date) -> DataFrame:
-    """A day's snapshot. Without one, a job would match no play and publish empty tables."""
-    snapshot = read_snapshot(spark, paths.catalog, day)
-    if snapshot.isEmpty():
-        raise SystemExit(f"{paths.catalog} has no snapshot of {day}; run that day's load first")
-    return snapshot

@@ -1,9 +1,11 @@
 """The command line, from an import to published files."""
 
 import inspect
+from datetime import datetime
 
 import pytest
 
+from playlore import schemas
 from playlore.charts.songs import read_charts
 from playlore.charts.sql import SONG_CHARTS
 from playlore.cli import build_parser, main
@@ -13,11 +15,11 @@ from playlore.ingest.sql import LISTENS_QUALITY
 from playlore.sessions.publish import read_sessions
 from playlore.sessions.sql import LISTENING_SESSIONS_COMPAT
 from playlore.sources.dataset import REPORT_DATE, Dataset
+from playlore.storage.versioned import VersionedTable
 from playlore.storage.warehouse import Warehouse
 from playlore.streaming.counts import PopularGenres
-from playlore.streaming.pages import PlayIngest
-from playlore.streaming.sql import STREAM_INGEST, STREAM_POPULAR_GENRES
-from tests.support import assert_same_rows, run_sql
+from playlore.streaming.sql import STREAM_POPULAR_GENRES
+from tests.support import assert_same_rows, rows_of, run_sql, write_file
 
 
 @pytest.mark.parametrize(
@@ -34,6 +36,7 @@ from tests.support import assert_same_rows, run_sql
         "compact source target rejects",
         "repair-catalog source target rejects",
         "stream closed-days inbox root",
+        "unused-folders table",
     ],
 )
 def test_options_fit_their_job(line):
@@ -50,7 +53,6 @@ def test_jobs_run_on_an_imported_warehouse(spark, awkward, tmp_path):
     main(["genres", root, *on_report_date])
     main(["sessions", root, *on_report_date, "--legacy"])
     main(["stream", "genres", data.path("listens"), root])
-    main(["stream", "ingest", data.path("history_pages"), root])
     with pytest.raises(SystemExit, match="no snapshot of 2024-03-01"):
         main(["sessions", root, "--run-date", "2024-03-01"])
 
@@ -59,12 +61,29 @@ def test_jobs_run_on_an_imported_warehouse(spark, awkward, tmp_path):
         POPULAR_GENRE_LISTENS: read_genre_listens(spark, warehouse.attributes, REPORT_DATE),
         LISTENING_SESSIONS_COMPAT: read_sessions(spark, warehouse.attributes, REPORT_DATE),
         STREAM_POPULAR_GENRES: PopularGenres(warehouse.stream("genres"), data.snapshot()).read(),
-        STREAM_INGEST: PlayIngest(spark, warehouse.stream("ingest")).read(),
     }
     for statement, result in results.items():
         assert_same_rows(result, run_sql(statement, awkward))
 
 
+def test_streamed_plays_reach_the_charts(spark, tmp_path):
+    entries = [("Abel", "Tide", datetime(2024, 1, 30, hour), False) for hour in (1, 2, 2)]
+    page = (1, "ann", 1, 1, datetime(2024, 1, 31), None, entries)
+    root = str(tmp_path / "root")
+    main(["stream", "ingest", write_file(tmp_path / "page.parquet", schemas.PAGES, [page]), root])
+    main(["charts", root, "--run-date", str(REPORT_DATE)])
+    charts = read_charts(spark, Warehouse(root).attributes)
+    assert rows_of(charts, "title", "count") == {("Tide", 2): 4}
+
+
+def test_folders_of_outdated_versions_are_listed(spark, tmp_path, capsys):
+    VersionedTable(spark, str(tmp_path), "id long").rewrite("first", spark.range(1))
+    (outdated,) = tmp_path.glob("rows-*")
+    VersionedTable(spark, str(tmp_path), "id long").rewrite("second", spark.range(2))
+    main(["unused-folders", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [str(outdated)]
+
+
 def test_a_named_query_writes_its_result(spark, awkward, tmp_path):
     output = str(tmp_path / "quality")
     main(["query", "listens_quality", awkward, "--output", output])

@@ -1,23 +1,32 @@
 """Calling the music service from tasks. The service and all its answers are made up."""
 
+import sys
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PythonException
 
 from playlore import schemas
 from playlore.catalog.refresh import look_up, look_up_missing
+from playlore.charts.songs import read_charts
+from playlore.cli import main
 from playlore.ingest.fetching import failed_fetches, fetch_pages, fetched_entries, new_fetches
-from playlore.plans.load import load_from_service
+from playlore.ingest.providers import Provider
+from playlore.plans.load import load_from_service, load_users
+from playlore.sources.friends import live_friends
 from playlore.sources.lookups import live_lookup
 from playlore.sources.pages import FETCH, live_pages, recorded_pages
 from playlore.sources.service import MusicService, Service
 from playlore.storage.history import read_history
+from playlore.storage.mark import read_mark, write_mark
+from playlore.storage.owed import OpenWindows
 from playlore.storage.snapshots import read_snapshot
 from playlore.storage.warehouse import Warehouse
-from tests.support import frame, rows_of
+from tests.support import Stopped, frame, rows_of, stop
 
 SINCE, UNTIL = date(2024, 2, 6), date(2024, 2, 7)
 
@@ -33,14 +42,16 @@ def calls(tmp_path):
 @pytest.fixture
 def service(calls):
     lists = {"ann": ["bob", "mute", "ann"], "bob": ["ann", "broken"], "mute": [], "broken": ["far"]}
+    lists["hub"] = [f"fan {number}" for number in range(450)]
 
     def note(*request):
         with calls.open("a") as log:
             log.write(" ".join(map(str, request)) + "\n")
 
-    def friends(username, size):
+    def friends(username, page_no, size):
         note("friends", username)
-        return {"friends": lists[username][:size]}
+        page = lists[username][(page_no - 1) * size : page_no * size]
+        return {"total_pages": -(-len(lists[username]) // size), "friends": page}
 
     def history(username, page_no, since, until, size):
         note("history", username, page_no)
@@ -129,6 +140,54 @@ def test_a_whole_load_from_the_service(spark, service, calls, tmp_path, max_user
     assert requests(calls, "song") == Counter(["Song 0", "Song 1", "Song 2"])
 
 
+@pytest.mark.parametrize(("max_pages", "found"), [(None, 450), (1, 200)])
+def test_friend_lists_are_read_whole_unless_limited(spark, service, max_pages, found):
+    source = live_friends(service.friends, max_pages=max_pages)
+    listed = rows_of(source(frame(spark, "src string", [("hub",), ("mute",)])))
+    assert listed == Counter(("hub", f"fan {number}") for number in range(found))
+
+
+def test_the_days_of_a_failed_fetch_are_fetched_by_a_later_load(spark, service, tmp_path):
+    def histories(failing):
+        def one_play_a_day(username, page_no, since, until, size):
+            if username == failing:
+                raise TimeoutError
+            seconds = () if username == "mute" else range(since, until, 86_400)
+            times = (datetime(1970, 1, 1) + timedelta(seconds=second) for second in seconds)
+            entries = [{"artist": "Abel", "title": "Tide", "played_at": time} for time in times]
+            return {"total_pages": min(len(entries), 1), "entries": entries}
+
+        history = Service(lambda: one_play_a_day, connections=1)
+        return Provider.live(replace(service, history=history)).histories
+
+    warehouse = Warehouse(str(tmp_path / "root"))
+    windows = OpenWindows(spark, warehouse.open_windows)
+    users = frame(spark, "username string", [("ann",), ("bob",), ("mute",)])
+    first_day = SINCE - timedelta(1)
+    write_mark(spark, warehouse.mark, first_day)
+
+    load_users(users, histories(failing="bob"), warehouse, SINCE)
+    assert read_mark(spark, warehouse.mark) == SINCE
+    assert windows.read().collect() == [("bob", first_day, SINCE)]
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(OpenWindows, "close", stop)
+        load_users(users, histories(failing=None), warehouse, UNTIL)
+    load_users(users, histories(failing=None), warehouse, UNTIL)
+    assert windows.read().collect() == []
+    stored = rows_of(read_history(spark, warehouse.history), "username", "date")
+    assert stored == Counter((user, day) for user in ("ann", "bob") for day in (first_day, SINCE))
+
+
+def test_one_command_crawls_fetches_and_publishes(spark, service, tmp_path, monkeypatch):
+    monkeypatch.setitem(sys.modules, "my_client", SimpleNamespace(connect=lambda: service))
+    warehouse = Warehouse(str(tmp_path / "root"))
+    options = f"--run-date {UNTIL} --service my_client:connect --start-user ann --depth 1"
+    main(["daily", warehouse.root, *options.split()])
+    daily = read_charts(spark, warehouse.attributes).where("period = 'daily'")
+    assert rows_of(daily, "title", "count") == Counter((f"Song {n}", 151) for n in range(3))
+
+
 def test_an_unreadable_friend_list_stops_the_load(spark, service, tmp_path):
     with pytest.raises(PythonException, match="cannot read the friends of 'nobody'"):
         load_from_service(spark, service, str(tmp_path / "root"), UNTIL, "nobody")
