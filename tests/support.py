@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,6 +39,8 @@ def stop(*arguments: object, **options: object) -> None:
 
 def shared_tables(name: str) -> str:
     """One of the folders of exported tables below TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
