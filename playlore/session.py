@@ -20,6 +20,9 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of each expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps compile each generated class once, and with one class loader for all.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
