@@ -62,6 +62,15 @@ def test_a_hit_song_is_shared_among_tasks(lopsided):
     assert largest_task(match_catalog(*lopsided, "genre")) < PLAYS / 10
 
 
+def test_a_hit_song_is_shared_at_the_defaults_of_spark_too(spark, lopsided):
+    defaults = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 5,
+        "spark.sql.shuffle.partitions": 200,
+    }
+    with settings(spark, defaults):
+        assert largest_task(match_catalog(*lopsided, "genre")) < PLAYS / 10
+
+
 def test_a_heavy_account_is_shared_among_tasks(lopsided):
     assert largest_task(with_sessions(play_timeline(*lopsided)).rows()) < PLAYS / 10
 
