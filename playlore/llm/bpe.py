@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlore.llm.batches import bounded_slices, flat_bytes
-from playlore.llm.documents import whole_text
+from playlore.llm.documents import whole_text, with_fields
 from playlore.llm.piece_model import serialize_model, to_pieces, to_token
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -71,6 +71,17 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
+def encode_packed(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Encode and decode in one pass, for writing training files that are known to be lossless.
+
+    Adds ``packed_ids``, the ids of ``encode`` as little-endian 32-bit integers, and the bytes that
+    they are ``decoded`` to.
+    """
+    returns = "packed_ids binary, decoded binary"
+    both = _codec_function(tokenizer, Codec.round_trip_all, pc.binary_length, returns)
+    return with_fields(docs, both(whole_text()))
+
+
 class Codec:
     """A loaded tokenizer, which remembers the ids of the words that it has met."""
 
@@ -100,6 +111,12 @@ class Codec:
     def count_all(self, texts: pa.Array) -> pa.Array:
         return pc.list_value_length(self.encode_all(texts)).cast(pa.int64())
 
+    def round_trip_all(self, texts: pa.Array) -> pa.Array:
+        id_lists = self.encode_all(texts)
+        packed = (ids.values.to_numpy().astype("<u4").tobytes() for ids in id_lists)
+        columns = [pa.array(packed, pa.binary()), self.decode_all(id_lists)]
+        return pa.StructArray.from_arrays(columns, ["packed_ids", "decoded"])
+
     def decode_all(self, id_lists: pa.Array) -> pa.Array:
         if self._tokens is None:
             self._tokens = pa.array(map(self._token, range(self._processor.unk_id())), pa.binary())

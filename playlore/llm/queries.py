@@ -6,12 +6,11 @@ Bulky results, such as texts and token ids, are reported as counts and digests.
 import hashlib
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlore.llm.batches import map_texts
-from playlore.llm.bpe import Tokenizer, count_tokens, decode, encode
+from playlore.llm.bpe import Tokenizer, count_tokens, encode_packed
 from playlore.llm.jaccard import near_duplicate_groups
 from playlore.llm.licences import builtin_examples, fit_licence_model, scan_licences
 from playlore.llm.neighbours import TreeIndex
@@ -56,11 +55,10 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document, with digests of its ids and of the decoded bytes."""
-    tokenizer = Tokenizer.load()
-    return decode(encode(_texts(spark, folder), tokenizer), tokenizer).select(
+    return encode_packed(_texts(spark, folder), Tokenizer.load()).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -134,10 +132,5 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
-def _id_digests(id_lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-
 def _word_digest(text: str) -> str:
     return hashlib.sha256(b" ".join(text.encode().split())).hexdigest()

@@ -11,19 +11,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playlore.llm import bpe
-from playlore.llm.bpe import Codec, Tokenizer, count_tokens, decode, encode
+from playlore.llm.bpe import Codec, Tokenizer, count_tokens, decode, encode, encode_packed
 from tests.llm.corpus import (
     DOCS,
     ODD_TEXTS,
     assert_clashing_columns_kept,
     by_id,
+    documents,
     prose,
     with_clashing_columns,
 )
 from tests.support import frame
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-FRAGMENTS = (*" \n\t\u00a0\u3000\x1c\x85a1é.'\u2581\u2820\0", "  ", "'s", "'ll", "the", "<unk>", "<|endoftext|>")
+CHARACTERS = " \n\t\xa0\u3000\x1c\x85a1éж.,'\u2581\u2820\0"
+FRAGMENTS = (*CHARACTERS, "  ", "'s", "'ll", "the", "<unk>", "<|endoftext|>")
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +83,14 @@ def test_round_trip_on_odd_rows(spark, tokenizer, expected_ids):
     assert encode(docs.limit(0), tokenizer).collect() == []
 
 
+def test_packed_ids_on_odd_rows(spark, tokenizer, expected_ids):
+    result = encode_packed(documents(spark, ODD_TEXTS), tokenizer)
+    assert by_id(result, "packed_ids", "decoded") == [
+        (b"".join(n.to_bytes(4, "little") for n in expected_ids(text or "")), (text or "").encode())
+        for text in ODD_TEXTS
+    ]
+
+
 def test_unknown_ids_decode_to_null_and_half_characters_to_their_bytes(spark):
     tokenizer = Tokenizer.from_ranks(BYTES | {b"ab": 258})
     lists = [[258, 0xC3], [], None, [97, None], [-1], [256], [259]]
