@@ -85,6 +85,31 @@ def pack_sequences(
     return placed.unionByName(empty, allowMissingColumns=True)
 
 
+def fill_sequences(placements: DataFrame, encoded: DataFrame, pad_id: int) -> DataFrame:
+    """Build the sequences that ``pack_sequences`` planned, from the documents' ``token_ids``.
+
+    Each row has a ``sequence_id``, its ``token_ids`` padded to its capacity, and the ``starts`` of
+    its chunks, for masking attention between them. Placements name documents only by id, so of
+    rows that share one, or have none, the longest stands for all.
+    """
+    key = F.struct(F.col("doc_id").cast("long").alias("id")).alias("key")
+    longest = F.max(F.struct(F.size("token_ids"), "token_ids"))["token_ids"]
+    tokens = encoded.groupBy(key).agg(longest.alias("token_ids"))
+    ids = F.slice("token_ids", F.col("token_start").cast("int") + 1, F.col("n_tokens"))
+    chunks = F.sort_array(F.collect_list(F.struct("sequence_start", ids.alias("ids"))))
+    padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.col("load")).cast("int"))
+    return (
+        skew_join(placements.where("n_tokens > 0").select("*", key), tokens, "key")
+        .groupBy("sequence_id", "capacity")
+        .agg(chunks.alias("chunks"), F.sum("n_tokens").alias("load"))
+        .select(
+            "sequence_id",
+            F.concat(F.flatten("chunks.ids"), padding).alias("token_ids"),
+            F.col("chunks.sequence_start").alias("starts"),
+        )
+    )
+
+
 def _pack_shard(chunks: pa.Table, costs: Mapping[int, float], shards: int) -> pa.Table:
     chunks = chunks.sort_by([("doc_id", "ascending"), ("token_start", "ascending")])
     bins, offsets, capacities = pack_items(chunks["n_tokens"].to_pylist(), costs)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playlore.llm.best_fit import pack_items
-from playlore.llm.packing import pack_sequences, training_costs
+from playlore.llm.packing import fill_sequences, pack_sequences, training_costs
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -60,6 +60,14 @@ def test_all_tokens_are_packed_tightly_whatever_the_layout(spark):
     assert rows_of(pack_sequences(docs.repartition(7), shard_chunks=1000)) == rows_of(packed)
 
 
+def test_sequences_are_filled_with_their_chunks_and_padded(spark):
+    rows = [(1, [10, 11, 12, 13, 14]), (None, [20, 21]), (3, []), (4, None)]
+    encoded = frame(spark, "doc_id long, token_ids array<int>", rows)
+    placements = pack_sequences(encoded.selectExpr("doc_id", "size(token_ids) n_tokens"), {4: 1})
+    sequences = fill_sequences(placements, encoded, pad_id=0).select("token_ids", "starts")
+    assert sorted(sequences.collect()) == [([10, 11, 12, 13], [0]), ([20, 21, 14, 0], [0, 2])]
+
+
 def test_packing_odd_rows(spark):
     rows = [(1, None), (2, 0), (3, -4), *[(4, 5)] * 300, *[(None, 3)] * 300]
     docs = with_clashing_columns(frame(spark, LENGTHS, rows), "capacity", "sequence_id")
