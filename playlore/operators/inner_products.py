@@ -78,11 +78,10 @@ def _score_blocks(
 
     def score(visitors: pa.Table, block: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
-        left, right = (
-            pc.list_flatten(side["vector"]).to_numpy().reshape(len(side), -1)
-            for side in (visitors, block)
-        )
-        scores = left @ right.T
+        scores = np.zeros((len(visitors), len(block)))
+        if scores.size:
+            left, right = (pc.list_flatten(side["vector"]).to_numpy() for side in (visitors, block))
+            scores = left.reshape(len(visitors), -1) @ right.reshape(len(block), -1).T
         out = visitors["barred"].combine_chunks()
         scores[pc.list_parent_indices(out).to_numpy(), out.flatten().to_numpy()] = -np.inf
         best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
@@ -99,7 +98,7 @@ def _score_blocks(
 
     keys = ", ".join(" ".join(side.dtypes[0]) for side in (visits, ranked))
     left, right = (
-        spread(side.toDF(*side.columns), "block", "party").groupBy("block", "party")
+        spread(side.drop("parties"), "block", "party").groupBy("block", "party")
         for side in (parties, blocks)
     )
     return left.cogroup(right).applyInArrow(score, f"{keys}, rank long, score double")
