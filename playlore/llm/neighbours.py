@@ -9,6 +9,7 @@ evenly spread ones most of the tree.
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 from typing import Self
 
@@ -18,11 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from playlore.llm.batches import positions_within
+from playlore.llm.batches import positions_within, run_starts
 from playlore.llm.kmeans_tree import KMeansTree
 from playlore.llm.steps import store
-from playlore.operators.joins import spread
+from playlore.operators.joins import skew_join, spread
 from playlore.operators.ranking import top_n_per_group
+from playlore.session import shuffle_partitions
 
 _NEIGHBOURS = "query_id long, vec_id long, leaf int, score double"
 _LEAST_LEAF_POINTS = 8
@@ -41,7 +43,8 @@ class TreeSettings:
     leaf_rows: int = 128  # leaves hold more once the sample is too small to split them further
     sample_rows: int = 50_000  # the most vectors that the tree is fitted to
     calibration_rows: int = 256  # the most vectors whose exact neighbours are found
-    block_rows: int = 512  # fuller leaves, and their visitors, are dealt over several tasks
+    block_rows: int = 16_384  # about the most vectors that a task searches at once
+    party_rows: int = 2_048  # about the most queries that it searches them for
 
 
 @dataclass(frozen=True)
@@ -84,23 +87,29 @@ class TreeIndex:
         the calibrated ones hold too few vectors, so it gets fewer than ``k`` only if no more exist.
         """
         k, dimensions = self.settings.k, self.tree.dimensions
+        spark = queries.sparkSession
         # One row per leaf, and so fewer than the tree's sample had.
         sizes = dict(self.filed.groupBy("leaf").count().collect())
-        route = _router(self.tree, self.visits, sizes, k)
-        routed = store(_one_per_id(queries, dimensions).withColumn("leaves", route("embedding")))
-        visitors = routed.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
-        parts = F.ceil(F.count("*") / self.settings.block_rows)
-        blocks = self.filed.groupBy("leaf").agg(parts.alias("blocks"))
-        shapes = blocks.join(visitors.groupBy("leaf").agg(parts.alias("parties")), "leaf")
-
-        def score(asked: pa.Table, candidates: pa.Table) -> pa.Table:
-            return _nearest(asked, candidates, dimensions, k)
-
-        found = (
-            _tiled(visitors, shapes, dealt="parties", copied="blocks")
-            .cogroup(_tiled(self.filed, shapes, dealt="blocks", copied="parties"))
-            .applyInArrow(score, _NEIGHBOURS)
-        )
+        share = max(sum(sizes.values()) // shuffle_partitions(spark), 4 * self.settings.leaf_rows)
+        layout = _layout(sizes, min(share, self.settings.block_rows))
+
+        route = _router(self.tree, self.visits, k, sizes, layout)
+        routed = store(_one_per_id(queries, dimensions).withColumn("stops", route("embedding")))
+        visitors = routed.select("vec_id", "embedding", F.inline("stops"))
+        parties = F.ceil(F.count("*") / self.settings.party_rows).alias("parties")
+        crowds = visitors.groupBy("block").agg(parties)
+
+        def tiled(rows: DataFrame, party: Column) -> GroupedData:
+            rows = skew_join(rows, crowds, "block").withColumn("party", party).drop("parties")
+            return spread(rows, "block", "party").groupBy("block", "party")
+
+        def score(asked: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_block(asked, block, dimensions, k)
+
+        own_party = F.pmod(F.xxhash64("vec_id"), F.col("parties"))
+        every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+        blocks = tiled(_in_blocks(self.filed, layout), every_party)
+        found = tiled(visitors, own_party).cogroup(blocks).applyInArrow(score, _NEIGHBOURS)
         return _best(found, k).selectExpr("query_id", "position AS rank", "vec_id", "score")
 
 
@@ -150,38 +159,65 @@ def _calibrate(
     return visits, float(recall)
 
 
+def _layout(sizes: dict[int, int], capacity: int) -> dict[int, range]:
+    """The blocks of each leaf. Neighbouring leaves share one, and a crowded leaf gets several."""
+    layout, block, load = {}, 0, 0
+    for leaf, size in sorted(sizes.items()):
+        if load and load + size > capacity:
+            block, load = block + 1, 0
+        layout[leaf] = range(block, block + ceil(size / capacity))
+        block, load = layout[leaf][-1], load + size
+    return layout
+
+
+def _in_blocks(filed: DataFrame, layout: dict[int, range]) -> DataFrame:
+    rows = [(leaf, blocks.start, len(blocks)) for leaf, blocks in layout.items()]
+    leaves = filed.sparkSession.createDataFrame(rows, "leaf int, first long, count long")
+    block = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("count"))
+    return filed.join(F.broadcast(leaves), "leaf").withColumn("block", block).drop("first", "count")
+
+
 def _router(
-    tree: KMeansTree, visits: int, sizes: dict[int, int], k: int
+    tree: KMeansTree, visits: int, k: int, sizes: dict[int, int], layout: dict[int, range]
 ) -> Callable[[str], Column]:
-    def leaves_for(point: np.ndarray) -> list[int]:
-        chosen, vectors = [], 0
-        for leaf in tree.best_bins(point):
-            chosen.append(leaf)
+    """A function from a query's vector to its stops: each a block and the leaves to visit there."""
+
+    def stops_of(point: np.ndarray) -> list[tuple[int, list[int]]]:
+        stops, vectors = defaultdict(list), 0
+        for turn, leaf in enumerate(tree.best_bins(point), 1):
+            for block in layout.get(leaf, ()):
+                stops[block].append(leaf)
             vectors += sizes.get(leaf, 0)
-            if len(chosen) >= visits and vectors > k:
+            if turn >= visits and vectors > k:
                 break
-        return chosen
+        return list(stops.items())
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<struct<block long, leaves array<int>>>")
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        stop = pa.struct([("block", pa.int64()), ("leaves", pa.list_(pa.int32()))])
         for embeddings in batches:
             points = _unit(embeddings, tree.dimensions)
             for piece in np.array_split(points, len(points) * visits // _PIECE_NUMBERS + 1):
-                yield pa.array(map(leaves_for, piece), pa.list_(pa.int32()))
+                yield pa.array(map(stops_of, piece), pa.list_(stop))
 
     return route
 
 
-def _tiled(rows: DataFrame, shapes: DataFrame, dealt: str, copied: str) -> GroupedData:
-    """Group one side of the search so that each block of a leaf meets each party of visitors."""
-    parts = {
-        dealt: F.pmod(F.xxhash64("vec_id"), F.col(dealt)),
-        copied: F.explode(F.sequence(F.lit(0), F.col(copied) - 1)),
-    }
-    tile = (parts[name].alias(name) for name in ("blocks", "parties"))
-    # The shapes have one row per leaf.
-    tiled = rows.join(F.broadcast(shapes), "leaf").select("vec_id", "embedding", "leaf", *tile)
-    return spread(tiled, "leaf", "blocks", "parties").groupBy("leaf", "blocks", "parties")
+def _search_block(visitors: pa.Table, block: pa.Table, dimensions: int, k: int) -> pa.Table:
+    """Each visitor's ``k`` best in those leaves of a block that it came for."""
+    visitors, block = visitors.combine_chunks(), block.sort_by("leaf")
+    leaves = block["leaf"].to_numpy()
+    wanted = pc.list_flatten(visitors["leaves"]).to_numpy()
+    askers = pc.list_parent_indices(visitors["leaves"]).to_numpy()
+    queries = visitors.select(["vec_id", "embedding"])
+    found = [_nearest(queries[:0], block[:0], dimensions, k)]
+    for start, end in pairwise([*run_starts(leaves), len(leaves)]):
+        asking = queries.take(askers[wanted == leaves[start]])
+        found.append(_nearest(asking, block[start:end], dimensions, k))
+    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    ranked = pa.concat_tables(found).sort_by(order)
+    counts = np.diff(run_starts(ranked["query_id"].to_numpy()), append=len(ranked))
+    return ranked.filter(positions_within(counts) < k)
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:

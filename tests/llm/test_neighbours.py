@@ -50,7 +50,7 @@ def test_clusters_need_few_visits_and_a_third_may_be_copies(spark):
     points = chance.normal(size=(60, 16))[chance.integers(60, size=3000)]
     points += chance.normal(0, 0.1, points.shape)
     points[::3] = points[0]
-    settings = TreeSettings(branching=4, leaf_rows=32, block_rows=40)
+    settings = TreeSettings(branching=4, leaf_rows=32, block_rows=100, party_rows=10)
     index, found, recall = search_with_recall(spark, points, settings)
     assert recall >= 0.9
     assert index.visits <= index.filed.select("leaf").distinct().count() / 4
