@@ -28,8 +28,9 @@ class Feature(NamedTuple):
         return F.sqrt(F.least(F.expr(self.part) / F.greatest(self.whole, F.lit(1)), F.lit(1.0)))
 
 
-# The grid has 3**9 cells, which bounds what leaves the executors.
+# The grid has 2 * 3**9 cells, which bounds what leaves the executors.
 FEATURES = {
+    "shortness": Feature("1", "n_words", (0.15,)),
     "repeated_phrases": Feature("n_repeat_words", "n_words", (0.3, 0.7)),
     "repeated_words": Feature("n_words - n_distinct_words", "n_words", (0.5, 0.75)),
     "repeated_lines": Feature("n_dup_lines", "n_lines", (0.2, 0.65)),
