@@ -17,6 +17,7 @@ from fractions import Fraction
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,17 @@ from playlore.llm.components import component_roots, stars
 from playlore.llm.divide_skip import InvertedIndex
 from playlore.llm.documents import KEY, keyed, whole_text, with_results
 from playlore.llm.postings import (
+    OWNER,
     PACKED,
+    PACKED_RECORDS,
     Postings,
     bucket_count,
     map_buckets,
     owners_of,
     pack,
+    pack_for_owners,
     unpack,
+    unpack_column,
 )
 from playlore.llm.steps import store, store_measured
 from playlore.llm.words import window_hashes, word_hashes
@@ -48,6 +53,8 @@ SHARD_POSTINGS = 100_000
 # The first step looks for its proof in this share of the hash range. A document for which that is
 # too little goes on to the search, so the share affects only cost.
 _PROOF_SHARE = 0.4
+# An owner, whose detail is the size of its set, and how many shingles of a bucket it alone holds.
+_PRIVATE = np.dtype([("owner", OWNER), ("private", "<i4")])
 
 Report = Callable[["_Shard", pa.RecordBatch], Iterator[pa.RecordBatch]]
 
@@ -69,7 +76,8 @@ def near_duplicate_groups(
         *KEY, "n_shingles", F.nullif(leader, F.col("doc_key")).alias("component_id"), "n_links"
     )
     own_id = F.col("doc_id").cast("long")
-    return with_results(docs, results).withColumn("component_id", F.coalesce("component_id", own_id))
+    component = F.coalesce("component_id", own_id)
+    return with_results(docs, results).withColumn("component_id", component)
 
 
 def drop_near_duplicates(
@@ -110,7 +118,7 @@ class JaccardJoin:
         shingle_words: int = SHINGLE_WORDS,
         similarity: float = SIMILARITY,
         shard_postings: int = SHARD_POSTINGS,
-    ) -> "JaccardJoin":
+    ) -> Self:
         if shingle_words < 1 or not 0 < similarity <= 1:
             raise ValueError("shingles need a word, and the similarity must lie in (0, 1]")
         threshold = Fraction(similarity).limit_denominator(1_000_000)
@@ -216,19 +224,10 @@ def _loners(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_scatter_shingles(batch, width, buckets) for batch in text_slices(batches))
 
-    counts = map_buckets(
-        texts.mapInArrow(scatter, PACKED),
-        buckets,
-        _count_private,
-        "doc_key long, version long, n_shingles long, private long",
-    )
-    size = F.col("n_shingles")
-    return (
-        counts.groupBy(*KEY, "n_shingles")
-        .agg(F.sum("private").alias("private"))
-        .where(~_reaches(size - F.col("private"), threshold, size))
-        .drop("private")
-    )
+    packed = texts.mapInArrow(scatter, PACKED)
+    counts = map_buckets(packed, buckets, partial(_count_private, buckets=buckets), PACKED_RECORDS)
+    prove = partial(_prove_lone, threshold=threshold)
+    return map_buckets(counts, buckets, prove, "doc_key long, version long, n_shingles long")
 
 
 def _scatter_shingles(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
@@ -245,15 +244,26 @@ def _scatter_shingles(batch: pa.RecordBatch, width: int, buckets: int) -> pa.Rec
     return pack(short, (hashes >> 32) % buckets)
 
 
-def _count_private(bucket: pa.Table) -> pa.RecordBatch:
+def _count_private(bucket: pa.Table, buckets: int) -> pa.RecordBatch:
     hashes, holders, owners = unpack(bucket, np.uint32)
     order = np.argsort(hashes)
     starts = run_starts(hashes[order])
     alone = order[starts[np.diff(starts, append=len(order)) == 1]]
     rows, private = np.unique(holders[alone], return_counts=True)
-    columns = {name: owners[name][rows] for name in KEY}
-    sizes = owners["detail"][rows].astype(np.int64)
-    return pa.record_batch(columns | {"n_shingles": sizes, "private": private})
+    counts = np.empty(len(rows), _PRIVATE)
+    counts["owner"], counts["private"] = owners[rows], private
+    return pack_for_owners(counts, counts["owner"], buckets)
+
+
+def _prove_lone(bucket: pa.Table, threshold: Fraction) -> pa.RecordBatch:
+    counts = unpack_column(bucket, "records", _PRIVATE)
+    counts = counts[np.lexsort([counts["owner"][name] for name in KEY])]
+    starts = run_starts(*(counts["owner"][name] for name in KEY))
+    owners = counts["owner"][starts]
+    sizes = owners["detail"].astype(np.int64)
+    shared = sizes - np.add.reduceat(counts["private"], starts)
+    lone = shared * threshold.denominator < sizes * threshold.numerator
+    return pa.record_batch({name: owners[name][lone] for name in KEY} | {"n_shingles": sizes[lone]})
 
 
 def _reaches(overlap: Column, share: Fraction, size: Column) -> Column:
@@ -354,11 +364,12 @@ class _Shard:
         above, below = self._threshold.as_integer_ratio()
         ranks = zip(guests["n_shingles"].to_pylist(), guests["set_id"].to_pylist())
         for row, (size, set_id) in enumerate(ranks):
-            equal, larger, end = self.sizes.searchsorted([size, size + 1, size * below // above + 1])
+            largest = size * below // above
+            equal, larger, end = self.sizes.searchsorted([size, size + 1, largest + 1])
             first = int(equal + self.ids[equal:larger].searchsorted(set_id, "right"))
             if first < end:
                 needed = -(-above * (size + self.sizes[first:end]) // (above + below))
-                lists = (guests[name][row].values.to_numpy().tolist() for name in ("list_id", "weight"))
+                lists = (guests[c][row].values.to_numpy().tolist() for c in ("list_id", "weight"))
                 yield row, *self._index.search(dict(zip(*lists)), first, needed)
 
 
