@@ -11,52 +11,23 @@
 Shingles are compared by 64-bit hashes. No list is cut and no partner is left out.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlore.llm.batches import map_text_arrays, positions_within, run_starts, text_slices
-from playlore.llm.components import component_roots, stars
-from playlore.llm.divide_skip import InvertedIndex
+from playlore.llm.components import component_roots
 from playlore.llm.documents import KEY, keyed, whole_text, with_results
-from playlore.llm.postings import (
-    OWNER,
-    PACKED,
-    PACKED_RECORDS,
-    Postings,
-    bucket_count,
-    map_buckets,
-    owners_of,
-    pack,
-    pack_for_owners,
-    unpack,
-    unpack_column,
-)
-from playlore.llm.steps import store, store_measured
-from playlore.llm.words import window_hashes, word_hashes
-from playlore.operators.joins import skew_join, spread
+from playlore.llm.shard_search import list_links, plan_visits, summarise_links
+from playlore.llm.shingles import proven_loners, shingle_set
+from playlore.llm.steps import store
+from playlore.operators.joins import skew_join
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SHARD_POSTINGS = 100_000
-# The first step looks for its proof in this share of the hash range. A document for which that is
-# too little goes on to the search, so the share affects only cost.
-_PROOF_SHARE = 0.4
-# An owner, whose detail is the size of its set, and how many shingles of a bucket it alone holds.
-_PRIVATE = np.dtype([("owner", OWNER), ("private", "<i4")])
-
-Report = Callable[["_Shard", pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 
 def near_duplicate_groups(
@@ -123,12 +94,8 @@ class JaccardJoin:
             raise ValueError("shingles need a word, and the similarity must lie in (0, 1]")
         threshold = Fraction(similarity).limit_denominator(1_000_000)
         texts = keyed(docs, whole_text().alias("text"))
-        loners = store(_loners(texts, shingle_words, threshold))
-        shingled = map_text_arrays(
-            F.col("text"),
-            partial(_shingle_sets, width=shingle_words),
-            "struct<n_shingles long, fingerprint binary, shingles array<long>>",
-        )
+        loners = store(proven_loners(texts, shingle_words, threshold))
+        shingled = shingle_set(F.col("text"), shingle_words)
         others = skew_join(texts, loners.select(*KEY), KEY, "left_anti")
         members = store(others.select(*KEY, shingled.alias("set")).select(*KEY, "set.*"))
         sets = store(
@@ -141,23 +108,18 @@ class JaccardJoin:
             )
             .withColumn("set_id", F.monotonically_increasing_id())
         )
-        visits = _visits(_sharded(_profiles(sets, threshold), shard_postings), threshold)
+        visits = plan_visits(sets, threshold, shard_postings)
         return cls(
             loners, members.drop("shingles"), sets.drop("shingles", "n_shingles"), visits, threshold
         )
 
     def links(self) -> DataFrame:
         """Every linked pair of different sets once: ``set_a``, ``set_b`` and ``similarity``."""
-        schema = "set_a long, set_b long, similarity double"
-        return _search_shards(self.visits, self.threshold, _list_links, schema)
+        return list_links(self.visits, self.threshold)
 
     def groups(self) -> DataFrame:
-        """Per document: ``KEY``, ``n_shingles``, ``n_links`` and the key of its group's ``leader``.
-
-        Shards report counts and a spanning forest, so the pairs of a large group are never rows.
-        """
-        schema = "node long, root long, partners long"
-        found = store(_search_shards(self.visits, self.threshold, _summarise_links, schema))
+        """Per document: ``KEY``, ``n_shingles``, ``n_links`` and its group's ``leader``, a key."""
+        found = store(summarise_links(self.visits, self.threshold))
         roots = component_roots(found.where("root IS NOT NULL").select("node", "root"))
         linked = (
             found.select("node", "partners")
@@ -181,250 +143,3 @@ class JaccardJoin:
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             F.coalesce("leader", F.struct(*KEY)).alias("leader"),
         )
-
-
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct shingle hashes of each text in turn, and the row that each is from."""
-    words, counts = word_hashes(pc.ascii_lower(texts))
-    rows = np.arange(len(texts))
-    # Zeros after each text complete the one shingle of a text that is too short.
-    padded = np.zeros(len(words) + width * len(texts), np.uint64)
-    padded[np.arange(len(words)) + width * np.repeat(rows, counts)] = words
-    origins = np.cumsum(counts) - counts + width * rows
-    sizes = np.maximum(counts - width + 1, counts > 0)
-    hashes = window_hashes(padded, width)[np.repeat(origins, sizes) + positions_within(sizes)]
-    for of_one_text in np.split(hashes, np.cumsum(sizes)[:-1]):
-        of_one_text.sort()
-    holders = np.repeat(rows, sizes)
-    distinct = run_starts(holders, hashes)
-    return hashes[distinct], holders[distinct]
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> pa.Array:
-    hashes, holders = _shingles(texts, width)
-    offsets = np.searchsorted(holders, np.arange(len(texts) + 1))
-    sets = np.split(hashes, offsets[1:])[:-1]
-    return pa.StructArray.from_arrays(
-        [
-            pa.array(np.diff(offsets)),
-            pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary()),
-            pa.ListArray.from_arrays(offsets, hashes.view(np.int64)),
-        ],
-        ["n_shingles", "fingerprint", "shingles"],
-    )
-
-
-def _loners(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Documents with so many shingles that occur nowhere else that no overlap can suffice.
-
-    Hashes are shortened here. A collision makes a shingle look shared, which proves nothing wrong.
-    """
-    buckets = bucket_count(texts)
-
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_scatter_shingles(batch, width, buckets) for batch in text_slices(batches))
-
-    packed = texts.mapInArrow(scatter, PACKED)
-    counts = map_buckets(packed, buckets, partial(_count_private, buckets=buckets), PACKED_RECORDS)
-    prove = partial(_prove_lone, threshold=threshold)
-    return map_buckets(counts, buckets, prove, "doc_key long, version long, n_shingles long")
-
-
-def _scatter_shingles(batch: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
-    hashes, holders = _shingles(batch["text"], width)
-    rows = np.arange(batch.num_rows)
-    owners = owners_of(batch, rows, np.bincount(holders, minlength=len(rows)))
-    chosen = np.flatnonzero(hashes < int(_PROOF_SHARE * 2**64))
-    chosen = chosen[np.argsort(hashes[chosen])]
-    # Two holders show that a shingle is shared, so a frequent one sends no more than that.
-    telling = np.ones(len(chosen), bool)
-    telling[2:] = hashes[chosen[2:]] != hashes[chosen[:-2]]
-    hashes, holders = hashes[chosen[telling]], holders[chosen[telling]]
-    short = Postings(hashes.astype(np.uint32), holders, owners)
-    return pack(short, (hashes >> 32) % buckets)
-
-
-def _count_private(bucket: pa.Table, buckets: int) -> pa.RecordBatch:
-    hashes, holders, owners = unpack(bucket, np.uint32)
-    order = np.argsort(hashes)
-    starts = run_starts(hashes[order])
-    alone = order[starts[np.diff(starts, append=len(order)) == 1]]
-    rows, private = np.unique(holders[alone], return_counts=True)
-    counts = np.empty(len(rows), _PRIVATE)
-    counts["owner"], counts["private"] = owners[rows], private
-    return pack_for_owners(counts, counts["owner"], buckets)
-
-
-def _prove_lone(bucket: pa.Table, threshold: Fraction) -> pa.RecordBatch:
-    counts = unpack_column(bucket, "records", _PRIVATE)
-    counts = counts[np.lexsort([counts["owner"][name] for name in KEY])]
-    starts = run_starts(*(counts["owner"][name] for name in KEY))
-    owners = counts["owner"][starts]
-    sizes = owners["detail"].astype(np.int64)
-    shared = sizes - np.add.reduceat(counts["private"], starts)
-    lone = shared * threshold.denominator < sizes * threshold.numerator
-    return pa.record_batch({name: owners[name][lone] for name in KEY} | {"n_shingles": sizes[lone]})
-
-
-def _reaches(overlap: Column, share: Fraction, size: Column) -> Column:
-    return overlap * share.denominator >= size * share.numerator
-
-
-def _profiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The inverted ``lists`` of each set that shares enough shingles, shortest first."""
-    held = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    lists = (
-        held.groupBy("shingle")
-        .agg(F.count("*").alias("length"), F.bit_xor(F.xxhash64("set_id")).alias("list_id"))
-        .where("length > 1")
-    )
-    return (
-        skew_join(held, lists, "shingle")
-        .groupBy("set_id", "length", "list_id")
-        .agg(F.count("*").alias("weight"), F.min("shingle").alias("anchor"))
-        .groupBy("set_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("length", "list_id", "weight"))).alias("lists"),
-            F.sum("weight").alias("shared"),
-            F.min("anchor").alias("anchor"),
-        )
-        .join(sets.select("set_id", "n_shingles", "copies"), "set_id")
-        .where(_reaches(F.col("shared"), threshold, F.col("n_shingles")))
-    )
-
-
-def _sharded(profiles: DataFrame, shard_postings: int) -> DataFrame:
-    """Give each set a ``shard`` by its least shared shingle, which its partners mostly have too.
-
-    Sets that would overfill a shard together are dealt over as many as they need.
-    """
-    load = F.sum(F.size("lists"))
-    profiles, total = store_measured(profiles, load)
-    crowded = profiles.groupBy("anchor").agg(F.ceil(load / shard_postings).alias("parts"))
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-    shard = F.pmod(F.xxhash64("anchor", part), F.lit((total or 0) // shard_postings + 1))
-    return (
-        skew_join(profiles, crowded.where("parts > 1"), "anchor", "left")
-        .withColumn("shard", shard)
-        .drop("anchor", "parts")
-    )
-
-
-def _prefix(share: Fraction) -> Column:
-    """A set's shortest lists, up to where the remaining ones are under ``share`` of its size."""
-
-    def advance(state: Column, entry: Column) -> Column:
-        inside = _reaches(state["left"], share, F.col("n_shingles")).cast("int")
-        left = state["left"] - entry["weight"]
-        return F.struct(left.alias("left"), (state["taken"] + inside).alias("taken"))
-
-    start = F.struct(F.col("shared").alias("left"), F.lit(0).alias("taken"))
-    return F.slice("lists.list_id", 1, F.aggregate("lists", start, advance)["taken"])
-
-
-def _visits(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set in its own shard (``indexed``), and in every shard that may hold a partner.
-
-    Partners overlap in at least t of the larger set and 2t / (1 + t) of the smaller, so the
-    shortest list that they share is in both of these prefixes.
-    """
-    rank = F.struct("n_shingles", "set_id")
-    offers = (
-        profiles.select("shard", rank.alias("rank"), F.explode(_prefix(threshold)).alias("list_id"))
-        .groupBy("list_id", "shard")
-        .agg(F.max("rank").alias("last"))
-    )
-    wanted = F.explode(_prefix(2 * threshold / (1 + threshold))).alias("list_id")
-    probes = profiles.select("set_id", rank.alias("rank"), wanted)
-    routes = skew_join(probes, offers, "list_id", where=F.col("rank") < F.col("last"))
-    carried = profiles.select(
-        "shard", "set_id", "n_shingles", "copies", "lists.list_id", "lists.weight"
-    )
-    guests = skew_join(routes.select("set_id", "shard").distinct(), carried.drop("shard"), "set_id")
-    hosts = carried.withColumn("indexed", F.lit(True))
-    return hosts.unionByName(guests.withColumn("indexed", F.lit(False)))
-
-
-class _Shard:
-    """The index of one shard's sets, numbered by size, through which visitors are streamed."""
-
-    def __init__(self, hosts: list[pa.RecordBatch], threshold: Fraction):
-        table = pa.Table.from_batches(hosts)
-        table = table.sort_by([("n_shingles", "ascending"), ("set_id", "ascending")])
-        self.ids = table["set_id"].to_numpy()
-        self.sizes = table["n_shingles"].to_numpy()
-        self.copies = table["copies"].to_numpy()
-        lists = table["list_id"].combine_chunks()
-        holders = pc.list_parent_indices(lists)
-        self._index = InvertedIndex(lists.flatten().to_numpy(), holders.to_numpy())
-        self._threshold = threshold
-
-    def search(self, guests: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each guest's row, its partners after it in order of size, and the overlaps with them."""
-        above, below = self._threshold.as_integer_ratio()
-        ranks = zip(guests["n_shingles"].to_pylist(), guests["set_id"].to_pylist())
-        for row, (size, set_id) in enumerate(ranks):
-            largest = size * below // above
-            equal, larger, end = self.sizes.searchsorted([size, size + 1, largest + 1])
-            first = int(equal + self.ids[equal:larger].searchsorted(set_id, "right"))
-            if first < end:
-                needed = -(-above * (size + self.sizes[first:end]) // (above + below))
-                lists = (guests[c][row].values.to_numpy().tolist() for c in ("list_id", "weight"))
-                yield row, *self._index.search(dict(zip(*lists)), first, needed)
-
-
-def _search_shards(
-    visits: DataFrame, threshold: Fraction, report: Report, schema: str
-) -> DataFrame:
-    """Index shard after shard and ``report`` on each batch of its visitors, however many come."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, indexed), parts in groupby(_runs(batches), key=itemgetter(0)):
-            if indexed:
-                shard = _Shard([rows for _, rows in parts], threshold)
-            else:
-                for _, guests in parts:
-                    yield from report(shard, guests)
-
-    ordered = spread(visits, "shard").sortWithinPartitions("shard", F.desc("indexed"))
-    return ordered.mapInArrow(search, schema)
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    for batch in batches:
-        keys = [batch[name].to_numpy(zero_copy_only=False) for name in ("shard", "indexed")]
-        for start, end in pairwise([*run_starts(*keys), batch.num_rows]):
-            yield tuple(key[start] for key in keys), batch[start:end]
-
-
-def _list_links(shard: _Shard, guests: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    ids, sizes = guests["set_id"].to_numpy(), guests["n_shingles"].to_numpy()
-    for row, partners, overlaps in shard.search(guests):
-        yield pa.record_batch(
-            {
-                "set_a": np.full(len(partners), ids[row]),
-                "set_b": shard.ids[partners],
-                "similarity": overlaps / (sizes[row] + shard.sizes[partners] - overlaps),
-            }
-        )
-
-
-def _summarise_links(shard: _Shard, guests: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Rows that count each set's linked documents, and edges that connect what the links do."""
-    hosts = len(shard.ids)
-    ids = np.concatenate([shard.ids, guests["set_id"].to_numpy()])
-    guest_copies = guests["copies"].to_numpy()
-    counts = np.zeros(len(ids), np.int64)
-    labels = ids.copy()
-    for row, partners, _ in shard.search(guests):
-        if len(partners):
-            counts[partners] += guest_copies[row]
-            counts[hosts + row] = shard.copies[partners].sum()
-            labels[hosts + row] = label = labels[partners[0]]
-            if (labels[partners] != label).any():
-                labels[np.isin(labels, labels[partners])] = label
-    nodes, roots = stars(ids, labels)
-    yield pa.record_batch({"node": nodes, "root": roots, "partners": np.zeros_like(nodes)})
-    linked = counts > 0
-    no_roots = pa.nulls(int(linked.sum()), pa.int64())
-    yield pa.record_batch({"node": ids[linked], "root": no_roots, "partners": counts[linked]})
