@@ -22,7 +22,7 @@ from playlore.llm.components import component_roots
 from playlore.llm.documents import KEY, keyed, whole_text, with_results
 from playlore.llm.shard_search import list_links, plan_visits, summarise_links
 from playlore.llm.shingles import proven_loners, shingle_set
-from playlore.llm.steps import store
+from playlore.llm.steps import broadcast_if_few, store, store_measured
 from playlore.operators.joins import skew_join
 
 SHINGLE_WORDS = 5
@@ -61,6 +61,7 @@ def drop_near_duplicates(
     """
     groups = JaccardJoin.of(docs, shingle_words, similarity).groups()
     followers = groups.where(F.struct(*KEY) != F.col("leader")).select(*KEY)
+    followers = broadcast_if_few(*store_measured(followers, F.count("*")))
     repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy("tie_break"))
     row = F.struct("*")
     return (
@@ -94,9 +95,9 @@ class JaccardJoin:
             raise ValueError("shingles need a word, and the similarity must lie in (0, 1]")
         threshold = Fraction(similarity).limit_denominator(1_000_000)
         texts = keyed(docs, whole_text().alias("text"))
-        loners = store(proven_loners(texts, shingle_words, threshold))
+        loners, count = store_measured(proven_loners(texts, shingle_words, threshold), F.count("*"))
         shingled = shingle_set(F.col("text"), shingle_words)
-        others = skew_join(texts, loners.select(*KEY), KEY, "left_anti")
+        others = skew_join(texts, broadcast_if_few(loners.select(*KEY), count), KEY, "left_anti")
         members = store(others.select(*KEY, shingled.alias("set")).select(*KEY, "set.*"))
         sets = store(
             members.where("n_shingles > 0")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from playlore.storage.scratch import materialize_measured
 
+MAX_BROADCAST_VALUES = 500_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -27,3 +29,12 @@ def store_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         return materialize_measured(rows, measure)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
+
+
+def broadcast_if_few(rows: DataFrame, values: int | None) -> DataFrame:
+    """Mark a table that is to be joined with texts, given its measured number of small values.
+
+    Texts are hundreds of times larger than what is known about them, so sending such a table to
+    them pays off beyond Spark's own threshold. A large one is joined by a shuffle as usual.
+    """
+    return F.broadcast(rows) if (values or 0) <= MAX_BROADCAST_VALUES else rows

@@ -34,7 +34,7 @@ from playlore.llm.postings import (
     unpack_column,
 )
 from playlore.llm.rlz import duplicate_spans
-from playlore.llm.steps import store
+from playlore.llm.steps import broadcast_if_few, store, store_measured
 from playlore.llm.words import window_hashes, word_hashes
 from playlore.operators.joins import skew_join, spread
 
@@ -78,7 +78,8 @@ def remove_repeated_passages(
     texts = keyed(docs, whole_text().alias("text"))
     links = store(_reference_links(texts, min_words, block_windows))
     blocks = store(_linked_blocks(texts, links, min_words, block_windows))
-    spans = store(_parse(blocks, links, min_words, block_windows))
+    spans = _parse(blocks, links, min_words, block_windows)
+    spans = broadcast_if_few(*store_measured(spans, F.sum(F.size("duplicate_spans"))))
     cut = F.arrow_udf(
         _cut_texts,
         "n_words long, n_removed long, "
@@ -186,6 +187,7 @@ def _linked_blocks(texts: DataFrame, links: DataFrame, width: int, block_windows
     """The ``words``, joined by spaces, of each block at either end of a link."""
     ends = links.select(*_BLOCK).union(links.select(*_REFERENCE))
     wanted = ends.groupBy(*KEY).agg(F.collect_set("block").alias("blocks"))
+    wanted = broadcast_if_few(*store_measured(wanted, F.sum(F.size("blocks"))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
