@@ -1,7 +1,5 @@
 """Reading a table of documents and adding results to it, whatever other columns it has."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,35 +16,43 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def keyed(docs: DataFrame, *columns: Column) -> DataFrame:
-    """Each row's ``KEY`` and the given columns."""
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each row's ``KEY``, its whole ``text`` and the ``row`` itself.
+
+    Where the ids alone tell all rows apart, as they usually do, the version is 0 throughout and
+    takes no room in a shuffle.
+    """
+    doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_key")
+    shared_ids = docs.groupBy(doc_key).count().where("count > 1").count()
+    version = F.xxhash64("text") if shared_ids else F.lit(0).cast("long")
     return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_key"),
-        F.xxhash64("text").alias("version"),
-        *columns,
+        doc_key, version.alias("version"), whole_text().alias("text"), F.struct("*").alias("row")
     )
 
 
-def spare_name(rows: DataFrame) -> str:
+def _spare_name(rows: DataFrame) -> str:
     """A column name that the table does not use."""
     return "_" * (1 + max(map(len, rows.columns)))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of that name."""
-    holder = spare_name(rows)
-    return unpack(rows.withColumn(holder, struct), holder)
+    holder = _spare_name(rows)
+    return _unpacked(rows.withColumn(holder, struct), holder)
 
 
-def unpack(rows: DataFrame, holder: str) -> DataFrame:
+def _unpacked(rows: DataFrame, holder: str) -> DataFrame:
     """Replace a struct column by its fields, which take the place of columns of their names."""
-    names: Sequence[str] = rows.schema[holder].dataType.names
+    names = rows.schema[holder].dataType.names
     return rows.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
-def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the columns of a table with at most one row per ``KEY``; null where it has none."""
-    holder = spare_name(docs)
+def with_results(rows: DataFrame, results: DataFrame) -> DataFrame:
+    """The documents of ``keyed`` rows, with the columns of a table of at most one row per ``KEY``.
+
+    They are null where it has none.
+    """
+    holder = _spare_name(rows.select("row.*"))
     values = [name for name in results.columns if name not in KEY]
-    joined = skew_join(keyed(docs, F.struct("*").alias("row")), results, KEY, "left")
-    return unpack(joined.select("row.*", F.struct(*values).alias(holder)), holder)
+    joined = skew_join(rows, results, KEY, "left")
+    return _unpacked(joined.select("row.*", F.struct(*values).alias(holder)), holder)

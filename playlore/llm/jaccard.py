@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlore.llm.components import component_roots
-from playlore.llm.documents import KEY, keyed, whole_text, with_results
+from playlore.llm.documents import KEY, keyed, with_results
 from playlore.llm.shard_search import list_links, plan_visits, summarise_links
 from playlore.llm.shingles import proven_loners, shingle_set
 from playlore.llm.steps import broadcast_if_few, store, store_measured
@@ -41,14 +41,14 @@ def near_duplicate_groups(
     partners, repeated rows included. ``component_id`` is the smallest ``doc_id`` that links lead
     to, its own included; it is null only if all of these are.
     """
-    groups = JaccardJoin.of(docs, shingle_words, similarity).groups()
+    join = JaccardJoin.of(docs, shingle_words, similarity)
     leader = F.col("leader.doc_key")
-    results = groups.select(
+    results = join.groups().select(
         *KEY, "n_shingles", F.nullif(leader, F.col("doc_key")).alias("component_id"), "n_links"
     )
     own_id = F.col("doc_id").cast("long")
     component = F.coalesce("component_id", own_id)
-    return with_results(docs, results).withColumn("component_id", component)
+    return with_results(join.rows, results).withColumn("component_id", component)
 
 
 def drop_near_duplicates(
@@ -59,13 +59,12 @@ def drop_near_duplicates(
     Null ids come last, and ties go by a hash of the row. Texts without words belong to no group
     and stay, but of rows that are equal in id and text only one does.
     """
-    groups = JaccardJoin.of(docs, shingle_words, similarity).groups()
-    followers = groups.where(F.struct(*KEY) != F.col("leader")).select(*KEY)
+    join = JaccardJoin.of(docs, shingle_words, similarity)
+    followers = join.groups().where(F.struct(*KEY) != F.col("leader")).select(*KEY)
     followers = broadcast_if_few(*store_measured(followers, F.count("*")))
     repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy("tie_break"))
-    row = F.struct("*")
     return (
-        keyed(docs, row.alias("row"), F.xxhash64(row.cast("string")).alias("tie_break"))
+        join.rows.select(*KEY, "row", F.xxhash64(F.col("row").cast("string")).alias("tie_break"))
         .withColumn("repeat", repeat)
         .where("repeat = 1")
         .join(followers, list(KEY), "left_anti")
@@ -75,8 +74,9 @@ def drop_near_duplicates(
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """A corpus prepared for the search. Its tables are stored, so each result reads no text."""
+    """A corpus prepared for the search. What it derives is stored, so no result reads text."""
 
+    rows: DataFrame  # the input, keyed
     loners: DataFrame  # KEY and n_shingles of the documents proved to have no partner
     members: DataFrame  # KEY, n_shingles and fingerprint (null without words) of all other rows
     sets: DataFrame  # set_id, fingerprint, copies and the key of the first document
@@ -94,7 +94,8 @@ class JaccardJoin:
         if shingle_words < 1 or not 0 < similarity <= 1:
             raise ValueError("shingles need a word, and the similarity must lie in (0, 1]")
         threshold = Fraction(similarity).limit_denominator(1_000_000)
-        texts = keyed(docs, whole_text().alias("text"))
+        rows = keyed(docs)
+        texts = rows.drop("row")
         loners, count = store_measured(proven_loners(texts, shingle_words, threshold), F.count("*"))
         shingled = shingle_set(F.col("text"), shingle_words)
         others = skew_join(texts, broadcast_if_few(loners.select(*KEY), count), KEY, "left_anti")
@@ -110,9 +111,8 @@ class JaccardJoin:
             .withColumn("set_id", F.monotonically_increasing_id())
         )
         visits = plan_visits(sets, threshold, shard_postings)
-        return cls(
-            loners, members.drop("shingles"), sets.drop("shingles", "n_shingles"), visits, threshold
-        )
+        members, sets = members.drop("shingles"), sets.drop("shingles", "n_shingles")
+        return cls(rows, loners, members, sets, visits, threshold)
 
     def links(self) -> DataFrame:
         """Every linked pair of different sets once: ``set_a``, ``set_b`` and ``similarity``."""

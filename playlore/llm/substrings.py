@@ -75,7 +75,8 @@ def remove_repeated_passages(
     """
     if min_words < 1 or block_windows < 1:
         raise ValueError("windows and blocks cannot be empty")
-    texts = keyed(docs, whole_text().alias("text"))
+    rows = keyed(docs)
+    texts = rows.drop("row")
     links = store(_reference_links(texts, min_words, block_windows))
     blocks = store(_linked_blocks(texts, links, min_words, block_windows))
     spans = _parse(blocks, links, min_words, block_windows)
@@ -85,7 +86,7 @@ def remove_repeated_passages(
         "n_words long, n_removed long, "
         "duplicate_spans array<struct<start long, end long>>, kept_text string",
     ).asNondeterministic()
-    return with_fields(with_results(docs, spans), cut(whole_text(), "duplicate_spans"))
+    return with_fields(with_results(rows, spans), cut(whole_text(), "duplicate_spans"))
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
