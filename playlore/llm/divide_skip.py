@@ -49,14 +49,32 @@ class InvertedIndex:
         stretches = list(_merge_skip(short, least - long_weight, first, first + len(needed)))
         starts, lengths, found = np.array(stretches, np.int64).reshape(-1, 3).T
         candidates = np.repeat(starts, lengths) + positions_within(lengths)
-        slack = np.repeat(found, lengths) + long_weight - needed[candidates - first]
+        totals, wanted = np.repeat(found, lengths), needed[candidates - first]
+        # Lists are probed in growing groups, so that hopeless candidates drop out early.
+        group = 1
         while True:
-            alive = slack >= 0
-            candidates, slack = candidates[alive], slack[alive]
+            alive = totals + long_weight >= wanted
+            candidates, totals, wanted = candidates[alive], totals[alive], wanted[alive]
             if not long or not len(candidates):
-                return candidates, needed[candidates - first] + slack
-            bounds, weight = long.pop()
-            slack -= weight * (~bounds.searchsorted(candidates, "right") & 1)
+                return candidates, totals
+            probed, long, group = long[-group:], long[:-group], 4 * group
+            totals += _probe(probed, candidates)
+            long_weight -= sum(weight for _, weight in probed)
+
+
+def _probe(lists: Sequence[WeightedList], candidates: np.ndarray) -> np.ndarray:
+    """What the lists that hold each of the sorted candidates weigh, by binary search.
+
+    Where the lists have fewer runs than there are candidates, the runs are the side looked up.
+    """
+    bounds, weights = zip(*lists)
+    sizes = list(map(len, bounds))
+    if sum(sizes) >= len(lists) * len(candidates):
+        return sum(weight * (runs.searchsorted(candidates, "right") & 1) for runs, weight in lists)
+    steps = np.repeat(weights, sizes)
+    steps[1::2] *= -1
+    places = candidates.searchsorted(np.concatenate(bounds))
+    return np.bincount(places, steps, len(candidates) + 1)[:-1].cumsum().astype(np.int64)
 
 
 def _merge_skip(
