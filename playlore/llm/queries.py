@@ -3,13 +3,11 @@
 Bulky results, such as texts and token ids, are reported as counts and digests.
 """
 
-import hashlib
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlore.llm.batches import map_texts
 from playlore.llm.bpe import Tokenizer, count_tokens, encode_packed
 from playlore.llm.jaccard import near_duplicate_groups
 from playlore.llm.licences import builtin_examples, fit_licence_model, scan_licences
@@ -115,11 +113,12 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses as repeats, and a digest of those that it keeps."""
+    spaced = F.regexp_replace("kept_text", r"[\t-\r][\t-\r ]*| [\t-\r ]+", " ")
     return remove_repeated_passages(_texts(spark, folder)).select(
         "doc_id",
         "n_words",
         "n_removed",
-        map_texts(F.col("kept_text"), _word_digest, "string").alias("kept_sha256"),
+        F.sha2(F.trim(spaced), 256).alias("kept_sha256"),
     )
 
 
@@ -130,7 +129,3 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
-
-
-def _word_digest(text: str) -> str:
-    return hashlib.sha256(b" ".join(text.encode().split())).hexdigest()
