@@ -154,14 +154,19 @@ class Codec:
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that follows a visible ASCII character.
+    """Cut texts at places that the split pattern neither matches nor looks across.
 
-    The split pattern neither matches nor looks across such a place, so the words can be encoded
-    alone, each spelling once. Also returns the offsets of the texts among the words.
+    The words can then be encoded alone, each spelling once. The places are those that bytes show:
+    before a space that follows a visible character of one or two bytes, and before a comma or
+    full stop that follows an ASCII letter. Also returns the offsets of the texts among the words.
     """
     data, offsets = flat_bytes(texts)
+    ends_visible = (data > 0x20) & (data < 0x7F)
+    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    is_mark = (data == ord(",")) | (data == ord("."))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    cuts[1:-1] = ends_visible[:-1] & (data[1:] == ord(" ")) | is_letter[:-1] & is_mark[1:]
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
