@@ -6,7 +6,8 @@
 3. The sets are indexed in shards of bounded size. Shingles that the same sets hold share one
    inverted list, which weighs as much as it has shingles.
 4. Each set visits the shards in which, by the prefix filter, it can have a partner that is at
-   least as large, and finds its partners there by a T-occurrence search.
+   least as large, and finds its partners there by a T-occurrence search. Where only the groups
+   are wanted, it skips the shards that can offer none outside the group it is known to be in.
 
 Shingles are compared by 64-bit hashes. No list is cut and no partner is left out.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playlore.llm.components import component_roots
 from playlore.llm.documents import KEY, keyed, with_results
-from playlore.llm.shard_search import list_links, plan_visits, summarise_links
+from playlore.llm.shard_search import ShardedIndex, edges_of
 from playlore.llm.shingles import proven_loners, shingle_set
 from playlore.llm.steps import broadcast_if_few, store, store_measured
 from playlore.operators.joins import skew_join
@@ -60,8 +61,7 @@ def drop_near_duplicates(
     and stay, but of rows that are equal in id and text only one does.
     """
     join = JaccardJoin.of(docs, shingle_words, similarity)
-    followers = join.groups().where(F.struct(*KEY) != F.col("leader")).select(*KEY)
-    followers = broadcast_if_few(*store_measured(followers, F.count("*")))
+    followers = broadcast_if_few(*store_measured(join.followers(), F.count("*")))
     repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy("tie_break"))
     return (
         join.rows.select(*KEY, "row", F.xxhash64(F.col("row").cast("string")).alias("tie_break"))
@@ -80,8 +80,7 @@ class JaccardJoin:
     loners: DataFrame  # KEY and n_shingles of the documents proved to have no partner
     members: DataFrame  # KEY, n_shingles and fingerprint (null without words) of all other rows
     sets: DataFrame  # set_id, fingerprint, copies and the key of the first document
-    visits: DataFrame  # the sets that each shard indexes and those that search it
-    threshold: Fraction
+    index: ShardedIndex
 
     @classmethod
     def of(
@@ -110,37 +109,41 @@ class JaccardJoin:
             )
             .withColumn("set_id", F.monotonically_increasing_id())
         )
-        visits = plan_visits(sets, threshold, shard_postings)
+        index = ShardedIndex.of(sets, threshold, shard_postings)
         members, sets = members.drop("shingles"), sets.drop("shingles", "n_shingles")
-        return cls(rows, loners, members, sets, visits, threshold)
+        return cls(rows, loners, members, sets, index)
 
     def links(self) -> DataFrame:
         """Every linked pair of different sets once: ``set_a``, ``set_b`` and ``similarity``."""
-        return list_links(self.visits, self.threshold)
+        return self.index.links()
 
     def groups(self) -> DataFrame:
         """Per document: ``KEY``, ``n_shingles``, ``n_links`` and its group's ``leader``, a key."""
-        found = store(summarise_links(self.visits, self.threshold))
-        roots = component_roots(found.where("root IS NOT NULL").select("node", "root"))
+        found = self.index.link_summary()
         linked = (
             found.select("node", "partners")
-            .unionByName(roots, allowMissingColumns=True)
-            .groupBy(F.col("node").alias("set_id"))
+            .unionByName(component_roots(edges_of(found)), allowMissingColumns=True)
+            .groupBy("node")
             .agg(F.sum("partners").alias("partners"), F.max("root").alias("root"))
         )
-        sets = self.sets.join(linked, "set_id", "left").select(
-            "fingerprint",
-            "first",
-            F.coalesce("root", "set_id").alias("root"),
-            (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
-        )
-        leaders = sets.groupBy("root").agg(F.min("first").alias("leader"))
-        members = skew_join(
-            self.members.distinct(), skew_join(sets, leaders, "root"), "fingerprint", "left"
-        )
+        n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+        sets = self._led_sets(linked).select("fingerprint", "leader", n_links.alias("n_links"))
+        members = skew_join(self.members.distinct(), sets, "fingerprint", "left")
         return members.unionByName(self.loners, allowMissingColumns=True).select(
             *KEY,
             "n_shingles",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             F.coalesce("leader", F.struct(*KEY)).alias("leader"),
         )
+
+    def followers(self) -> DataFrame:
+        """The ``KEY`` of each document that does not lead its group. No links are counted."""
+        sets = self._led_sets(component_roots(self.index.spanning_edges()))
+        members = skew_join(self.members.distinct(), sets, "fingerprint")
+        return members.where(F.struct(*KEY) != F.col("leader")).select(*KEY)
+
+    def _led_sets(self, roots: DataFrame) -> DataFrame:
+        """Each set with its group's ``leader``, and with the columns of its ``node``'s row."""
+        sets = self.sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        sets = sets.withColumn("root", F.coalesce("root", "set_id"))
+        return skew_join(sets, sets.groupBy("root").agg(F.min("first").alias("leader")), "root")

@@ -1,9 +1,11 @@
-"""Searching a sharded inverted index of shingle sets for all pairs above a Jaccard threshold."""
+"""Searching a sharded inverted index of shingle sets for the pairs above a Jaccard threshold."""
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -12,36 +14,154 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlore.llm.batches import run_starts
-from playlore.llm.components import stars
+from playlore.llm.components import component_roots, stars
 from playlore.llm.divide_skip import InvertedIndex
-from playlore.llm.steps import store_measured
+from playlore.llm.steps import store, store_measured
 from playlore.operators.joins import skew_join, spread
 
+# About the most sets that search a shard in one task. More of them get further copies of it.
+PARTY_SETS = 5_000
+
 Report = Callable[["_Shard", pa.RecordBatch], Iterator[pa.RecordBatch]]
 
+_CARRIED = ("set_id", "n_shingles", "copies", "lists.list_id", "lists.weight")
+_PLACE = ("shard", "party")
+
+
+@dataclass(frozen=True)
+class ShardedIndex:
+    """The sets that share enough shingles to have a partner, each with its inverted lists."""
+
+    profiles: DataFrame
+    threshold: Fraction
+    shard_postings: int
+    shards: int
+
+    @classmethod
+    def of(cls, sets: DataFrame, threshold: Fraction, shard_postings: int) -> Self:
+        """Index a stored table of ``set_id``, ``n_shingles``, ``shingles`` and ``copies``."""
+        profiles, postings = store_measured(_profiles(sets, threshold), _postings())
+        return cls(profiles, threshold, shard_postings, (postings or 0) // shard_postings + 1)
+
+    def links(self) -> DataFrame:
+        """Every linked pair of sets once: ``set_a``, ``set_b`` and ``similarity``."""
+        schema = "set_a long, set_b long, similarity double"
+        return _search_shards(self.visits(), self.threshold, _list_links, schema)
+
+    def link_summary(self) -> DataFrame:
+        """All links without a row for each, however large their group.
+
+        Rows with a ``root`` are edges that connect what the links do. A ``node``'s ``partners``
+        add up to the number of documents in other sets that it links with.
+        """
+        return self._summary(self.visits())
+
+    def spanning_edges(self) -> DataFrame:
+        """Edges from a ``node`` to a smaller ``root`` that connect exactly what the links do.
+
+        Links within a group that is known to be connected cannot change that, so they are not
+        sought. A crowd of mutual near copies then costs in line with its size, not its square.
+        """
+        known = self.crowd_roots()
+        if known is None:
+            return self._edges(self.visits())
+        return self._edges(self.visits_between(known)).unionByName(known)
+
+    def crowd_roots(self) -> DataFrame | None:
+        """Connected groups among the sets that overfill a shard; None if no sets do.
+
+        These sets are dealt into shards twice, by unrelated anchors, and search only their own.
+        The two deals overlap everywhere, so few members of a crowd are left outside its group.
+        """
+        if self._crowded(self.profiles, "anchor").isEmpty():
+            return None
+        first, second = (
+            skew_join(self.profiles, self._crowded(self.profiles, anchor), anchor).select(
+                _part_hash(anchor).alias("shard"), F.lit(deal).alias("party"), *_CARRIED
+            )
+            for deal, anchor in enumerate(("anchor", "second_anchor"))
+        )
+        both_roles = F.explode(F.lit([True, False]))
+        return component_roots(self._edges(first.union(second).withColumn("indexed", both_roles)))
 
-def plan_visits(sets: DataFrame, threshold: Fraction, shard_postings: int) -> DataFrame:
-    """The sets that each shard indexes and those that search it.
+    def visits(self) -> DataFrame:
+        """Each set in its own shard (``indexed``), and in every shard that may hold a partner."""
+        sets = self._sharded(self.profiles)
+        routes = skew_join(self._probes(sets), self._offers(sets), "list_id", where=_early())
+        return _visits(sets, routes)
 
-    ``sets`` is a stored table of ``set_id``, ``n_shingles``, ``shingles`` and ``copies``.
-    """
-    return _visits(_sharded(_profiles(sets, threshold), shard_postings), threshold)
+    def visits_between(self, roots: DataFrame) -> DataFrame:
+        """The visits that may find a partner outside a set's own group, which ``roots`` name."""
+        grouped = self.profiles.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
+        # A large group moves out, which leaves the sets that it must still meet in few shards.
+        anchor = F.when(F.isnull("parts"), F.col("anchor")).otherwise(F.col("root"))
+        moved = skew_join(grouped, self._crowded(grouped, "root"), "root", "left")
+        sets = self._sharded(store(moved.withColumn("anchor", anchor).drop("parts")))
 
+        sole_root = F.when(F.min("root") == F.max("root"), F.min("root")).alias("sole_root")
+        probes, offers = self._probes(sets), self._offers(sets, sole_root)
+        # A group looks up each list once, so its members never meet its own offers.
+        asking = probes.groupBy("list_id", "root").agg(F.min("rank").alias("rank"))
+        is_foreign = ~F.equal_null("root", "sole_root")
+        foreign = skew_join(asking, offers, "list_id", where=is_foreign & _early())
+        routes = skew_join(probes, foreign.drop("rank"), ["list_id", "root"], where=_early())
+        return _visits(sets, routes)
 
-def list_links(visits: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every linked pair of sets once: ``set_a``, ``set_b`` and ``similarity``."""
-    schema = "set_a long, set_b long, similarity double"
-    return _search_shards(visits, threshold, _list_links, schema)
+    def _summary(self, visits: DataFrame) -> DataFrame:
+        schema = "node long, root long, partners long"
+        return store(_search_shards(visits, self.threshold, _summarise_links, schema))
 
+    def _edges(self, visits: DataFrame) -> DataFrame:
+        return edges_of(self._summary(visits))
 
-def summarise_links(visits: DataFrame, threshold: Fraction) -> DataFrame:
-    """The links without a row for each, however large their group.
+    def _crowded(self, profiles: DataFrame, key: str) -> DataFrame:
+        """The values of a key whose sets overfill a shard, and how many ``parts`` they need."""
+        parts = F.ceil(_postings() / self.shard_postings).alias("parts")
+        return profiles.groupBy(key).agg(parts).where("parts > 1")
 
-    Rows with a ``root`` are edges that connect what the links do. A ``node``'s ``partners`` add up
-    to the number of documents in other sets that it links with.
-    """
-    schema = "node long, root long, partners long"
-    return _search_shards(visits, threshold, _summarise_links, schema)
+    def _sharded(self, profiles: DataFrame) -> DataFrame:
+        """Give each set a ``shard`` by its anchor, which its partners mostly have too.
+
+        Sets that would overfill a shard together are dealt over as many as they need.
+        """
+        dealt = skew_join(profiles, self._crowded(profiles, "anchor"), "anchor", "left")
+        return dealt.withColumn("shard", F.pmod(_part_hash("anchor"), F.lit(self.shards)))
+
+    def _offers(self, sets: DataFrame, *also: Column) -> DataFrame:
+        """The lists by which a shard's sets can be found, each with the ``last`` of them by rank.
+
+        Partners overlap in at least t of the larger set and 2t / (1 + t) of the smaller, so the
+        shortest list that they share is both offered by the one and probed by the other.
+        """
+        offered = sets.withColumn("list_id", F.explode(_prefix(self.threshold)))
+        return offered.groupBy("list_id", "shard").agg(F.max(_rank()).alias("last"), *also)
+
+    def _probes(self, sets: DataFrame) -> DataFrame:
+        """The lists in which each set looks for partners that come after it by ``rank``."""
+        wanted = F.explode(_prefix(2 * self.threshold / (1 + self.threshold)))
+        return sets.drop("shard").withColumn("rank", _rank()).withColumn("list_id", wanted)
+
+
+def edges_of(summary: DataFrame) -> DataFrame:
+    return summary.where("root IS NOT NULL").select("node", "root")
+
+
+def _postings() -> Column:
+    return F.sum(F.size("lists"))
+
+
+def _rank() -> Column:
+    return F.struct("n_shingles", "set_id")
+
+
+def _early() -> Column:
+    return F.col("rank") < F.col("last")
+
+
+def _part_hash(anchor: str) -> Column:
+    """A hash of a set's anchor and of its place among that anchor's ``parts``, if it has any."""
+    return F.xxhash64(anchor, F.pmod(F.xxhash64(anchor, "set_id"), F.col("parts")))
 
 
 def _reaches(overlap: Column, share: Fraction, size: Column) -> Column:
@@ -49,7 +169,10 @@ def _reaches(overlap: Column, share: Fraction, size: Column) -> Column:
 
 
 def _profiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The inverted ``lists`` of each set that shares enough shingles, shortest first."""
+    """The inverted ``lists`` of each set that shares enough shingles, shortest first.
+
+    Its least shared shingle is its ``anchor``, and its greatest its ``second_anchor``.
+    """
     held = sets.select("set_id", F.explode("shingles").alias("shingle"))
     lists = (
         held.groupBy("shingle")
@@ -59,35 +182,23 @@ def _profiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         skew_join(held, lists, "shingle")
         .groupBy("set_id", "length", "list_id")
-        .agg(F.count("*").alias("weight"), F.min("shingle").alias("anchor"))
+        .agg(
+            F.count("*").alias("weight"),
+            F.min("shingle").alias("least"),
+            F.max("shingle").alias("greatest"),
+        )
         .groupBy("set_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("length", "list_id", "weight"))).alias("lists"),
             F.sum("weight").alias("shared"),
-            F.min("anchor").alias("anchor"),
+            F.min("least").alias("anchor"),
+            F.max("greatest").alias("second_anchor"),
         )
         .join(sets.select("set_id", "n_shingles", "copies"), "set_id")
         .where(_reaches(F.col("shared"), threshold, F.col("n_shingles")))
     )
 
 
-def _sharded(profiles: DataFrame, shard_postings: int) -> DataFrame:
-    """Give each set a ``shard`` by its least shared shingle, which its partners mostly have too.
-
-    Sets that would overfill a shard together are dealt over as many as they need.
-    """
-    load = F.sum(F.size("lists"))
-    profiles, total = store_measured(profiles, load)
-    crowded = profiles.groupBy("anchor").agg(F.ceil(load / shard_postings).alias("parts"))
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-    shard = F.pmod(F.xxhash64("anchor", part), F.lit((total or 0) // shard_postings + 1))
-    return (
-        skew_join(profiles, crowded.where("parts > 1"), "anchor", "left")
-        .withColumn("shard", shard)
-        .drop("anchor", "parts")
-    )
-
-
 def _prefix(share: Fraction) -> Column:
     """A set's shortest lists, up to where the remaining ones are under ``share`` of its size."""
 
@@ -100,27 +211,16 @@ def _prefix(share: Fraction) -> Column:
     return F.slice("lists.list_id", 1, F.aggregate("lists", start, advance)["taken"])
 
 
-def _visits(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set in its own shard (``indexed``), and in every shard that may hold a partner.
-
-    Partners overlap in at least t of the larger set and 2t / (1 + t) of the smaller, so the
-    shortest list that they share is in both of these prefixes.
-    """
-    rank = F.struct("n_shingles", "set_id")
-    offers = (
-        profiles.select("shard", rank.alias("rank"), F.explode(_prefix(threshold)).alias("list_id"))
-        .groupBy("list_id", "shard")
-        .agg(F.max("rank").alias("last"))
-    )
-    wanted = F.explode(_prefix(2 * threshold / (1 + threshold))).alias("list_id")
-    probes = profiles.select("set_id", rank.alias("rank"), wanted)
-    routes = skew_join(probes, offers, "list_id", where=F.col("rank") < F.col("last"))
-    carried = profiles.select(
-        "shard", "set_id", "n_shingles", "copies", "lists.list_id", "lists.weight"
-    )
-    guests = skew_join(routes.select("set_id", "shard").distinct(), carried.drop("shard"), "set_id")
-    hosts = carried.withColumn("indexed", F.lit(True))
-    return hosts.unionByName(guests.withColumn("indexed", F.lit(False)))
+def _visits(sets: DataFrame, routes: DataFrame) -> DataFrame:
+    """Send sets to the shards of their routes, in parties that each meet a copy of the shard."""
+    routes = store(routes.select("set_id", "shard").distinct())
+    crowds = routes.groupBy("shard").agg(F.ceil(F.count("*") / PARTY_SETS).alias("parties"))
+    own_party = F.pmod(F.xxhash64("set_id"), F.col("parties")).alias("party")
+    every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party")
+    places = skew_join(routes, crowds, "shard").select("set_id", "shard", own_party)
+    guests = skew_join(places, sets.select(*_CARRIED), "set_id").withColumn("indexed", F.lit(False))
+    hosts = skew_join(sets, crowds, "shard").select("shard", every_party, *_CARRIED)
+    return hosts.withColumn("indexed", F.lit(True)).unionByName(guests)
 
 
 class _Shard:
@@ -154,23 +254,23 @@ class _Shard:
 def _search_shards(
     visits: DataFrame, threshold: Fraction, report: Report, schema: str
 ) -> DataFrame:
-    """Index shard after shard and ``report`` on each batch of its visitors, however many come."""
+    """Index shard after shard and ``report`` on each batch of its visitors."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, indexed), parts in groupby(_runs(batches), key=itemgetter(0)):
+        for (*_, indexed), parts in groupby(_runs(batches), key=itemgetter(0)):
             if indexed:
                 shard = _Shard([rows for _, rows in parts], threshold)
             else:
                 for _, guests in parts:
                     yield from report(shard, guests)
 
-    ordered = spread(visits, "shard").sortWithinPartitions("shard", F.desc("indexed"))
+    ordered = spread(visits, *_PLACE).sortWithinPartitions(*_PLACE, F.desc("indexed"))
     return ordered.mapInArrow(search, schema)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in batches:
-        keys = [batch[name].to_numpy(zero_copy_only=False) for name in ("shard", "indexed")]
+        keys = [batch[name].to_numpy(zero_copy_only=False) for name in (*_PLACE, "indexed")]
         for start, end in pairwise([*run_starts(*keys), batch.num_rows]):
             yield tuple(key[start] for key in keys), batch[start:end]
 

@@ -76,7 +76,7 @@ def test_groups_equal_those_of_all_pairs(spark, corpus, as_if_large):
 
 def test_small_shards_split_a_large_group_and_lose_no_link(spark, corpus):
     join = JaccardJoin.of(documents(spark, corpus), 3, 0.6, shard_postings=500)
-    hosts = join.visits.where("indexed").groupBy("shard").count()
+    hosts = join.index.visits().where("indexed").groupBy("shard").count()
     assert hosts.count() > 4 and hosts.where("count >= 45").isEmpty()
 
     found = sorted(rows_of(join.groups(), "doc_key", "n_shingles", "leader.doc_key", "n_links"))
@@ -88,6 +88,36 @@ def test_small_shards_split_a_large_group_and_lose_no_link(spark, corpus):
     assert rows_of(join.links(), "similarity") == expected
 
 
+def test_the_visitors_of_a_shard_come_in_parties_and_lose_no_link(spark, corpus, monkeypatch):
+    monkeypatch.setattr("playlore.llm.shard_search.PARTY_SETS", 8)
+    join = JaccardJoin.of(documents(spark, corpus))
+    guests = join.index.visits().where("NOT indexed").groupBy("shard", "party").count()
+    assert guests.count() > 4 and guests.where("count > 20").isEmpty()
+
+    found = sorted(rows_of(join.groups(), "doc_key", "n_shingles", "leader.doc_key", "n_links"))
+    assert [row[1:] for row in found] == all_pairs_groups(corpus)
+
+
+def test_a_connected_crowd_is_not_searched_again_but_still_meets_all_others(spark, corpus):
+    words = prose(6, 400).split()
+    crowd = [edited(" ".join(words[:200]), seed, 1) for seed in range(400)]
+    # A chain that leads away from the crowd, so that only its first texts link with any of it.
+    chain = [" ".join(words[at : at + 200]) for at in range(195, 0, -15)]
+    texts = [*chain, *crowd, *corpus]
+    join = JaccardJoin.of(documents(spark, texts), shard_postings=2_000)
+
+    def guests(visits):
+        return visits.where("NOT indexed").count()
+
+    between = join.index.visits_between(join.index.crowd_roots())
+    assert guests(between) < 2 * len(texts) < guests(join.index.visits()) / 4
+
+    leaders = [leader for _, leader, _ in all_pairs_groups(texts)]
+    expected = [(number,) for number, leader in enumerate(leaders) if number != leader]
+    assert leaders[len(chain)] == 0
+    assert rows_of(join.followers(), "doc_key") == Counter(expected)
+
+
 def test_repeated_rows_null_ids_long_texts_and_clashing_columns(spark):
     long, short, lone = prose(1, 60_000), prose(2, 30), prose(3, 30)
     rows = [(9, long), (9, long), (7, edited(long, 1, 500)), (None, long)]
