@@ -1,7 +1,8 @@
 """Running Python over Arrow batches in pieces of bounded size."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -30,6 +31,20 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
+def groups_of(
+    batches: Iterator[pa.RecordBatch], *columns: str
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Stream each run of rows that are equal in some columns, along with its values in them."""
+
+    def pieces() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            keys = [batch[name].to_numpy(zero_copy_only=False) for name in columns]
+            for start, end in pairwise([*run_starts(*keys), batch.num_rows]):
+                yield tuple(key[start] for key in keys), batch[start:end]
+
+    return ((key, map(itemgetter(1), run)) for key, run in groupby(pieces(), itemgetter(0)))
+
+
 def map_texts(text: Column, function: Callable[[str], Any], returns: str) -> Column:
     """Apply a function to each text of a column without nulls; ``returns`` is the result's type."""
     result_type = to_arrow_type(DataType.fromDDL(returns))

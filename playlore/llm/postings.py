@@ -14,7 +14,7 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlore.llm.batches import run_starts
+from playlore.llm.batches import groups_of, run_starts
 from playlore.llm.words import MULTIPLIER
 from playlore.session import shuffle_partitions
 
@@ -24,6 +24,8 @@ PACKED_RECORDS = "bucket int, records binary"
 OWNER = np.dtype([("doc_key", "<i8"), ("version", "<i8"), ("detail", "<i4")])
 # The amount of text whose postings one task holds in memory.
 BUCKET_TEXT_BYTES = 16 << 20
+# Beyond this many buckets, and the session's shuffle partitions, a task takes several in turn.
+BUCKET_TASKS = 20_000
 
 
 class Postings(NamedTuple):
@@ -87,13 +89,16 @@ def unpack_column(rows: pa.Table, column: str, kind: DTypeLike) -> np.ndarray:
 def map_buckets(
     packed: DataFrame, buckets: int, function: Callable[[pa.Table], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Apply a function to all rows of each bucket, one bucket per task."""
+    """Apply a function to all rows of each bucket. A task holds one bucket at a time."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if rows := list(batches):
-            yield function(pa.Table.from_batches(rows))
+        for _, rows in groups_of(batches, "bucket"):
+            yield function(pa.Table.from_batches(list(rows)))
 
-    return packed.repartitionById(buckets, "bucket").mapInArrow(apply, schema)
+    tasks = min(buckets, max(BUCKET_TASKS, shuffle_partitions(packed.sparkSession)))
+    dealt = packed.repartitionById(tasks, "bucket")
+    together = dealt.sortWithinPartitions("bucket") if tasks < buckets else dealt
+    return together.mapInArrow(apply, schema)
 
 
 def _cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:

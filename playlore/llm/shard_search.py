@@ -3,8 +3,6 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby, pairwise
-from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -13,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlore.llm.batches import run_starts
+from playlore.llm.batches import groups_of
 from playlore.llm.components import component_roots, stars
 from playlore.llm.divide_skip import InvertedIndex
 from playlore.llm.steps import store, store_measured
@@ -257,24 +255,17 @@ def _search_shards(
     """Index shard after shard and ``report`` on each batch of its visitors."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (*_, indexed), parts in groupby(_runs(batches), key=itemgetter(0)):
+        for (*_, indexed), parts in groups_of(batches, *_PLACE, "indexed"):
             if indexed:
-                shard = _Shard([rows for _, rows in parts], threshold)
+                shard = _Shard(list(parts), threshold)
             else:
-                for _, guests in parts:
+                for guests in parts:
                     yield from report(shard, guests)
 
     ordered = spread(visits, *_PLACE).sortWithinPartitions(*_PLACE, F.desc("indexed"))
     return ordered.mapInArrow(search, schema)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    for batch in batches:
-        keys = [batch[name].to_numpy(zero_copy_only=False) for name in (*_PLACE, "indexed")]
-        for start, end in pairwise([*run_starts(*keys), batch.num_rows]):
-            yield tuple(key[start] for key in keys), batch[start:end]
-
-
 def _list_links(shard: _Shard, guests: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     ids, sizes = guests["set_id"].to_numpy(), guests["n_shingles"].to_numpy()
     for row, partners, overlaps in shard.search(guests):

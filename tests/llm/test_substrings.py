@@ -62,6 +62,14 @@ def test_removed_words_are_those_in_a_window_seen_before(spark, as_if_large, wid
         assert words_of(row[3]) == [word for at, word in enumerate(words) if at not in removed]
 
 
+def test_a_task_may_take_several_buckets_in_turn(spark, monkeypatch):
+    monkeypatch.setattr("playlore.llm.postings.BUCKET_TEXT_BYTES", 2_000)
+    monkeypatch.setattr("playlore.llm.postings.BUCKET_TASKS", 4)
+    texts = corpus()
+    expected = [len(removed) for removed in removed_positions(map(words_of, texts), 20)]
+    assert by_id(remove_repeated_passages(documents(spark, texts)), "n_removed") == expected
+
+
 def test_layout_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [
         (1, " a b c\n", " a b c\n"),
