@@ -62,14 +62,12 @@ def drop_near_duplicates(
     """
     join = JaccardJoin.of(docs, shingle_words, similarity)
     followers = broadcast_if_few(*store_measured(join.followers(), F.count("*")))
-    repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy("tie_break"))
-    return (
-        join.rows.select(*KEY, "row", F.xxhash64(F.col("row").cast("string")).alias("tie_break"))
-        .withColumn("repeat", repeat)
-        .where("repeat = 1")
-        .join(followers, list(KEY), "left_anti")
-        .select("row.*")
-    )
+    kept = skew_join(join.rows.select(*KEY, "row"), followers, KEY, "left_anti")
+    # Telling repeated rows apart shuffles the texts, so it is done only if there are any.
+    if not join.members.groupBy(*KEY).count().where("count > 1").isEmpty():
+        in_order = Window.partitionBy(*KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
+        kept = kept.withColumn("repeat", F.row_number().over(in_order)).where("repeat = 1")
+    return kept.select("row.*")
 
 
 @dataclass(frozen=True)

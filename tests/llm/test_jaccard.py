@@ -135,6 +135,13 @@ def test_repeated_rows_null_ids_long_texts_and_clashing_columns(spark):
     assert rows_of(kept, "doc_id", "text") == Counter([rows[2], rows[4], *rows[6:]])
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_near_duplicates(spark, capsys):
+    kept = drop_near_duplicates(documents(spark, [prose(1, 90), edited(prose(1, 90), 1, 1), None]))
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert by_id(kept, "doc_id") == [0, 2]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(frame(spark, DOCS, [])).collect() == []
 
