@@ -2,7 +2,8 @@
 
 A corpus has about one posting, a hash with its owner, per word. As Spark rows they would be many
 times the size of the text, so they cross the shuffle as packed arrays, one row per bucket and
-slice of text.
+slice of text. The more buckets there are, the more of that is owners and counts. Those are laid
+out byte by byte, all first bytes and then all second ones, so that their likeness compresses.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +15,7 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlore.llm.batches import groups_of, run_starts
+from playlore.llm.batches import flat_bytes, groups_of, positions_within, run_starts
 from playlore.llm.words import MULTIPLIER
 from playlore.session import shuffle_partitions
 
@@ -58,17 +59,17 @@ def pack(postings: Postings, buckets: np.ndarray) -> pa.RecordBatch:
         {
             "bucket": buckets[rows].astype(np.int32),
             "hashes": _cut(postings.hashes[order], rows),
-            "owners": _cut(postings.owners[holders[runs]], first_runs),
-            "counts": _cut(np.diff(runs, append=len(order)).astype("<i4"), first_runs),
+            "owners": _cut_bytewise(postings.owners[holders[runs]], first_runs),
+            "counts": _cut_bytewise(np.diff(runs, append=len(order)).astype("<i4"), first_runs),
         }
     )
 
 
 def unpack(rows: pa.Table, hash_type: type[np.integer]) -> Postings:
     """The postings of packed rows, with the owners in corpus order."""
-    owners = unpack_column(rows, "owners", OWNER)
+    owners = unpack_bytewise(rows, "owners", OWNER)
     order = np.lexsort([owners[name] for name in reversed(OWNER.names)])
-    holders = np.repeat(np.argsort(order).astype(np.int32), unpack_column(rows, "counts", "<i4"))
+    holders = np.repeat(np.argsort(order).astype(np.int32), unpack_bytewise(rows, "counts", "<i4"))
     return Postings(unpack_column(rows, "hashes", hash_type), holders, owners[order])
 
 
@@ -79,13 +80,21 @@ def pack_for_owners(records: np.ndarray, owners: np.ndarray, buckets: int) -> pa
     order = np.argsort(targets)
     rows = run_starts(targets[order])
     bucket = targets[order[rows]].astype(np.int32)
-    return pa.record_batch({"bucket": bucket, "records": _cut(records[order], rows)})
+    return pa.record_batch({"bucket": bucket, "records": _cut_bytewise(records[order], rows)})
 
 
 def unpack_column(rows: pa.Table, column: str, kind: DTypeLike) -> np.ndarray:
     return np.frombuffer(b"".join(rows[column].drop_null().to_pylist()), kind)
 
 
+def unpack_bytewise(rows: pa.Table, column: str, kind: DTypeLike) -> np.ndarray:
+    """The values of ``owners``, ``counts`` or ``records``, which are laid out byte by byte."""
+    data, offsets = flat_bytes(rows[column].combine_chunks())
+    width = np.dtype(kind).itemsize
+    planes = [data[places] for places in _byte_places(np.diff(offsets) // width, width)]
+    return np.column_stack(planes).ravel().view(kind)
+
+
 def map_buckets(
     packed: DataFrame, buckets: int, function: Callable[[pa.Table], pa.RecordBatch], schema: str
 ) -> DataFrame:
@@ -105,3 +114,19 @@ def _cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
     return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def _cut_bytewise(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    width = values.itemsize
+    planes = values.view(np.uint8).reshape(-1, width).T
+    data = np.empty(values.nbytes, np.uint8)
+    for plane, places in zip(planes, _byte_places(np.diff(starts, append=len(values)), width)):
+        data[places] = plane
+    return _cut(data, starts * width)
+
+
+def _byte_places(sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where the first and each further byte of all values lies, in rows of these sizes."""
+    firsts = np.repeat((np.cumsum(sizes) - sizes) * width, sizes) + positions_within(sizes)
+    strides = np.repeat(sizes, sizes)
+    return (firsts + byte * strides for byte in range(width))

@@ -169,7 +169,7 @@ def _reaches(overlap: Column, share: Fraction, size: Column) -> Column:
 def _profiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The inverted ``lists`` of each set that shares enough shingles, shortest first.
 
-    Its least shared shingle is its ``anchor``, and its greatest its ``second_anchor``.
+    Its least shared shingle is its ``anchor``, and its least list id its ``second_anchor``.
     """
     held = sets.select("set_id", F.explode("shingles").alias("shingle"))
     lists = (
@@ -180,17 +180,13 @@ def _profiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         skew_join(held, lists, "shingle")
         .groupBy("set_id", "length", "list_id")
-        .agg(
-            F.count("*").alias("weight"),
-            F.min("shingle").alias("least"),
-            F.max("shingle").alias("greatest"),
-        )
+        .agg(F.count("*").alias("weight"), F.min("shingle").alias("anchor"))
         .groupBy("set_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("length", "list_id", "weight"))).alias("lists"),
             F.sum("weight").alias("shared"),
-            F.min("least").alias("anchor"),
-            F.max("greatest").alias("second_anchor"),
+            F.min("anchor").alias("anchor"),
+            F.min("list_id").alias("second_anchor"),
         )
         .join(sets.select("set_id", "n_shingles", "copies"), "set_id")
         .where(_reaches(F.col("shared"), threshold, F.col("n_shingles")))

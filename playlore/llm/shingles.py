@@ -23,7 +23,7 @@ from playlore.llm.postings import (
     pack,
     pack_for_owners,
     unpack,
-    unpack_column,
+    unpack_bytewise,
 )
 from playlore.llm.words import window_hashes, word_hashes
 
@@ -113,7 +113,7 @@ def _count_private(bucket: pa.Table, buckets: int) -> pa.RecordBatch:
 
 
 def _prove_lone(bucket: pa.Table, threshold: Fraction) -> pa.RecordBatch:
-    counts = unpack_column(bucket, "records", _PRIVATE)
+    counts = unpack_bytewise(bucket, "records", _PRIVATE)
     counts = counts[np.lexsort([counts["owner"][name] for name in KEY])]
     starts = run_starts(*(counts["owner"][name] for name in KEY))
     owners = counts["owner"][starts]

@@ -31,6 +31,7 @@ from playlore.llm.postings import (
     pack,
     pack_for_owners,
     unpack,
+    unpack_bytewise,
     unpack_column,
 )
 from playlore.llm.rlz import duplicate_spans
@@ -177,7 +178,7 @@ def _link_bucket(bucket: pa.Table, buckets: int) -> pa.RecordBatch:
 
 
 def _distinct_links(bucket: pa.Table) -> pa.RecordBatch:
-    links = unpack_column(bucket, "records", _LINK)
+    links = unpack_bytewise(bucket, "records", _LINK)
     columns = [links[side][name] for side in _LINK.names for name in OWNER.names]
     order = np.lexsort(columns)
     distinct = order[run_starts(*(column[order] for column in columns))]
