@@ -16,6 +16,7 @@ from playlore.genres.popular import POPULARITY_THRESHOLD, publish_genre_listens
 from playlore.graph.crawl import CRAWL_DEPTH
 from playlore.ingest.compaction import compact_history
 from playlore.plans.daily import run_day
+from playlore.plans.erasure import personal_tables, prepare_erasure
 from playlore.plans.importing import import_catalog, import_history, import_legacy
 from playlore.plans.load import load_delivery, merge_late_plays, refresh_catalog
 from playlore.session import build_session
@@ -24,6 +25,7 @@ from playlore.sessions.publish import publish_sessions
 from playlore.sources.dataset import Dataset
 from playlore.sources.lookups import recorded_lookup
 from playlore.sources.service import MusicService
+from playlore.storage import files
 from playlore.storage.mark import read_mark
 from playlore.storage.snapshots import MissingSnapshotError, require_snapshot
 from playlore.storage.versioned import VersionedTable
@@ -134,6 +136,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("repair-catalog", repair_catalog, "source", "target", "rejects")
     command("unused-folders", _unused_folders, "table")
 
+    erasure = command("prepare-erasure", _prepare_erasure, "users", "root", "target")
+    erasure.add_argument("--friends", help="stored friend lists to erase from as well")
+
     stream = command("stream", _stream)
     stream.add_argument("name", choices=[*_PAGE_STREAMS, *_PLAY_STREAMS, *_CATALOG_STREAMS])
     stream.add_argument("inbox")
@@ -206,6 +211,19 @@ def _unused_folders(spark: SparkSession, table: str) -> None:
     print(*versioned.unused_folders(), sep="\n")
 
 
+def _prepare_erasure(
+    spark: SparkSession, users: str, root: str, target: str, friends: str | None
+) -> None:
+    """Write replacements for the folders that name any user in a text file, one name a line."""
+    warehouse = Warehouse(root)
+    for path in filter(None, (warehouse.history, friends)):
+        if not files.exists(spark, path):
+            raise SystemExit(f"there is no table at {path}")
+    names = spark.read.text(users).toDF("username")
+    for table in personal_tables(warehouse, friends):
+        prepare_erasure(names, table, target)
+
+
 def _stream(spark: SparkSession, name: str, inbox: str, root: str, interval: str | None) -> None:
     """Keep a table up to date from the files of plays or pages that arrive in a folder."""
     paths = Warehouse(root)

@@ -14,7 +14,7 @@ from playlore.operators.repetition import in_blocks
 from playlore.session import run_together
 from playlore.storage.delimited import read_delimited, write_delimited
 from playlore.storage.history import read_listens
-from playlore.storage.parquet import read_if_present
+from playlore.storage.parquet import NULL_PARTITION, read_if_present
 from playlore.storage.scratch import materialize
 from playlore.storage.snapshots import require_snapshot
 
@@ -28,7 +28,6 @@ _ROWS_PER_FILE = 1_000_000
 _MAX_NAME_BYTES = 255
 # The characters that Spark writes as three in a folder name, and its name for the null partition.
 _ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STAND_IN = "~sha256-"
 
 
@@ -121,7 +120,7 @@ def _one_row_per_play(songs: DataFrame) -> DataFrame:
 def _needs_stand_in() -> Column:
     genre = F.col("genre")
     name_bytes = len("genre=") + F.octet_length(genre) + 2 * F.regexp_count(genre, F.lit(_ESCAPED))
-    is_reserved = (genre == _NULL_PARTITION) | genre.startswith(_STAND_IN)
+    is_reserved = (genre == NULL_PARTITION) | genre.startswith(_STAND_IN)
     return (name_bytes > _MAX_NAME_BYTES) | genre.contains("\0") | is_reserved
 
 

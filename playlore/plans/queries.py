@@ -4,6 +4,7 @@ Each runs its jobs on a new warehouse in a scratch folder and returns what it re
 """
 
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,14 @@ from playlore.graph.crawl import CRAWL_DEPTH, crawl
 from playlore.ingest import audits
 from playlore.ingest.providers import Provider, delivered_histories
 from playlore.operators.joins import skew_join
-from playlore.plans import daily, load
+from playlore.plans import daily, erasure, load
 from playlore.plans.importing import import_history
-from playlore.sources.dataset import LOAD_DATE, START_USER, Dataset
+from playlore.session import run_together
+from playlore.sessions.publish import publish_sessions
+from playlore.sources.dataset import LOAD_DATE, REPORT_DATE, START_USER, Dataset
 from playlore.storage.history import read_history
 from playlore.storage.owed import OpenWindows
-from playlore.storage.scratch import scratch_folder
+from playlore.storage.scratch import materialize, scratch_folder
 from playlore.storage.snapshots import read_snapshot
 from playlore.storage.warehouse import Warehouse
 
@@ -99,6 +102,20 @@ def failed_window_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return users.join(gains, "username", "left").fillna(0).join(still_open, "username", "left")
 
 
+def user_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """What a prepared erasure of the closed and silent accounts leaves of each table and day."""
+    data, warehouse = Dataset(spark, folder), _imported(spark, folder)
+    history, catalog = data.path("listens"), data.path("tracks")
+    publish_sessions(spark, history, catalog, warehouse.attributes, REPORT_DATE)
+    users = materialize(erasure.gone_users(data.pages(), data.listens(), REPORT_DATE))
+    tables = erasure.personal_tables(warehouse, data.path("friends"))
+    target = scratch_folder(spark, "erasure")
+    jobs = (partial(erasure.prepare_erasure, users, table, target) for table in tables)
+    run_together(spark, *jobs)
+    reports = (erasure.audit_erasure(users, table, target) for table in tables)
+    return reduce(DataFrame.union, reports)
+
+
 def _imported(spark: SparkSession, folder: str) -> Warehouse:
     return import_history(spark, folder, scratch_folder(spark, "warehouse"))
 

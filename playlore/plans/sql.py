@@ -7,6 +7,7 @@ from playlore.functions.sql import (
     FETCHED,
     LOAD,
     MARK,
+    SESSIONS,
     catalog_of,
     day_of,
     periods_of,
@@ -94,3 +95,21 @@ added AS (
 SELECT username, count(recovered) AS added, count(*) FILTER (recovered) AS recovered,
        if(last_settles OR since >= DATE '2024-02-07', NULL, since) AS open_since
 FROM owed LEFT JOIN added USING (username) GROUP BY username, open_since"""
+
+USER_ERASURE = f"""
+WITH {SESSIONS},
+gone AS (
+    SELECT username FROM history_pages GROUP BY ALL
+    HAVING bool_or(failure IN ('no such user', 'history is private')) AND count(failure) = count(*)
+    UNION
+    SELECT username FROM listens GROUP BY ALL
+    HAVING max(start_song) >= 0 AND max(start_song) < epoch(DATE '2023-11-02')),
+stored(dataset, date, one, other) AS (
+    SELECT 'listens', {day_of()}, username, NULL FROM listens
+    UNION ALL SELECT 'sessions', {day_of()}, username, NULL FROM session_plays
+    UNION ALL SELECT 'friends', NULL, src, dst FROM friends)
+SELECT dataset, date, count(*) AS rows_before,
+       count(*) FILTER (a.username IS NULL AND b.username IS NULL) AS rows_after,
+       len(list_distinct(list(a.username) || list(b.username))) AS users_erased
+FROM stored LEFT JOIN gone a ON one = a.username LEFT JOIN gone b ON other = b.username
+GROUP BY ALL"""

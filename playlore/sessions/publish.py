@@ -51,6 +51,11 @@ def read_sessions(spark: SparkSession, output: str, run_date: date) -> DataFrame
     return plays.withColumn("data", F.lit(run_date))
 
 
+def sessions_table(output: str) -> str:
+    """The parent of the sessions of all run dates."""
+    return f"{output}/listening_session"
+
+
 def session_plays(
     listens: DataFrame,
     snapshot: DataFrame,
@@ -100,4 +105,4 @@ def _legacy_sessions(listens: DataFrame, snapshot: DataFrame, tolerance: int) ->
 
 
 def _folder(output: str, run_date: date) -> str:
-    return f"{output}/listening_session/data={run_date}"
+    return f"{sessions_table(output)}/data={run_date}"

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from playlore.storage import files
 
+# What Spark writes in a folder's name for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions around them."""

@@ -37,6 +37,7 @@ from tests.support import assert_same_rows, rows_of, run_sql, write_file
         "repair-catalog source target rejects",
         "stream closed-days inbox root",
         "unused-folders table",
+        "prepare-erasure users root target --friends lists",
     ],
 )
 def test_options_fit_their_job(line):
