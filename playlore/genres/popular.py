@@ -26,7 +26,7 @@ _ROWS_PER_BLOCK = 10_000
 _ROWS_PER_FILE = 1_000_000
 
 _MAX_NAME_BYTES = 255
-# The characters that Spark writes as three in a folder name, and its name for the null partition.
+# The characters that Spark writes as three in a folder name.
 _ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 _STAND_IN = "~sha256-"
 
