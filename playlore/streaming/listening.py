@@ -2,14 +2,20 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlore.functions.days import DAY, HOUR, day_number, shifted_days, utc_date, weeks_of
 from playlore.functions.songs import SONG_KEY, dated_plays, with_song_key
 from playlore.graph.edges import undirected_links
 from playlore.operators.joins import skew_join
-from playlore.operators.overlap import PAIR, shared_items
+from playlore.operators.overlap import (
+    PAIR,
+    rows_among,
+    shared_hashes,
+    shared_items,
+    with_both_users,
+)
 from playlore.sessions.cutting import MIN_PLAYS, TOLERANCE
 from playlore.sessions.store import SessionStore
 from playlore.storage.history import days_played
@@ -24,6 +30,9 @@ CO_LISTENS = (
     "start_b bigint"
 )
 
+# Plays are sieved by stretches of this many time slots, so that few of them lie in two.
+_SLOTS_PER_STRETCH = 8
+
 
 class LiveSessions(StreamJob):
     """Keeps the session table, correcting it when plays come late or twice."""
@@ -55,7 +64,9 @@ class FriendCoListens(StreamJob):
         spark = friends.sparkSession
         self._friends = friends
         self._seconds = seconds
-        self._plays = VersionedTable(spark, f"{path}/plays", SEEN_PLAYS, by_week(utc_date()))
+        self._plays = VersionedTable(
+            spark, f"{path}/plays", SEEN_PLAYS, by_week(utc_date()), rebalance=False
+        )
         week = by_week(utc_date("start_a"))
         self._matches = VersionedTable(spark, f"{path}/matches", CO_LISTENS, week)
 
@@ -73,15 +84,43 @@ class FriendCoListens(StreamJob):
         def nearby_plays() -> DataFrame:
             return self._plays.read(weeks_of(days)).where(day_number().isin(days))
 
-        new = rows.distinct().join(nearby_plays(), rows.columns, "left_anti")
+        # One shuffle by user and day serves both to drop copies and to compare with what is stored.
+        new = (
+            rows.withColumn("is_stored", F.lit(False))
+            .unionByName(nearby_plays().drop("batch").withColumn("is_stored", F.lit(True)))
+            .repartition("username", day_number())
+            .withColumn("day", day_number())
+            .groupBy("day", *rows.columns)
+            .agg(F.bool_or("is_stored").alias("is_stored"))
+            .where(~F.col("is_stored"))
+        )
         self._plays.append(batch, new.withColumn("batch", F.lit(batch)))
         plays = nearby_plays().withColumn("is_new", F.col("batch") == batch).drop("batch")
-        with temporary(self._contested(plays)) as contested:
+        hashed = plays.withColumn("hash", F.explode(self._stretches()))
+        with (
+            temporary(shared_hashes(self._active_links(plays), hashed)) as shared,
+            temporary(rows_among(hashed, shared).drop("hash").distinct()) as echoed,
+            temporary(self._contested(echoed)) as contested,
+        ):
             self._matches.append(batch, self._match(contested))
 
     def read(self) -> DataFrame:
         return self._matches.read()
 
+    def _stretches(self) -> Column:
+        """The hashes of a play's song with its stretch of time; near its end, also with the next.
+
+        Both plays of a match share one, so only plays whose hash a friend has too are compared.
+        """
+        start, length = F.col("start_song"), _SLOTS_PER_STRETCH * self._seconds
+        hashes = (F.hash(*SONG_KEY, F.floor(at / length)) for at in (start, start + self._seconds))
+        return F.array_distinct(F.array(*hashes))
+
+    def _active_links(self, plays: DataFrame) -> DataFrame:
+        """The links between two players of whom at least one has a new play."""
+        users = plays.groupBy("username").agg(F.bool_or("is_new").alias("is_new"))
+        return with_both_users(self._links, users).where(F.col("is_new_a") | F.col("is_new_b"))
+
     def _contested(self, plays: DataFrame) -> DataFrame:
         """The plays by song and time slot, where the slot has a new play and another one.
 
