@@ -2,8 +2,8 @@
 
 An artist's score for a user is how much the users with a similar taste play it. Comparing users
 directly would pair them all, so tastes are projected onto their strongest directions, which
-randomised subspace iteration finds (Halko et al., 2011). Every step is a join and a sum over the
-(user, artist) counts, and each of those takes part.
+randomised subspace iteration finds (Halko et al., 2011). Every step is a product with the matrix
+of (user, artist) counts, and each of those takes part.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playlore.audience.profiles import plays_by_artist
 from playlore.operators.inner_products import largest_products
 from playlore.operators.joins import skew_join
+from playlore.operators.sparse import SparseMatrix
 from playlore.storage.scratch import materialize
 
 
@@ -23,34 +24,51 @@ def recommend_artists(
     listens: DataFrame, size: int = 10, rank: int = 64, passes: int = 3
 ) -> DataFrame:
     """For each user, ``size`` artists they have not played; fewer only if none is left."""
-    tastes = materialize(_tastes(materialize(plays_by_artist(listens))))
+    users, artists, tastes = _tastes(materialize(plays_by_artist(listens)))
 
-    def project(vectors: DataFrame, onto: str, weight: str = "telling") -> DataFrame:
-        """Multiply by the matrix of weights, from artists to users or back."""
-        sums = (F.sum(F.col("vector")[axis] * F.col(weight)) for axis in range(rank))
-        weighted = skew_join(tastes, vectors, vectors.columns[0])
-        return weighted.groupBy(onto).agg(F.array(*sums).alias("vector"))
+    def matrix(columns: DataFrame, *entry: str) -> SparseMatrix:
+        return SparseMatrix.of(tastes.select(*entry), columns.count(), rank)
 
+    def named(vectors: DataFrame, names: DataFrame) -> DataFrame:
+        vector = F.col("vector").cast("array<double>")
+        return names.join(vectors, "id").select(names.columns[0], vector)
+
+    to_users = matrix(artists, "user", "artist", "telling")
+    to_artists = matrix(users, "artist", "user", "telling")
     noise = F.array(*(F.xxhash64("artist_key", F.lit(axis)) / 2.0**63 for axis in range(rank)))
-    directions = tastes.select("artist_key").distinct().withColumn("vector", noise)
+    directions = artists.select("id", noise.alias("vector"))
     for _ in range(passes):
-        strengthened = materialize(project(project(directions, "username"), "artist_key"))
-        directions = _orthonormal(strengthened, rank)
-    users = materialize(project(directions, "username"))
-    artists = project(users, "artist_key", "weight")
-    return largest_products(users, artists, tastes.select("username", "artist_key"), size)
+        strengthened = to_artists.times(materialize(to_users.times(directions)))
+        directions = _orthonormal(materialize(strengthened), rank)
+    leanings = materialize(to_users.times(directions))
+    appeals = matrix(users, "artist", "user", "weight").times(leanings)
+    return largest_products(
+        materialize(named(leanings, users)),
+        named(appeals, artists),
+        tastes.select("username", "artist_key"),
+        size,
+    )
+
+
+def _tastes(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The users and the artists, each with an ``id``, and the counts between them.
+
+    A count has a ``weight`` for its user, and how ``telling`` that is for so famous an artist.
+    """
 
+    def numbered(rows: DataFrame) -> DataFrame:
+        return materialize(rows.withColumn("id", F.monotonically_increasing_id()))
 
-def _tastes(counts: DataFrame) -> DataFrame:
-    """Each count's ``weight`` for its user, and how ``telling`` that is for so famous an artist."""
-    users = counts.groupBy("username").agg(F.sum("count").alias("plays"))
+    users = numbered(counts.groupBy("username").agg(F.sum("count").alias("plays")))
     # The root of a share gives every user a vector of length 1, however much they play.
+    weight = F.sqrt(F.col("count") / F.col("plays")).alias("weight")
     tastes = skew_join(counts, users, "username").select(
-        "username", "artist_key", F.sqrt(F.col("count") / F.col("plays")).alias("weight")
+        "username", "artist_key", F.col("id").alias("user"), weight
     )
-    fame = tastes.groupBy("artist_key").agg(F.sqrt(F.sum("weight") + 1).alias("fame"))
+    artists = numbered(tastes.groupBy("artist_key").agg(F.sqrt(F.sum("weight") + 1).alias("fame")))
+    tastes = skew_join(tastes, artists.withColumnRenamed("id", "artist"), "artist_key")
     telling = F.col("weight") / F.col("fame")
-    return skew_join(tastes, fame, "artist_key").withColumn("telling", telling).drop("fame")
+    return users, artists, materialize(tastes.withColumn("telling", telling).drop("fame"))
 
 
 def _orthonormal(vectors: DataFrame, rank: int) -> DataFrame:
@@ -59,7 +77,7 @@ def _orthonormal(vectors: DataFrame, rank: int) -> DataFrame:
     def partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((rank, rank))
         for batch in batches:
-            rows = batch["vector"].flatten().to_numpy().reshape(-1, rank)
+            rows = batch["vector"].flatten().to_numpy().reshape(-1, rank).astype(np.float64)
             gram += rows.T @ rows
         yield pa.record_batch({"cell": np.arange(gram.size), "part": gram.ravel()})
 

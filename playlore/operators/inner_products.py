@@ -11,6 +11,10 @@ from playlore.operators.ranking import top_n_per_group, with_row_index
 from playlore.storage.scratch import materialize
 
 BLOCK_SIZE = 1024
+# A query travels once for up to this many blocks, which make a shelf.
+SHELF_BLOCKS = 32
+
+_SCORES_AT_ONCE = 2**20
 
 
 def largest_products(
@@ -23,21 +27,24 @@ def largest_products(
 
     Items are cut into blocks by falling length, as in LEMP (Teflioudi et al., 2015). The first
     block gives each query a score to beat. No product exceeds that of the two lengths, so the
-    query then visits only the blocks whose items are long enough to beat it.
+    query then visits only the blocks whose items are long enough to beat it, a shelf at a time.
     """
     query, item = queries.columns[0], items.columns[0]
     ranked = with_row_index(items.withColumn("order", -_length()), ["order", item], "rank")
-    ranked = materialize(ranked.withColumn("block", F.floor((F.col("rank") - 1) / block_size)))
+    ranked = ranked.withColumn("block", F.floor((F.col("rank") - 1) / block_size))
+    ranked = materialize(ranked.withColumn("shelf", F.ceil(F.col("block") / SHELF_BLOCKS)))
     barred = materialize(
-        skew_join(excluded, ranked.select(item, "block", "rank"), item)
-        .groupBy(query, "block")
-        .agg(F.collect_list((F.col("rank") - 1) % block_size).alias("barred"))
+        skew_join(excluded, ranked.select(item, "shelf", "rank"), item)
+        .repartition(query, "shelf")
+        .groupBy(query, "shelf")
+        .agg(F.collect_list("rank").alias("barred"))
     )
 
     def best_in(visits: DataFrame) -> DataFrame:
         return _score_blocks(visits, barred, ranked, n, block_size)
 
-    first = materialize(best_in(queries.withColumn("block", F.lit(0).cast("long"))))
+    zero = F.lit(0).cast("long")
+    first = materialize(best_in(queries.withColumns({"shelf": zero, "last": zero})))
     bars = first.groupBy(query).agg(F.when(F.count("*") == n, F.min("score")).alias("to_beat"))
     # The lengths that blocks 1, 2, 4, 8 and so on begin with: a few dozen at most.
     steps = ranked.where((F.bit_count("block") == 1) & ((F.col("rank") - 1) % block_size == 0))
@@ -54,7 +61,10 @@ def largest_products(
             queries.join(bars, query, "left")
             .withColumn("length", _length())
             .withColumn("last", F.greatest(F.lit(None), *reaches).cast("long"))
-            .select(query, "vector", F.explode(F.sequence(F.lit(1), "last")).alias("block"))
+            .withColumn("shelves", F.ceil(F.col("last") / SHELF_BLOCKS))
+            .withColumn("shelf", F.explode(F.sequence(F.lit(1), "shelves")))
+            .withColumn("last", F.least("last", F.col("shelf") * SHELF_BLOCKS))
+            .select(query, "vector", "shelf", "last")
         )
         found = first.unionByName(best_in(further))
     best = top_n_per_group(found, [query], [F.desc("score"), "rank"], n)
@@ -68,37 +78,55 @@ def _length() -> Column:
 def _score_blocks(
     visits: DataFrame, barred: DataFrame, ranked: DataFrame, n: int, block_size: int
 ) -> DataFrame:
-    """Each visit's ``n`` best items of its block. A block's visitors are dealt into parties."""
+    """Each visit's ``n`` best items of its ``shelf``, up to its ``last`` block.
+
+    The visitors of the same blocks are dealt into parties about as large as those blocks together.
+    """
     query, item = visits.columns[0], ranked.columns[0]
-    crowds = visits.groupBy("block").agg(F.ceil(F.count("*") / block_size).alias("parties"))
-    parties = skew_join(visits.join(barred, [query, "block"], "left"), crowds, "block")
+    reach = (F.greatest(F.col("last") - 1, F.lit(0)) % SHELF_BLOCKS + 1) * block_size
+    crowds = visits.groupBy("shelf", "last").agg(F.ceil(F.count("*") / reach).alias("parties"))
+    crowds = materialize(crowds)
+    parties = skew_join(visits.join(barred, [query, "shelf"], "left"), crowds, ["shelf", "last"])
     parties = parties.withColumn("party", F.pmod(F.xxhash64(query), F.col("parties")))
     every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
-    blocks = skew_join(ranked, crowds, "block").withColumn("party", every_party)
+    blocks = skew_join(ranked, crowds, "shelf", where=F.col("block") <= F.col("last"))
+    blocks = blocks.withColumn("party", every_party)
 
     def score(visitors: pa.Table, block: pa.Table) -> pa.Table:
-        block = block.sort_by("rank")
-        scores = np.zeros((len(visitors), len(block)))
-        if scores.size:
+        block = block.sort_by("rank").combine_chunks()
+        step = max(1, _SCORES_AT_ONCE // max(len(block), 1))
+        starts = range(0, max(len(visitors), 1), step)
+        return pa.concat_tables(score_some(visitors.slice(at, step), block) for at in starts)
+
+    def score_some(visitors: pa.Table, block: pa.Table) -> pa.Table:
+        best = np.zeros((len(visitors), n), np.int64)
+        highest = np.full(best.shape, -np.inf)
+        if len(visitors) and len(block):
             left, right = (pc.list_flatten(side["vector"]).to_numpy() for side in (visitors, block))
             scores = left.reshape(len(visitors), -1) @ right.reshape(len(block), -1).T
-        out = visitors["barred"].combine_chunks()
-        scores[pc.list_parent_indices(out).to_numpy(), out.flatten().to_numpy()] = -np.inf
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-        rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) > -np.inf)
+            out = visitors["barred"].combine_chunks()
+            owners = pc.list_parent_indices(out).to_numpy()
+            places = out.flatten().to_numpy() - block["rank"][0].as_py()
+            scores[owners[places < len(block)], places[places < len(block)]] = -np.inf
+            everyone = np.arange(len(visitors))
+            for place in range(min(n, len(block))):
+                best[:, place] = scores.argmax(axis=1)
+                highest[:, place] = scores[everyone, best[:, place]]
+                scores[everyone, best[:, place]] = -np.inf
+        rows, places = np.nonzero(highest > -np.inf)
         columns = best[rows, places]
         return pa.table(
             {
                 query: visitors[query].take(rows),
                 item: block[item].take(columns),
                 "rank": block["rank"].take(columns),
-                "score": scores[rows, columns],
+                "score": highest[rows, places],
             }
         )
 
     keys = ", ".join(" ".join(side.dtypes[0]) for side in (visits, ranked))
     left, right = (
-        spread(side.drop("parties"), "block", "party").groupBy("block", "party")
+        spread(side.drop("parties"), "last", "party").groupBy("last", "party")
         for side in (parties, blocks)
     )
     return left.cogroup(right).applyInArrow(score, f"{keys}, rank long, score double")
