@@ -1,17 +1,25 @@
 """Song vectors in which songs that people play one after the other lie close together.
 
 Each song starts at a random point and is repeatedly replaced by the normalised sum of the songs
-played next to it (iterated random projection, as in Chen et al., 2019). Every step is a join and
-an aggregation, so unlike with Word2Vec no machine has to hold the vocabulary.
+played next to it (iterated random projection, as in Chen et al., 2019). Every step is a sparse
+product in tiles, so unlike with Word2Vec no machine has to hold the vocabulary.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlore.functions.songs import SONG_KEY, distinct_plays, valid_plays, with_song_key
+from playlore.functions.songs import (
+    SONG_DIGEST,
+    SONG_KEY,
+    valid_plays,
+    with_song_digest,
+    with_song_key,
+)
 from playlore.operators.joins import skew_join
+from playlore.operators.ranking import with_row_index
+from playlore.operators.sparse import SparseMatrix
 from playlore.operators.timeline import Timeline, plan_slices
-from playlore.storage.scratch import materialize
+from playlore.storage.scratch import materialize, materialize_counted
 
 
 def embed_songs(
@@ -22,40 +30,40 @@ def embed_songs(
     max_spacing: int = 1_800,
 ) -> DataFrame:
     """A unit vector for each song with at least ``min_plays`` distinct plays."""
-    songs = materialize(
-        with_song_key(distinct_plays(listens))
+    counts = (
+        with_song_key(Timeline.of_plays(listens).rows())
         .groupBy(*SONG_KEY)
         .agg(F.count("*").alias("plays"))
         .where(F.col("plays") >= min_plays)
-        .withColumn("song", F.monotonically_increasing_id())
     )
-    own = songs.select("song", F.col("song").alias("neighbour"), F.lit(1).alias("count"))
-    edges = materialize(_neighbours(listens, songs, max_spacing).unionByName(own))
+    # Songs are numbered in the order of their keys, so the number can stand for the key in a sort.
+    numbered = with_row_index(counts, SONG_KEY, "id").withColumn("id", F.col("id").cast("int"))
+    songs, size = materialize_counted(numbered.drop("total"))
+    pairs = materialize(_successions(listens, songs, max_spacing))
+    edges = pairs.union(pairs.select("id", "previous_id")).union(songs.select("id", "id"))
+    neighbours = SparseMatrix.of(edges.withColumn("count", F.lit(1)), size, dimensions)
 
-    axes = [f"axis_{number}" for number in range(dimensions)]
-    random_point = ((F.xxhash64(*SONG_KEY, F.lit(axis)) / 2.0**63).alias(axis) for axis in axes)
-    sums = [F.sum(F.col("count") * F.col(axis)).alias(axis) for axis in axes]
-    norm = F.sqrt(sum(F.col(axis) ** 2 for axis in axes))
-    normalised = [(F.col(axis) / F.col("norm")).cast("float").alias(axis) for axis in axes]
+    axes = range(dimensions)
+    random_point = F.array(*(F.xxhash64(*SONG_KEY, F.lit(f"axis_{n}")) / 2.0**63 for n in axes))
+    norm = F.sqrt(sum(F.col("vector")[axis] ** 2 for axis in axes))
+    normalised = F.array(*((F.col("vector")[axis] / F.col("norm")).cast("float") for axis in axes))
 
-    vectors = songs.select("song", *random_point)
+    vectors = songs.select("id", random_point.alias("vector"))
     for _ in range(steps):
-        around = skew_join(edges, vectors.withColumnRenamed("song", "neighbour"), "neighbour")
-        summed = around.groupBy("song").agg(*sums).withColumn("norm", norm)
-        vectors = materialize(summed.select("song", *normalised))
-    return songs.join(vectors, "song").select(*SONG_KEY, "plays", F.array(*axes).alias("embedding"))
+        summed = neighbours.times(vectors).withColumn("norm", norm)
+        vectors = materialize(summed.select("id", normalised.alias("vector")))
+    return songs.join(vectors, "id").select(*SONG_KEY, "plays", F.col("vector").alias("embedding"))
 
 
-def _neighbours(listens: DataFrame, songs: DataFrame, max_spacing: int) -> DataFrame:
-    """How often two different songs are played in succession, in either order."""
-    order = ("start_song", *SONG_KEY)
-    plays = skew_join(with_song_key(valid_plays(listens)), songs, SONG_KEY)
+def _successions(listens: DataFrame, songs: DataFrame, max_spacing: int) -> DataFrame:
+    """One ``(previous_id, id)`` for each time that two different songs are played in succession."""
+    plays = with_song_digest(with_song_key(valid_plays(listens))).drop(*SONG_KEY)
+    plays = skew_join(plays, with_song_digest(songs), SONG_DIGEST)
+    order = ("start_song", "id")
     return (
-        Timeline.of(plays.select("username", *order, "song"), order, plan_slices(listens))
+        Timeline.of(plays.select("username", *order), order, plan_slices(listens))
         .rows()
         .where(F.col("start_song") - F.col("previous_start_song") <= max_spacing)
-        .where(F.col("song") != F.col("previous_song"))
-        .selectExpr("stack(2, song, previous_song, previous_song, song) AS (song, neighbour)")
-        .groupBy("song", "neighbour")
-        .count()
+        .where(F.col("id") != F.col("previous_id"))
+        .select("previous_id", "id")
     )
