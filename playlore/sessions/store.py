@@ -55,8 +55,8 @@ class SessionStore:
     ):
         self._tolerance = tolerance
         self._min_plays = min_plays
-        self._plays = VersionedTable(spark, f"{path}/plays", PLAYS, by_week())
-        self._runs = VersionedTable(spark, f"{path}/runs", RUNS, by_week())
+        self._plays = VersionedTable(spark, f"{path}/plays", PLAYS, by_week(), rebalance=False)
+        self._runs = VersionedTable(spark, f"{path}/runs", RUNS, by_week(), rebalance=False)
         self._sessions = VersionedTable(spark, f"{path}/sessions", SESSIONS, _week("session_start"))
         self._carries = VersionedTable(spark, f"{path}/carries", CARRIES, F.col("week"))
         self._latest = ChangeLog(spark, f"{path}/latest", LATEST, ["username"])
@@ -76,12 +76,21 @@ class SessionStore:
             weeks = self._plays.partitions_of(user_days)
             if not weeks:
                 return
-            stored = self._plays.read(weeks)
-            touched = skew_join(stored, user_days, _USER_DAY, "left_semi")
-            runs = self._cut_runs(_timeline(touched, stored, PLAY_ORDER))
+            touched = self._plays_of(user_days, weeks)
+            runs = self._cut_runs(_timeline(touched, self._plays.read(weeks), PLAY_ORDER))
             self._runs.replace(batch, user_days, runs)
             self._renew_sessions(user_days, min(map(int, weeks)), batch)
 
+    def _plays_of(self, user_days: DataFrame, weeks: Sequence[str]) -> DataFrame:
+        """The stored plays of a batch's user-days. A week without runs holds no other plays."""
+        known = set(weeks) & set(self._runs.partitions())
+        plays = self._plays.read(set(weeks) - known)
+        if not known:
+            return plays
+        days = [day for (day,) in user_days.select(F.unix_date("date")).distinct().collect()]
+        on_days = self._plays.read(known).where(F.unix_date("date").isin(days))
+        return plays.unionByName(skew_join(on_days, user_days, _USER_DAY, "left_semi"))
+
     def _renew_sessions(self, user_days: DataFrame, first_week: int, batch: str) -> None:
         def replace_tails(
             table: VersionedTable, week: int, is_redone: Column, rows: DataFrame
