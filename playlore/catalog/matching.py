@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlore.functions.songs import FAILED_DURATION, SONG_KEY, has_names, with_song_key
+from playlore.functions.songs import (
+    FAILED_DURATION,
+    SONG_DIGEST,
+    SONG_KEY,
+    has_names,
+    with_song_digest,
+    with_song_key,
+)
 from playlore.operators.joins import skew_join
 
 
@@ -31,7 +38,9 @@ def one_row_per_song(
 def match_catalog(plays: DataFrame, snapshot: DataFrame, *columns: str) -> DataFrame:
     """Give each play its song key and some columns of its song's row; unmatched plays drop.
 
-    Asking for ``artist`` or ``title`` replaces the player's spelling by the catalogue's.
+    Asking for ``artist`` or ``title`` replaces the player's spelling by the catalogue's. Plays meet
+    their songs on a 128-bit digest of the key, so they need not carry its text through the shuffle.
     """
-    songs = one_row_per_song(snapshot).select(*SONG_KEY, *columns)
-    return skew_join(with_song_key(plays).drop(*columns), songs, SONG_KEY)
+    songs = with_song_digest(one_row_per_song(snapshot).select(*SONG_KEY, *columns))
+    played = with_song_digest(with_song_key(plays.where(has_names()))).drop(*SONG_KEY, *columns)
+    return skew_join(played, songs, SONG_DIGEST).drop(*SONG_DIGEST)
