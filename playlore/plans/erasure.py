@@ -18,7 +18,8 @@ from playlore.functions.days import CALENDAR_COLUMNS, midnight
 from playlore.operators.joins import skew_join
 from playlore.sessions.publish import SESSION_PLAYS, sessions_table
 from playlore.storage import files
-from playlore.storage.parquet import NULL_PARTITION, append_partitions, read_if_present
+from playlore.storage.bulk import copy_partitions
+from playlore.storage.parquet import NULL_PARTITION, read_if_present
 from playlore.storage.warehouse import Warehouse
 
 SILENT_DAYS = 90
@@ -48,6 +49,10 @@ class PersonalTable:
         )
         return F.concat_ws("/", *levels)
 
+    def day(self) -> Column:
+        """A row's ``date``, null in a table without any."""
+        return (F.col(self.dated_by) if self.dated_by else F.lit(None)).cast("date").alias("date")
+
     def mentions(self, users: DataFrame, by: Column) -> DataFrame:
         """The distinct pairs of a value of ``by`` and a ``username`` among the users."""
         named = F.explode(F.array(*self.user_columns)).alias("username")
@@ -102,7 +107,7 @@ def prepare_erasure(users: DataFrame, table: PersonalTable, target: str) -> None
     for column in table.user_columns:
         kept = skew_join(kept, users.toDF(column), column, "left_anti")
     replacement = files.OwnFolder(spark, target, table.name).path
-    append_partitions(kept, replacement, table.partitions)
+    copy_partitions(kept, replacement, table.partitions, [*table.user_columns, table.day()])
     plan = {"table": table.path, "replacement": replacement, "folders": folders}
     files.write_text(spark, _plan_path(table, target), json.dumps(plan, indent=2))
 
@@ -116,8 +121,7 @@ def read_erased(spark: SparkSession, table: PersonalTable, target: str) -> DataF
 
 def audit_erasure(users: DataFrame, table: PersonalTable, target: str) -> DataFrame:
     """Each day's rows before and after a prepared erasure, and how many users it takes out."""
-    spark = users.sparkSession
-    day = (F.col(table.dated_by) if table.dated_by else F.lit(None)).cast("date").alias("date")
+    spark, day = users.sparkSession, table.day()
     before = table.read(spark).select(day, F.lit("rows_before").alias("measure"))
     after = read_erased(spark, table, target).select(day, F.lit("rows_after"))
     erased = table.mentions(users, day).select("date", F.lit("users_erased"))
