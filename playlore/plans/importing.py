@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from playlore import schemas
 from playlore.sources.dataset import Dataset
-from playlore.storage.history import append_listens
+from playlore.storage.history import copy_listens
 from playlore.storage.mark import latest_mark, write_mark
 from playlore.storage.parquet import require_new
 from playlore.storage.snapshots import append_snapshots
@@ -23,7 +23,7 @@ def import_history(spark: SparkSession, folder: str, root: str) -> Warehouse:
     """Fill a new warehouse with the ``listens`` and the mark of a folder of exported tables."""
     data, warehouse = Dataset(spark, folder), Warehouse(root)
     require_new(spark, warehouse.history)
-    append_listens(data.listens(), warehouse.history)
+    copy_listens(data.listens(), warehouse.history)
     write_mark(spark, warehouse.mark, data.mark())
     return warehouse
 
@@ -44,7 +44,7 @@ def import_legacy(
     mark = latest_mark(line for (line,) in spark.read.text(state).distinct().toLocalIterator())
     plays = spark.read.schema(_LEGACY_LISTENS).parquet(listens)
     songs = spark.read.schema(_LEGACY_TRACKS).parquet(tracks)
-    append_listens(plays.withColumnRenamed("startSong", "start_song"), warehouse.history)
+    copy_listens(plays.withColumnRenamed("startSong", "start_song"), warehouse.history)
     append_snapshots(songs.withColumnRenamed("date", "snapshot_date"), warehouse.catalog)
     write_mark(spark, warehouse.mark, mark)
     return warehouse
