@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playlore.catalog.matching import lookup_failed, one_row_per_song
 from playlore.functions.days import EPOCH, day_number
-from playlore.functions.songs import PLAY, SONG_KEY, distinct_plays, with_song_key
+from playlore.functions.songs import PLAY, SONG_KEY, SPELLING, valid_plays
 from playlore.operators.joins import skew_join
 from playlore.operators.ranges import with_range_number
 from playlore.storage.snapshots import snapshot_dates
@@ -78,10 +78,13 @@ def plays_as_of(listens: DataFrame, tracks: DataFrame) -> DataFrame:
 
     The snapshots cut time into eras. A song's row also stands in for the following eras whose
     snapshots lack the song, so a play meets one row at most, however many snapshots there are.
+    Copies of a play are dropped after the join, where rows lie song by song and compress well.
     """
     cuts = [(day - EPOCH).days for day in snapshot_dates(tracks)]
-    songs = _songs_by_snapshot(tracks).withColumn("day", F.unix_date("snapshot_date"))
-    plays = with_song_key(distinct_plays(listens)).withColumn("day", day_number())
+    song_key = dict(zip(SONG_KEY, map(F.lower, SPELLING)))
+    songs = _songs_by_snapshot(tracks.repartition(*song_key.values()))
+    songs = songs.withColumn("day", F.unix_date("snapshot_date"))
+    plays = valid_plays(listens).withColumn("day", day_number())
     next_era = F.lead("era", default=len(cuts) + 1).over(_song_over_time())
     known = (
         with_range_number(songs, "era", "day", cuts)
@@ -90,8 +93,9 @@ def plays_as_of(listens: DataFrame, tracks: DataFrame) -> DataFrame:
         .select(*SONG_KEY, "era", "snapshot_date", "genre", "duration")
     )
     plays = with_range_number(plays, "era", "day", cuts)
-    joined = skew_join(plays, known, [*SONG_KEY, "era"], "left")
-    return joined.select(*PLAY, "snapshot_date", "genre", "duration")
+    joined = skew_join(plays, known, [*SONG_KEY, "era"], "left", computed=song_key)
+    rows = joined.select(*PLAY, "snapshot_date", "genre", "duration")
+    return rows.repartition("username", *SPELLING).distinct()
 
 
 class CurrentCatalog:
