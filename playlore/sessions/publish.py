@@ -20,6 +20,7 @@ from playlore.sessions.cutting import (
     with_sessions,
 )
 from playlore.storage.history import read_listens
+from playlore.storage.parquet import compact_writer
 from playlore.storage.snapshots import require_snapshot
 
 SESSION_PLAYS = (
@@ -42,7 +43,7 @@ def publish_sessions(
     """Write Parquet to ``output/listening_session/data=<run date>``, replacing only that folder."""
     listens, snapshot = read_listens(spark, history), require_snapshot(spark, catalog, run_date)
     plays = session_plays(listens, snapshot, tolerance, min_plays, legacy=legacy)
-    plays.write.mode("overwrite").parquet(_folder(output, run_date))
+    compact_writer(plays).mode("overwrite").parquet(_folder(output, run_date))
 
 
 def read_sessions(spark: SparkSession, output: str, run_date: date) -> DataFrame:
