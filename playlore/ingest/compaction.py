@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlore import schemas
-from playlore.functions.days import CALENDAR_COLUMNS, has_date, utc_date, with_calendar
+from playlore.functions.days import CALENDAR_COLUMNS, HOUR, has_date, utc_date, with_calendar
 from playlore.functions.songs import SONG_KEY, SPELLING, has_names, is_marker, with_song_key
+from playlore.operators.joins import tasks_for
 from playlore.storage.parquet import append_partitions, require_new
 
 COMPACTED = f"copies bigint, {schemas.HISTORY}"
 
+# Not needlessly few, as with over 200 tasks Spark buffers each whole input split to shuffle it.
+_ROWS_PER_SORT = 2_000_000
+
 
 def compact_history(spark: SparkSession, source: str, target: str, rejects: str) -> None:
     """Write the clean history to ``target`` and the rows that are no plays to ``rejects``.
@@ -25,10 +29,15 @@ def compact_history(spark: SparkSession, source: str, target: str, rejects: str)
 
 
 def merge_copies(history: DataFrame) -> DataFrame:
-    """Fold the rows of one play, in whatever case, into the one with the smallest spelling."""
+    """Fold the rows of one play, in whatever case, into the one with the smallest spelling.
+
+    Rows are first dealt to tasks of bounded size, as a task sorts all the rows that it folds.
+    """
+    hour = F.floor(F.col("start_song") / HOUR)
     return (
-        with_song_key(history)
-        .groupBy("username", "start_song", *SONG_KEY)
+        with_song_key(history.repartition(tasks_for(history, _ROWS_PER_SORT), "username", hour))
+        .withColumn("hour", hour)
+        .groupBy("username", "hour", "start_song", *SONG_KEY)
         .agg(
             F.min(F.struct(*SPELLING)).alias("spelling"),
             F.min("loaded_on").alias("loaded_on"),
