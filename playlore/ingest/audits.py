@@ -95,8 +95,11 @@ def daily_volume(history: DataFrame) -> DataFrame:
 
 def daily_growth(history: DataFrame) -> DataFrame:
     """Each stored day's rows, distinct rows, and rows that loads added to the imported ones."""
-    rows = history.groupBy("date", *PLAY).agg(
-        F.count("*").alias("copies"), F.count("loaded_on").alias("added")
+    # Few rows have copies, so folding them before the shuffle would only spill and widen them.
+    rows = (
+        history.repartition("date", "username")
+        .groupBy("date", *PLAY)
+        .agg(F.count("*").alias("copies"), F.count("loaded_on").alias("added"))
     )
     return rows.groupBy("date").agg(
         F.sum("copies").alias("row_count"),
