@@ -16,7 +16,8 @@ def pagerank(friends: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     A score is a base that all users get plus the damped sum received along edges. As scores add
     up to 1, the base follows from the total received, which is measured while an iteration is
-    stored. Friend lists are packed into arrays once, a hub's into many.
+    stored. Friend lists are packed into arrays once, a hub's into many. Scores are never
+    broadcast, which would gather all of them in one place in every iteration.
     """
     graph = NumberedGraph.of(friends)
     degrees = graph.edges.groupBy("src").agg(F.count("*").alias("degree"))
@@ -38,6 +39,7 @@ def pagerank(friends: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             .agg(F.sum("share").alias("received"))
         )
         received, total = materialize_measured(shares, F.zeroifnull(F.sum("received")))
+        received = received.hint("shuffle_hash")
         score = (1 - damping * total) / users + damping * F.zeroifnull("received")
     return graph.users.join(received, "id", "left").select("username", score.alias("score"))
 
