@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from playlore.charts.songs import CHART_SIZE, rank_songs
 from playlore.functions.days import started_between, week_start
-from playlore.functions.periods import count_by_period
+from playlore.functions.periods import CHART_PERIODS, count_by_period
 from playlore.functions.songs import SONG_KEY, SPELLING, valid_plays, with_song_key
 from playlore.operators.joins import skew_join
 from playlore.operators.ranking import top_n, top_n_per_group
 from playlore.storage.scratch import materialize
 
+# The bar for a chart is set by this many times as many songs as it holds.
+_LEADERS_PER_PLACE = 3
+
 
 def artist_charts(listens: DataFrame, run_date: date, size: int = CHART_SIZE) -> DataFrame:
     """Each period's most played artists, with their listeners, songs and share of all plays.
@@ -45,36 +48,53 @@ def canonical_charts(
     """Each period's songs with the most listeners, with spellings merged under canonical names.
 
     Neither misspellings nor one account that plays a song all day can move these charts.
+
+    Distinct listeners are the costly part, and a song has no more of them than reported rows. So
+    the most reported songs set a bar, and only those with enough rows to reach it are counted.
     """
     names = track_info.select(*SPELLING, "canonical_artist", "canonical_title").distinct()
-
-    def with_canonical_key(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, names, SPELLING, "left").withColumns(
-            {
-                "artist_key": F.lower(F.coalesce("canonical_artist", "artist")),
-                "title_key": F.lower(F.coalesce("canonical_title", "title")),
-            }
-        )
-
+    canonical_key = {
+        "artist_key": F.lower(F.coalesce("canonical_artist", "artist")),
+        "title_key": F.lower(F.coalesce("canonical_title", "title")),
+    }
     song = ["period", *SONG_KEY]
     reported = valid_plays(listens)
-    plays = with_canonical_key(reported).select(*SONG_KEY, "username", "start_song").distinct()
-    audiences = (
-        count_by_period(plays, [*SONG_KEY, "username"], run_date)
-        .groupBy(*song)
-        .agg(F.count("*").alias("listeners"), F.sum("count").alias("plays"))
+    spellings = materialize(
+        skew_join(count_by_period(reported, SPELLING, run_date), names, SPELLING, "left")
+        .withColumns(canonical_key)
+        .select(*song, *SPELLING, "count")
     )
-    spellings = (
-        with_canonical_key(count_by_period(reported, SPELLING, run_date))
-        .groupBy(*song)
-        .agg(F.count("*").alias("spellings"))
+    songs = materialize(
+        spellings.groupBy(*song).agg(F.count("*").alias("spellings"), F.sum("count").alias("rows"))
     )
-    order = [F.desc("listeners"), F.desc("plays"), *SONG_KEY]
-    charted = top_n_per_group(audiences, ["period"], order, size)
-    return spellings.join(F.broadcast(charted), song).select(
-        "period", "position", *SONG_KEY, "listeners", "plays", "spellings"
+    in_chosen_period = F.greatest(
+        *(F.array_contains("periods", span.name) & span.covers(run_date) for span in CHART_PERIODS)
     )
 
+    def with_audience(chosen: DataFrame) -> DataFrame:
+        played_as = materialize(
+            skew_join(spellings, chosen, song, "left_semi")
+            .groupBy(*SPELLING, *SONG_KEY)
+            .agg(F.collect_set("period").alias("periods"))
+        )
+        plays = skew_join(reported, played_as, SPELLING, where=in_chosen_period)
+        plays = plays.select(*SONG_KEY, "username", "start_song").distinct()
+        return (
+            count_by_period(plays, [*SONG_KEY, "username"], run_date)
+            .groupBy(*song)
+            .agg(F.count("*").alias("listeners"), F.sum("count").alias("plays"))
+            .join(chosen, song)
+        )
+
+    order = [F.desc("listeners"), F.desc("plays"), *SONG_KEY]
+    by_rows = [F.desc("rows"), *SONG_KEY]
+    leaders = materialize(top_n_per_group(songs, ["period"], by_rows, _LEADERS_PER_PLACE * size))
+    provisional = top_n_per_group(with_audience(leaders), ["period"], order, size)
+    bars = provisional.groupBy("period").agg(F.min("listeners").alias("bar"))
+    contenders = songs.join(F.broadcast(bars), "period").where(F.col("rows") >= F.col("bar"))
+    charted = top_n_per_group(with_audience(materialize(contenders)), ["period"], order, size)
+    return charted.select("period", "position", *SONG_KEY, "listeners", "plays", "spellings")
+
 
 def user_charts(listens: DataFrame, run_date: date, size: int = CHART_SIZE) -> DataFrame:
     """Each user's own most played songs in each period."""
