@@ -31,10 +31,12 @@ def timed_plays(listens: DataFrame, snapshot: DataFrame, *details: str) -> DataF
     return matched.where(F.col("duration") > 0).select(*PLAY, "duration", *details)
 
 
-def play_timeline(listens: DataFrame, snapshot: DataFrame, *details: str) -> Timeline:
+def play_timeline(
+    listens: DataFrame, snapshot: DataFrame, *details: str, tasks: int | None = None
+) -> Timeline:
     """Each user's distinct timed plays with their gaps, and further ``details`` of their songs."""
     plays = timed_plays(listens, snapshot, *details)
-    return with_gaps(Timeline.of(plays, PLAY_ORDER, plan_slices(listens)))
+    return with_gaps(Timeline.of(plays, PLAY_ORDER, plan_slices(listens), tasks=tasks))
 
 
 def with_gaps(plays: Timeline) -> Timeline:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlore.functions.days import week_start
 from playlore.functions.songs import SPELLING
+from playlore.operators.joins import tasks_for
 from playlore.operators.timeline import Timeline
 from playlore.sessions.cutting import (
     MIN_PLAYS,
@@ -24,7 +25,9 @@ def summarise_sessions(
     listens: DataFrame, snapshot: DataFrame, tolerance: int = TOLERANCE, min_plays: int = MIN_PLAYS
 ) -> DataFrame:
     """One row per session: its span, its numbers of plays, songs and artists, its main genre."""
-    plays = with_sessions(play_timeline(listens, snapshot, "genre"), tolerance)
+    # The tallies hold several entries for each play of a task, so tasks are sized by their plays.
+    timeline = play_timeline(listens, snapshot, "genre", tasks=tasks_for(listens))
+    plays = with_sessions(timeline, tolerance)
     return plays.summarise(_summaries).where(F.col("plays") >= min_plays)
 
 
